@@ -1,0 +1,171 @@
+"""Graph algorithms over an edge table with the columns ``source`` and ``target``.
+
+Intermediate results are written to shared storage, so plans stay short and a lost executor costs only
+the current step. Nodes with very many edges are aggregated map-side and salted in joins.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from inventally.operators.joins import (
+    SALT,
+    find_hot_keys,
+    hot_keys_in,
+    key_sketch,
+    salt_lookup,
+    salt_rows,
+    spread_join,
+)
+from inventally.session import shuffle_partitions
+from inventally.sources.scratch import Workspace, materialize
+
+_STEPS_PER_WRITE = 5
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give every ``node`` with an edge to another node a ``component``, named after one of its members.
+
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). At each level every node merges
+    into the first of itself and its neighbours in a fresh pseudo-random order. The graph shrinks by a
+    constant factor in expectation, so even a chain takes a logarithmic number of levels, and the edges
+    never multiply.
+    """
+    spark = edges.sparkSession
+    with Workspace(spark, "components") as workspace:
+        levels = []
+        for level in count():
+            ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
+            edges, sketches = workspace.save_measured(
+                edges.where(F.col("source") != F.col("target")).select(*ends).distinct(),
+                source=key_sketch("source"),
+                target=key_sketch("target"),
+            )
+            if level and not sketches["source"].n_rows:
+                break
+            hubs = sorted({hub for sketch in sketches.values() for hub in hot_keys_in(sketch, spark)})
+            leaders = _leaders(edges, level)
+            levels.append((leaders, hubs))
+            for end in ("source", "target"):
+                merged = spread_join(edges, leaders.withColumnRenamed("node", end), [end], hot_keys=hubs)
+                edges = merged.drop(end).withColumnRenamed("component", end)
+
+        components, _ = levels.pop()
+        for leaders, hubs in reversed(levels):
+            traced = spread_join(leaders, components.toDF("component", "root"), ["component"], "left", hubs)
+            components = traced.select("node", F.coalesce("root", "component").alias("component"))
+        return materialize(components, "components")
+
+
+def _leaders(edges: DataFrame, level: int) -> DataFrame:
+    """For every node, the first of itself and its neighbours in this level's order."""
+    first_end = F.least(
+        *(F.struct(F.xxhash64(F.lit(level), end).alias("order"), F.col(end).alias("id")) for end in ("source", "target"))
+    )
+    return (
+        edges.select(F.explode(F.array("source", "target")).alias("node"), first_end.alias("leader"))
+        .groupBy("node")
+        .agg(F.min("leader")["id"].alias("component"))
+    )
+
+
+def link_by_shared(memberships: DataFrame, node: str, tokens: Sequence[str]) -> DataFrame:
+    """Edges that connect all nodes with equal ``tokens``: a star on the smallest node, not all pairs."""
+    centres = (
+        memberships.groupBy(*tokens)
+        .agg(F.min(node).alias("target"), F.max(node).alias("last"))
+        .where(F.col("target") < F.col("last"))
+        .drop("last")
+    )
+    return spread_join(memberships.select(F.col(node).alias("source"), *tokens), centres, tokens).drop(*tokens)
+
+
+class _Walker:
+    """Sends values along edges that are partitioned by source once and kept for every step."""
+
+    def __init__(self, edges: DataFrame, hubs: Sequence[int]):
+        self._hubs = hubs
+        self._on = ["source", SALT] if hubs else ["source"]
+        placed = salt_rows(edges, ["source"], hubs) if hubs else edges
+        partitions = shuffle_partitions(edges.sparkSession)
+        self.edges = placed.repartition(partitions, *self._on).sortWithinPartitions(*self._on)
+
+    def walk(self, start: DataFrame, gather: Column, steps: range) -> DataFrame:
+        """The (``node``, ``value``) rows after each ``step``; ``gather`` aggregates what reaches a node."""
+        reached = []
+        for step in steps:
+            senders = start.select(F.col("node").alias("source"), "value")
+            if self._hubs:
+                senders = salt_lookup(senders, self.edges, ["source"], self._hubs)
+            start = self.edges.join(senders, self._on).groupBy(F.col("target").alias("node")).agg(gather.alias("value"))
+            reached.append(start.withColumn("step", F.lit(step)))
+        return reduce(DataFrame.union, reached)
+
+
+@contextmanager
+def _walker(edges: DataFrame, hubs: Sequence[int]) -> Iterator[_Walker]:
+    walker = _Walker(edges, hubs)
+    cached = walker.edges.cache()
+    walker.edges = cached.where(F.col("source").isNotNull() & F.col("target").isNotNull())
+    try:
+        yield walker
+    finally:
+        cached.unpersist()
+
+
+def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """The ``score`` of every ``node`` after a fixed number of iterations from 1. Scores average 1.
+
+    A node without edges divides its score among all nodes. That and the teleport give every node the
+    same base amount in an iteration, so the final score is a weighted sum of what a unit amount
+    leaves at each node after 1, 2, ... steps. These walks involve only the nodes that they still
+    reach, and the weights follow from their totals, so no iteration waits for a global sum.
+    """
+    spark = edges.sparkSession
+    hubs = find_hot_keys(edges, "source")
+    fractions = edges.groupBy("source").agg((damping / F.count("*")).alias("fraction"))
+    weighted = spread_join(edges, fractions, ["source"], hot_keys=hubs)
+    with Workspace(spark, "page-rank") as workspace, _walker(weighted, hubs) as walker:
+        walks = [nodes.select("node", F.lit(1.0).alias("value"), F.lit(0).alias("step"))]
+        for done in range(0, iterations, _STEPS_PER_WRITE):
+            steps = range(done + 1, min(done + _STEPS_PER_WRITE, iterations) + 1)
+            last = walks[-1].where(F.col("step") == done)
+            walks.append(workspace.save(walker.walk(last, F.sum(F.col("value") * F.col("fraction")), steps)))
+        amounts = reduce(DataFrame.union, walks)
+
+        totals = dict(amounts.groupBy("step").sum("value").collect())
+        bases = [1.0]
+        for iteration in range(1, iterations + 1):
+            passed_on = sum(bases[iteration - step] * totals.get(step, 0.0) for step in range(1, iteration + 1))
+            bases.append(1 - passed_on / totals.get(0, 1.0))
+        score = F.sum(F.col("value") * F.lit(bases[::-1])[F.col("step")])
+        return materialize(amounts.groupBy("node").agg(score.alias("score")), "page-rank")
+
+
+def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
+    """Breadth-first search from all ``origins`` at once, to any depth.
+
+    Every ``node`` that is reached gets its fewest ``hops`` and the smallest ``origin`` at that distance.
+    """
+    spark = edges.sparkSession
+    with Workspace(spark, "search") as workspace, _walker(edges, find_hot_keys(edges, "source")) as walker:
+        settled = frontier = origins.select("node", F.col("node").alias("value"), F.lit(0).alias("step"))
+        for done in count(0, _STEPS_PER_WRITE):
+            depth = done + _STEPS_PER_WRITE
+            found, measures = workspace.save_measured(
+                walker.walk(frontier, F.min("value"), range(done + 1, depth + 1))
+                .groupBy("node")
+                .agg(F.min(F.struct("step", "value")).alias("first"))
+                .join(settled, "node", "left_anti")
+                .select("node", "first.value", "first.step"),
+                deepest=F.max("step"),
+            )
+            settled, frontier = settled.union(found), found.where(F.col("step") == depth)
+            if measures["deepest"] != depth:
+                return materialize(settled.toDF("node", "origin", "hops"), "search")

@@ -1,0 +1,99 @@
+"""Joins that stay balanced when one key holds a large part of the rows.
+
+Most operators aggregate before they join, which shrinks a hot key to a few rows. These joins are for
+the cases in which every row must survive. Adaptive execution alone does not cover them: it splits a
+skewed partition only if both sides come straight from a shuffle, which an aggregated side does not.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
+
+from inventally.session import shuffle_partitions
+
+BROADCAST_BYTES = 32 * 2**20
+SALT = "_salt"
+
+_MAX_HOT_KEYS = 1000
+_SKETCH_ITEMS = 10_000
+_SALTS_PER_PARTITION = 4
+
+
+def key_sketch(*on: str) -> Column:
+    """Aggregate of bounded size: the row count, and the most frequent keys by their hashes."""
+    frequent = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(_MAX_HOT_KEYS), F.lit(_SKETCH_ITEMS))
+    n_rows = F.count("*")
+    candidates = F.filter(frequent, lambda key: key["count"] > F.greatest(n_rows / _MAX_HOT_KEYS, F.lit(1)))
+    return F.struct(n_rows.alias("n_rows"), candidates.alias("frequent"))
+
+
+def hot_keys_in(sketch: Row, spark: SparkSession) -> list[int]:
+    """From a ``key_sketch``, the hashes of the keys that would fill over half an average partition."""
+    enough = sketch.n_rows / (2 * shuffle_partitions(spark))
+    return sorted(key["item"] for key in sketch.frequent if key["count"] > enough)
+
+
+def find_hot_keys(rows: DataFrame, *on: str) -> list[int]:
+    """The hashes of a table's hot keys, from one pass over the key columns without a shuffle of rows."""
+    return hot_keys_in(rows.agg(key_sketch(*on)).first()[0], rows.sparkSession)
+
+
+def salt_rows(rows: DataFrame, on: Sequence[str], hot_keys: Sequence[int]) -> DataFrame:
+    """Add a salt that scatters the rows of hot keys and is 0 for all others.
+
+    It depends on a row's values and its input partition. So exact copies scatter too, and a task that
+    is run again after a lost executor sends every row to the same place as before.
+    """
+    values = [rows[index] for index, field in enumerate(rows.schema) if isinstance(field.dataType, AtomicType)]
+    scatter = F.pmod(F.hash(F.spark_partition_id(), *values), F.lit(_n_salts(rows)))
+    return rows.withColumn(SALT, F.when(F.xxhash64(*on).isin(*hot_keys), scatter).otherwise(0))
+
+
+def salt_lookup(lookup: DataFrame, rows: DataFrame, on: Sequence[str], hot_keys: Sequence[int]) -> DataFrame:
+    """Repeat the lookup rows of hot keys once for every salt that ``salt_rows`` can give ``rows``."""
+    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    last_salt = F.when(key.isin(*hot_keys), _n_salts(rows) - 1).otherwise(0)
+    return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+
+
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", hot_keys: Sequence[int] | None = None
+) -> DataFrame:
+    """Join ``rows``, which may have hot keys, to a ``lookup`` of any size with few rows per key.
+
+    The result equals that of the plain join. Hot keys are found by a pass over ``rows``, unless
+    ``hot_keys`` brings them from a table that is cheaper to read; they affect only the balance.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A {how} join would return the repeated lookup rows")
+    if hot_keys is None:
+        hot_keys = find_hot_keys(rows, *on)
+    if not hot_keys:
+        return rows.join(lookup, list(on), how)
+    return salt_rows(rows, on, hot_keys).join(salt_lookup(lookup, rows, on, hot_keys), [*on, SALT], how).drop(SALT)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is small enough to send to every executor, by its measured size as JSON."""
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Ask for a broadcast if the measured size allows it; otherwise the join shuffles."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join to a ``lookup`` that is usually small: by broadcast if it measures so, else by ``spread_join``."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return spread_join(rows, lookup, on, how)
+
+
+def _n_salts(rows: DataFrame) -> int:
+    return _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
