@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from inventally.definitions import CodeGroup, CodeRule
+from inventally.functions.general import accepts_name
 
 # The white space that may follow a subclass. Java's \s would also take the vertical tab.
 _CODE_SPACE = " \t\n\f\r"
@@ -26,9 +27,16 @@ def _any_of(rules: Sequence[CodeRule]) -> str:
     return f"(?:{'|'.join(map(_rule_pattern, rules))})" if rules else "(?!)"
 
 
+def _in_subclasses(code: Column, rules: Sequence[CodeRule]) -> Column:
+    """Most codes lie in subclasses that no rule mentions. This set lookup spares them the patterns."""
+    width = min((len(rule.subclass) for rule in rules), default=0)
+    return F.substring(code, 1, width).isin(sorted({rule.subclass[:width] for rule in rules}))
+
+
+@accepts_name
 def matches_rules(code: Column, rules: Sequence[CodeRule]) -> Column:
     """Whether a code matches any of the rules, which are tested as one anchored pattern."""
-    return code.rlike(f"^{_any_of(rules)}")
+    return _in_subclasses(code, rules) & code.rlike(f"^{_any_of(rules)}")
 
 
 def matches_stored_rule(code: Column, subclass: Column, prefix: Column, skip_zeros: Column) -> Column:
@@ -43,43 +51,45 @@ def matches_stored_rule(code: Column, subclass: Column, prefix: Column, skip_zer
     return code.startswith(subclass) & F.position(prefix, rest).between(1, F.length(rest) - F.length(bare) + 1)
 
 
+@accepts_name
 def classify_code(code: Column, taxonomy: Sequence[CodeGroup]) -> Column:
     """The number of the first group that takes the code, or null."""
-    group_number = None
-    for group in taxonomy:
-        veto = f"(?!{_any_of(group.exclude)})" if group.exclude else ""
-        takes = code.rlike(f"^{veto}{_any_of(group.include)}")
-        group_number = F.when(takes, group.number) if group_number is None else group_number.when(takes, group.number)
-    # Most codes lie in classes that no group mentions; one short test spares them the whole chain.
-    classes = sorted({rule.subclass[:3] for group in taxonomy for rule in group.include})
-    return F.when(matches_rules(code, [CodeRule(name) for name in classes]), group_number).cast("int")
+    patterns = [f"^(?!{_any_of(group.exclude)}){_any_of(group.include)}" for group in taxonomy]
+    first = F.coalesce(*(F.when(code.rlike(pattern), group.number) for pattern, group in zip(patterns, taxonomy)))
+    return F.when(_in_subclasses(code, [rule for group in taxonomy for rule in group.include]), first)
 
 
+@accepts_name
 def code_groups(codes: Column, taxonomy: Sequence[CodeGroup]) -> Column:
     """The group of every code in a list, with nulls for codes outside the taxonomy."""
     return F.transform(codes, lambda code: classify_code(code, taxonomy))
 
 
+@accepts_name
 def primary_category(codes: Column, taxonomy: Sequence[CodeGroup]) -> Column:
     """The lowest group number among a list of codes, or null if none has a group."""
     return F.array_min(code_groups(codes, taxonomy))
 
 
+@accepts_name
 def any_code_matches(codes: Column, rules: Sequence[CodeRule]) -> Column:
     """Whether a list holds a code that matches the rules; false for a null or empty list."""
     return F.exists(codes, lambda code: matches_rules(code, rules)).eqNullSafe(True)
 
 
+@accepts_name
 def distinct_code_count(codes: Column) -> Column:
     """The number of different non-null codes in a list."""
     return _size_or_zero(F.array_distinct(F.array_compact(codes)))
 
 
+@accepts_name
 def matched_code_count(codes: Column, rules: Sequence[CodeRule]) -> Column:
     """The number of list entries that match the rules. Repeats count, unlike in the distinct count."""
     return _size_or_zero(F.filter(codes, lambda code: matches_rules(code, rules)))
 
 
+@accepts_name
 def subclass_of(code: Column) -> Column:
     """A code's first four characters if they form an IPC subclass, else null.
 

@@ -8,18 +8,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from inventally.definitions import REPORT_BLOCS, REST_OF_WORLD, Bloc
+from inventally.functions.general import accepts_name
 
 
+@accepts_name
 def is_country_code(code: Column) -> Column:
     """Whether a text is exactly two letters A to Z; false for null."""
     return code.isNotNull() & code.rlike(r"^[A-Z]{2}\z")
 
 
+@accepts_name
 def unify_britain(code: Column) -> Column:
     """Read UK as GB, for analyses in which the two spellings would pass for two countries."""
     return F.when(code == "UK", "GB").otherwise(code)
 
 
+@accepts_name
 def bloc_of(code: Column, blocs: Sequence[Bloc] = REPORT_BLOCS) -> Column:
     """The label of the first bloc that has the country, else that of the rest of the world."""
     return F.coalesce(*(F.when(code.isin(*bloc.countries), bloc.label) for bloc in blocs), F.lit(REST_OF_WORLD.label))

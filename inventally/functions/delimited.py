@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from inventally.functions.general import accepts_name
+
 # Possessive, so that long fields cost neither backtracking nor stack.
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
+@accepts_name
 def split_fields(line: Column, separator: str) -> Column:
     """A line's fields, still quoted, or null if its quoting is broken.
 

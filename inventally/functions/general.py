@@ -2,12 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import lru_cache, wraps
+from typing import Any
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 RANKING_DECIMALS = 6
 
 
+def accepts_name(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Let an expression take a column's name as its first argument, as Spark's own functions do.
+
+    Building a long expression takes hundreds of calls into the JVM, so those over a name are built once.
+    """
+
+    @lru_cache(maxsize=64)
+    def over_name(name: str, *options: Any) -> Column:
+        return build(F.col(name), *options)
+
+    @wraps(build)
+    def expression(column: Column | str, *options: Any, **named_options: Any) -> Column:
+        if not isinstance(column, str):
+            return build(column, *options, **named_options)
+        if named_options or not all(isinstance(option, tuple | str) for option in options):
+            return build(F.col(column), *options, **named_options)
+        return over_name(column, *options)
+
+    return expression
+
+
 def evaluated_once(value: Column) -> Column:
     """Mark a costly column in a ``select`` so that later filters use its result.
 
@@ -17,6 +42,11 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def digest(*parts: Column | str) -> Column:
+    """A 128-bit hash of some texts, which is shorter to shuffle than they are and as good for telling them apart."""
+    return F.unhex(F.md5(F.concat_ws("|", *parts)))
+
+
 def sum_where(condition: Column, value: Column | str) -> Column:
     """Aggregate: the sum of ``value`` over the rows that meet ``condition``, or 0 if none does."""
     return F.coalesce(F.sum(F.when(condition, F.col(value) if isinstance(value, str) else value)), F.lit(0))

@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from inventally.functions.general import accepts_name
+
 MIN_KEY_LENGTH = 10
 _FIVE_DIGIT_SERIAL_LENGTH = 11
 
 
+@accepts_name
 def expand_century(number: Column) -> Column:
     """Write out a two-digit year: ``WO-97...`` becomes ``WO-1997...``, ``WO-02...`` ``WO-2002...``."""
     start = F.substring(number, 1, 4)
@@ -23,21 +26,25 @@ def expand_century(number: Column) -> Column:
     )
 
 
+@accepts_name
 def strip_hyphens(number: Column) -> Column:
     """Remove every hyphen."""
     return F.replace(number, F.lit("-"))
 
 
+@accepts_name
 def strip_kind_code(number: Column) -> Column:
     """Keep the text before the first capital A. Other kind codes, such as ``B1``, stay."""
     return F.substring_index(number, "A", 1)
 
 
+@accepts_name
 def pad_serial(key: Column) -> Column:
     """Give a five-digit serial its leading zero."""
     return F.when(F.length(key) == _FIVE_DIGIT_SERIAL_LENGTH, _insert(key, "0", after=6)).otherwise(key)
 
 
+@accepts_name
 def patent_number(publication_number: Column) -> Column:
     """The registry's ``pct_nbr`` for a publication number, or null if too little of it remains."""
     stem = strip_kind_code(strip_hyphens(expand_century(publication_number)))

@@ -7,6 +7,8 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from inventally.functions.general import accepts_name
+
 # At up to four bytes per character, this keeps a folder name within the usual limit of 255 bytes.
 _MAX_NAME_LENGTH = 50
 
@@ -15,17 +17,20 @@ _ACCENTED = "".join(letter for letter in map(chr, range(0xC0, 0x180)) if len(uni
 _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
 
 
+@accepts_name
 def non_empty(text: Column) -> Column:
     """The text, or null if it is empty."""
     return F.when(text != "", text)
 
 
+@accepts_name
 def slugify(value: Column) -> Column:
     """A label in lower case with one ``_`` for each run of characters other than letters and numbers."""
     slug = F.lower(F.btrim(F.regexp_replace(value.cast("string"), r"[^\p{L}\p{N}]+", "_"), F.lit("_")))
     return F.coalesce(non_empty(slug), F.lit("category"))
 
 
+@accepts_name
 def folder_name(label: Column) -> Column:
     """A name that is safe as a folder and differs for different labels.
 
@@ -35,16 +40,19 @@ def folder_name(label: Column) -> Column:
     return F.when(slug == label, label).otherwise(F.concat_ws("-", slug, F.hex(F.xxhash64(label))))
 
 
+@accepts_name
 def fold_case(text: Column) -> Column:
     """A form that is the same for all capitalisations of a text, including ``ß`` against ``SS``."""
     return F.lower(F.upper(F.lower(text)))
 
 
+@accepts_name
 def strip_accents(text: Column) -> Column:
     """The text with plain letters for accented Latin ones, whether these are one character or two."""
     return F.regexp_replace(F.translate(text, _ACCENTED, _UNACCENTED), r"[\u0300-\u036f]", "")
 
 
+@accepts_name
 def words(text: Column) -> Column:
     """The case-folded runs of letters and digits in a text; none for null."""
     return F.regexp_extract_all(fold_case(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

@@ -8,27 +8,32 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from inventally.definitions import MISSING_TOKENS
+from inventally.functions.general import accepts_name
 
 # A plain decimal number. Spark's own cast would also read "1d", "0x1p3", "NaN" and "inf".
 _DECIMAL = r"^\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
 
 
+@accepts_name
 def is_missing(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """Whether a text is null or exactly one of the markers for a missing value."""
     return text.isNull() | text.isin(*tokens)
 
 
+@accepts_name
 def parse_share(text: Column) -> Column:
     """The value of a finite decimal number with optional white space around it, else null."""
     value = text.try_cast("double")
     return F.when(text.cast("string").rlike(_DECIMAL) & (F.abs(value) < float("inf")), value)
 
 
+@accepts_name
 def is_positive(share: Column) -> Column:
     """Whether a share is above zero. Never null, and false for NaN, which Spark sorts above everything."""
     return share.isNotNull() & (share > 0) & ~F.isnan(share)
 
 
+@accepts_name
 def filing_year(date: Column) -> Column:
     """The year of a ``YYYYMMDD`` value if it starts with four digits, else null.
 
@@ -38,11 +43,13 @@ def filing_year(date: Column) -> Column:
     return F.when(head.rlike("^[0-9]{4}"), head.try_cast("int"))
 
 
+@accepts_name
 def unchecked_year(date: Column) -> Column:
     """The first four characters of a date as a number, so that diagnostics show bad dates as they are."""
     return _first_four(date).try_cast("int")
 
 
+@accepts_name
 def calendar_date(date: Column) -> Column:
     """The day that an eight-digit ``YYYYMMDD`` number names, or null if there is no such day."""
     year, month, day = F.floor(date / 10_000), F.floor(date / 100) % 100, date % 100

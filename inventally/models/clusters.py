@@ -24,10 +24,8 @@ def technology_clusters(
     starting from the heaviest subclasses, until at most ``tolerance`` of the patents would move again.
     ``squared_distance`` is measured to the mean of the patent's own cluster.
     """
-    vectors = materialize(
-        patents.where(F.size("subclasses") > 0).select("pct_nbr", F.transform("subclasses", _position).alias("features")),
-        "subclass-vectors",
-    )
+    features = F.transform("subclasses", _position).alias("features")
+    vectors = materialize(patents.where(F.size("subclasses") > 0).select("pct_nbr", features), "subclass-vectors")
     points = materialize(vectors.groupBy("features").count(), "distinct-vectors")
 
     def distances(bags: Bags, centres: np.ndarray) -> np.ndarray:

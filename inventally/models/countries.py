@@ -55,7 +55,7 @@ def impute_countries(registry: DataFrame, train_before: str) -> DataFrame:
     well the model does on records that it has not seen.
     """
     country = F.col("ctry_code")
-    rows = registry.where(~is_missing(F.col("pct_nbr"))).select(
+    rows = registry.where(~is_missing("pct_nbr")).select(
         "pct_nbr", *INVENTOR, F.when(is_country_code(country), unify_britain(country)).alias("known_country")
     )
     is_training = F.col("known_country").isNotNull() & (F.col("pct_nbr") < train_before)
@@ -66,6 +66,6 @@ def impute_countries(registry: DataFrame, train_before: str) -> DataFrame:
 
 def _clues() -> Column:
     """The hashes of a row's distinct words. A word in the name is another clue than in the address."""
-    in_name = F.transform(words(F.col("inv_name")), lambda word: F.xxhash64(F.lit("name"), word))
-    in_address = F.transform(words(F.col("address")), lambda word: F.xxhash64(word))
+    in_name = F.transform(words("inv_name"), lambda word: F.xxhash64(F.lit("name"), word))
+    in_address = F.transform(words("address"), lambda word: F.xxhash64(word))
     return F.array_union(in_name, in_address)

@@ -5,7 +5,8 @@ and punctuation. Profiles are then linked if they share a piece of evidence:
 
 * At one street: family names at most one typing error apart, and equal given names. An initial stands
   for a given name only if no other given name there fits it.
-* Anywhere: the same full name, and the same town, employer ("c/o" line) or co-inventor.
+* Anywhere: the same full name, and the same employer ("c/o" line), co-inventor or town. The town counts
+  only if nobody else there has the family name, because large towns are full of namesakes.
 
 People are the connected components. Evidence is matched by equality, so no two records are ever
 compared, and neither a common name nor a crowded address costs more than its number of records.
@@ -13,25 +14,27 @@ compared, and neither a common name nor a crowded address costs more than its nu
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from inventally.functions.general import evaluated_once
+from inventally.functions.general import digest, evaluated_once
 from inventally.functions.text import fold_case, non_empty, strip_accents
-from inventally.operators.graph import connected_components, link_by_shared
-from inventally.operators.joins import spread_join
-from inventally.operators.registry import INVENTOR, clean_registry
-from inventally.sources.scratch import materialize
+from inventally.functions.values import is_missing
+from inventally.graphs.components import connected_components, link_by_shared
+from inventally.operators.counting import filter_valid_year
+from inventally.operators.joins import materialize_keyed, spread_join
+from inventally.operators.registry import INVENTOR, clean_registry, with_one_britain
 
 # Shorter family names that are one letter apart are mostly different names.
 MIN_MISSPELT_LENGTH = 5
 # People with smaller shares are no team: the registry lumps unplaced records under one number.
 MIN_TEAM_SHARE = 0.02
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
 _NICKNAME = r'\([^()]*+\)|"[^"]*+"'
 _CARE_OF = r"^\s*c/o\s([^,]*+)"
 
+_HotKeys = dict[str, list[int]]
+
 
 def inventor_profiles(records: DataFrame) -> DataFrame:
     """Add ``family``, ``given``, ``street``, ``town``, ``employer`` and the ``profile``; null without a name.
@@ -42,9 +45,10 @@ def inventor_profiles(records: DataFrame) -> DataFrame:
     name, address, lines = F.col("_name"), F.col("_address"), F.col("_lines")
     family = F.when(name.contains(","), F.substring_index(name, ",", 1)).otherwise(F.substring_index(name, " ", 1))
     all_lines = F.transform(F.split(F.regexp_replace(address, _CARE_OF, ""), r"[,;|\t\n]"), _plain)
-    ranked = F.transform(lines, lambda line: F.struct(line.rlike("[0-9]"), F.size(F.split(line, " ")), line.alias("line")))
+    ranked = F.transform(
+        lines, lambda line: F.struct(line.rlike("[0-9]"), F.size(F.split(line, " ")), line.alias("line"))
+    )
     last_line = F.try_element_at(lines, F.lit(-1))
-    identity = F.concat_ws("|", "family", "given", F.coalesce("street", "pct_nbr"))
     return (
         records.withColumn("_name", evaluated_once(F.trim(F.regexp_replace(_folded("inv_name"), _NICKNAME, ""))))
         .withColumn("_address", evaluated_once(_folded("address")))
@@ -60,7 +64,7 @@ def inventor_profiles(records: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "town": F.when(last_line != F.col("street"), last_line),
-                "profile": F.when(F.col("family").isNotNull(), F.unhex(F.md5(identity))),
+                "profile": F.when(F.isnotnull("family"), digest("family", "given", F.coalesce("street", "pct_nbr"))),
             }
         )
         .drop("_name", "_address", "_lines")
@@ -69,50 +73,91 @@ def inventor_profiles(records: DataFrame) -> DataFrame:
 
 def disambiguate_inventors(registry: DataFrame) -> DataFrame:
     """Every clean registry record with the ``inventor_id`` of its person; null if it has no name."""
-    records = materialize(inventor_profiles(clean_registry(registry, INVENTOR)), "profiles")
-    named = records.where(F.col("profile").isNotNull())
-    evidence = materialize(_evidence_at_street(named).union(_evidence_anywhere(named)), "evidence")
-    people = connected_components(link_by_shared(evidence, "profile", ["token"])).toDF("profile", "person")
-    return spread_join(records, people, ["profile"], "left").select(
+    blocks = {
+        "door": F.xxhash64("street", F.substring("given", 1, 1)),
+        "full_name": F.xxhash64("family", "given"),
+        "clan": F.xxhash64("family", "town"),
+    }
+    profiles = inventor_profiles(clean_registry(registry, INVENTOR)).withColumns(blocks)
+    records, hot = materialize_keyed(profiles, "profiles", "profile", "pct_nbr", *blocks)
+    named = records.where("profile IS NOT NULL")
+    evidence = _evidence_at_street(named, hot).union(_evidence_anywhere(named, hot))
+    evidence, hot_evidence = materialize_keyed(evidence, "evidence", "token")
+    people = connected_components(link_by_shared(evidence, "profile", "token", hot_evidence["token"]))
+    return spread_join(records, people.toDF("profile", "person"), ["profile"], "left", hot["profile"]).select(
         "pct_nbr", *INVENTOR, "ctry_code", "inv_share", F.hex(F.coalesce("person", "profile")).alias("inventor_id")
     )
 
 
-def _evidence_at_street(named: DataFrame) -> DataFrame:
-    profiles = named.where(F.col("street").isNotNull()).select(
-        "profile", "family", "given", _token(F.col("street"), F.substring("given", 1, 1)).alias("door")
+def inventor_cohorts(people: DataFrame, patents: DataFrame) -> DataFrame:
+    """Per country and filing year: the inventors who filed, and how many of them were new or had moved there.
+
+    ``people`` is a result of ``disambiguate_inventors``. A newcomer has no earlier patent at all; an
+    arrival has earlier ones, but only from other countries. UK is read as GB.
+    """
+    named = with_one_britain(people).select("pct_nbr", "inventor_id", "ctry_code").dropna()
+    year = F.col("filing_year")
+    first_anywhere = F.min(year).over(Window.partitionBy("inventor_id"))
+    first_here = F.min(year).over(Window.partitionBy("inventor_id", "ctry_code"))
+    return (
+        spread_join(named, filter_valid_year(patents).select("pct_nbr", year), ["pct_nbr"])
+        .drop("pct_nbr")
+        .distinct()
+        .withColumn("is_new", year == first_anywhere)
+        .withColumn("has_arrived", (year == first_here) & ~F.col("is_new"))
+        .groupBy(F.col("ctry_code").alias("inventor_country"), year)
+        .agg(
+            F.count("*").alias("n_inventors"),
+            F.count_if("is_new").alias("n_newcomers"),
+            F.count_if("has_arrived").alias("n_arrivals"),
+        )
     )
-    # Most profiles are alone with their initial at their street, and need no spelling variants.
-    shared_doors = profiles.groupBy("door").agg((F.min("profile") < F.max("profile")).alias("shared")).where("shared")
-    spellings = materialize(
-        spread_join(profiles, shared_doors, ["door"], "left_semi")
+
+
+def _evidence_at_street(named: DataFrame, hot: _HotKeys) -> DataFrame:
+    housed = named.where("street IS NOT NULL").select("profile", "family", "given", "door")
+    spellings, hot_spellings = materialize_keyed(
+        _not_alone(housed, "door", hot)
         .distinct()
         .withColumn("spelling", F.explode(_with_a_letter_less(F.col("family"))))
-        .select("profile", "given", _token(F.hex("door"), F.col("spelling")).alias("token")),
+        .select("profile", "given", digest(F.hex("door"), "spelling").alias("token")),
         "spellings",
+        "token",
     )
-    written_out = F.when(F.length("given") > 1, F.col("given"))
-    ambiguous = spellings.groupBy("token").agg((F.min(written_out) < F.max(written_out)).alias("ambiguous"))
-    token = F.when(F.col("ambiguous"), _token(F.hex("token"), F.col("given"))).otherwise(F.col("token"))
-    return spread_join(spellings, ambiguous.where("ambiguous"), ["token"], "left").select("profile", token.alias("token"))
+    ambiguous = _varied(spellings.where("length(given) > 1"), "token", "given")
+    token = F.when(F.col("varied"), digest(F.hex("token"), "given")).otherwise(F.col("token"))
+    marked = spread_join(spellings, ambiguous, ["token"], "left", hot_spellings["token"])
+    return marked.select("profile", token.alias("token"))
 
 
-def _evidence_anywhere(named: DataFrame) -> DataFrame:
-    full_name = F.concat_ws(",", "family", "given")
+def _evidence_anywhere(named: DataFrame, hot: _HotKeys) -> DataFrame:
+    member = F.when(F.col("inv_share") >= MIN_TEAM_SHARE, F.col("full_name"))
     in_full = named.where(F.col("given").rlike(r"\S\S")).select(
-        "pct_nbr",
-        "profile",
-        "town",
-        "employer",
-        full_name.alias("name"),
-        F.when(F.col("inv_share") >= MIN_TEAM_SHARE, F.xxhash64(full_name)).alias("member"),
+        "pct_nbr", "profile", "family", "given", "full_name", "clan", "town", "employer", member.alias("member")
     )
     # The team's first and last member by hash stand for it; overlapping teams are likely to share one.
     teams = in_full.groupBy("pct_nbr").agg(F.min("member").alias("first"), F.max("member").alias("last"))
-    colleagues = [F.when(F.col(end) != F.col("member"), F.hex(end)) for end in ("first", "last")]
-    facts = [("town", F.col("town")), ("employer", F.col("employer")), *(("colleague", one) for one in colleagues)]
-    tokens = F.array(*(F.when(fact.isNotNull(), _token(F.col("name"), F.lit(kind), fact)) for kind, fact in facts))
-    return spread_join(in_full, teams, ["pct_nbr"]).select("profile", F.explode(tokens).alias("token")).dropna()
+    namesakes = spread_join(_not_alone(in_full, "full_name", hot), teams, ["pct_nbr"], hot_keys=hot["pct_nbr"])
+    namesakes = spread_join(namesakes, _varied(in_full, "clan", "given"), ["clan"], "left", hot["clan"])
+
+    facts = [
+        ("town", F.when(F.isnull("varied"), F.col("town"))),
+        ("employer", F.col("employer")),
+        *(("colleague", F.when(F.col(end) != F.col("member"), F.hex(end))) for end in ("first", "last")),
+    ]
+    tokens = F.array(*(F.when(fact.isNotNull(), digest("family", "given", F.lit(kind), fact)) for kind, fact in facts))
+    return namesakes.select("profile", F.explode(tokens).alias("token")).dropna()
+
+
+def _varied(rows: DataFrame, block: str, column: str) -> DataFrame:
+    """The values of ``block`` that occur with more than one value of ``column``."""
+    value = F.xxhash64(column)
+    return rows.groupBy(block).agg((F.min(value) < F.max(value)).alias("varied")).where("varied")
+
+
+def _not_alone(rows: DataFrame, block: str, hot: _HotKeys) -> DataFrame:
+    """Most profiles have their block to themselves, and need no evidence."""
+    return spread_join(rows, _varied(rows, block, "profile"), [block], "left_semi", hot[block])
 
 
 def _with_a_letter_less(name: Column) -> Column:
@@ -123,12 +168,8 @@ def _with_a_letter_less(name: Column) -> Column:
 
 
 def _folded(column: str) -> Column:
-    return strip_accents(fold_case(F.col(column)))
+    return F.when(~is_missing(column), strip_accents(fold_case(column)))
 
 
 def _plain(text: Column) -> Column:
-    return F.array_join(F.regexp_extract_all(text, F.lit(_WORD), 0), " ")
-
-
-def _token(*parts: Column) -> Column:
-    return F.unhex(F.md5(F.concat_ws("|", *parts)))
+    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}]+", " "))

@@ -35,18 +35,14 @@ def patent_themes(publications: DataFrame, keys: DataFrame, n_themes: int = 12,
     commonest words that occur in at least two titles. A patent with none of them gets theme -1.
     """
     spark = keys.sparkSession
-    titles = patent_documents(publications).groupBy("pct_nbr").agg(F.min(non_empty(F.col("title"))).alias("title"))
-    worded = materialize(
-        filter_valid_year(keys).join(titles, "pct_nbr", "left").select(*_PATENT, F.array_distinct(words(F.col("title"))).alias("words")),
-        "title-words",
-    )
+    titles = patent_documents(publications).groupBy("pct_nbr").agg(F.min(non_empty("title")).alias("title"))
+    titled = filter_valid_year(keys).join(titles, "pct_nbr", "left")
+    worded = materialize(titled.select(*_PATENT, F.array_distinct(words("title")).alias("words")), "title-words")
     mentions = worded.select(*_PATENT, F.explode_outer("words").alias("word"))
     vocabulary = _vocabulary(mentions)
     positions = spark.createDataFrame(vocabulary.select(["sector", "word", "feature"]))
-    bags = materialize(
-        lookup_join(mentions, positions, ["sector", "word"], "left").groupBy(*_PATENT).agg(F.collect_list("feature").alias("features")),
-        "title-bags",
-    )
+    numbered = lookup_join(mentions, positions, ["sector", "word"], "left")
+    bags = materialize(numbered.groupBy(*_PATENT).agg(F.collect_list("feature").alias("features")), "title-bags")
     themed, unthemed = bags.where(F.size("features") > 0), bags.where(F.size("features") == 0)
 
     sectors = np.array(vocabulary["sector"].to_pylist(), dtype=object)
@@ -62,7 +58,8 @@ def patent_themes(publications: DataFrame, keys: DataFrame, n_themes: int = 12,
     for sector, rows in rows_of.items():
         names = F.lit(_labels(vocabulary["word"].take(rows).to_pylist(), evidence[rows]))
         label = F.when(F.col("sector") == sector, F.get(names, "theme")).otherwise(label)
-    return chosen.unionByName(unthemed.withColumn("theme", F.lit(NO_THEME))).select(*_PATENT, "theme", label.alias("theme_words"))
+    everything = chosen.unionByName(unthemed.withColumn("theme", F.lit(NO_THEME)))
+    return everything.select(*_PATENT, "theme", label.alias("theme_words"))
 
 
 def theme_counts(themes: DataFrame, records: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from inventally.functions.text import non_empty, words
 from inventally.operators.keys import deciding_document, describe_keys, patent_documents
-from inventally.operators.sectors import ipc_codes, with_category
+from inventally.operators.sectors import IPC_CODES, with_category
 from inventally.sources.scratch import materialize
 
 NOT_ICT = 0
@@ -21,10 +21,10 @@ def titled_patents(publications: DataFrame) -> DataFrame:
     That is the ICT group; 0 for a patent that has codes but is not ICT; and null for one without codes.
     """
     ict_group = deciding_document("ict_category", among=F.col("ict_category").isNotNull())["ict_category"]
-    is_coded = F.bool_or(F.array_max(ipc_codes()) != "")
+    is_coded = F.bool_or(F.array_max(IPC_CODES) != "")
     patents = describe_keys(
         with_category(patent_documents(publications)),
-        title=F.min(non_empty(F.col("title"))),
+        title=F.min(non_empty("title")),
         known_category=F.coalesce(ict_group, F.when(is_coded, NOT_ICT)),
     )
     return patents.where(F.col("title").isNotNull())
@@ -36,7 +36,7 @@ def predict_groups(patents: DataFrame, train_before: int, n_features: int = 2**1
     The model is multinomial naive Bayes on hashed words. Its size is fixed by ``n_features``, and
     predicting needs no shuffle.
     """
-    titled = materialize(patents, "titled-patents").withColumn("words", words(F.col("title")))
+    titled = materialize(patents, "titled-patents").withColumn("words", words("title"))
     featured = HashingTF(inputCol="words", outputCol="features", numFeatures=n_features, binary=True).transform(titled)
     is_training = F.col("known_category").isNotNull() & (F.col("filing_year") < train_before).eqNullSafe(True)
     training, others = featured.where(is_training), featured.where(~is_training)

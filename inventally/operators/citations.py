@@ -6,14 +6,17 @@ A citation is a distinct pair of different patents, one of whose documents cites
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inventally.functions.general import sum_where
+from inventally.graphs.walks import nearest_origins, page_rank
+from inventally.operators.classification import patent_subclasses
 from inventally.operators.counting import credited_stakes, fractional_counts
-from inventally.operators.graph import nearest_origins, page_rank
-from inventally.operators.joins import find_hot_keys, hot_keys_in, key_sketch, spread_join
+from inventally.operators.joins import materialize_keyed, spread_join
 from inventally.operators.keys import patent_documents, with_patent_number
+from inventally.schemas import REGISTRY_COLUMNS
+from inventally.session import concurrently
 from inventally.sources.scratch import materialize
 
 CITATION_YEARS = 5
@@ -30,20 +33,24 @@ def cited_numbers(publications: DataFrame) -> DataFrame:
 
 
 def citations(publications: DataFrame, patents: DataFrame) -> DataFrame:
-    """The citations, with the filing years of both ends as ``citing_year`` and ``cited_year``."""
-    pairs = cited_numbers(publications)
-    sketches = pairs.agg(*(key_sketch(end).alias(end) for end in _ENDS)).first()
+    """The citations. Every further column of ``patents`` comes twice, as ``citing_NAME`` and ``cited_NAME``."""
+    return _known_entries(publications, patents).distinct()
+
+
+def _known_entries(publications: DataFrame, patents: DataFrame) -> DataFrame:
+    pairs, hot_keys = materialize_keyed(cited_numbers(publications), "cited-numbers", *_ENDS)
     for end in _ENDS:
-        known = patents.select(F.col("pct_nbr").alias(end), F.col("filing_year").alias(f"{end}_year"))
-        pairs = spread_join(pairs, known, [end], hot_keys=hot_keys_in(sketches[end], pairs.sparkSession))
-    return pairs.distinct()
+        known = patents.toDF(*(end if name == "pct_nbr" else f"{end}_{name}" for name in patents.columns))
+        pairs = spread_join(pairs, known, [end], hot_keys=hot_keys[end])
+    return pairs
 
 
 def citation_weighted_counts(
-    cited: DataFrame, records: DataFrame, keys: DataFrame, within_years: int = CITATION_YEARS
+    publications: DataFrame, records: DataFrame, patents: DataFrame, keys: DataFrame, within_years: int = CITATION_YEARS
 ) -> DataFrame:
-    """Counts weighted by the ``citations`` that a patent receives from those filed up to five years later."""
-    timely = cited.where((F.col("citing_year") - F.col("cited_year")).between(0, within_years))
+    """The counts of the sectors in ``keys``, weighted by the citations from patents filed a few years later."""
+    dated = citations(publications, patents.selectExpr("pct_nbr", "filing_year AS year"))
+    timely = dated.where((F.col("citing_year") - F.col("cited_year")).between(0, within_years))
     received = timely.groupBy(F.col("cited").alias("pct_nbr")).agg(F.count("*").alias("n_citations"))
     is_cited = F.col("n_citations") > 0
     return fractional_counts(
@@ -60,11 +67,14 @@ def citation_flows(publications: DataFrame, records: DataFrame, patents: DataFra
     The citing side is summed per cited patent first, so a much-cited patent meets its own countries
     once per citing country rather than once per citation.
     """
-    stakes = materialize(credited_stakes(records, patents).select("pct_nbr", "ctry_code", "inv_share"), "stakes")
-    pairs = cited_numbers(publications)
+    stakes, (pairs, hot_keys) = concurrently(
+        publications.sparkSession,
+        lambda: materialize(credited_stakes(records, patents).select(*REGISTRY_COLUMNS), "stakes"),
+        lambda: materialize_keyed(cited_numbers(publications).distinct(), "cited-numbers", "citing"),
+    )
     citing = stakes.toDF("citing", "citing_country", "citing_stake")
     received = (
-        spread_join(pairs.distinct(), citing, ["citing"], hot_keys=find_hot_keys(pairs, "citing"))
+        spread_join(pairs, citing, ["citing"], hot_keys=hot_keys["citing"])
         .groupBy("cited", "citing_country")
         .agg(F.count("*").alias("n_citations"), F.sum("citing_stake").alias("citing_stake"))
     )
@@ -78,23 +88,50 @@ def citation_flows(publications: DataFrame, records: DataFrame, patents: DataFra
     )
 
 
+def patent_originality(publications: DataFrame) -> DataFrame:
+    """How varied the technologies are that a patent draws on (``originality``) and feeds (``generality``).
+
+    Each is one minus the Herfindahl index over the subclasses of the patents that it cites, or is cited
+    by (Trajtenberg, Henderson and Jaffe, 1997). Those patents are divided equally among their subclasses,
+    and the figure is null if none of them has any.
+    """
+    patents = materialize(patent_subclasses(publications), "patent-subclasses")
+    ends = "stack(2, citing, true, cited_subclasses, cited, false, citing_subclasses) AS (pct_nbr, backward, others)"
+    diversities = (
+        citations(publications, patents.select("pct_nbr", "subclasses"))
+        .selectExpr(ends)
+        .selectExpr("pct_nbr", "backward", "explode(others) AS subclass", "try_divide(1, size(others)) AS weight")
+        .groupBy("pct_nbr", "backward", "subclass")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("pct_nbr")
+        .agg(_diversity(F.col("backward")).alias("originality"), _diversity(~F.col("backward")).alias("generality"))
+    )
+    return patents.select("pct_nbr", "filing_year").join(diversities, "pct_nbr", "left")
+
+
+def _diversity(among: Column) -> Column:
+    weight = F.when(among, F.col("weight"))
+    return 1 - F.sum(weight * weight) / (F.sum(weight) * F.sum(weight))
+
+
 def citation_rank(publications: DataFrame, patents: DataFrame, iterations: int = 20) -> DataFrame:
     """Every patent's PageRank ``score`` in the network, and the number of patents that cite it."""
-    patents = materialize(patents.select("pct_nbr", "filing_year"), "patents")
-    edges = _edges(publications, patents, source="citing", target="cited")
-    received = edges.groupBy(F.col("target").alias("node")).agg(F.count("*").alias("n_citing"))
-    scores = page_rank(patents.select(F.col("pct_nbr").alias("node")), edges, iterations)
-    return scores.join(received, "node", "left").fillna({"n_citing": 0}).withColumnRenamed("node", "pct_nbr")
+    nodes, edges = _numbered_graph(publications, patents, source="citing", target="cited")
+    return page_rank(nodes, edges, iterations).selectExpr("pct_nbr", "score", "in_degree AS n_citing")
 
 
 def citation_distance(publications: DataFrame, patents: DataFrame, origins: DataFrame) -> DataFrame:
     """Every patent's fewest citation steps back to one of the ``origins``, and to which; null if none."""
-    edges = _edges(publications, patents, source="cited", target="citing")
-    reached = nearest_origins(origins.select(F.col("pct_nbr").alias("node")), edges)
-    return patents.select("pct_nbr").join(
-        reached.select(F.col("node").alias("pct_nbr"), "hops", F.col("origin").alias("nearest_origin")), "pct_nbr", "left"
-    )
-
-
-def _edges(publications: DataFrame, patents: DataFrame, source: str, target: str) -> DataFrame:
-    return materialize(citations(publications, patents).select(source, target).toDF("source", "target"), "citations")
+    nodes, edges = _numbered_graph(publications, patents, source="cited", target="citing")
+    starts = nodes.join(origins, "pct_nbr", "left_semi").withColumnRenamed("pct_nbr", "origin")
+    reached = nodes.join(nearest_origins(starts, edges), "node", "left")
+    return reached.selectExpr("pct_nbr", "hops", "origin AS nearest_origin")
+
+
+def _numbered_graph(
+    publications: DataFrame, patents: DataFrame, source: str, target: str
+) -> tuple[DataFrame, DataFrame]:
+    """The network with a number for every patent, which is much cheaper to shuffle over and over than its text."""
+    nodes = materialize(patents.select("pct_nbr", F.monotonically_increasing_id().alias("node")), "patents")
+    ends = _known_entries(publications, nodes).select(f"{source}_node", f"{target}_node")
+    return nodes, ends.toDF("source", "target").distinct()

@@ -13,20 +13,20 @@ from inventally.functions.codes import any_code_matches, classify_code, matches_
 from inventally.operators.joins import find_hot_keys, spread_join
 from inventally.operators.keys import describe_keys, patent_documents
 from inventally.operators.pairs import explode_pairs, with_margins
-from inventally.operators.sectors import filter_authority, ipc_codes
+from inventally.operators.sectors import IPC_CODES, filter_authority
 from inventally.schemas import EXTRACT_COLUMNS
 from inventally.sources.scratch import materialize
 
 
 def code_frequencies(publications: DataFrame) -> DataFrame:
     """Every distinct non-null ``code`` with its number of list entries."""
-    codes = publications.select(F.explode(ipc_codes()).alias("code")).dropna()
+    codes = publications.select(F.explode(IPC_CODES).alias("code")).dropna()
     return codes.groupBy("code").agg(F.count("*").alias("n_entries"))
 
 
 def code_groups_in_use(publications: DataFrame, taxonomy: Sequence[CodeGroup] = ICT_TAXONOMY) -> DataFrame:
     """The group of every code in use. Counting first means that each code is classified once."""
-    group = classify_code(F.col("code"), taxonomy).alias("ict_group")
+    group = classify_code("code", taxonomy).alias("ict_group")
     return code_frequencies(publications).select("code", group, "n_entries")
 
 
@@ -59,14 +59,14 @@ def strict_taxonomy(taxonomy: Sequence[CodeGroup]) -> tuple[CodeGroup, ...]:
 def strict_prefix_impact(publications: DataFrame, taxonomy: Sequence[CodeGroup] = ICT_TAXONOMY) -> DataFrame:
     """International publications by their group under the taxonomy and under its strict form; 0 is none."""
     readings = {"loose_category": taxonomy, "strict_category": strict_taxonomy(taxonomy)}
-    categories = [F.coalesce(primary_category(ipc_codes(), how), F.lit(0)).alias(name) for name, how in readings.items()]
+    categories = [F.coalesce(primary_category(IPC_CODES, how), F.lit(0)).alias(name) for name, how in readings.items()]
     return filter_authority(publications).groupBy(*categories).agg(F.count("*").alias("n_publications"))
 
 
 def patent_subclasses(publications: DataFrame) -> DataFrame:
     """Every patent with its ``filing_year`` and the sorted distinct ``subclasses`` of all its documents."""
-    codes = patent_documents(publications).select("pct_nbr", *EXTRACT_COLUMNS, F.explode_outer(ipc_codes()).alias("code"))
-    return describe_keys(codes, subclasses=F.sort_array(F.collect_set(subclass_of(F.col("code")))))
+    codes = patent_documents(publications).select("pct_nbr", *EXTRACT_COLUMNS, F.explode_outer(IPC_CODES).alias("code"))
+    return describe_keys(codes, subclasses=F.sort_array(F.collect_set(subclass_of("code"))))
 
 
 def subclass_cooccurrence(publications: DataFrame) -> DataFrame:
@@ -109,16 +109,19 @@ def sector_overlap(keys: DataFrame) -> DataFrame:
 
 
 def code_suggestions(
-    publications: DataFrame, rules: Sequence[CodeRule] = BIOTECH_RULES, min_patents: int = 2, min_confidence: float = 0.5
+    publications: DataFrame,
+    rules: Sequence[CodeRule] = BIOTECH_RULES,
+    min_patents: int = 2,
+    min_confidence: float = 0.5,
 ) -> DataFrame:
     """Codes outside the biotechnology rules that mostly occur on patents inside them."""
     documents = patent_documents(publications)
     patents = materialize(
-        describe_keys(documents, inside=F.bool_or(any_code_matches(ipc_codes(), rules))).drop("filing_year"), "patents"
+        describe_keys(documents, inside=F.bool_or(any_code_matches(IPC_CODES, rules))).drop("filing_year"), "patents"
     )
     base_rate = patents.agg(F.avg(F.col("inside").cast("double"))).scalar()
-    codes = documents.select("pct_nbr", F.explode(ipc_codes()).alias("code"))
-    outside = codes.where((F.col("code") != "") & ~matches_rules(F.col("code"), rules))
+    codes = documents.select("pct_nbr", F.explode(IPC_CODES).alias("code"))
+    outside = codes.where((F.col("code") != "") & ~matches_rules("code", rules))
     return (
         spread_join(outside, patents, ["pct_nbr"], hot_keys=find_hot_keys(documents, "pct_nbr"))
         .distinct()

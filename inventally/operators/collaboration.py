@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from inventally.functions.countries import unify_britain
 from inventally.functions.general import largest_first
 from inventally.operators.counting import country_stakes, credited_stakes, filter_valid_year, fractional_counts
 from inventally.operators.joins import find_hot_keys, spread_join
 from inventally.operators.keys import patent_documents
 from inventally.operators.pairs import explode_pairs
-from inventally.operators.weighting import split_credit
-
-UNKNOWN_OWNER = "unknown"
+from inventally.operators.registry import with_one_britain
+from inventally.operators.weighting import UNKNOWN_COUNTRY, listed_countries, split_credit
 
 
 def coinvention_pairs(records: DataFrame, keys: DataFrame) -> DataFrame:
@@ -22,7 +20,7 @@ def coinvention_pairs(records: DataFrame, keys: DataFrame) -> DataFrame:
     ``pair_weight`` sums the products of the two countries' stakes.
     """
     teams = (
-        country_stakes(_one_britain(records))
+        country_stakes(with_one_britain(records))
         .groupBy("pct_nbr")
         .agg(F.sort_array(F.collect_list(F.struct("ctry_code", "inv_share"))).alias("countries"))
         .where(F.size("countries") > 1)
@@ -30,22 +28,16 @@ def coinvention_pairs(records: DataFrame, keys: DataFrame) -> DataFrame:
     )
     return (
         explode_pairs(teams, "countries")
-        .groupBy("sector", "filing_year", F.col("a.ctry_code").alias("country_a"), F.col("b.ctry_code").alias("country_b"))
+        .groupBy("sector", "filing_year", F.expr("a.ctry_code AS country_a"), F.expr("b.ctry_code AS country_b"))
         .agg(F.count("*").alias("n_patents"), F.sum(F.col("a.inv_share") * F.col("b.inv_share")).alias("pair_weight"))
     )
 
 
 def ownership_flows(publications: DataFrame, records: DataFrame, keys: DataFrame) -> DataFrame:
     """Fractional patents by the inventors' country and the applicants', divided equally among the latter."""
-    owners = (
-        patent_documents(publications)
-        .select("pct_nbr", F.explode("assignee_harmonized.country_code").alias("country"))
-        .where(F.col("country") != "")
-        .groupBy("pct_nbr")
-        .agg(F.collect_set(unify_britain(F.col("country"))).alias("owners"))
-    )
-    stakes = credited_stakes(_one_britain(records), keys.join(owners, "pct_nbr", "left"))
-    divided = split_credit(stakes, F.col("owners"), "owner_country", otherwise=UNKNOWN_OWNER)
+    owners = listed_countries(publications, "assignee_harmonized")
+    stakes = credited_stakes(with_one_britain(records), keys.join(owners, "pct_nbr", "left"))
+    divided = split_credit(stakes, F.col("countries"), "owner_country", otherwise=UNKNOWN_COUNTRY)
     return fractional_counts(divided, by=["sector", "owner_country"]).select(
         "sector", "filing_year", "inventor_country", "owner_country", "fractional_patents"
     )
@@ -73,7 +65,3 @@ def top_applicants(publications: DataFrame, keys: DataFrame, n: int = 20) -> Dat
         .where(F.col("applicant_rank") <= n)
         .select("sector", "applicant", "applicant_rank", "fractional_patents", "n_patents")
     )
-
-
-def _one_britain(records: DataFrame) -> DataFrame:
-    return records.withColumn("ctry_code", unify_britain(F.col("ctry_code")))

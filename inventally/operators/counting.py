@@ -16,13 +16,13 @@ CELL = ("inventor_country", "filing_year")
 
 def filter_positive_shares(rows: DataFrame) -> DataFrame:
     """Keep the rows with a country and a share above zero. There is no upper bound."""
-    return rows.where(F.col("ctry_code").isNotNull() & is_positive(F.col("inv_share")))
+    return rows.where(F.isnotnull("ctry_code") & is_positive("inv_share"))
 
 
 def filter_valid_year(rows: DataFrame) -> DataFrame:
     """Keep the rows with a ``filing_year``, taking it from ``filing_date`` if the column is absent."""
     dated = rows if "filing_year" in rows.columns else with_filing_year(rows)
-    return dated.where(F.col("filing_year").isNotNull())
+    return dated.where("filing_year IS NOT NULL")
 
 
 def country_stakes(records: DataFrame) -> DataFrame:

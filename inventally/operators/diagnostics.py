@@ -20,7 +20,7 @@ def match_coverage(keys: DataFrame, linked: DataFrame) -> DataFrame:
     """Unmatched and matched keys per filing year. Unknown dates show as year 0."""
     return (
         flag_matched(keys, linked)
-        .groupBy(unchecked_year(F.col("filing_date")).alias("filing_year"))
+        .groupBy(unchecked_year("filing_date").alias("filing_year"))
         .agg(F.count_if(~F.col("matched")).alias("n_unmatched"), F.count_if("matched").alias("n_matched"))
     )
 
@@ -39,7 +39,7 @@ def match_audit(keys: DataFrame, linked: DataFrame) -> DataFrame:
     lacking = keys.join(linked.select("pct_nbr").distinct(), "pct_nbr", "left_anti").select(
         "pct_nbr", "filing_date", F.lit(False).alias("matched")
     )
-    year = unchecked_year(F.col("filing_date")).alias("filing_year")
+    year = unchecked_year("filing_date").alias("filing_year")
     return found.unionByName(lacking, allowMissingColumns=True).select(
         "pct_nbr", "filing_date", year, "ctry_code", "inv_share", "matched"
     )

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from inventally.definitions import REPORT_BLOCS, REST_OF_WORLD, Bloc
 from inventally.functions.values import calendar_date
-from inventally.operators.counting import credited_stakes, filter_positive_shares, filter_valid_year
+from inventally.operators.counting import credited_stakes, filter_positive_shares, filter_valid_year, fractional_counts
 from inventally.operators.joins import spread_join
-from inventally.operators.registry import INVENTOR, clean_registry, names_inventor
+from inventally.operators.registry import INVENTOR, clean_registry
 from inventally.operators.reporting import bloc_totals, rest_of_world
 from inventally.operators.trends import ALL_VALUES
 from inventally.sources.scratch import materialize
@@ -28,7 +28,7 @@ def distinct_inventors(registry: DataFrame, keys: DataFrame) -> DataFrame:
 
     Each year has a HyperLogLog sketch, and their union counts an inventor of several years once.
     """
-    inventor = F.when(names_inventor(), F.xxhash64(*INVENTOR)).alias("inventor")
+    inventor = F.when(F.expr("inv_name != '' AND address != ''"), F.xxhash64(*INVENTOR)).alias("inventor")
     records = filter_positive_shares(clean_registry(registry, INVENTOR)).select("pct_nbr", "ctry_code", inventor)
     return (
         spread_join(records, filter_valid_year(keys).select("pct_nbr", "sector", "filing_year"), ["pct_nbr"])
@@ -36,7 +36,10 @@ def distinct_inventors(registry: DataFrame, keys: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("inventor", _SKETCH_BITS).alias("sketch"))
         .withColumn("filing_year", F.explode(F.array("filing_year", F.lit(ALL_VALUES))))
         .groupBy("sector", "inventor_country", "filing_year")
-        .agg(F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_inventors"))
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_inventors"),
+        )
     )
 
 
@@ -44,7 +47,7 @@ def publication_lag(publications: DataFrame) -> DataFrame:
     """Quantiles of the days from filing to publication, by authority and filing year, over real dates only."""
     dated = publications.select(
         "country_code",
-        F.inline(F.array(F.struct(*(calendar_date(F.col(name)).alias(name) for name in ("filing_date", "publication_date"))))),
+        F.inline(F.array(F.struct(*(calendar_date(name).alias(name) for name in ("filing_date", "publication_date"))))),
     ).dropna()
     quantiles = [percentile / 100 for percentile in _PERCENTILES]
     lags = F.percentile_approx(F.datediff("publication_date", "filing_date"), quantiles, _QUANTILE_ACCURACY)
@@ -70,9 +73,7 @@ def sampled_bloc_totals(
     """
     sample = materialize(keys.where(in_sample(fraction)).select("pct_nbr", "filing_year"), "sampled-keys")
     stakes = credited_stakes(records.where(in_sample(fraction)), sample)
-    totals = stakes.select(F.col("ctry_code").alias("inventor_country"), F.col("inv_share").alias("fractional_patents")).agg(
-        *bloc_totals(blocs), rest_of_world(blocs)
-    )
+    totals = fractional_counts(stakes).agg(*bloc_totals(blocs), rest_of_world(blocs))
     scaled = [(F.col(bloc.column) / fraction).alias(bloc.label) for bloc in (*blocs, REST_OF_WORLD)]
     return (
         totals.select(*scaled)

@@ -11,24 +11,69 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from inventally.session import shuffle_partitions
+from inventally.sources.scratch import materialize, measured
 
-BROADCAST_BYTES = 32 * 2**20
+BROADCAST_SETTING = "spark.inventally.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 48 * 2**20
 SALT = "_salt"
 
 _MAX_HOT_KEYS = 1000
-_SKETCH_ITEMS = 10_000
+_SKETCH_ITEMS = 3000
 _SALTS_PER_PARTITION = 4
+_BYTES_PER_FIELD = 16
+
+
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", hot_keys: Sequence[int] | None = None
+) -> DataFrame:
+    """Join ``rows``, which may have hot keys, to a ``lookup`` of any size with few rows per key.
+
+    The result equals that of the plain join. Hot keys are found by a pass over ``rows``, unless
+    ``hot_keys`` brings them from an earlier pass; they affect only the balance.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A {how} join would return the repeated lookup rows")
+    if hot_keys is None:
+        hot_keys = find_hot_keys(rows, *on)
+    if not hot_keys:
+        return rows.join(lookup, list(on), how)
+    return salt_rows(rows, on, hot_keys).join(salt_lookup(lookup, rows, on, hot_keys), [*on, SALT], how).drop(SALT)
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", n_bytes: int | None = None
+) -> DataFrame:
+    """Join to a ``lookup`` that is usually small: by broadcast if it measures so, else by ``spread_join``.
+
+    The lookup is measured here, unless ``n_bytes`` brings its ``size_in_bytes`` from an earlier pass.
+    """
+    if n_bytes is None:
+        n_bytes = lookup.agg(size_in_bytes(lookup)).first()[0]
+    if n_bytes <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return spread_join(rows, lookup, on, how)
+
+
+def size_in_bytes(table: DataFrame, where: str = "true") -> Column:
+    """Aggregate: about as many bytes as the columns of ``table`` take in memory, for the rows that meet a condition."""
+    sizes = [f"{_BYTES_PER_FIELD * len(table.columns)}L"]
+    for field in table.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
+        elif not isinstance(field.dataType, AtomicType):
+            sizes.append(f"octet_length(to_json(struct(`{field.name}`)))")
+    return F.expr(f"coalesce(sum(if({where}, {' + '.join(sizes)}, 0)), 0)")
 
 
 def key_sketch(*on: str) -> Column:
     """Aggregate of bounded size: the row count, and the most frequent keys by their hashes."""
-    frequent = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(_MAX_HOT_KEYS), F.lit(_SKETCH_ITEMS))
-    n_rows = F.count("*")
-    candidates = F.filter(frequent, lambda key: key["count"] > F.greatest(n_rows / _MAX_HOT_KEYS, F.lit(1)))
-    return F.struct(n_rows.alias("n_rows"), candidates.alias("frequent"))
+    columns = ", ".join(f"`{name}`" for name in on)
+    frequent = f"approx_top_k(xxhash64({columns}), {_MAX_HOT_KEYS}, {_SKETCH_ITEMS})"
+    candidates = f"filter({frequent}, key -> key.count > greatest(count(*) / {_MAX_HOT_KEYS}, 1))"
+    return F.expr(f"struct(count(*) AS n_rows, {candidates} AS frequent)")
 
 
 def hot_keys_in(sketch: Row, spark: SparkSession) -> list[int]:
@@ -42,13 +87,20 @@ def find_hot_keys(rows: DataFrame, *on: str) -> list[int]:
     return hot_keys_in(rows.agg(key_sketch(*on)).first()[0], rows.sparkSession)
 
 
+def materialize_keyed(rows: DataFrame, label: str, *keys: str) -> tuple[DataFrame, dict[str, list[int]]]:
+    """``scratch.materialize`` that finds the hot values of each of the ``keys`` in the same pass."""
+    rows, sketches = measured(rows, **{key: key_sketch(key) for key in keys})
+    saved = materialize(rows, label)
+    return saved, {key: hot_keys_in(sketch, rows.sparkSession) for key, sketch in sketches.get.items()}
+
+
 def salt_rows(rows: DataFrame, on: Sequence[str], hot_keys: Sequence[int]) -> DataFrame:
     """Add a salt that scatters the rows of hot keys and is 0 for all others.
 
     It depends on a row's values and its input partition. So exact copies scatter too, and a task that
     is run again after a lost executor sends every row to the same place as before.
     """
-    values = [rows[index] for index, field in enumerate(rows.schema) if isinstance(field.dataType, AtomicType)]
+    values = [f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, AtomicType)]
     scatter = F.pmod(F.hash(F.spark_partition_id(), *values), F.lit(_n_salts(rows)))
     return rows.withColumn(SALT, F.when(F.xxhash64(*on).isin(*hot_keys), scatter).otherwise(0))
 
@@ -60,40 +112,5 @@ def salt_lookup(lookup: DataFrame, rows: DataFrame, on: Sequence[str], hot_keys:
     return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
-def spread_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", hot_keys: Sequence[int] | None = None
-) -> DataFrame:
-    """Join ``rows``, which may have hot keys, to a ``lookup`` of any size with few rows per key.
-
-    The result equals that of the plain join. Hot keys are found by a pass over ``rows``, unless
-    ``hot_keys`` brings them from a table that is cheaper to read; they affect only the balance.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A {how} join would return the repeated lookup rows")
-    if hot_keys is None:
-        hot_keys = find_hot_keys(rows, *on)
-    if not hot_keys:
-        return rows.join(lookup, list(on), how)
-    return salt_rows(rows, on, hot_keys).join(salt_lookup(lookup, rows, on, hot_keys), [*on, SALT], how).drop(SALT)
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is small enough to send to every executor, by its measured size as JSON."""
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= BROADCAST_BYTES
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Ask for a broadcast if the measured size allows it; otherwise the join shuffles."""
-    return F.broadcast(table) if fits_broadcast(table) else table
-
-
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join to a ``lookup`` that is usually small: by broadcast if it measures so, else by ``spread_join``."""
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    return spread_join(rows, lookup, on, how)
-
-
 def _n_salts(rows: DataFrame) -> int:
     return _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)

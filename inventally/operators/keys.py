@@ -8,8 +8,6 @@ so the result never depends on the order of the rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,31 +22,36 @@ from inventally.schemas import EXTRACT_COLUMNS, require_columns
 
 def with_patent_number(rows: DataFrame, source: str = "publication_number", name: str = "pct_nbr") -> DataFrame:
     """Add the registry's form of the number in ``source``; null if it gives none."""
-    return rows.withColumn(name, evaluated_once(patent_number(F.col(source))))
+    return rows.withColumn(name, evaluated_once(patent_number(source)))
 
 
 def with_filing_year(rows: DataFrame, date_column: str = "filing_date") -> DataFrame:
     """Add ``filing_year``; null if the date does not start with four digits."""
-    return rows.withColumn("filing_year", filing_year(F.col(date_column)))
+    return rows.withColumn("filing_year", filing_year(date_column))
 
 
 def patent_documents(publications: DataFrame) -> DataFrame:
     """The international publications that give a ``pct_nbr``, whatever their dates."""
-    return with_patent_number(filter_authority(publications)).where(F.col("pct_nbr").isNotNull())
+    return with_patent_number(filter_authority(publications)).where("pct_nbr IS NOT NULL")
 
 
 def filter_valid_keys(rows: DataFrame) -> DataFrame:
     """Keep the rows that can become a key: those with a patent number and a date, even a date of 0."""
-    return rows.where(F.col("pct_nbr").isNotNull() & F.col("filing_date").isNotNull())
+    return rows.where("pct_nbr IS NOT NULL AND filing_date IS NOT NULL")
 
 
-def dedup_keys(rows: DataFrame, order_by: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    """Keep one whole row per ``pct_nbr``: the first by ``order_by``, ascending with nulls last.
+def first_rows(rows: DataFrame, per: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
+    """Keep the first whole row of each group.
 
-    Spark applies the limit of one on both sides of the shuffle, so a hot patent stays cheap.
+    Spark applies the limit of one on both sides of the shuffle, so a hot group stays cheap.
     """
-    first = Window.partitionBy(*within, "pct_nbr").orderBy(*map(F.asc_nulls_last, order_by))
-    return rows.withColumn("_place", F.row_number().over(first)).where(F.col("_place") == 1).drop("_place")
+    place = F.row_number().over(Window.partitionBy(*per).orderBy(*order_by))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
+def dedup_keys(rows: DataFrame, order_by: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """Keep one whole row per ``pct_nbr``: the first by ``order_by``, ascending with nulls last."""
+    return first_rows(rows, ["pct_nbr", *within], [F.asc_nulls_last(name) for name in order_by])
 
 
 def build_keys(extract: DataFrame, extras: Sequence[str] = (), within: Sequence[str] = ()) -> DataFrame:
@@ -64,10 +67,10 @@ def build_keys(extract: DataFrame, extras: Sequence[str] = (), within: Sequence[
     return with_filing_year(keys).select(*within, "pct_nbr", *EXTRACT_COLUMNS, "filing_year", *extras)
 
 
-def deciding_document(*extras: Column | str, among: Column | None = None) -> Column:
+def deciding_document(*extras: str, among: Column | None = None) -> Column:
     """Aggregate over a patent's rows: number, date and ``extras`` of its key, or null if it has none."""
-    dated = F.col("filing_date").isNotNull()
-    return F.min(F.when(dated if among is None else dated & among, F.struct(*EXTRACT_COLUMNS, *extras)))
+    dated = F.when(F.isnotnull("filing_date"), F.struct(*EXTRACT_COLUMNS, *extras))
+    return F.min(dated if among is None else F.when(among, dated))
 
 
 def sector_keys(publications: DataFrame, sectors: Sequence[str] = SHIPPED_SECTORS) -> DataFrame:
@@ -75,26 +78,18 @@ def sector_keys(publications: DataFrame, sectors: Sequence[str] = SHIPPED_SECTOR
 
     The result is partitioned by ``pct_nbr`` alone, which a following join on it reuses.
     """
-    flags = {sector: F.col(f"in_{sector}") for sector in sectors}
-    selected = mark_sectors(publications, sectors).where(reduce(or_, flags.values()))
-    patents = (
+    selected = mark_sectors(publications, sectors).where(" OR ".join(f"in_{sector}" for sector in sectors))
+    deciding = [deciding_document("ict_category", among=F.col(f"in_{sector}")) for sector in sectors]
+    keys = (
         filter_valid_keys(with_patent_number(selected))
         .groupBy("pct_nbr")
-        .agg(*(deciding_document("ict_category", among=flag).alias(sector) for sector, flag in flags.items()))
-    )
-    by_sector = F.array(*(F.struct(F.lit(sector).alias("sector"), F.col(sector).alias("key")) for sector in flags))
-    return (
-        patents.select("pct_nbr", F.inline(by_sector))
-        .where(F.col("key").isNotNull())
-        .select(
-            "sector",
-            "pct_nbr",
-            "key.publication_number",
-            "key.filing_date",
-            filing_year(F.col("key.filing_date")).alias("filing_year"),
-            F.when(F.col("sector") == ICT, F.col("key.ict_category")).alias("ict_category"),
-        )
+        .agg(F.map_from_arrays(F.lit(list(sectors)), F.array(*deciding)).alias("by_sector"))
+        .selectExpr("pct_nbr", "explode(by_sector) AS (sector, key)")
+        .where("key IS NOT NULL")
+        .select("sector", "pct_nbr", "key.*")
     )
+    category = f"if(sector = '{ICT}', ict_category, NULL) AS ict_category"
+    return with_filing_year(keys).selectExpr("sector", "pct_nbr", *EXTRACT_COLUMNS, "filing_year", category)
 
 
 def describe_keys(documents: DataFrame, **attributes: Column) -> DataFrame:
@@ -104,9 +99,9 @@ def describe_keys(documents: DataFrame, **attributes: Column) -> DataFrame:
     the shuffle that the keys need anyway.
     """
     return (
-        documents.where(F.col("pct_nbr").isNotNull())
+        documents.where("pct_nbr IS NOT NULL")
         .groupBy("pct_nbr")
         .agg(deciding_document().alias("key"), *(value.alias(name) for name, value in attributes.items()))
-        .where(F.col("key").isNotNull())
-        .select("pct_nbr", filing_year(F.col("key.filing_date")).alias("filing_year"), *attributes)
+        .where("key IS NOT NULL")
+        .select("pct_nbr", filing_year("key.filing_date").alias("filing_year"), *attributes)
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inventally.functions.values import is_positive
-from inventally.operators.joins import spread_join
+from inventally.operators.joins import lookup_join, spread_join
 
 
 def semi_join_registry(records: DataFrame, keys: DataFrame) -> DataFrame:
@@ -18,10 +18,15 @@ def semi_join_registry(records: DataFrame, keys: DataFrame) -> DataFrame:
     return spread_join(records, keys.select("pct_nbr"), ["pct_nbr"], "left_semi")
 
 
-def link_inventors(records: DataFrame, keys: DataFrame) -> DataFrame:
+def link_inventors(records: DataFrame, keys: DataFrame, key_bytes: int | None = None) -> DataFrame:
     """The registry records of the patents in ``keys``, each with its key's date, year and category.
 
     ``counted`` marks the rows that enter the counts: those with a positive share and a filing year.
+    If the keys' measured size is given as ``key_bytes`` and is small, the registry is not shuffled.
     """
-    linked = spread_join(records, keys.drop("publication_number"), ["pct_nbr"])
-    return linked.withColumn("counted", is_positive(F.col("inv_share")) & F.col("filing_year").isNotNull())
+    keys = keys.drop("publication_number")
+    if key_bytes is None:
+        linked = spread_join(records, keys, ["pct_nbr"])
+    else:
+        linked = lookup_join(records, keys, ["pct_nbr"], n_bytes=key_bytes)
+    return linked.withColumn("counted", is_positive("inv_share") & F.isnotnull("filing_year"))

@@ -6,15 +6,17 @@ order of the updates nor their division into batches affects the outcome.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inventally.operators.counting import side_by_side
-from inventally.operators.joins import lookup_join
+from inventally.operators.joins import lookup_join, size_in_bytes
+from inventally.operators.keys import first_rows
 from inventally.schemas import REGISTRY_COLUMNS
-from inventally.sources.scratch import materialize
+from inventally.sources.scratch import materialize, measured
 
-CHANGE_COLUMNS = ("change_id", "change_type", "changed_at")
 REVISION_TOLERANCE = 5e-7
 
 
@@ -23,10 +25,9 @@ def is_deletion() -> Column:
     return F.col("change_type").eqNullSafe("delete")
 
 
-def latest_changes(changes: DataFrame) -> DataFrame:
+def latest_changes(changes: DataFrame, then_by: Sequence[str] = ()) -> DataFrame:
     """Each publication number's change with the greatest ``changed_at``, then the greatest ``change_id``."""
-    newest_first = Window.partitionBy("publication_number").orderBy(F.desc("changed_at"), F.desc("change_id"))
-    return changes.withColumn("_place", F.row_number().over(newest_first)).where(F.col("_place") == 1).drop("_place")
+    return first_rows(changes, ["publication_number"], [F.desc("changed_at"), F.desc("change_id"), *then_by])
 
 
 def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -64,16 +65,17 @@ def merge_deliveries(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     held = stored.where(F.col("file_name").isNotNull()).select("pct_nbr", "file_name", F.lit(True).alias("held"))
     offered = delivered.select("pct_nbr", "file_name", F.lit(False).alias("held"))
     # A file that is both held and offered counts as held, so merging it again changes nothing.
-    replacements = materialize(
+    newer = (
         held.union(offered)
         .groupBy("pct_nbr")
         .agg(F.max(F.struct("file_name", "held")).alias("last"))
-        .where(~F.col("last.held"))
-        .select("pct_nbr", "last.file_name"),
-        "replacements",
+        .where("NOT last.held")
+        .select("pct_nbr", "last.file_name")
     )
-    kept = lookup_join(stored.select(*columns), replacements.select("pct_nbr"), ["pct_nbr"], "left_anti")
-    added = lookup_join(delivered.select(*columns), replacements, ["pct_nbr", "file_name"], "left_semi")
+    newer, size = measured(newer, n_bytes=size_in_bytes(newer))
+    newer = materialize(newer, "replacements")
+    kept = lookup_join(stored.select(*columns), newer.select("pct_nbr"), ["pct_nbr"], "left_anti", **size.get)
+    added = lookup_join(delivered.select(*columns), newer, ["pct_nbr", "file_name"], "left_semi", **size.get)
     return kept.unionByName(added)
 
 

@@ -2,34 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from inventally.operators.graph import connected_components, link_by_shared
-from inventally.operators.joins import find_hot_keys, spread_join
+from inventally.graphs.components import connected_components, link_by_shared
+from inventally.operators.counting import credited_stakes, fractional_counts
+from inventally.operators.joins import materialize_keyed, spread_join
 from inventally.operators.keys import describe_keys, patent_documents
-from inventally.operators.registry import INVENTOR, filter_registry_nulls, names_inventor
+from inventally.operators.registry import filter_registry_nulls, inventor_digest
+from inventally.session import concurrently
 from inventally.sources.scratch import materialize
 
 
 def patent_families(publications: DataFrame) -> DataFrame:
-    """Every patent with its family of patents that share priority filings.
+    """Every patent with its ``filing_year`` and its family of patents that share priority filings.
 
     A family is named after its smallest ``pct_nbr`` and dated by its earliest filing year.
     """
     documents = patent_documents(publications)
-    patents = materialize(describe_keys(documents), "patents")
-    claims = documents.select("pct_nbr", F.explode("priority_numbers").alias("priority")).where(F.col("priority") != "")
-    claims = materialize(spread_join(claims, patents.select("pct_nbr"), ["pct_nbr"], "left_semi"), "priorities")
-    components = connected_components(link_by_shared(claims, "pct_nbr", ["priority"]))
+    claims = documents.select("pct_nbr", F.explode("priority_numbers").alias("priority")).where("priority != ''")
+    patents, (claims, hot_keys) = concurrently(
+        publications.sparkSession,
+        partial(materialize, describe_keys(documents), "patents"),
+        partial(materialize_keyed, claims, "priorities", "pct_nbr", "priority"),
+    )
+    # A number without a dated document is no patent, and must not tie two families together.
+    claims = spread_join(claims, patents.select("pct_nbr"), ["pct_nbr"], "left_semi", hot_keys["pct_nbr"])
+    components = connected_components(link_by_shared(claims, "pct_nbr", "priority", hot_keys["priority"]))
 
-    members = _with_component(patents, components)
+    members, giants = _with_component(patents, components)
     families = members.groupBy("component").agg(
         F.min("pct_nbr").alias("family_key"),
         F.count("*").alias("family_size"),
         F.min("filing_year").alias("family_year"),
     )
-    return _describe_members(members, families, components)
+    return spread_join(members, families, ["component"], hot_keys=giants).drop("component")
+
+
+def family_counts(families: DataFrame, records: DataFrame) -> DataFrame:
+    """Counts in the year of each family's first filing, by patent and with every invention counted once.
+
+    ``fractional_families`` divides 1 among the countries in proportion to their stakes in the whole family.
+    """
+    stakes = (
+        credited_stakes(records, families)
+        .groupBy("family_key", F.col("family_year").alias("filing_year"), "ctry_code")
+        .agg(F.sum("inv_share").alias("inv_share"))
+        .withColumn("fraction", F.col("inv_share") / F.sum("inv_share").over(Window.partitionBy("family_key")))
+    )
+    return fractional_counts(stakes, fractional_families=F.sum("fraction"))
 
 
 def inventor_networks(registry: DataFrame) -> DataFrame:
@@ -37,14 +60,19 @@ def inventor_networks(registry: DataFrame) -> DataFrame:
 
     An inventor is an exact pair of name and address. A network is named after its smallest ``pct_nbr``.
     """
-    records = filter_registry_nulls(registry)
-    mentions = records.where(names_inventor()).select("pct_nbr", *INVENTOR)
-    components = connected_components(link_by_shared(mentions, "pct_nbr", INVENTOR))
-
+    rows = filter_registry_nulls(registry).select("pct_nbr", "ctry_code", inventor_digest().alias("inventor"))
+    records, hot_keys = materialize_keyed(rows, "inventor-records", "inventor")
+    mentions = records.where("inventor IS NOT NULL")
     # All patents of an inventor are in one network, so each inventor is counted at the first of them.
-    debuts = mentions.groupBy(*INVENTOR).agg(F.min("pct_nbr").alias("pct_nbr")).groupBy("pct_nbr").count()
+    debuts = mentions.groupBy("inventor").agg(F.min("pct_nbr").alias("pct_nbr")).groupBy("pct_nbr").count()
     patents = records.groupBy("pct_nbr").agg(F.collect_set("ctry_code").alias("countries"))
-    members = materialize(_with_component(patents.join(debuts, "pct_nbr", "left").fillna(0), components), "members")
+    patents, components = concurrently(
+        registry.sparkSession,
+        partial(materialize, patents.join(debuts, "pct_nbr", "left").fillna(0), "patents"),
+        partial(connected_components, link_by_shared(mentions, "pct_nbr", "inventor", hot_keys["inventor"])),
+    )
+
+    members, giants = _with_component(patents, components)
     is_first = F.col("position") == 0
     networks = (
         members.select("component", "pct_nbr", "count", F.posexplode("countries").alias("position", "country"))
@@ -56,15 +84,14 @@ def inventor_networks(registry: DataFrame) -> DataFrame:
             F.size(F.collect_set("country")).cast("bigint").alias("n_countries"),
         )
     )
-    return _describe_members(members, networks, components)
+    described = spread_join(members.select("pct_nbr", "component"), networks, ["component"], hot_keys=giants)
+    return described.drop("component")
 
 
-def _with_component(patents: DataFrame, components: DataFrame) -> DataFrame:
-    """A patent without links is a component of its own."""
+def _with_component(patents: DataFrame, components: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The patents with their component, and the hot ones among these. A patent without links is its own."""
     labelled = patents.join(components.withColumnRenamed("node", "pct_nbr"), "pct_nbr", "left")
-    return labelled.withColumn("component", F.coalesce("component", "pct_nbr"))
-
-
-def _describe_members(members: DataFrame, groups: DataFrame, components: DataFrame) -> DataFrame:
-    giants = find_hot_keys(components, "component")
-    return spread_join(members.select("pct_nbr", "component"), groups, ["component"], hot_keys=giants).drop("component")
+    members, hot_keys = materialize_keyed(
+        labelled.withColumn("component", F.coalesce("component", "pct_nbr")), "members", "component"
+    )
+    return members, hot_keys["component"]

@@ -7,6 +7,7 @@ joins them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from inventally.functions.general import RANKING_DECIMALS, sum_where
 from inventally.functions.text import non_empty
 from inventally.functions.values import filing_year, is_positive
 from inventally.operators.counting import credited_stakes
-from inventally.operators.joins import find_hot_keys, spread_join
+from inventally.operators.joins import materialize_keyed, spread_join
 from inventally.operators.keys import (
     deciding_document,
     describe_keys,
@@ -35,6 +36,7 @@ from inventally.operators.sectors import (
     mark_sectors,
 )
 from inventally.schemas import EXTRACT_COLUMNS
+from inventally.session import concurrently
 from inventally.sources.scratch import materialize
 
 SHARE_SUM_RANGE = (0.999, 1.001)
@@ -44,7 +46,7 @@ _LOWER_CASE = "abcdefghijklmnopqrstuvwxyz"
 
 def share_sums(records: DataFrame) -> DataFrame:
     """Per patent: its records, those without a positive share, and the sum of the positive shares."""
-    usable = is_positive(F.col("inv_share"))
+    usable = is_positive("inv_share")
     return records.groupBy("pct_nbr").agg(
         F.count("*").alias("n_rows"),
         F.count_if(~usable).alias("n_unusable"),
@@ -60,7 +62,9 @@ def share_sum_audit(records: DataFrame) -> DataFrame:
     return share_sums(records).withColumn("verdict", verdict).where(F.col("verdict").isNotNull())
 
 
-def selection_funnel(publications: DataFrame, records: DataFrame, sectors: Sequence[str] = SHIPPED_SECTORS) -> DataFrame:
+def selection_funnel(
+    publications: DataFrame, records: DataFrame, sectors: Sequence[str] = SHIPPED_SECTORS
+) -> DataFrame:
     """For each shipped sector, even an empty one, where its rows go between extract and counts."""
     # The number of extract rows that a publication gives: biotech has one per inventor country.
     copies = {sector: F.size(inventor_countries()) if sector == BIOTECH else F.lit(1) for sector in sectors}
@@ -83,7 +87,7 @@ def selection_funnel(publications: DataFrame, records: DataFrame, sectors: Seque
     )
     numbered = F.col("pct_nbr").isNotNull()
     is_key = numbered & F.col("key").isNotNull()
-    has_year = filing_year(F.col("key.filing_date")).isNotNull()
+    has_year = filing_year("key.filing_date").isNotNull()
     n_usable = F.col("n_rows") - F.col("n_unusable")
     funnel = (
         patents.join(share_sums(records), "pct_nbr", "left")
@@ -155,24 +159,25 @@ def unmatched_key_repair(publications: DataFrame, registry: DataFrame) -> DataFr
     stand on very many patents on both sides, so the candidates of a patent's most crowded number are
     counted without being listed. Only those of its other numbers are listed, to find what they add.
     """
-    records = filter_registry_nulls(registry)
-    entries = materialize(records.select("pct_nbr", F.col("intl_appln_nr").alias("application")).distinct(), "entries")
-    candidates = entries.where(F.col("application") != "").withColumnRenamed("pct_nbr", "candidate")
+    records = filter_registry_nulls(registry).selectExpr("pct_nbr", "intl_appln_nr AS application")
+    documents = patent_documents(publications).selectExpr("pct_nbr", "filing_date", "pct_number AS application")
+    entries, (documents, hot_keys) = concurrently(
+        registry.sparkSession,
+        partial(materialize, records.distinct(), "entries"),
+        partial(materialize_keyed, documents, "documents", "pct_nbr", "application"),
+    )
+    candidates = entries.where("application != ''").withColumnRenamed("pct_nbr", "candidate")
     crowds = candidates.groupBy("application").agg(F.count("*").alias("size"), F.min("candidate").alias("first"))
 
-    documents = patent_documents(publications)
-    unmatched = materialize(
-        filter_valid_keys(documents).select("pct_nbr").distinct().join(entries.select("pct_nbr").distinct(), "pct_nbr", "left_anti"),
-        "unmatched",
-    )
-    numbers = documents.where(F.col("pct_number") != "").select("pct_nbr", F.col("pct_number").alias("application"))
-    hot_patents, hot_numbers = find_hot_keys(numbers, "pct_nbr"), find_hot_keys(numbers, "application")
-    numbers = spread_join(numbers, unmatched, ["pct_nbr"], "left_semi", hot_patents).distinct()
-    leads = materialize(spread_join(numbers, crowds, ["application"], hot_keys=hot_numbers), "leads")
+    patents = filter_valid_keys(documents).select("pct_nbr").distinct()
+    unmatched = materialize(patents.join(entries.select("pct_nbr").distinct(), "pct_nbr", "left_anti"), "unmatched")
+    numbers = documents.where("application != ''").drop("filing_date")
+    numbers = spread_join(numbers, unmatched, ["pct_nbr"], "left_semi", hot_keys["pct_nbr"]).distinct()
+    leads = materialize(spread_join(numbers, crowds, ["application"], hot_keys=hot_keys["application"]), "leads")
 
     main = leads.groupBy("pct_nbr").agg(F.max(F.struct("size", "application", "first")).alias("main"))
     side_leads = (
-        spread_join(leads, main, ["pct_nbr"], hot_keys=hot_patents)
+        spread_join(leads, main, ["pct_nbr"], hot_keys=hot_keys["pct_nbr"])
         .where(F.col("application") != F.col("main.application"))
         .select("pct_nbr", "application", F.col("main.application").alias("main_application"))
     )
@@ -200,9 +205,9 @@ def country_source_agreement(extract: DataFrame, records: DataFrame) -> DataFram
 
     ``extract`` has a row per publication and ``inventor_country``. UK is read as GB on both sides.
     """
-    named = F.collect_set(unify_britain(non_empty(F.col("inventor_country"))))
+    named = F.collect_set(unify_britain(non_empty("inventor_country")))
     published = describe_keys(with_patent_number(extract), published=named)
-    registered = records.groupBy("pct_nbr").agg(F.collect_set(unify_britain(F.col("ctry_code"))).alias("registered"))
+    registered = records.groupBy("pct_nbr").agg(F.collect_set(unify_britain("ctry_code")).alias("registered"))
     on_publication = F.array_contains("published", F.col("country"))
     in_registry = F.array_contains("registered", F.col("country"))
     return (

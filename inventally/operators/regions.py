@@ -25,7 +25,7 @@ def regional_counts(registry: DataFrame, keys: DataFrame, regions: DataFrame) ->
     located = lookup_join(records, regions.select("reg_code", "up_reg_code"), ["reg_code"], "left")
     fraction = F.when(F.col("reg_share") > 0, F.col("reg_share")).otherwise(1.0)
     stakes = (
-        located.withColumn("reg_share", evaluated_once(parse_share(F.col("reg_share"))))
+        located.withColumn("reg_share", evaluated_once(parse_share("reg_share")))
         .fillna({"up_reg_code": UNKNOWN_REGION})
         .groupBy("pct_nbr", "ctry_code", "up_reg_code")
         .agg(F.sum(F.col("inv_share") * fraction).alias("inv_share"))

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inventally.definitions import MISSING_TOKENS, NAMIBIA
-from inventally.functions.countries import is_country_code
-from inventally.functions.general import evaluated_once
+from inventally.functions.countries import is_country_code, unify_britain
+from inventally.functions.general import digest, evaluated_once
 from inventally.functions.values import is_missing, parse_share
 from inventally.schemas import REGISTRY_COLUMNS, require_columns
 
@@ -24,12 +24,13 @@ QUARANTINED_STATUSES = ("missing_key", "country_na", "missing_country", "unreada
 def has_key_and_country(keep_namibia: bool = False) -> Column:
     """Whether neither ``pct_nbr`` nor ``ctry_code`` is missing. Country NA is missing unless kept."""
     country_tokens = [token for token in MISSING_TOKENS if not (keep_namibia and token == NAMIBIA)]
-    return ~is_missing(F.col("pct_nbr")) & ~is_missing(F.col("ctry_code"), country_tokens)
+    return ~is_missing("pct_nbr") & ~is_missing("ctry_code", country_tokens)
 
 
-def names_inventor() -> Column:
-    """Whether a row has both a name and an address, which together stand for an inventor."""
-    return (F.col("inv_name") != "") & (F.col("address") != "")
+def inventor_digest() -> Column:
+    """Sixteen bytes that stand for an exact pair of name and address; null if either is null or empty."""
+    identity = F.concat_ws("|", F.length("inv_name"), *INVENTOR)
+    return F.when(F.expr("inv_name != '' AND address != ''"), digest(identity))
 
 
 def filter_registry_nulls(registry: DataFrame, keep_namibia: bool = False) -> DataFrame:
@@ -40,10 +41,15 @@ def filter_registry_nulls(registry: DataFrame, keep_namibia: bool = False) -> Da
 def clean_registry(registry: DataFrame, extras: Sequence[str] = (), keep_namibia: bool = False) -> DataFrame:
     """The registry's records: rows with a patent number and a country, their share read as a number."""
     rows = require_columns(registry, [*REGISTRY_COLUMNS, *extras], "The registry")
-    share = evaluated_once(parse_share(F.col("inv_share")))
+    share = evaluated_once(parse_share("inv_share"))
     return filter_registry_nulls(rows, keep_namibia).select("pct_nbr", "ctry_code", share.alias("inv_share"), *extras)
 
 
+def with_one_britain(records: DataFrame) -> DataFrame:
+    """The records with country UK read as GB."""
+    return records.withColumn("ctry_code", unify_britain("ctry_code"))
+
+
 def union_registry_parts(first: DataFrame, *others: DataFrame) -> DataFrame:
     """Stack pieces of the registry, whatever their column order and further columns, keeping repeats."""
     as_text = [F.col(name).cast("string") for name in REGISTRY_COLUMNS]
@@ -67,7 +73,7 @@ def validate_registry(registry: DataFrame) -> DataFrame:
     )
     return (
         require_columns(registry, REGISTRY_COLUMNS, "The registry")
-        .withColumn("_share", parse_share(F.col("inv_share")))
+        .withColumn("_share", parse_share("inv_share"))
         .withColumn("status", status)
         .withColumn("quarantined", F.col("status").isin(*QUARANTINED_STATUSES))
         .drop("_share")

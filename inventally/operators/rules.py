@@ -14,7 +14,7 @@ from inventally.functions.codes import matches_stored_rule
 from inventally.functions.general import evaluated_once
 from inventally.operators.joins import lookup_join
 from inventally.operators.keys import build_keys, filter_valid_keys, with_patent_number
-from inventally.operators.sectors import filter_authority, ipc_codes
+from inventally.operators.sectors import IPC_CODES, filter_authority
 from inventally.schemas import EXTRACT_COLUMNS
 from inventally.sources.scratch import ROW_ID, with_row_id
 
@@ -91,7 +91,7 @@ def _fits(publications: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _codes(publications: DataFrame, *kept: str) -> DataFrame:
-    return publications.select(*kept, F.explode(ipc_codes()).alias("code"))
+    return publications.select(*kept, F.explode(IPC_CODES).alias("code"))
 
 
 def _code_matches(test: Column) -> Column:

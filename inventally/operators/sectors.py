@@ -16,15 +16,14 @@ BIOTECH, ICT, ALL = "biotech", "ict", "all"
 SHIPPED_SECTORS = (BIOTECH, ICT, ALL)
 TECHNOLOGY_SECTORS = (BIOTECH, ICT)
 
-
-def ipc_codes() -> Column:
-    """A publication's codes. Naming the field lets the scan skip the list's other fields."""
-    return F.col("ipc.code")
+# Naming the fields of the nested lists lets the scan skip their other fields.
+IPC_CODES = "ipc.code"
+INVENTOR_COUNTRIES = "inventor_harmonized.country_code"
 
 
 def inventor_countries() -> Column:
     """The distinct non-null countries of a publication's inventors."""
-    return F.array_distinct(F.array_compact(F.col("inventor_harmonized.country_code")))
+    return F.array_distinct(F.array_compact(INVENTOR_COUNTRIES))
 
 
 def filter_authority(publications: DataFrame, authority: str = INTERNATIONAL) -> DataFrame:
@@ -34,7 +33,7 @@ def filter_authority(publications: DataFrame, authority: str = INTERNATIONAL) ->
 
 def filter_any_code(publications: DataFrame, rules: Sequence[CodeRule]) -> DataFrame:
     """Keep the publications that have a code matching the rules."""
-    return publications.where(any_code_matches(ipc_codes(), rules))
+    return publications.where(any_code_matches(IPC_CODES, rules))
 
 
 def explode_inventor_countries(publications: DataFrame) -> DataFrame:
@@ -44,12 +43,12 @@ def explode_inventor_countries(publications: DataFrame) -> DataFrame:
 
 def with_category(publications: DataFrame, taxonomy: Sequence[CodeGroup] = ICT_TAXONOMY) -> DataFrame:
     """Add ``ict_category``: the lowest group among a publication's codes, or null."""
-    return publications.withColumn("ict_category", evaluated_once(primary_category(ipc_codes(), taxonomy)))
+    return publications.withColumn("ict_category", evaluated_once(primary_category(IPC_CODES, taxonomy)))
 
 
 def filter_classified(rows: DataFrame, category: str) -> DataFrame:
     """Drop the rows that have no category."""
-    return rows.where(F.col(category).isNotNull())
+    return rows.where(F.isnotnull(category))
 
 
 def biotech_extract(publications: DataFrame, rules: Sequence[CodeRule] = BIOTECH_RULES) -> DataFrame:
@@ -58,8 +57,8 @@ def biotech_extract(publications: DataFrame, rules: Sequence[CodeRule] = BIOTECH
     require_columns(publications, needed, "The publications table")
     counted = filter_any_code(filter_authority(publications), rules).withColumns(
         {
-            "total_ipc_count": distinct_code_count(ipc_codes()),
-            "matched_ipc_count": matched_code_count(ipc_codes(), rules),
+            "total_ipc_count": distinct_code_count(IPC_CODES),
+            "matched_ipc_count": matched_code_count(IPC_CODES, rules),
         }
     )
     return explode_inventor_countries(counted).select(
@@ -102,11 +101,11 @@ def mark_sectors(publications: DataFrame, sectors: Sequence[str] = SHIPPED_SECTO
         raise ValueError(f"Choose sectors among {', '.join(SHIPPED_SECTORS)}, not {unknown}")
     marked = filter_authority(publications)
     if BIOTECH in sectors:
-        has_country = F.array_max(F.col("inventor_harmonized.country_code")).isNotNull()
-        selected = any_code_matches(ipc_codes(), BIOTECH_RULES) & has_country
+        has_country = F.array_max(INVENTOR_COUNTRIES).isNotNull()
+        selected = any_code_matches(IPC_CODES, BIOTECH_RULES) & has_country
         marked = marked.withColumn(f"in_{BIOTECH}", evaluated_once(selected))
     if ICT in sectors:
-        marked = with_category(marked).withColumn(f"in_{ICT}", F.col("ict_category").isNotNull())
+        marked = with_category(marked).withColumn(f"in_{ICT}", F.isnotnull("ict_category"))
     else:
         marked = marked.withColumn("ict_category", F.lit(None).cast("int"))
     return marked.withColumn(f"in_{ALL}", F.lit(True)) if ALL in sectors else marked

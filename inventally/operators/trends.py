@@ -86,7 +86,7 @@ def counts_cube(stakes: DataFrame, category: str) -> DataFrame:
     dimensions = ("bloc", category, "filing_year")
     subtotals = [dimensions, ("bloc", category), ("bloc", "filing_year"), ("bloc",)]
     return (
-        stakes.withColumn("bloc", F.explode(F.array(bloc_of(F.col("ctry_code")), F.lit(WORLD))))
+        stakes.withColumn("bloc", F.explode(F.array(bloc_of("ctry_code"), F.lit(WORLD))))
         .groupBy("pct_nbr", *dimensions)
         .agg(F.sum("inv_share").alias("fractional_patents"), F.lit(1).alias("n_patents"))
         .groupBy(*dimensions)
@@ -120,7 +120,8 @@ def custom_bloc_series(counts: DataFrame, members: DataFrame) -> DataFrame:
     return (
         grid.join(totals, ["bloc", "filing_year"], "left")
         .fillna(0.0)
-        .select("bloc", year, "fractional_patents", F.least(F.col("fractional_patents") / F.col("world"), F.lit(1.0)).alias("world_share"))
+        .withColumn("world_share", F.least(F.col("fractional_patents") / F.col("world"), F.lit(1.0)))
+        .drop("world")
     )
 
 

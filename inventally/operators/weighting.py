@@ -16,12 +16,14 @@ from inventally.functions.codes import code_groups
 from inventally.functions.countries import is_country_code, unify_britain
 from inventally.functions.general import sum_where
 from inventally.operators.classification import patent_subclasses
-from inventally.operators.counting import credited_stakes, fractional_counts
+from inventally.operators.counting import country_stakes, credited_stakes, fractional_counts
 from inventally.operators.joins import spread_join
 from inventally.operators.keys import describe_keys, patent_documents, with_patent_number
-from inventally.operators.sectors import biotech_extract, filter_authority, filter_classified, ipc_codes
+from inventally.operators.registry import with_one_britain
+from inventally.operators.sectors import IPC_CODES, biotech_extract, filter_authority, filter_classified
 
 TRIADIC_OFFICES = ("US", "EP", "JP")
+UNKNOWN_COUNTRY = "unknown"
 
 
 def split_credit(stakes: DataFrame, parts: Column, name: str, otherwise: str | None = None) -> DataFrame:
@@ -37,7 +39,7 @@ def split_credit(stakes: DataFrame, parts: Column, name: str, otherwise: str | N
 def counting_method_comparison(stakes: DataFrame) -> DataFrame:
     """Fractional counts beside whole counts, counts rescaled to 1 per patent, and international patents."""
     patent = Window.partitionBy("pct_nbr", "sector")
-    country = unify_britain(F.col("ctry_code"))
+    country = unify_britain("ctry_code")
     described = stakes.withColumns(
         {
             "rescaled": F.col("inv_share") / F.sum("inv_share").over(patent),
@@ -57,7 +59,7 @@ def split_group_counts(
     publications: DataFrame, records: DataFrame, taxonomy: Sequence[CodeGroup] = ICT_TAXONOMY
 ) -> DataFrame:
     """ICT counts that divide a patent among all its groups instead of giving it to the lowest."""
-    grouped = filter_authority(publications).withColumn("group", F.explode(code_groups(ipc_codes(), taxonomy)))
+    grouped = filter_authority(publications).withColumn("group", F.explode(code_groups(IPC_CODES, taxonomy)))
     keys = describe_keys(with_patent_number(filter_classified(grouped, "group")), groups=F.collect_set("group"))
     divided = split_credit(credited_stakes(records, keys), F.col("groups"), "ict_group")
     return fractional_counts(divided, by=["ict_group"])
@@ -83,6 +85,37 @@ def intensity_counts(publications: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def listed_countries(publications: DataFrame, parties: str) -> DataFrame:
+    """The distinct ``countries`` in one of the lists of names on a patent's documents, with UK read as GB."""
+    return (
+        patent_documents(publications)
+        .select("pct_nbr", F.explode(f"{parties}.country_code").alias("country"))
+        .where("country != ''")
+        .groupBy("pct_nbr")
+        .agg(F.collect_set(unify_britain("country")).alias("countries"))
+    )
+
+
+def gap_filled_counts(publications: DataFrame, records: DataFrame, keys: DataFrame) -> DataFrame:
+    """Counts that also credit the patents for which the registry, which lags, has no usable record.
+
+    Such a patent is divided equally among the inventor countries on its publications, or goes to
+    ``unknown``. ``filled_patents`` is that part of a count. UK is read as GB, so that both sources agree.
+    """
+    stakes = country_stakes(with_one_britain(records))
+    registered = stakes.groupBy("pct_nbr").agg(F.collect_list(F.struct("ctry_code", "inv_share")).alias("stakes"))
+    listed = F.coalesce("countries", F.lit([UNKNOWN_COUNTRY]))
+    assumed = F.transform(
+        listed, lambda country: F.struct(country.alias("ctry_code"), (1 / F.size(listed)).alias("inv_share"))
+    )
+    credited = (
+        keys.join(registered, "pct_nbr", "left")
+        .join(listed_countries(publications, "inventor_harmonized"), "pct_nbr", "left")
+        .select("sector", "filing_year", F.isnull("stakes").alias("filled"), F.inline(F.coalesce("stakes", assumed)))
+    )
+    return fractional_counts(credited, by=["sector"], filled_patents=sum_where(F.col("filled"), "inv_share"))
+
+
 def patent_offices(publications: DataFrame) -> DataFrame:
     """The patents that went on to a national office, each with a flag for the three major ones."""
     authority, numbered = F.col("country_code"), F.col("pct_number") != ""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,9 @@ from inventally.operators.sectors import filter_classified
 from inventally.plans.saved_run import COUNTS, SavedRun
 from inventally.plans.settings import ConfigError
 from inventally.schemas import COUNTS_COLUMNS
+from inventally.session import concurrently
 from inventally.sources.files import CATEGORY_FOLDER, category_folder, sink_by_category, sink_csv
+from inventally.sources.scratch import Workspace
 from inventally.sources.storage import exists, join_path, write_text
 
 MAX_CATEGORIES = 10_000
@@ -21,38 +24,39 @@ MAX_CATEGORIES = 10_000
 
 def write_counts(run: SavedRun, category_column: str | None) -> tuple[StructType, dict[str, Any]]:
     """Write a run's counts from its linked rows, and return their schema and the notes for the stage's record."""
-    linked = run.linked()
-    if not category_column:
-        counts = sink_csv(sort_counts(fractional_counts(linked)), run.path(COUNTS))
-        if exists(run.spark, run.categories_path):
-            # An earlier run's categories must not pass for this run's.
-            sink_by_category(counts.limit(0).withColumn("category", F.lit("")), run.categories_path)
-        return counts.schema, {"categories": {}}
-
-    linked = linked.withColumnRenamed(category_column, "category")
-    paths = _category_paths(linked, run.categories_path)
-    cells = fractional_counts(linked, by=["category"]).cache()
-    try:
-        counts = sink_csv(sort_counts(add_up_counts(cells)), run.path(COUNTS))
-        by_category = sink_by_category(filter_classified(cells, "category"), run.categories_path)
-    finally:
-        cells.unpersist()
+    if category_column:
+        return _write_with_categories(run, run.linked().withColumnRenamed(category_column, "category"))
+    counts = sink_csv(sort_counts(fractional_counts(run.linked())), run.path(COUNTS))
+    if exists(run.spark, run.categories_path):
+        # An earlier run's categories must not pass for this run's.
+        sink_by_category(counts.where("false").withColumn("category", F.lit("")), run.categories_path)
+    return counts.schema, {"categories": {}}
+
+
+def _write_with_categories(run: SavedRun, linked: DataFrame) -> tuple[StructType, dict[str, Any]]:
+    """Sum the linked rows once. A category whose rows are all uncounted gets a file with only a header."""
+    with Workspace(run.spark, "counts") as workspace:
+        cells = workspace.save(
+            linked.groupBy("category", F.expr("ctry_code AS inventor_country"), "filing_year").agg(
+                F.expr("sum(inv_share) FILTER (WHERE counted) AS fractional_patents")
+            )
+        )
+        paths = _category_paths(cells, run.categories_path)
+        counted = cells.where("fractional_patents IS NOT NULL")
+        counts, by_category = concurrently(
+            run.spark,
+            partial(sink_csv, sort_counts(add_up_counts(counted)), run.path(COUNTS)),
+            partial(sink_by_category, filter_classified(counted, "category"), run.categories_path),
+        )
     for path in paths.values():
         if not exists(run.spark, path):
             write_text(run.spark, join_path(path, "part-empty.csv"), ",".join(["category", *COUNTS_COLUMNS]) + "\n")
     return counts.schema, {"categories": paths, "category_schema": by_category.schema.jsonValue()}
 
 
-def _category_paths(linked: DataFrame, root: str) -> dict[str, str]:
-    """The folder of every category among the linked rows, even of one whose rows are all uncounted."""
-    category = F.col("category")
-    found = (
-        filter_classified(linked.select(category), "category")
-        .distinct()
-        .select(category.cast("string"), category_folder(category))
-        .limit(MAX_CATEGORIES + 1)
-        .collect()
-    )
+def _category_paths(cells: DataFrame, root: str) -> dict[str, str]:
+    categories = cells.select("category").dropna().distinct()
+    found = categories.select(F.col("category").cast("string"), category_folder("category")).take(MAX_CATEGORIES + 1)
     if len(found) > MAX_CATEGORIES:
         raise ConfigError(f"The category column has over {MAX_CATEGORIES} values, and each would get its own output")
     return {name: join_path(root, f"{CATEGORY_FOLDER}={folder}") for name, folder in sorted(found)}

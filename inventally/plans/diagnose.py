@@ -21,6 +21,6 @@ DIAGNOSTICS: dict[str, Callable[[SavedRun], DataFrame]] = {
 }
 
 
-def run_diagnostics(run: SavedRun, out_dir: str, tables: Sequence[str] = tuple(DIAGNOSTICS)) -> dict[str, DataFrame]:
-    """Write the diagnostic ``tables`` as CSV below ``out_dir``, replacing earlier ones, and return them."""
-    return {name: sink_csv(DIAGNOSTICS[name](run), join_path(out_dir, name)) for name in tables}
+def run_diagnostics(run: SavedRun, tables: Sequence[str] = tuple(DIAGNOSTICS)) -> dict[str, DataFrame]:
+    """Write the ``tables`` as CSV to ``diagnostics`` in the run's output folder, replacing earlier ones."""
+    return {name: sink_csv(DIAGNOSTICS[name](run), join_path(run.out_dir, "diagnostics", name)) for name in tables}

@@ -14,7 +14,7 @@ from inventally.functions.countries import is_country_code
 from inventally.functions.text import non_empty
 from inventally.operators.deliveries import delivered_rows, parse_lines
 from inventally.operators.registry import validate_registry
-from inventally.operators.sectors import ipc_codes
+from inventally.operators.sectors import IPC_CODES
 from inventally.plans.registry_input import write_rejects
 from inventally.schemas import PUBLICATIONS, require_schema
 from inventally.sources.files import stage_parquet
@@ -29,8 +29,8 @@ def load_publications(publications: DataFrame, out_dir: str) -> DataFrame:
     Returns what was written. ``destination`` is the authority, or the reason for the quarantine.
     """
     destination = (
-        F.when(non_empty(F.col("publication_number")).isNull(), NO_NUMBER)
-        .when(~is_country_code(F.col("country_code")), BAD_AUTHORITY)
+        F.when(non_empty("publication_number").isNull(), NO_NUMBER)
+        .when(~is_country_code("country_code"), BAD_AUTHORITY)
         .otherwise(F.col("country_code"))
     )
     routed = (
@@ -45,8 +45,8 @@ def summarize_load(loaded: DataFrame) -> DataFrame:
     """Rows, distinct numbers, codes and undated rows for each destination of ``load_publications``."""
     return loaded.groupBy("destination").agg(
         F.count("*").alias("n_rows"),
-        F.count_distinct(non_empty(F.col("publication_number"))).alias("n_numbers"),
-        F.sum(F.coalesce(F.array_size(F.array_compact(ipc_codes())), F.lit(0))).alias("n_codes"),
+        F.count_distinct(non_empty("publication_number")).alias("n_numbers"),
+        F.sum(F.coalesce(F.array_size(F.array_compact(IPC_CODES)), F.lit(0))).alias("n_codes"),
         F.count_if(F.coalesce("filing_date", F.lit(0)) == 0).alias("n_undated"),
     )
 
@@ -56,6 +56,11 @@ def load_registry(registry: DataFrame, out_dir: str) -> DataFrame:
     return stage_parquet(validate_registry(registry), join_path(out_dir, "registry"), ["quarantined", "status"])
 
 
+def summarize_validation(loaded: DataFrame) -> DataFrame:
+    """The number of rows with each status of ``load_registry``."""
+    return loaded.groupBy("status", "quarantined").agg(F.count("*").alias("n_rows"))
+
+
 def load_deliveries(lines: DataFrame, out_dir: str) -> DataFrame:
     """Parse an archive of delivered lines into ``out_dir``, report the rejects, and return the raw rows."""
     parsed = stage_parquet(parse_lines(lines.select("file_name", "line_no", "line_text")), join_path(out_dir, "lines"))

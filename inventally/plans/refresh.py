@@ -1,27 +1,48 @@
 """Keeping a finished run's keys and counts current as publication changes arrive.
 
-A batch never reads the publications again. It chooses new keys only for the patents that it names,
-from the run's saved extract and the changes so far, and looks up only those patents in the registry.
-Counts are summed afresh from each patent's saved stakes, so no error builds up from batch to batch.
+The run's own stages stay as they are. Beside them lie the latest ``changes``, and the ``keys`` and
+country ``stakes`` of just the patents that these concern. A batch never reads the publications, and
+chooses keys only for the patents that it changes. The counts are summed afresh every time rather than
+adjusted, so no error builds up from batch to batch.
 """
 
 from __future__ import annotations
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inventally.operators.counting import filter_positive_shares, filter_valid_year, fractional_counts
-from inventally.operators.joins import lookup_join
+from inventally.operators.counting import country_stakes, fractional_counts, sort_counts
+from inventally.operators.joins import lookup_join, size_in_bytes
 from inventally.operators.keys import build_keys, with_patent_number
 from inventally.operators.merging import latest_changes, live_publications
 from inventally.plans.registry_input import RegistryInput, RegistrySource
-from inventally.plans.saved_run import LINKED, SavedRun
+from inventally.plans.saved_run import COUNTS, LINKED, SavedRun
 from inventally.plans.sector_run import select_sector
 from inventally.plans.settings import ConfigError, RunSettings
-from inventally.schemas import EXTRACT_COLUMNS, PUBLICATIONS
-from inventally.sources.scratch import Workspace
+from inventally.schemas import EXTRACT_COLUMNS, PUBLICATIONS, REGISTRY_COLUMNS
+from inventally.session import concurrently
+from inventally.sources.files import sink_csv
+from inventally.sources.scratch import Workspace, measured
 from inventally.sources.storage import join_path
-from inventally.sources.versions import VersionedTables
+from inventally.sources.versions import Draft, VersionedTables
+
+
+class _Changes(NamedTuple):
+    """Saved changes, one per publication number, with a bound on the size of their two number columns."""
+
+    rows: DataFrame
+    n_bytes: int
+
+    def concerned(self, table: DataFrame) -> DataFrame:
+        """The rows of the changed patents."""
+        return lookup_join(table, self.rows.select("pct_nbr"), ["pct_nbr"], "left_semi", self.n_bytes)
+
+    def others(self, table: DataFrame, by: str = "pct_nbr") -> DataFrame:
+        """The rows of all other patents, or of all other documents."""
+        return lookup_join(table, self.rows.select(by), [by], "left_anti", self.n_bytes)
 
 
 class CountsRefresh:
@@ -34,53 +55,69 @@ class CountsRefresh:
         self._spark = spark
         self._settings = settings
         self._run = SavedRun(spark, settings.out_dir, settings.cache_dir)
-        self._registry = RegistryInput(spark, RegistrySource.of(settings))
         linked = self._run.record(LINKED)
-        if linked is None:
+        if linked is None or self._run.record(COUNTS) is None:
             raise ConfigError(f"Run sector '{settings.sector}' before refreshing it")
+        self._registry = RegistryInput(spark, RegistrySource.of(settings))
         self._tables = VersionedTables(spark, join_path(settings.cache_dir, "refreshed", linked["stamp"]))
 
     def keys(self) -> DataFrame:
         """The current keys. ``batch`` numbers the batch that last chose each; 0 is the run itself."""
-        version = self._tables.current()
-        return version.read("keys") if "keys" in version else self._run.keys().withColumn("batch", F.lit(0))
+        version, original = self._tables.current(), self._run.keys().withColumn("batch", F.lit(0))
+        if "keys" not in version:
+            return original
+        return original.join(version.read("changes"), "pct_nbr", "left_anti").unionByName(version.read("keys"))
 
     def counts(self) -> DataFrame:
         """The current counts."""
         version = self._tables.current()
         return version.read("counts") if "counts" in version else self._run.counts()
 
+    def export(self) -> DataFrame:
+        """Write the current counts as CSV to ``refreshed_counts`` in the run's output folder."""
+        return sink_csv(sort_counts(self.counts()), join_path(self._settings.out_dir, "refreshed_counts"))
+
     def apply(self, batch: DataFrame) -> None:
         """Take in a batch of changes. Keys and counts change together, or not at all if the job stops."""
-        batch = batch.drop("received_at")
-        touched = with_patent_number(batch).select("pct_nbr").distinct()
         with Workspace(self._spark, "refresh") as workspace, self._tables.update() as draft:
-            earlier_stakes = draft.read("stakes") if "stakes" in draft else _stakes(self._run.linked())
-            known = draft.read("changes").unionByName(batch) if "changes" in draft else batch
-            changes = draft.replace("changes", latest_changes(known))
-
-            chosen = self._choose_keys(changes, touched).withColumn("batch", F.lit(draft.number))
-            keys = draft.replace("keys", self.keys().join(touched, "pct_nbr", "left_anti").unionByName(chosen))
-
-            years = keys.where(F.col("batch") == draft.number).select("pct_nbr", "filing_year")
-            relinked = _stakes(lookup_join(self._registry.records(workspace), years, ["pct_nbr"]))
-            stakes = draft.replace("stakes", earlier_stakes.join(touched, "pct_nbr", "left_anti").unionByName(relinked))
-            draft.replace("counts", fractional_counts(stakes))
-
-    def _choose_keys(self, changes: DataFrame, touched: DataFrame) -> DataFrame:
-        """The keys of the touched patents, among their unchanged documents and their changed ones."""
+            changes, news = _log_changes(batch, draft)
+
+            def renew(table: str, rows: DataFrame) -> DataFrame:
+                if table in draft:
+                    rows = rows.unionByName(news.others(draft.read(table)))
+                return draft.replace(table, rows)
+
+            keys, stakes = concurrently(
+                self._spark,
+                partial(renew, "keys", self._choose_keys(changes, news).withColumn("batch", F.lit(draft.number))),
+                partial(renew, "stakes", country_stakes(news.concerned(self._registry.records(workspace)))),
+            )
+            columns = [*REGISTRY_COLUMNS, "filing_year"]
+            unchanged = changes.others(self._run.linked().select(*columns))
+            draft.replace("counts", fractional_counts(unchanged.union(stakes.join(keys, "pct_nbr").select(*columns))))
+
+    def _choose_keys(self, changes: _Changes, news: _Changes) -> DataFrame:
+        """The keys of the patents with news, among their unchanged documents and all their changed ones."""
         columns = [*EXTRACT_COLUMNS, *self._settings.categories]
-
-        def of_touched(rows: DataFrame) -> DataFrame:
-            return lookup_join(with_patent_number(rows), touched, ["pct_nbr"], "left_semi").drop("pct_nbr")
-
-        unchanged = of_touched(self._run.extract().select(*columns)).distinct()
-        unchanged = unchanged.join(changes.select("publication_number"), "publication_number", "left_anti")
-        absent = {field.name: F.lit(None).cast(field.dataType) for field in PUBLICATIONS if field.name not in changes.columns}
-        changed = select_sector(of_touched(live_publications(changes)).withColumns(absent), self._settings)
-        return build_keys(unchanged.unionByName(changed.select(*columns)), self._settings.categories)
-
-
-def _stakes(linked: DataFrame) -> DataFrame:
-    counted = filter_valid_year(filter_positive_shares(linked))
-    return counted.groupBy("pct_nbr", "ctry_code", "filing_year").agg(F.sum("inv_share").alias("inv_share"))
+        documents = news.concerned(with_patent_number(self._run.extract().select(*columns)))
+        unchanged = changes.others(documents, by="publication_number")
+        fed = live_publications(news.concerned(changes.rows))
+        absent = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in PUBLICATIONS]
+        filled = [name if name in fed.columns else null for name, null in zip(PUBLICATIONS.names, absent)]
+        changed = select_sector(fed.selectExpr(*filled), self._settings)
+        return build_keys(unchanged.select(*columns).union(changed.select(*columns)), self._settings.categories)
+
+
+def _log_changes(batch: DataFrame, draft: Draft) -> tuple[_Changes, _Changes]:
+    """The latest change of every number so far, and those among them that this batch brought for the first time."""
+    known = with_patent_number(batch.drop("received_at")).where("pct_nbr IS NOT NULL")
+    known = known.withColumn("batch", F.lit(draft.number))
+    if "changes" in draft:
+        known = known.unionByName(draft.read("changes"))
+    is_new = f"batch = {draft.number}"
+    numbers = known.select("publication_number", "pct_nbr")
+    latest, sizes = measured(
+        latest_changes(known, then_by=["batch"]), all=size_in_bytes(numbers), new=size_in_bytes(numbers, is_new)
+    )
+    saved = draft.replace("changes", latest)
+    return _Changes(saved, sizes.get["all"]), _Changes(saved.where(is_new), sizes.get["new"])

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inventally.operators.deliveries import delivered_rows, rejected_files, rejected_lines
 from inventally.operators.registry import clean_registry
 from inventally.plans.settings import DELIVERIES, MULTILINE_TEXT, TABLE, RunSettings
 from inventally.schemas import REGISTRY_COLUMNS, require_columns
-from inventally.sources.files import sink_csv, stage_parquet
+from inventally.session import concurrently
+from inventally.sources.files import sink_csv, sink_parquet
 from inventally.sources.registry_text import parse_text_lines, scan_registry, scan_text_lines
-from inventally.sources.scratch import Workspace
+from inventally.sources.scratch import Workspace, measured
 from inventally.sources.storage import join_path
 from inventally.sources.tables import scan_table, source_state
 
@@ -70,9 +71,12 @@ class RegistryInput:
 
 def write_rejects(parsed: DataFrame, out_dir: str) -> None:
     """Report each rejected file with the columns it lacks, and quarantine the rejected lines."""
-    files, lines = Observation(), Observation()
-    size = F.count("*").alias("n")
-    sink_csv(rejected_files(parsed).observe(files, size), join_path(out_dir, "rejected_files"))
-    stage_parquet(rejected_lines(parsed).observe(lines, size), join_path(out_dir, "rejected_lines"))
-    if lines.get["n"]:
-        log.warning("Rejected %d registry files and %d lines; see %s", files.get["n"], lines.get["n"], out_dir)
+    files, n_files = measured(rejected_files(parsed), n=F.count("*"))
+    lines, n_lines = measured(rejected_lines(parsed), n=F.count("*"))
+    concurrently(
+        parsed.sparkSession,
+        partial(sink_csv, files, join_path(out_dir, "rejected_files")),
+        partial(sink_parquet, lines, join_path(out_dir, "rejected_lines")),
+    )
+    if n_lines.get["n"]:
+        log.warning("Rejected %d registry files and %d lines; see %s", n_files.get["n"], n_lines.get["n"], out_dir)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, fields
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inventally.definitions import REPORT_BLOCS, Bloc
 from inventally.operators import reporting
+from inventally.plans.settings import ConfigError
 from inventally.session import session_settings
 from inventally.sources.files import scan_counts_csv, sink_csv
 from inventally.sources.storage import join_path
@@ -29,6 +32,19 @@ class ReportSettings:
     recent_start: int = reporting.DEFAULT_RECENT_START
     blocs: Sequence[Bloc] = REPORT_BLOCS
 
+    @classmethod
+    def from_config(cls, config: Mapping[str, Any]) -> ReportSettings:
+        """The settings in a configuration's ``report`` section, where ``blocs`` maps labels to countries."""
+        settings = dict(config.get("report") or {})
+        if unknown := sorted(set(settings) - {field.name for field in fields(cls)}):
+            raise ConfigError(f"The report has unknown settings: {', '.join(unknown)}")
+        if "blocs" in settings:
+            settings["blocs"] = tuple(
+                Bloc(label, re.sub(r"\W+", "_", label.lower()), tuple(countries))
+                for label, countries in settings["blocs"].items()
+            )
+        return cls(**settings)
+
 
 def write_bloc_series(counts: DataFrame, path: str, settings: ReportSettings) -> DataFrame:
     """Write the blocs' yearly fractional patents by ascending year."""
@@ -59,7 +75,7 @@ def write_country_ranking(counts: DataFrame, path: str, settings: ReportSettings
 
 
 def write_year_country_matrix(counts: DataFrame, path: str, _: ReportSettings | None = None) -> DataFrame:
-    """Write a line per ascending year and a column per country, and return the cells as read back."""
+    """Write a line per ascending year and a column per country, and return the cells."""
     with session_settings(counts.sparkSession, {"spark.sql.caseSensitive": "true"}):
         matrix = reporting.pivot_year_country(counts)
         sink_csv(matrix, path)

@@ -77,8 +77,8 @@ class RuleRun:
 
 
 def _in_sector_folders(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(SECTOR_FOLDER, folder_name(F.col("sector")))
+    return rows.withColumn(SECTOR_FOLDER, folder_name("sector"))
 
 
 def _sector_path(root: str) -> Column:
-    return F.concat(F.lit(f"{root}/{SECTOR_FOLDER}="), folder_name(F.col("sector")))
+    return F.concat(F.lit(f"{root}/{SECTOR_FOLDER}="), folder_name("sector"))

@@ -1,7 +1,8 @@
 """The folders of a sector run, and the stages saved in them.
 
 A stage is complete once its folder holds a record, which is written after the rows. Writing the stage
-again clears the folder first, so a half-written stage never has one.
+again clears the folder first, so a half-written stage never has one. The record also names the stage
+that it was made from, so what an earlier run left behind never passes for part of a later one.
 """
 
 from __future__ import annotations
@@ -40,14 +41,14 @@ class SavedRun:
         return join_path(self.out_dir if stage == COUNTS else self.cache_dir, stage)
 
     def record(self, stage: str) -> dict[str, Any] | None:
-        """What was noted when the stage was completed, or None if it was not."""
-        path = join_path(self.path(stage), _RECORD)
-        return read_json(self.spark, path) if exists(self.spark, path) else None
+        """What was noted when the stage was completed; None if it was not, or if an earlier one has been redone."""
+        record = self._noted(stage)
+        return record if record and record["made_from"] == self._stamps_before(stage) else None
 
     def mark_complete(self, stage: str, schema: StructType, **notes: Any) -> None:
         """Record that a stage's rows are all written. Its ``stamp`` is new every time."""
         record = {"stamp": uuid.uuid4().hex, "schema": schema.jsonValue(), **notes}
-        publish_json(self.spark, self.path(stage), _RECORD, record)
+        publish_json(self.spark, self.path(stage), _RECORD, {**record, "made_from": self._stamps_before(stage)})
 
     def extract(self) -> DataFrame:
         """The sector's publications."""
@@ -74,6 +75,13 @@ class SavedRun:
         self._schema(COUNTS)
         return read_json(self.spark, self.manifest_path)
 
+    def _noted(self, stage: str) -> dict[str, Any]:
+        path = join_path(self.path(stage), _RECORD)
+        return read_json(self.spark, path) if exists(self.spark, path) else {}
+
+    def _stamps_before(self, stage: str) -> list[str | None]:
+        return [self._noted(earlier).get("stamp") for earlier in STAGES[: STAGES.index(stage)]]
+
     def _schema(self, stage: str, note: str = "schema") -> StructType:
         record = self.record(stage)
         if record is None:

@@ -10,17 +10,17 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inventally import __version__
 from inventally.definitions import BIOTECH_RULES, ICT_TAXONOMY
+from inventally.operators.joins import size_in_bytes
 from inventally.operators.keys import build_keys
 from inventally.operators.linkage import link_inventors
 from inventally.operators.sectors import SHIPPED_EXTRACTS
@@ -29,8 +29,9 @@ from inventally.plans.registry_input import RegistryInput, RegistrySource
 from inventally.plans.saved_run import COUNTS, EXTRACT, KEYS, LINKED, STAGES, SavedRun
 from inventally.plans.settings import ConfigError, RunSettings, resolve_sectors
 from inventally.schemas import require_columns
-from inventally.sources.files import sink_csv, stage_parquet
-from inventally.sources.scratch import Workspace
+from inventally.session import concurrently
+from inventally.sources.files import sink_csv, sink_parquet
+from inventally.sources.scratch import Workspace, measured
 from inventally.sources.sql_files import read_query, sql_source
 from inventally.sources.storage import write_json
 from inventally.sources.tables import scan_publications, source_state
@@ -72,17 +73,12 @@ def run_sectors(
     def pending(stage: str) -> list[_SectorJob]:
         return [job for job in jobs if stage in stages and job.needs(stage)]
 
-    for job in pending(EXTRACT):
-        job.save(EXTRACT, job.extract, stage_parquet)
-    for job in pending(KEYS):
-        job.save(KEYS, build_keys(job.saved.extract(), job.settings.categories), sink_csv)
-    by_registry = defaultdict(list)
-    for job in pending(LINKED):
-        by_registry[job.registry].append(job)
-    for registry, group in by_registry.items():
-        _link(spark, registry, group)
-    for job in pending(COUNTS):
-        job.save_counts()
+    concurrently(spark, *(job.save_extract for job in pending(EXTRACT)))
+    concurrently(spark, *(job.save_keys for job in pending(KEYS)))
+    unlinked = pending(LINKED)
+    for registry in {job.registry for job in unlinked}:
+        _link(spark, registry, [job for job in unlinked if job.registry is registry])
+    concurrently(spark, *(job.save_counts for job in pending(COUNTS)))
     if COUNTS in stages:
         for job in jobs:
             job.write_manifest()
@@ -107,11 +103,12 @@ class _SectorJob:
         self.registry = registry
         self.saved = SavedRun(spark, settings.out_dir, settings.cache_dir)
         self._resume = resume
-        publications = scan_publications(spark, settings.publications)
-        self.extract = select_sector(publications, settings)
-        shipped = settings.query in SHIPPED_EXTRACTS
-        definition = repr((settings.query, BIOTECH_RULES, ICT_TAXONOMY)) if shipped else read_query(spark, settings.query)
-        self._extract_inputs = [source_state(self.extract, settings.publications), definition]
+        self._extract = select_sector(scan_publications(spark, settings.publications), settings)
+        if settings.query in SHIPPED_EXTRACTS:
+            definition = repr((settings.query, BIOTECH_RULES, ICT_TAXONOMY))
+        else:
+            definition = read_query(spark, settings.query)
+        self._extract_inputs = [source_state(self._extract, settings.publications), definition]
 
     def needs(self, stage: str) -> bool:
         record = self.saved.record(stage) if self._resume else None
@@ -119,10 +116,15 @@ class _SectorJob:
         log.info("%s: %s the %s stage", self.settings.sector, "reusing" if reusable else "running", stage)
         return not reusable
 
-    def save(self, stage: str, rows: DataFrame, write: Callable[[DataFrame, str], DataFrame]) -> None:
-        size = Observation()
-        write(rows.observe(size, F.count("*").alias("n_rows")), self.saved.path(stage))
-        self.saved.mark_complete(stage, rows.schema, fingerprint=self._fingerprint(stage), **size.get)
+    def save_extract(self) -> None:
+        self._save(EXTRACT, self._extract, sink_parquet)
+
+    def save_keys(self) -> None:
+        keys = build_keys(self.saved.extract(), self.settings.categories)
+        self._save(KEYS, keys, sink_csv, n_bytes=size_in_bytes(keys))
+
+    def save_linked(self, linked: DataFrame) -> None:
+        self._save(LINKED, linked.select(*_LINKED_COLUMNS, *self.settings.categories), sink_parquet)
 
     def save_counts(self) -> None:
         schema, notes = write_counts(self.saved, self.settings.category_column)
@@ -141,12 +143,14 @@ class _SectorJob:
         }
         write_json(saved.spark, saved.manifest_path, manifest)
 
+    def _save(self, stage: str, rows: DataFrame, write: Callable[[DataFrame, str], Any], **measures: Column) -> None:
+        rows, sizes = measured(rows, n_rows=F.count("*"), **measures)
+        write(rows, self.saved.path(stage))
+        self.saved.mark_complete(stage, rows.schema, fingerprint=self._fingerprint(stage), **sizes.get)
+
     def _fingerprint(self, stage: str) -> str:
-        """A digest of all that a stage depends on. The stamp of the stage before stands for everything earlier."""
-        if stage == EXTRACT:
-            inputs = self._extract_inputs
-        else:
-            inputs = [self.saved.record(STAGES[STAGES.index(stage) - 1])["stamp"], self.settings.category_column]
+        """A digest of all that a stage depends on besides the stages before it."""
+        inputs = self._extract_inputs if stage == EXTRACT else [self.settings.category_column]
         if stage == LINKED:
             inputs = [*inputs, self.registry.state]
         return hashlib.sha256(json.dumps([__version__, *inputs]).encode()).hexdigest()
@@ -154,20 +158,22 @@ class _SectorJob:
 
 def _link(spark: SparkSession, registry: RegistryInput, jobs: Sequence[_SectorJob]) -> None:
     """Save the linked rows of sectors that read the same registry."""
+    # Every sector's category gets a column of its own, since their names and types may differ.
+    aliases = [dict.fromkeys(job.settings.categories, f"_category_{number}") for number, job in enumerate(jobs)]
+    tagged = [
+        job.saved.keys().withColumnsRenamed(aliases[number]).withColumn("job", F.lit(number))
+        for number, job in enumerate(jobs)
+    ]
+    keys = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tagged)
+
     with Workspace(spark, "link") as workspace:
         records = registry.records(workspace, report_dirs=[job.settings.out_dir for job in jobs])
-        # Every sector's category gets a column of its own, since their names and types may differ.
-        tagged = [
-            job.saved.keys().withColumnsRenamed(dict.fromkeys(job.settings.categories, f"category_{number}"))
-            for number, job in enumerate(jobs)
-        ]
-        keys = reduce(
-            lambda first, second: first.unionByName(second, allowMissingColumns=True),
-            (own.withColumn("job", F.lit(number)) for number, own in enumerate(tagged)),
-        )
-        linked = link_inventors(records, keys)
+        linked = link_inventors(records, keys, key_bytes=sum(job.saved.record(KEYS)["n_bytes"] for job in jobs))
         if len(jobs) > 1:
             linked = workspace.save(linked, partition_by=["job"])
-        for number, job in enumerate(jobs):
-            category = [F.col(f"category_{number}").alias(name) for name in job.settings.categories]
-            job.save(LINKED, linked.where(F.col("job") == number).select(*_LINKED_COLUMNS, *category), stage_parquet)
+
+        def save(number: int) -> None:
+            names = {alias: name for name, alias in aliases[number].items()}
+            jobs[number].save_linked(linked.where(f"job = {number}").drop("job").withColumnsRenamed(names))
+
+        concurrently(spark, *(partial(save, number) for number in range(len(jobs))))

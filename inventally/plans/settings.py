@@ -10,7 +10,7 @@ from pathlib import Path
 from typing import Any
 
 from inventally.sources.storage import join_path
-from inventally.sources.tables import CATALOG_PREFIX
+from inventally.sources.tables import CATALOG_PREFIX, STORE_PREFIX
 
 TABLE, TEXT, MULTILINE_TEXT, DELIVERIES = "table", "text", "multiline_text", "deliveries"
 REGISTRY_FORMATS = (TABLE, TEXT, MULTILINE_TEXT, DELIVERIES)
@@ -28,6 +28,12 @@ class ConfigError(ValueError):
     """Settings are incomplete or contradict each other."""
 
 
+def default_format(registry: str) -> str:
+    """The format that a registry's location suggests."""
+    is_table = registry.startswith((CATALOG_PREFIX, STORE_PREFIX)) or registry.rstrip("/").endswith(".parquet")
+    return TABLE if is_table else TEXT
+
+
 @dataclass(frozen=True, kw_only=True)
 class RunSettings:
     """Everything that decides one sector's run.
@@ -35,15 +41,15 @@ class RunSettings:
     Attributes:
         sector: The name that the run goes by.
         query: A shipped sector (``biotech``, ``ict`` or ``all``) or a SQL file; by default ``sector``.
-        publications: A Parquet path, or ``table:NAME``.
-        registry: A Parquet path, ``table:NAME``, or a text file or folder.
+        publications: A Parquet path, ``table:NAME`` or ``store:FOLDER``.
+        registry: Any of these, or a text file or folder.
         out_dir: Receives the counts and the manifest.
         cache_dir: Receives the extract, the keys and the linked rows.
         separator: Between the fields of a registry in format ``text`` or ``multiline_text``.
         category_column: A column of the extract to split the counts by.
         registry_format: ``table``; ``text`` for files of one layout; ``multiline_text`` if their quoted
             fields hold line breaks; or ``deliveries`` for files of differing layouts. By default
-            ``table`` for catalog tables and paths ending in ``.parquet``, else ``text``.
+            ``table`` for catalog tables, stores and paths ending in ``.parquet``, else ``text``.
         keep_namibia: Count country NA instead of reading it as missing.
     """
 
@@ -59,9 +65,8 @@ class RunSettings:
     keep_namibia: bool = False
 
     def __post_init__(self) -> None:
-        is_table = self.registry.startswith(CATALOG_PREFIX) or self.registry.rstrip("/").endswith(".parquet")
         object.__setattr__(self, "query", self.query or self.sector)
-        object.__setattr__(self, "registry_format", self.registry_format or (TABLE if is_table else TEXT))
+        object.__setattr__(self, "registry_format", self.registry_format or default_format(self.registry))
         if self.registry_format not in REGISTRY_FORMATS:
             raise ConfigError(f"The registry format must be one of {', '.join(REGISTRY_FORMATS)}")
 

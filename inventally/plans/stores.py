@@ -1,16 +1,21 @@
 """The stored publications and the stored registry, kept current from their feeds.
 
-Each merge writes a new version, so a merge that stops leaves the earlier table readable.
+Each merge writes a new version, so a merge that stops leaves the earlier table readable. Other jobs
+read a store's current rows as the source ``store:FOLDER``.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from inventally.operators.deliveries import delivered_rows, file_accounts, parse_lines
-from inventally.operators.merging import live_publications, merge_changes, merge_deliveries
+from inventally.operators.merging import is_deletion, live_publications, merge_changes, merge_deliveries
 from inventally.operators.registry import clean_registry
+from inventally.session import concurrently
 from inventally.sources.scratch import Workspace
+from inventally.sources.tables import STORED_ROWS
 from inventally.sources.versions import VersionedTables
 
 
@@ -24,12 +29,19 @@ class PublicationStore:
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of new, corrected and withdrawn publications."""
         with self._tables.update() as draft:
-            stored = draft.read("publications") if "publications" in draft else self._initial
-            draft.replace("publications", merge_changes(stored, changes))
+            stored = self._initial
+            if STORED_ROWS in draft:
+                stored = draft.read(STORED_ROWS).unionByName(draft.read("deletions"))
+            merged = merge_changes(stored, changes)
+            concurrently(
+                changes.sparkSession,
+                partial(draft.replace, STORED_ROWS, merged.where(~is_deletion())),
+                partial(draft.replace, "deletions", merged.where(is_deletion())),
+            )
 
     def publications(self) -> DataFrame:
         """The table as of the last merge."""
-        return live_publications(self._tables.read("publications"))
+        return live_publications(self._tables.read(STORED_ROWS))
 
 
 class RegistryStore:
@@ -43,8 +55,8 @@ class RegistryStore:
         """Apply whole deliveries, given as their lines, and record what became of each file."""
         with Workspace(lines.sparkSession, "merge") as workspace, self._tables.update() as draft:
             parsed = workspace.save(parse_lines(lines.select("file_name", "line_no", "line_text")).drop("line_text"))
-            stored = draft.read("records") if "records" in draft else self._initial
-            draft.replace("records", merge_deliveries(stored, clean_registry(delivered_rows(parsed), ["file_name"])))
+            stored = draft.read(STORED_ROWS) if STORED_ROWS in draft else self._initial
+            draft.replace(STORED_ROWS, merge_deliveries(stored, clean_registry(delivered_rows(parsed), ["file_name"])))
             files = file_accounts(parsed)
             if "files" in draft:
                 files = files.unionByName(draft.read("files").join(files, "file_name", "left_anti"))
@@ -52,7 +64,7 @@ class RegistryStore:
 
     def records(self) -> DataFrame:
         """The registry as of the last merge, with the file that each delivered record came from."""
-        return self._tables.read("records")
+        return self._tables.read(STORED_ROWS)
 
     def files(self) -> DataFrame:
         """Every file seen so far: merged if ``accepted``, else rejected for its ``missing_columns``."""

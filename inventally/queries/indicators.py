@@ -42,6 +42,12 @@ def multi_office_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return weighting.multi_office_counts(inputs.publications, inputs.records(), inputs.keys(*TECHNOLOGY_SECTORS))
 
 
+def gap_filled_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both sectors' counts with the patents that the registry lacks credited from their publications."""
+    inputs = Inputs(spark, data_dir)
+    return weighting.gap_filled_counts(inputs.publications, inputs.records(), inputs.keys(*TECHNOLOGY_SECTORS))
+
+
 def specialization_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each country specialises in biotechnology and in each ICT group, by five-year period."""
     stakes = Inputs(spark, data_dir).stakes(*SHIPPED_SECTORS)

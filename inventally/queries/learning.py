@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inventally.models import clusters
+from inventally.models import clusters, inventors
 from inventally.models.countries import impute_countries
-from inventally.models.inventors import disambiguate_inventors
 from inventally.models.themes import patent_themes, theme_counts
 from inventally.models.titles import predict_groups, titled_patents
 from inventally.operators.classification import patent_subclasses
-from inventally.operators.sectors import TECHNOLOGY_SECTORS
+from inventally.operators.sectors import ALL, TECHNOLOGY_SECTORS
 from inventally.queries.inputs import Inputs
 
 
@@ -31,7 +30,13 @@ def technology_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inventor_disambiguation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registry record with an id for its person, despite initials, misspellings and changed addresses."""
-    return disambiguate_inventors(Inputs(spark, data_dir).registry)
+    return inventors.disambiguate_inventors(Inputs(spark, data_dir).registry)
+
+
+def inventor_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's active inventors by filing year, with the first-timers and those who moved there."""
+    inputs = Inputs(spark, data_dir)
+    return inventors.inventor_cohorts(inventors.disambiguate_inventors(inputs.registry), inputs.keys(ALL))
 
 
 def sector_title_topics(spark: SparkSession, data_dir: str) -> DataFrame:

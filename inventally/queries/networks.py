@@ -12,8 +12,8 @@ from inventally.queries.inputs import Inputs
 def citation_weighted_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sectors' counts, weighted by the citations that each patent receives within five years."""
     inputs = Inputs(spark, data_dir)
-    cited = citations.citations(inputs.publications, inputs.keys(ALL))
-    return citations.citation_weighted_counts(cited, inputs.records(), inputs.keys(*TECHNOLOGY_SECTORS))
+    keys = inputs.keys(*TECHNOLOGY_SECTORS)
+    return citations.citation_weighted_counts(inputs.publications, inputs.records(), inputs.keys(ALL), keys)
 
 
 def citation_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +34,20 @@ def biotech_citation_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return citations.citation_distance(inputs.publications, inputs.keys(ALL), inputs.keys(BIOTECH))
 
 
+def patent_originality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How varied the technologies are that each patent cites, and those that cite it."""
+    return citations.patent_originality(Inputs(spark, data_dir).publications)
+
+
 def patent_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patents grouped into families by shared priority filings."""
-    return networks.patent_families(Inputs(spark, data_dir).publications)
+    return networks.patent_families(Inputs(spark, data_dir).publications).drop("filing_year")
+
+
+def family_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fractional counts of inventions rather than patents: every family once, in the year of its first filing."""
+    inputs = Inputs(spark, data_dir)
+    return networks.family_counts(networks.patent_families(inputs.publications), inputs.records())
 
 
 def inventor_networks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def recent_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_audit_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every biotechnology patent with each of its inventor records or flagged as unmatched, exported as CSV."""
     run = Inputs(spark, data_dir).run(BIOTECH, until=LINKED)
-    return run_diagnostics(run, run.out_dir, ["match_audit"])["match_audit"]
+    return run_diagnostics(run, ["match_audit"])["match_audit"]
 
 
 def country_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from inventally.definitions import BIOTECH_RULES, ICT_TAXONOMY
 from inventally.functions import codes, numbers, text, values
 from inventally.operators import counting, diagnostics, keys, linkage, registry, reporting, sectors
 from inventally.operators.deliveries import delivered_rows, parse_lines
-from inventally.operators.sectors import ALL, BIOTECH, ICT, SHIPPED_SECTORS, ipc_codes
+from inventally.operators.sectors import ALL, BIOTECH, ICT, IPC_CODES, SHIPPED_SECTORS
 from inventally.queries.inputs import Inputs
 from inventally.schemas import EXTRACT_COLUMNS, REGISTRY_COLUMNS
 from inventally.sources import files as sinks
@@ -30,7 +30,7 @@ def publication_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).publications.select(
         *EXTRACT_COLUMNS,
         "country_code",
-        F.concat_ws(";", ipc_codes()).alias("ipc_codes"),
+        F.concat_ws(";", IPC_CODES).alias("ipc_codes"),
         F.concat_ws(";", "inventor_harmonized.country_code").alias("inventor_countries"),
     )
 
@@ -101,18 +101,18 @@ def publication_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every publication's number of different codes."""
-    return _per_publication(spark, data_dir, total_ipc_count=codes.distinct_code_count(ipc_codes()))
+    return _per_publication(spark, data_dir, total_ipc_count=codes.distinct_code_count(IPC_CODES))
 
 
 def biotech_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every publication's number of biotechnology codes, repeats included."""
-    return _per_publication(spark, data_dir, matched_ipc_count=codes.matched_code_count(ipc_codes(), BIOTECH_RULES))
+    return _per_publication(spark, data_dir, matched_ipc_count=codes.matched_code_count(IPC_CODES, BIOTECH_RULES))
 
 
 def classified_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every code on every publication, with its ICT group if it has one."""
-    entries = Inputs(spark, data_dir).publications.select("publication_number", F.explode(ipc_codes()).alias("code"))
-    return entries.withColumn("ict_group", codes.classify_code(F.col("code"), ICT_TAXONOMY))
+    entries = Inputs(spark, data_dir).publications.select("publication_number", F.explode(IPC_CODES).alias("code"))
+    return entries.withColumn("ict_group", codes.classify_code("code", ICT_TAXONOMY))
 
 
 def publication_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +171,7 @@ def filing_years(spark: SparkSession, data_dir: str) -> DataFrame:
 def applicant_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every applicant's name beside the slug that would name its output, if applicants were the category."""
     names = Inputs(spark, data_dir).publications.select(F.explode("assignee_harmonized.name").alias("name"))
-    return names.dropna().distinct().withColumn("slug", text.slugify(F.col("name")))
+    return names.dropna().distinct().withColumn("slug", text.slugify("name"))
 
 
 # Linking and counting
@@ -185,7 +185,7 @@ def complete_registry_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def share_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every way in which the registry writes a share, how often, and the number that it is read as."""
     spellings = Inputs(spark, data_dir).registry.groupBy("inv_share").agg(F.count("*").alias("n_rows"))
-    return spellings.withColumn("share", values.parse_share(F.col("inv_share")))
+    return spellings.withColumn("share", values.parse_share("inv_share"))
 
 
 def positive_share_records(spark: SparkSession, data_dir: str) -> DataFrame:

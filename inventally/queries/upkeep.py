@@ -10,8 +10,8 @@ from inventally.operators.counting import credited_stakes, fractional_counts
 from inventally.operators.deliveries import delivered_rows, parse_lines
 from inventally.operators.keys import sector_keys
 from inventally.operators.registry import clean_registry
-from inventally.operators.sectors import BIOTECH, ICT, ipc_codes
-from inventally.plans.loading import load_publications, load_registry, summarize_load
+from inventally.operators.sectors import BIOTECH, ICT, IPC_CODES
+from inventally.plans.loading import load_publications, load_registry, summarize_load, summarize_validation
 from inventally.plans.refresh import CountsRefresh
 from inventally.plans.sector_run import run_sector
 from inventally.plans.stores import PublicationStore, RegistryStore
@@ -29,8 +29,7 @@ def publication_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw registry by validation status, and count the rows of each."""
-    loaded = load_registry(Inputs(spark, data_dir).registry, scratch_folder(spark, "load"))
-    return loaded.groupBy("status", "quarantined").agg(F.count("*").alias("n_rows"))
+    return summarize_validation(load_registry(Inputs(spark, data_dir).registry, scratch_folder(spark, "load")))
 
 
 def publication_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +41,7 @@ def publication_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         "publication_number",
         "country_code",
         "filing_date",
-        F.concat_ws(";", ipc_codes()).alias("ipc_codes"),
+        F.concat_ws(";", IPC_CODES).alias("ipc_codes"),
         F.concat_ws(";", "inventor_harmonized.country_code").alias("inventor_countries"),
         "change_id",
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from inventally.functions.general import accepts_name
 from inventally.functions.text import folder_name, slugify
 from inventally.schemas import COUNTS_COLUMNS, require_columns
 
@@ -25,9 +26,14 @@ def _replacing(table: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter
     return table.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
 
 
+def sink_parquet(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Save a table as Parquet."""
+    _replacing(table, partition_by).parquet(path)
+
+
 def stage_parquet(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Save a table as Parquet and return it as read back."""
-    _replacing(table, partition_by).parquet(path)
+    sink_parquet(table, path, partition_by)
     return scan_parquet(table.sparkSession, path, table.schema)
 
 
@@ -65,6 +71,7 @@ def sink_json(table: DataFrame, path: str) -> None:
     _replacing(table, ()).json(path, ignoreNullFields=False)
 
 
+@accepts_name
 def category_folder(category: Column) -> Column:
     """The folder name that ``sink_by_category`` gives a category: its slug, shortened if it is very long."""
     return folder_name(slugify(category))
@@ -77,7 +84,7 @@ def sink_by_category(counts: DataFrame, path: str, within: Sequence[str] = ()) -
     share a slug share a folder, where the ``category`` column keeps them apart.
     """
     folders = [*within, CATEGORY_FOLDER]
-    placed = counts.withColumn(CATEGORY_FOLDER, category_folder(F.col("category")))
+    placed = counts.withColumn(CATEGORY_FOLDER, category_folder("category"))
     ordered = placed.orderBy(*folders, "category", "filing_year", F.desc("fractional_patents"), "inventor_country")
     return sink_csv(ordered, path, folders)
 

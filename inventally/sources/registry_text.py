@@ -83,7 +83,7 @@ def restore_deliveries(lines: DataFrame, path: str, lines_per_part: int = LINES_
     (
         headers.unionByName(placed.where(~is_header), allowMissingColumns=True)
         .repartition("file_name", "part")
-        .withColumn("delivery", folder_name(F.col("file_name")))
+        .withColumn("delivery", folder_name("file_name"))
         .sortWithinPartitions("delivery", "part", F.asc_nulls_first("line_no"))
         .select("delivery", "part", "line_text")
         .write.partitionBy("delivery", "part")

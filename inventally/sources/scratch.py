@@ -10,13 +10,13 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Sequence
-from typing import Any
+from typing import Any, Self
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from inventally.sources.files import stage_parquet
+from inventally.sources.files import scan_parquet, sink_parquet
 from inventally.sources.storage import hadoop_path, join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -51,9 +51,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return join_path(_application_folders[application], f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(table: DataFrame, label: str) -> DataFrame:
-    """Compute a table once, for plans that read it several times."""
-    return stage_parquet(table, scratch_folder(table.sparkSession, label))
+def materialize(table: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+    """Compute a table once, for plans that read it several times; in session ``spark`` if not its own."""
+    spark = spark or table.sparkSession
+    path = scratch_folder(spark, label)
+    sink_parquet(table, path)
+    return scan_parquet(spark, path, table.schema)
+
+
+def measured(table: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """The table, set up so that writing it also evaluates some aggregates over its rows."""
+    observation = Observation()
+    return table.observe(observation, *(measure.alias(name) for name, measure in measures.items())), observation
 
 
 def with_row_id(table: DataFrame) -> DataFrame:
@@ -75,7 +84,7 @@ class Workspace:
         self._spark = spark
         self._folder = scratch_folder(spark, label)
 
-    def __enter__(self) -> Workspace:
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
@@ -84,10 +93,11 @@ class Workspace:
 
     def save(self, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table and return it as read back."""
-        return stage_parquet(table, join_path(self._folder, uuid.uuid4().hex[:12]), partition_by)
+        path = join_path(self._folder, uuid.uuid4().hex[:12])
+        sink_parquet(table, path, partition_by)
+        return scan_parquet(self._spark, path, table.schema)
 
     def save_measured(self, table: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Like ``save``, and also evaluate aggregates over the rows in the same pass."""
-        observation = Observation()
-        saved = self.save(table.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
-        return saved, observation.get
+        table, observation = measured(table, **measures)
+        return self.save(table), observation.get

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import lru_cache
 from typing import Any
+from urllib.parse import unquote
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -16,8 +19,13 @@ def join_path(folder: str, *names: str) -> str:
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop ``FileSystem`` and ``Path`` objects for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return _located(spark.sparkContext, str(path))
+
+
+@lru_cache(maxsize=256)
+def _located(context: SparkContext, path: str) -> tuple[Any, Any]:
+    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -26,6 +34,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def file_stamp(spark: SparkSession, uri: str) -> tuple[int, int]:
+    """The size and modification time of a file, given as ``DataFrame.inputFiles`` names it."""
+    system, location = hadoop_path(spark, unquote(uri))
+    status = system.getFileStatus(location)
+    return status.getLen(), status.getModificationTime()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = hadoop_path(spark, path)

@@ -10,13 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inventally.schemas import REGISTRY_COLUMNS, require_columns
-from inventally.sources.storage import join_path
+from inventally.sources.storage import file_stamp, join_path
+from inventally.sources.versions import VersionedTables
 
-CATALOG_PREFIX = "table:"
+CATALOG_PREFIX, STORE_PREFIX = "table:", "store:"
+# The table of a store that holds its current rows.
+STORED_ROWS = "records"
+
+_FILES_LISTED_SINGLY = 32
 
 
 def scan_table(spark: SparkSession, source: str) -> DataFrame:
-    """Read a Parquet file or folder, or a catalog table given as ``table:NAME``."""
+    """Read a Parquet file or folder, a catalog table given as ``table:NAME``, or a merged ``store:FOLDER``."""
+    if source.startswith(STORE_PREFIX):
+        return VersionedTables(spark, source.removeprefix(STORE_PREFIX)).read(STORED_ROWS)
     if source.startswith(CATALOG_PREFIX):
         return spark.table(source.removeprefix(CATALOG_PREFIX))
     return spark.read.parquet(source)
@@ -31,16 +38,20 @@ def scan_publications(spark: SparkSession, source: str) -> DataFrame:
 def source_state(table: DataFrame, source: str) -> str:
     """A digest that changes when the files behind a table change. Without files it is new every time.
 
-    It covers the names of all files that ``table`` reads, and the sizes and modification times of
-    those under ``source``. No file is opened.
+    It covers the files' names, sizes and modification times; no file is opened. If they are many, the
+    executors list those under ``source``.
     """
-    names = sorted(table.inputFiles())
+    spark, names = table.sparkSession, sorted(table.inputFiles())
     if not names:
         return uuid.uuid4().hex
-    spark = table.sparkSession
-    location = _catalog_location(spark, source) if source.startswith(CATALOG_PREFIX) else source
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location or names)
-    stamp = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    if source.startswith(STORE_PREFIX):
+        stamp = "a store never rewrites a file"
+    elif len(names) <= _FILES_LISTED_SINGLY:
+        stamp = [file_stamp(spark, name) for name in names]
+    else:
+        location = _catalog_location(spark, source) if source.startswith(CATALOG_PREFIX) else source
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location or names)
+        stamp = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
     return hashlib.sha256("\n".join([*names, str(stamp)]).encode()).hexdigest()
 
 

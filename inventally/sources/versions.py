@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 
 from inventally.sources.storage import exists, hadoop_path, join_path, publish_json, read_json
 
+# A table that has been appended to this often is rewritten as one folder.
+MAX_FOLDERS = 256
+
 
 class Version:
     """The tables of one version, and the notes that its writer left."""
@@ -54,6 +57,8 @@ class Draft(Version):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return just them as read back."""
+        if name in self and len(self.tables[name]["folders"]) >= MAX_FOLDERS:
+            self.replace(name, self.read(name))
         return self._write(name, rows, kept=self.tables[name]["folders"] if name in self else [])
 
     def _write(self, name: str, rows: DataFrame, kept: list[str]) -> DataFrame:

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inventally.operators.deliveries import delivered_rows, parse_lines
-from inventally.operators.joins import SALT, find_hot_keys, salt_lookup, salt_rows
+from inventally.operators.joins import SALT, find_hot_keys, salt_lookup, salt_rows, spread_join
 from inventally.operators.keys import patent_documents
 from inventally.operators.merging import is_deletion
 from inventally.operators.registry import filter_registry_nulls
+from inventally.session import concurrently
 from inventally.sources.versions import Draft
 from inventally.streaming.job import StreamJob
 from inventally.streaming.publications import MICROS_PER_HOUR
@@ -17,7 +21,7 @@ from inventally.streaming.publications import MICROS_PER_HOUR
 WAIT_HOURS = 90 * 24
 
 
-def match_deliveries(changes: DataFrame, deliveries: DataFrame, wait_hours: int = WAIT_HOURS) -> DataFrame:
+def match_deliveries(changes: DataFrame, deliveries: DataFrame, wait_hours: int, hot_keys: Sequence[int]) -> DataFrame:
     """For each change with any: the ``n_rows`` delivered for its patent within the wait, and the ``first_at``.
 
     Rather than pair changes with deliveries, this sweeps each patent's timeline backwards. A delivery
@@ -26,24 +30,22 @@ def match_deliveries(changes: DataFrame, deliveries: DataFrame, wait_hours: int
     """
     # At equal times: enter, then read, then leave, so that both ends of the wait are included.
     enter, read, leave = 2, 1, 0
-    delivered = F.unix_micros("delivered_at")
-    steps = F.array(
-        F.struct(delivered.alias("time"), F.lit(enter).alias("kind"), F.col("n_rows")),
-        F.struct(
-            (delivered - wait_hours * MICROS_PER_HOUR).alias("time"), F.lit(leave).alias("kind"), (-F.col("n_rows")).alias("n_rows")
-        ),
-    )
-    moves = deliveries.select("pct_nbr", "delivered_at", F.inline(steps))
+    delivered, n_rows = F.unix_micros("delivered_at"), F.col("n_rows")
+    entering = delivered, F.lit(enter), n_rows
+    leaving = delivered - wait_hours * MICROS_PER_HOUR, F.lit(leave), -n_rows
+    steps = F.stack(F.lit(2), *entering, *leaving).alias("time", "kind", "n_rows")
+    moves = deliveries.select("pct_nbr", "delivered_at", steps)
     readings = changes.withColumns({"time": F.unix_micros("changed_at"), "kind": F.lit(read)})
     timeline = ["pct_nbr"]
-    if hot_keys := find_hot_keys(changes, "pct_nbr"):
+    if hot_keys:
         moves, readings = salt_lookup(moves, readings, timeline, hot_keys), salt_rows(readings, timeline, hot_keys)
         timeline = ["pct_nbr", SALT]
-    so_far = Window.partitionBy(*timeline).orderBy(F.desc("time"), F.desc("kind")).rowsBetween(Window.unboundedPreceding, 0)
+    backwards = Window.partitionBy(*timeline).orderBy(F.desc("time"), F.desc("kind"))
+    so_far = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         readings.unionByName(moves, allowMissingColumns=True)
         .withColumns({"n_rows": F.sum("n_rows").over(so_far), "first_at": F.min("delivered_at").over(so_far)})
-        .where((F.col("kind") == read) & (F.col("n_rows") > 0))
+        .where(f"kind = {read} AND n_rows > 0")
         .select(*changes.columns, "n_rows", "first_at")
     )
 
@@ -65,15 +67,24 @@ class MatchWaitStream(StreamJob):
         return published.unionByName(lines, allowMissingColumns=True)
 
     def write(self, batch: DataFrame, draft: Draft) -> None:
-        changes = batch.select("change_id", "pct_nbr", "changed_at").dropna().distinct()
+        changes = batch.select("change_id", "pct_nbr", "changed_at").dropna()
         lines = batch.select("file_name", "line_no", "delivered_at", "line_text").dropna()
         records = filter_registry_nulls(delivered_rows(parse_lines(lines), ["delivered_at"]))
-        earlier = draft.read("changes") if "changes" in draft else changes.limit(0)
+        earlier = draft.read("changes") if "changes" in draft else changes.where("false")
+        repeated = earlier.select("change_id").join(changes, "change_id", "left_semi")
+        deliveries = records.groupBy("pct_nbr", "delivered_at").agg(F.count("*").alias("n_rows"))
+        new_changes, new_deliveries = concurrently(
+            batch.sparkSession,
+            partial(draft.append, "changes", changes.distinct().join(repeated, "change_id", "left_anti")),
+            partial(draft.append, "deliveries", deliveries),
+        )
 
-        new_changes = draft.append("changes", changes.join(earlier, "change_id", "left_anti"))
-        new_deliveries = draft.append("deliveries", records.groupBy("pct_nbr", "delivered_at").agg(F.count("*").alias("n_rows")))
-        of_new = match_deliveries(new_changes, draft.read("deliveries"), self._wait_hours)
-        draft.append("matches", of_new.unionByName(match_deliveries(earlier, new_deliveries, self._wait_hours)))
+        # Of the stored rows, only those of the batch's patents enter a sweep.
+        delivered = draft.read("deliveries").join(new_changes.select("pct_nbr").distinct(), "pct_nbr", "left_semi")
+        hot_keys = find_hot_keys(draft.read("changes"), "pct_nbr")
+        waiting = spread_join(earlier, new_deliveries.select("pct_nbr").distinct(), ["pct_nbr"], "left_semi", hot_keys)
+        match = partial(match_deliveries, wait_hours=self._wait_hours, hot_keys=hot_keys)
+        draft.append("matches", match(new_changes, delivered).unionByName(match(waiting, new_deliveries)))
 
     def result(self) -> DataFrame:
         version = self.tables.current()
@@ -82,6 +93,7 @@ class MatchWaitStream(StreamJob):
             version.read("changes")
             .unionByName(version.read("matches"), allowMissingColumns=True)
             .groupBy("change_id", "pct_nbr", "changed_at")
-            .agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"), F.floor(wait / MICROS_PER_HOUR).alias("wait_hours"))
+            .agg(F.sum("n_rows").alias("n_rows"), F.floor(wait / MICROS_PER_HOUR).alias("wait_hours"))
+            .fillna(0, "n_rows")
             .drop("changed_at")
         )

@@ -9,7 +9,7 @@ from inventally.definitions import ICT_TAXONOMY, INTERNATIONAL
 from inventally.functions.codes import primary_category
 from inventally.operators.keys import filter_valid_keys, patent_documents, with_patent_number
 from inventally.operators.merging import is_deletion, latest_changes
-from inventally.operators.sectors import filter_authority, filter_classified, ipc_codes, with_category
+from inventally.operators.sectors import IPC_CODES, filter_authority, filter_classified, with_category
 from inventally.sources.scratch import Workspace
 from inventally.sources.versions import Draft
 from inventally.streaming.job import StreamJob
@@ -57,10 +57,11 @@ class NewKeysStream(StreamJob):
         )
 
     def write(self, batch: DataFrame, draft: Draft) -> None:
-        # Known patents are taken out here, after the aggregation, where each has only one row.
+        # Known patents are taken out here, after the aggregation, where each has only one row. Looking up
+        # just the batch's patents spares the long list of known ones a shuffle when the batch is small.
         with Workspace(self.spark, "new-keys") as workspace:
             updated = workspace.save(batch)
-            keys = updated.join(self._known, "pct_nbr", "left_anti")
+            keys = updated.join(self._known.join(updated, "pct_nbr", "left_semi"), "pct_nbr", "left_anti")
             if "keys" in draft:
                 keys = keys.unionByName(draft.read("keys").join(updated, "pct_nbr", "left_anti"))
             draft.replace("keys", keys)
@@ -109,7 +110,7 @@ class LiveGroupTotalsStream(StreamJob):
 
     def transform(self, changes: DataFrame) -> DataFrame:
         is_live = ~is_deletion() & (F.col("country_code") == INTERNATIONAL)
-        category = F.when(is_live, F.coalesce(primary_category(ipc_codes(), ICT_TAXONOMY), F.lit(0)))
+        category = F.when(is_live, F.coalesce(primary_category(IPC_CODES, ICT_TAXONOMY), F.lit(0)))
         return changes.select("publication_number", "changed_at", "change_id", category.alias("ict_category"))
 
     def write(self, batch: DataFrame, draft: Draft) -> None:
@@ -127,11 +128,11 @@ class LiveGroupTotalsStream(StreamJob):
             .where(F.col("before").isNull() | (state > F.col("before")))
             .select(*batch.columns, F.col("before.ict_category").alias("displaced")),
         )
-        moves = entries.select("ict_category", F.lit(1).alias("n_publications")).union(entries.select("displaced", F.lit(-1)))
+        moves = entries.selectExpr("stack(2, ict_category, 1L, displaced, -1L) AS (ict_category, n_publications)")
         if "totals" in draft:
             moves = moves.union(draft.read("totals"))
-        totals = filter_classified(moves, "ict_category").groupBy("ict_category").agg(F.sum("n_publications").alias("n_publications"))
-        draft.replace("totals", totals.where(F.col("n_publications") > 0))
+        totals = moves.dropna().groupBy("ict_category").agg(F.sum("n_publications").alias("n_publications"))
+        draft.replace("totals", totals.where("n_publications > 0"))
 
     def result(self) -> DataFrame:
         return self.tables.read("totals")

@@ -18,12 +18,11 @@ def split_in_order(rows: DataFrame, position: Column, n_batches: int) -> list[Da
     That is a number that is never null. Rows with the same position stay together.
     """
     fractions = [number / n_batches for number in range(1, n_batches)]
-    cuts = rows.agg(F.percentile_approx(position, fractions, 100)).first()[0] if fractions else []
-    bounds = [None, *(cuts or [0] * len(fractions)), None]
-    return [
-        rows.where(F.lit(True) if low is None else position > low).where(F.lit(True) if high is None else position <= high)
-        for low, high in pairwise(bounds)
-    ]
+    if not fractions:
+        return [rows]
+    cuts = rows.agg(F.percentile_approx(position, fractions, 100)).first()[0] or [0] * len(fractions)
+    inner = [(position > low) & (position <= high) for low, high in pairwise(cuts)]
+    return [rows.where(span) for span in (position <= cuts[0], *inner, position > cuts[-1])]
 
 
 def replay(job: StreamJob, landing: str, *feeds: Sequence[DataFrame]) -> DataFrame:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from inventally.queries.sql import statement
+
 _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
@@ -44,10 +49,33 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
     with duckdb_over(folder) as connection:
         expected = connection.sql(sql)
         types = [_DUCKDB_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        assert actual.dtypes == list(zip(expected.columns, types)), f"{actual.dtypes} against {expected.columns} {types}"
+        columns = list(zip(expected.columns, types))
+        assert actual.dtypes == columns, f"got {actual.dtypes}, expected {columns}"
         assert_same_rows(actual, expected.fetchall())
 
 
+def sql_rows(folder: str, name: str, columns: str = "*", clauses: str = "") -> list[tuple]:
+    """Rows selected from the result of one of the library's DuckDB statements."""
+    with duckdb_over(folder) as connection:
+        return connection.sql(f"SELECT {columns} FROM ({statement(name)}) {clauses}").fetchall()
+
+
+def csv_lines(folder: str | Path) -> list[list[str]]:
+    """A CSV output as Python reads it: the header, then the rows of all part files in order."""
+    parts = []
+    for path in sorted(Path(folder).glob("part-*.csv")):
+        with path.open(encoding="utf-8", newline="") as file:
+            parts.append(list(csv.reader(file)))
+    return [parts[0][0], *(line for part in parts for line in part[1:])]
+
+
+def plan_of(table: DataFrame) -> str:
+    """The text of a table's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        table.explain("formatted")
+    return text.getvalue()
+
+
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
