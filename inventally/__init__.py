@@ -3,7 +3,7 @@
 The library selects international (PCT) patent publications by technology sector, links them to an
 inventor registry and credits every inventor's country with its fraction of each patent.
 
-``functions`` holds column expressions, ``operators`` and ``models`` DataFrame transformations,
+``functions`` holds column expressions, ``operators``, ``graphs`` and ``models`` DataFrame transformations,
 ``sources`` readers and writers, ``plans`` the batch jobs, ``streaming`` the continuous jobs and
 ``queries`` ready-made analyses over a folder of Parquet tables.
 """

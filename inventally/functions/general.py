@@ -33,7 +33,7 @@ def accepts_name(build: Callable[..., Column]) -> Callable[..., Column]:
     return expression
 
 
-def evaluated_once(value: Column) -> Column:
+def evaluated_once(value: Column | str) -> Column:
     """Mark a costly column in a ``select`` so that later filters use its result.
 
     Catalyst pushes a filter below a projection by copying the projected expression into it, once for

@@ -44,11 +44,22 @@ def pad_serial(key: Column) -> Column:
     return F.when(F.length(key) == _FIVE_DIGIT_SERIAL_LENGTH, _insert(key, "0", after=6)).otherwise(key)
 
 
+@accepts_name
+def number_stem(publication_number: Column) -> Column:
+    """A publication number with its year written out, and without hyphens or kind code."""
+    return strip_kind_code(strip_hyphens(expand_century(publication_number)))
+
+
+@accepts_name
+def complete_stem(stem: Column) -> Column:
+    """The ``pct_nbr`` for a ``number_stem``, or null if that is too short."""
+    return F.when(F.length(stem) >= MIN_KEY_LENGTH, pad_serial(stem))
+
+
 @accepts_name
 def patent_number(publication_number: Column) -> Column:
     """The registry's ``pct_nbr`` for a publication number, or null if too little of it remains."""
-    stem = strip_kind_code(strip_hyphens(expand_century(publication_number)))
-    return F.when(F.length(stem) >= MIN_KEY_LENGTH, pad_serial(stem))
+    return complete_stem(number_stem(publication_number))
 
 
 def _insert(text: Column, addition: str, after: int) -> Column:

@@ -52,6 +52,12 @@ def strip_accents(text: Column) -> Column:
     return F.regexp_replace(F.translate(text, _ACCENTED, _UNACCENTED), r"[\u0300-\u036f]", "")
 
 
+@accepts_name
+def plain_letters(text: Column) -> Column:
+    """The text without differences of case or accent. Most texts are ASCII, and need only be lower-cased."""
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(strip_accents(fold_case(text)))
+
+
 @accepts_name
 def words(text: Column) -> Column:
     """The case-folded runs of letters and digits in a text; none for null."""

@@ -52,12 +52,9 @@ def unchecked_year(date: Column) -> Column:
 @accepts_name
 def calendar_date(date: Column) -> Column:
     """The day that an eight-digit ``YYYYMMDD`` number names, or null if there is no such day."""
-    year, month, day = F.floor(date / 10_000), F.floor(date / 100) % 100, date % 100
-    # make_date raises on impossible days, so start from the first of the month, which always exists.
-    first = F.make_date(
-        F.when(year.between(1000, 9999), year).cast("int"), F.when(month.between(1, 12), month).cast("int"), F.lit(1)
-    )
-    return F.when(day.between(1, F.dayofmonth(F.last_day(first))), F.date_add(first, (day - 1).cast("int")))
+    digits = date.cast("string")
+    written = F.concat_ws("-", F.substring(digits, 1, 4), F.substring(digits, 5, 2), F.substring(digits, 7, 2))
+    return F.when(date.between(10_000_000, 99_999_999), written.try_cast("date"))
 
 
 def _first_four(date: Column) -> Column:

@@ -58,6 +58,7 @@ def _merge_within_tasks(edges: DataFrame, level: int) -> DataFrame:
 
     An edge goes to the task of its later end in a fresh pseudo-random order, so that each node meets all
     its earlier neighbours. Rebalancing splits a hub's edges; any division gives the right components.
+    Sorting makes a task that is run again cut the same blocks as before.
     """
     kind = edges.schema["source"].dataType
     return (
@@ -66,6 +67,7 @@ def _merge_within_tasks(edges: DataFrame, level: int) -> DataFrame:
         .withColumns({f"{end}_order": F.xxhash64(F.lit(level), end) for end in ("source", "target")})
         .withColumn("later_end", F.greatest("source_order", "target_order"))
         .hint("rebalance", "later_end")
+        .sortWithinPartitions("later_end", "source", "target")
         .mapInArrow(label_blocks, StructType().add("node", kind).add("root", kind))
         .groupBy("node")
         .agg(F.collect_set("root").alias("roots"))

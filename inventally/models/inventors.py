@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inventally.functions.general import digest, evaluated_once
-from inventally.functions.text import fold_case, non_empty, strip_accents
+from inventally.functions.text import non_empty, plain_letters
 from inventally.functions.values import is_missing
 from inventally.graphs.components import connected_components, link_by_shared
 from inventally.operators.counting import filter_valid_year
@@ -116,15 +116,18 @@ def inventor_cohorts(people: DataFrame, patents: DataFrame) -> DataFrame:
 
 def _evidence_at_street(named: DataFrame, hot: _HotKeys) -> DataFrame:
     housed = named.where("street IS NOT NULL").select("profile", "family", "given", "door")
+    # Most profiles are alone with their initial at their street, and most others agree on the family name.
+    doors = housed.groupBy("door").agg(_varies("profile").alias("shared"), _varies("family").alias("respelled"))
+    variants = F.when(F.col("respelled"), _with_a_letter_less(F.col("family"))).otherwise(F.array("family"))
     spellings, hot_spellings = materialize_keyed(
-        _not_alone(housed, "door", hot)
+        spread_join(housed, doors.where("shared"), ["door"], hot_keys=hot["door"])
         .distinct()
-        .withColumn("spelling", F.explode(_with_a_letter_less(F.col("family"))))
+        .withColumn("spelling", F.explode(variants))
         .select("profile", "given", digest(F.hex("door"), "spelling").alias("token")),
         "spellings",
         "token",
     )
-    ambiguous = _varied(spellings.where("length(given) > 1"), "token", "given")
+    ambiguous = _varied_blocks(spellings.where("length(given) > 1"), "token", "given")
     token = F.when(F.col("varied"), digest(F.hex("token"), "given")).otherwise(F.col("token"))
     marked = spread_join(spellings, ambiguous, ["token"], "left", hot_spellings["token"])
     return marked.select("profile", token.alias("token"))
@@ -137,8 +140,10 @@ def _evidence_anywhere(named: DataFrame, hot: _HotKeys) -> DataFrame:
     )
     # The team's first and last member by hash stand for it; overlapping teams are likely to share one.
     teams = in_full.groupBy("pct_nbr").agg(F.min("member").alias("first"), F.max("member").alias("last"))
-    namesakes = spread_join(_not_alone(in_full, "full_name", hot), teams, ["pct_nbr"], hot_keys=hot["pct_nbr"])
-    namesakes = spread_join(namesakes, _varied(in_full, "clan", "given"), ["clan"], "left", hot["clan"])
+    shared_names = _varied_blocks(in_full, "full_name", "profile")
+    namesakes = spread_join(in_full, shared_names, ["full_name"], "left_semi", hot["full_name"])
+    namesakes = spread_join(namesakes, teams, ["pct_nbr"], hot_keys=hot["pct_nbr"])
+    namesakes = spread_join(namesakes, _varied_blocks(in_full, "clan", "given"), ["clan"], "left", hot["clan"])
 
     facts = [
         ("town", F.when(F.isnull("varied"), F.col("town"))),
@@ -149,15 +154,13 @@ def _evidence_anywhere(named: DataFrame, hot: _HotKeys) -> DataFrame:
     return namesakes.select("profile", F.explode(tokens).alias("token")).dropna()
 
 
-def _varied(rows: DataFrame, block: str, column: str) -> DataFrame:
-    """The values of ``block`` that occur with more than one value of ``column``."""
-    value = F.xxhash64(column)
-    return rows.groupBy(block).agg((F.min(value) < F.max(value)).alias("varied")).where("varied")
+def _varies(column: str) -> Column:
+    """Aggregate: whether a column has more than one value."""
+    return F.min(F.xxhash64(column)) < F.max(F.xxhash64(column))
 
 
-def _not_alone(rows: DataFrame, block: str, hot: _HotKeys) -> DataFrame:
-    """Most profiles have their block to themselves, and need no evidence."""
-    return spread_join(rows, _varied(rows, block, "profile"), [block], "left_semi", hot[block])
+def _varied_blocks(rows: DataFrame, block: str, column: str) -> DataFrame:
+    return rows.groupBy(block).agg(_varies(column).alias("varied")).where("varied")
 
 
 def _with_a_letter_less(name: Column) -> Column:
@@ -168,7 +171,7 @@ def _with_a_letter_less(name: Column) -> Column:
 
 
 def _folded(column: str) -> Column:
-    return F.when(~is_missing(column), strip_accents(fold_case(column)))
+    return F.when(~is_missing(column), plain_letters(column))
 
 
 def _plain(text: Column) -> Column:

@@ -21,9 +21,9 @@ def titled_patents(publications: DataFrame) -> DataFrame:
     That is the ICT group; 0 for a patent that has codes but is not ICT; and null for one without codes.
     """
     ict_group = deciding_document("ict_category", among=F.col("ict_category").isNotNull())["ict_category"]
-    is_coded = F.bool_or(F.array_max(IPC_CODES) != "")
+    is_coded = F.bool_or(F.array_max("codes") != "")
     patents = describe_keys(
-        with_category(patent_documents(publications)),
+        patent_documents(with_category(publications), codes=IPC_CODES),
         title=F.min(non_empty("title")),
         known_category=F.coalesce(ict_group, F.when(is_coded, NOT_ICT)),
     )

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inventally.definitions import BIOTECH_RULES, ICT_TAXONOMY, CodeGroup, CodeRule
 from inventally.functions.codes import any_code_matches, classify_code, matches_rules, primary_category, subclass_of
+from inventally.functions.general import evaluated_once
 from inventally.operators.joins import find_hot_keys, spread_join
 from inventally.operators.keys import describe_keys, patent_documents
 from inventally.operators.pairs import explode_pairs, with_margins
 from inventally.operators.sectors import IPC_CODES, filter_authority
-from inventally.schemas import EXTRACT_COLUMNS
+from inventally.session import concurrently
 from inventally.sources.scratch import materialize
 
 
@@ -65,8 +67,9 @@ def strict_prefix_impact(publications: DataFrame, taxonomy: Sequence[CodeGroup]
 
 def patent_subclasses(publications: DataFrame) -> DataFrame:
     """Every patent with its ``filing_year`` and the sorted distinct ``subclasses`` of all its documents."""
-    codes = patent_documents(publications).select("pct_nbr", *EXTRACT_COLUMNS, F.explode_outer(IPC_CODES).alias("code"))
-    return describe_keys(codes, subclasses=F.sort_array(F.collect_set(subclass_of("code"))))
+    starts = F.array_distinct(F.transform("codes", lambda code: F.substring(code, 1, 4)))
+    entries = patent_documents(publications, codes=IPC_CODES).withColumn("start", F.explode_outer(starts))
+    return describe_keys(entries, subclasses=F.sort_array(F.collect_set(subclass_of("start"))))
 
 
 def subclass_cooccurrence(publications: DataFrame) -> DataFrame:
@@ -115,15 +118,18 @@ def code_suggestions(
     min_confidence: float = 0.5,
 ) -> DataFrame:
     """Codes outside the biotechnology rules that mostly occur on patents inside them."""
-    documents = patent_documents(publications)
-    patents = materialize(
-        describe_keys(documents, inside=F.bool_or(any_code_matches(IPC_CODES, rules))).drop("filing_year"), "patents"
+    documents = patent_documents(publications, codes=IPC_CODES)
+    marked = documents.withColumn("inside", evaluated_once(any_code_matches("codes", rules)))
+    patents, hot_keys = concurrently(
+        publications.sparkSession,
+        partial(materialize, describe_keys(marked, inside=F.bool_or("inside")).drop("filing_year"), "patents"),
+        partial(find_hot_keys, documents, "pct_nbr"),
     )
     base_rate = patents.agg(F.avg(F.col("inside").cast("double"))).scalar()
-    codes = documents.select("pct_nbr", F.explode(IPC_CODES).alias("code"))
+    codes = documents.select("pct_nbr", F.explode("codes").alias("code"))
     outside = codes.where((F.col("code") != "") & ~matches_rules("code", rules))
     return (
-        spread_join(outside, patents, ["pct_nbr"], hot_keys=find_hot_keys(documents, "pct_nbr"))
+        spread_join(outside, patents, ["pct_nbr"], hot_keys=hot_keys)
         .distinct()
         .groupBy("code")
         .agg(F.count("*").alias("n_patents"), F.count_if("inside").alias("n_biotech"))

@@ -48,9 +48,9 @@ def top_applicants(publications: DataFrame, keys: DataFrame, n: int = 20) -> Dat
 
     Names are trimmed and upper-cased. Nothing bounds a patent's applicants, so they stay in rows.
     """
-    documents = patent_documents(publications)
+    documents = patent_documents(publications, names="assignee_harmonized.name")
     applicants = (
-        documents.select("pct_nbr", F.explode("assignee_harmonized.name").alias("name"))
+        documents.select("pct_nbr", F.explode("names").alias("name"))
         .where(F.trim("name") != "")
         .select("pct_nbr", F.upper(F.trim("name")).alias("applicant"))
         .distinct()

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inventally.functions.general import evaluated_once
 from inventally.functions.values import is_positive
 from inventally.operators.keys import with_filing_year
 from inventally.operators.sectors import filter_classified
@@ -16,7 +17,8 @@ CELL = ("inventor_country", "filing_year")
 
 def filter_positive_shares(rows: DataFrame) -> DataFrame:
     """Keep the rows with a country and a share above zero. There is no upper bound."""
-    return rows.where(F.isnotnull("ctry_code") & is_positive("inv_share"))
+    parsed = rows.where("ctry_code IS NOT NULL").withColumn("inv_share", evaluated_once("inv_share"))
+    return parsed.where(is_positive("inv_share"))
 
 
 def filter_valid_year(rows: DataFrame) -> DataFrame:

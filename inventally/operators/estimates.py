@@ -1,16 +1,24 @@
-"""Figures that are estimated, from sketches of bounded size or from a sample."""
+"""Figures that are estimated, from summaries of bounded size or from a sample."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inventally.definitions import REPORT_BLOCS, REST_OF_WORLD, Bloc
+from inventally.functions.general import evaluated_once
 from inventally.functions.values import calendar_date
-from inventally.operators.counting import credited_stakes, filter_positive_shares, filter_valid_year, fractional_counts
-from inventally.operators.joins import spread_join
+from inventally.operators.counting import (
+    CELL,
+    credited_stakes,
+    filter_positive_shares,
+    filter_valid_year,
+    fractional_counts,
+)
+from inventally.operators.joins import find_hot_keys, spread_join
+from inventally.operators.keys import with_filing_year
 from inventally.operators.registry import INVENTOR, clean_registry
 from inventally.operators.reporting import bloc_totals, rest_of_world
 from inventally.operators.trends import ALL_VALUES
@@ -18,8 +26,6 @@ from inventally.sources.scratch import materialize
 
 # 2^14 buckets give a standard error of 0.8 percent.
 _SKETCH_BITS = 14
-# Quantiles are off by at most one rank in this many.
-_QUANTILE_ACCURACY = 1000
 _PERCENTILES = (50, 90, 99)
 
 
@@ -29,13 +35,16 @@ def distinct_inventors(registry: DataFrame, keys: DataFrame) -> DataFrame:
     Each year has a HyperLogLog sketch, and their union counts an inventor of several years once.
     """
     inventor = F.when(F.expr("inv_name != '' AND address != ''"), F.xxhash64(*INVENTOR)).alias("inventor")
-    records = filter_positive_shares(clean_registry(registry, INVENTOR)).select("pct_nbr", "ctry_code", inventor)
+    records = filter_positive_shares(clean_registry(registry, INVENTOR))
+    mentions = records.select("pct_nbr", F.col("ctry_code").alias("inventor_country"), inventor)
+    years = filter_valid_year(keys).select("pct_nbr", "sector", "filing_year")
     return (
-        spread_join(records, filter_valid_year(keys).select("pct_nbr", "sector", "filing_year"), ["pct_nbr"])
-        .groupBy("sector", F.col("ctry_code").alias("inventor_country"), "filing_year")
+        spread_join(mentions, years, ["pct_nbr"], hot_keys=find_hot_keys(registry, "pct_nbr"))
+        # Sketches are aggregated by sorting, which is quicker on a leading hash than on a repeated name.
+        .groupBy(F.xxhash64("sector", *CELL), "sector", *CELL)
         .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("inventor", _SKETCH_BITS).alias("sketch"))
         .withColumn("filing_year", F.explode(F.array("filing_year", F.lit(ALL_VALUES))))
-        .groupBy("sector", "inventor_country", "filing_year")
+        .groupBy("sector", *CELL)
         .agg(
             F.sum("n_rows").alias("n_rows"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_inventors"),
@@ -44,18 +53,22 @@ def distinct_inventors(registry: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def publication_lag(publications: DataFrame) -> DataFrame:
-    """Quantiles of the days from filing to publication, by authority and filing year, over real dates only."""
-    dated = publications.select(
-        "country_code",
-        F.inline(F.array(F.struct(*(calendar_date(name).alias(name) for name in ("filing_date", "publication_date"))))),
-    ).dropna()
-    quantiles = [percentile / 100 for percentile in _PERCENTILES]
-    lags = F.percentile_approx(F.datediff("publication_date", "filing_date"), quantiles, _QUANTILE_ACCURACY)
+    """Quantiles of the days from filing to publication, by authority and filing year, over real dates only.
+
+    Lags are whole days, so their histogram is as small as a quantile sketch, cheaper to build, and exact.
+    """
+    filed, published = calendar_date("filing_date"), calendar_date("publication_date")
+    lags = publications.select("country_code", "filing_date", evaluated_once(F.datediff(published, filed)).alias("lag"))
+    group = Window.partitionBy("country_code", "filing_year")
+    percent_so_far = 100 * F.sum("count").over(group.orderBy("lag")) / F.sum("count").over(group)
+    quantiles = [F.expr(f"min(if(percent >= {percent}, lag, NULL)) AS lag_p{percent}") for percent in _PERCENTILES]
     return (
-        dated.groupBy("country_code", F.year("filing_date").alias("filing_year"))
-        .agg(F.count("*").alias("n_rows"), lags.alias("lags"))
-        .withColumns({f"lag_p{percentile}": F.col("lags")[index] for index, percentile in enumerate(_PERCENTILES)})
-        .drop("lags")
+        with_filing_year(lags.dropna())
+        .groupBy("country_code", "filing_year", "lag")
+        .count()
+        .withColumn("percent", percent_so_far)
+        .groupBy("country_code", "filing_year")
+        .agg(F.sum("count").alias("n_rows"), *quantiles)
     )
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType, TimestampType
 
 from inventally.session import shuffle_partitions
 from inventally.sources.scratch import materialize, measured
@@ -24,6 +24,7 @@ _MAX_HOT_KEYS = 1000
 _SKETCH_ITEMS = 3000
 _SALTS_PER_PARTITION = 4
 _BYTES_PER_FIELD = 16
+_EXACT_TYPES = StringType | BinaryType | IntegralType | TimestampType
 
 
 def spread_join(
@@ -68,6 +69,12 @@ def size_in_bytes(table: DataFrame, where: str = "true") -> Column:
     return F.expr(f"coalesce(sum(if({where}, {' + '.join(sizes)}, 0)), 0)")
 
 
+def materialize_sized(table: DataFrame, label: str, *columns: str) -> tuple[DataFrame, int]:
+    """``scratch.materialize`` that measures the ``size_in_bytes`` of some ``columns``, by default all, as it writes."""
+    observed, size = measured(table, n_bytes=size_in_bytes(table.select(*columns) if columns else table))
+    return materialize(observed, label), size.get["n_bytes"]
+
+
 def key_sketch(*on: str) -> Column:
     """Aggregate of bounded size: the row count, and the most frequent keys by their hashes."""
     columns = ", ".join(f"`{name}`" for name in on)
@@ -98,9 +105,10 @@ def salt_rows(rows: DataFrame, on: Sequence[str], hot_keys: Sequence[int]) -> Da
     """Add a salt that scatters the rows of hot keys and is 0 for all others.
 
     It depends on a row's values and its input partition. So exact copies scatter too, and a task that
-    is run again after a lost executor sends every row to the same place as before.
+    is run again after a lost executor sends every row to the same place as before. Floating-point values
+    are left out, because a sum may come out slightly different the second time.
     """
-    values = [f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    values = [f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
     scatter = F.pmod(F.hash(F.spark_partition_id(), *values), F.lit(_n_salts(rows)))
     return rows.withColumn(SALT, F.when(F.xxhash64(*on).isin(*hot_keys), scatter).otherwise(0))
 

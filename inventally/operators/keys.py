@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
 from inventally.functions.general import evaluated_once
-from inventally.functions.numbers import patent_number
+from inventally.functions.numbers import complete_stem, number_stem
 from inventally.functions.values import filing_year
 from inventally.operators.sectors import ICT, SHIPPED_SECTORS, filter_authority, mark_sectors
 from inventally.schemas import EXTRACT_COLUMNS, require_columns
@@ -22,7 +22,9 @@ from inventally.schemas import EXTRACT_COLUMNS, require_columns
 
 def with_patent_number(rows: DataFrame, source: str = "publication_number", name: str = "pct_nbr") -> DataFrame:
     """Add the registry's form of the number in ``source``; null if it gives none."""
-    return rows.withColumn(name, evaluated_once(patent_number(source)))
+    # In two steps, because a single expression would work out the stem three times.
+    stems = rows.withColumn("_stem", number_stem(source))
+    return stems.withColumn(name, evaluated_once(complete_stem("_stem"))).drop("_stem")
 
 
 def with_filing_year(rows: DataFrame, date_column: str = "filing_date") -> DataFrame:
@@ -30,9 +32,13 @@ def with_filing_year(rows: DataFrame, date_column: str = "filing_date") -> DataF
     return rows.withColumn("filing_year", filing_year(date_column))
 
 
-def patent_documents(publications: DataFrame) -> DataFrame:
-    """The international publications that give a ``pct_nbr``, whatever their dates."""
-    return with_patent_number(filter_authority(publications)).where("pct_nbr IS NOT NULL")
+def patent_documents(publications: DataFrame, **fields: str) -> DataFrame:
+    """The international publications that give a ``pct_nbr``, whatever their dates.
+
+    ``fields`` turns nested fields into columns early enough for the scan to skip the others.
+    """
+    nested = (f"{field} AS {name}" for name, field in fields.items())
+    return with_patent_number(filter_authority(publications).selectExpr("*", *nested)).where("pct_nbr IS NOT NULL")
 
 
 def filter_valid_keys(rows: DataFrame) -> DataFrame:
@@ -92,6 +98,13 @@ def sector_keys(publications: DataFrame, sectors: Sequence[str] = SHIPPED_SECTOR
     return with_filing_year(keys).selectExpr("sector", "pct_nbr", *EXTRACT_COLUMNS, "filing_year", category)
 
 
+def sector_members(publications: DataFrame, sectors: Sequence[str] = SHIPPED_SECTORS) -> DataFrame:
+    """The ``sector`` and ``pct_nbr`` of ``sector_keys``, possibly repeated, without a shuffle."""
+    names = ", ".join(f"if(in_{sector}, '{sector}', NULL)" for sector in sectors)
+    documents = mark_sectors(publications, sectors).selectExpr(f"explode(array({names})) AS sector", *EXTRACT_COLUMNS)
+    return filter_valid_keys(with_patent_number(documents.where("sector IS NOT NULL"))).select("sector", "pct_nbr")
+
+
 def describe_keys(documents: DataFrame, **attributes: Column) -> DataFrame:
     """Keys with their ``filing_year`` and with aggregates over all their documents, dated or not.
 

@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inventally.operators.counting import side_by_side
-from inventally.operators.joins import lookup_join, size_in_bytes
+from inventally.operators.joins import lookup_join, materialize_sized
 from inventally.operators.keys import first_rows
 from inventally.schemas import REGISTRY_COLUMNS
-from inventally.sources.scratch import materialize, measured
 
 REVISION_TOLERANCE = 5e-7
 
@@ -39,13 +38,13 @@ def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     fit a broadcast.
     """
     changes = changes.drop("received_at")
-    numbers = changes.select("publication_number").distinct()
     if "change_id" in stored.columns:
         changed = F.col("change_id").isNotNull()
         changes = stored.where(changed).unionByName(changes, allowMissingColumns=True)
         stored = stored.where(~changed)
-    untouched = lookup_join(stored, numbers, ["publication_number"], "left_anti")
-    return untouched.unionByName(latest_changes(changes), allowMissingColumns=True)
+    latest, n_bytes = materialize_sized(latest_changes(changes), "latest-changes", "publication_number")
+    untouched = lookup_join(stored, latest.select("publication_number"), ["publication_number"], "left_anti", n_bytes)
+    return untouched.unionByName(latest, allowMissingColumns=True)
 
 
 def live_publications(merged: DataFrame) -> DataFrame:
@@ -72,10 +71,9 @@ def merge_deliveries(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         .where("NOT last.held")
         .select("pct_nbr", "last.file_name")
     )
-    newer, size = measured(newer, n_bytes=size_in_bytes(newer))
-    newer = materialize(newer, "replacements")
-    kept = lookup_join(stored.select(*columns), newer.select("pct_nbr"), ["pct_nbr"], "left_anti", **size.get)
-    added = lookup_join(delivered.select(*columns), newer, ["pct_nbr", "file_name"], "left_semi", **size.get)
+    newer, n_bytes = materialize_sized(newer, "replacements")
+    kept = lookup_join(stored.select(*columns), newer.select("pct_nbr"), ["pct_nbr"], "left_anti", n_bytes)
+    added = lookup_join(delivered.select(*columns), newer, ["pct_nbr", "file_name"], "left_semi", n_bytes)
     return kept.unionByName(added)
 
 

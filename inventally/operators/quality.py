@@ -16,7 +16,7 @@ from inventally.definitions import BIOTECH_RULES, INTERNATIONAL, NAMIBIA
 from inventally.functions.countries import unify_britain
 from inventally.functions.general import RANKING_DECIMALS, sum_where
 from inventally.functions.text import non_empty
-from inventally.functions.values import filing_year, is_positive
+from inventally.functions.values import filing_year, is_missing, is_positive
 from inventally.operators.counting import credited_stakes
 from inventally.operators.joins import materialize_keyed, spread_join
 from inventally.operators.keys import (
@@ -133,7 +133,8 @@ def registry_orphans(publications: DataFrame, records: DataFrame) -> DataFrame:
     is_key, undated, national = 0, 1, 2
     international = F.col("country_code").eqNullSafe(INTERNATIONAL)
     standing = F.when(~international, national).when(F.col("filing_date").isNull(), undated).otherwise(is_key)
-    numbered = with_patent_number(publications).where(F.col("pct_nbr").isNotNull())
+    # The first join infers this filter from the records. Stating it lets both joins share one shuffle.
+    numbered = with_patent_number(publications).where(~is_missing("pct_nbr"))
     published = numbered.groupBy("pct_nbr").agg(F.min(standing).alias("standing"))
     reason = (
         F.when(F.col("standing") == undated, "null_date")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from inventally.definitions import MISSING_TOKENS, NAMIBIA
 from inventally.functions.countries import is_country_code, unify_britain
-from inventally.functions.general import digest, evaluated_once
+from inventally.functions.general import digest
 from inventally.functions.values import is_missing, parse_share
 from inventally.schemas import REGISTRY_COLUMNS, require_columns
 
@@ -41,8 +41,8 @@ def filter_registry_nulls(registry: DataFrame, keep_namibia: bool = False) -> Da
 def clean_registry(registry: DataFrame, extras: Sequence[str] = (), keep_namibia: bool = False) -> DataFrame:
     """The registry's records: rows with a patent number and a country, their share read as a number."""
     rows = require_columns(registry, [*REGISTRY_COLUMNS, *extras], "The registry")
-    share = evaluated_once(parse_share("inv_share"))
-    return filter_registry_nulls(rows, keep_namibia).select("pct_nbr", "ctry_code", share.alias("inv_share"), *extras)
+    share = parse_share("inv_share").alias("inv_share")
+    return filter_registry_nulls(rows, keep_namibia).select("pct_nbr", "ctry_code", share, *extras)
 
 
 def with_one_britain(records: DataFrame) -> DataFrame:

@@ -111,14 +111,10 @@ def pivot_year_country(counts: DataFrame, countries: Sequence[str] | None = None
     )
 
 
-def matrix_cells(matrix: DataFrame) -> DataFrame:
-    """The cells of ``pivot_year_country``, zeros included, as one row per year and country."""
-    countries = matrix.columns[1:]
-    positions = [f"country_{index}" for index in range(len(countries))]
-    cells = F.map_from_arrays(_text_array(countries), F.array(*positions).cast("array<double>"))
-    return matrix.toDF("filing_year", *positions).select(
-        "filing_year", F.explode(cells).alias("inventor_country", "fractional_patents")
-    )
+def matrix_cells(matrix: DataFrame, countries: Sequence[str]) -> DataFrame:
+    """The cells of a matrix, zeros included, whose columns after ``filing_year`` belong to ``countries``."""
+    cells = F.map_from_arrays(_text_array(countries), F.array(*matrix.columns[1:]).cast("array<double>"))
+    return matrix.select("filing_year", F.explode(cells).alias("inventor_country", "fractional_patents"))
 
 
 def selected_country_series(counts: DataFrame, countries: Sequence[str] = SELECTED_COUNTRIES) -> DataFrame:

@@ -1,18 +1,20 @@
-"""Sectors whose code rules are stored in a table, any number of them in one pass.
+"""Sectors whose code rules are stored in a table, any number of them at once.
 
 A rule has ``rule_id`` (lower takes precedence), ``sector``, ``category``, ``subclass``,
 ``group_prefix``, ``skip_zeros`` and ``is_exclusion``. A code *matches* a rule by its text. It *fits*
 the rule if that is no exclusion and the code matches no exclusion of the same sector and category.
+
+Codes are few beside their occurrences. So each distinct code is tested once, and the publications only
+look up the outcome.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inventally.functions.codes import matches_stored_rule
-from inventally.functions.general import evaluated_once
-from inventally.operators.joins import lookup_join
+from inventally.operators.joins import lookup_join, materialize_sized, size_in_bytes
 from inventally.operators.keys import build_keys, filter_valid_keys, with_patent_number
 from inventally.operators.sectors import IPC_CODES, filter_authority
 from inventally.schemas import EXTRACT_COLUMNS
@@ -20,36 +22,30 @@ from inventally.sources.scratch import ROW_ID, with_row_id
 
 
 def match_rules(codes: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each row of ``codes`` once per rule that its ``code`` matches, with ``fits``.
+    """Each ``code`` once per rule that it matches; ``decides`` marks the lowest rule of each sector that it fits.
 
     Codes meet rules in an equi-join on as many leading characters as the shortest subclass has.
     """
-    width = rules.agg(F.min(F.length("subclass"))).first()[0] or 0
-    exclusions = F.collect_list(F.when(F.col("is_exclusion"), F.col("test")))
-    book = (
-        rules.withColumns(
-            {"stem": F.substring("subclass", 1, width), "test": F.struct("subclass", "group_prefix", "skip_zeros")}
-        )
-        .withColumn("exclusions", exclusions.over(Window.partitionBy("sector", "category", "stem")))
-        .select("stem", "rule_id", "sector", "category", "is_exclusion", "test", "exclusions")
-    )
-    fits = ~F.col("is_exclusion") & ~F.exists("exclusions", _code_matches)
+    width, n_bytes = rules.agg(F.min(F.length("subclass")), size_in_bytes(rules)).first()
+    stems = {column: F.substring(column, 1, width or 0) for column in ("code", "subclass")}
+    codes, rules = codes.withColumn("stem", stems["code"]), rules.withColumn("stem", stems["subclass"])
+    excluded = F.bool_or("is_exclusion").over(Window.partitionBy("code", "sector", "category"))
+    lowest = F.min("fitted").over(Window.partitionBy("code", "sector"))
     return (
-        lookup_join(codes.withColumn("stem", F.substring("code", 1, width)), book, ["stem"])
-        .where(_code_matches(F.col("test")))
-        .select(*codes.columns, "rule_id", "sector", "category", evaluated_once(fits).alias("fits"))
+        lookup_join(codes, rules, ["stem"], n_bytes=n_bytes)
+        .where(matches_stored_rule(*map(F.col, ("code", "subclass", "group_prefix", "skip_zeros"))))
+        .withColumn("fitted", F.when(~excluded, F.col("rule_id")))
+        .select("code", "rule_id", "sector", "category", lowest.eqNullSafe(F.col("rule_id")).alias("decides"))
     )
 
 
 def rule_sector_extract(publications: DataFrame, rules: DataFrame) -> DataFrame:
     """Each international publication once per sector that it falls in, with the lowest rule that fits."""
-    codes = _codes(with_row_id(filter_authority(publications)), *ROW_ID, *EXTRACT_COLUMNS)
     return (
-        match_rules(codes, rules)
-        .where("fits")
+        _deciding_rules(with_row_id(filter_authority(publications)), rules, *ROW_ID)
         .groupBy(*ROW_ID, "sector", *EXTRACT_COLUMNS)
-        .agg(F.min(F.struct("rule_id", "category")).alias("rule"))
-        .select("sector", *EXTRACT_COLUMNS, "rule.category", "rule.rule_id")
+        .agg(F.min_by("category", "rule_id").alias("category"), F.min("rule_id").alias("rule_id"))
+        .drop(*ROW_ID)
     )
 
 
@@ -58,12 +54,13 @@ def rule_sector_keys(publications: DataFrame, rules: DataFrame) -> DataFrame:
 
     The choice of a key also picks the lowest rule, so the extract need not be formed first.
     """
-    return build_keys(_fits(publications, rules), extras=["rule_id", "category"], within=["sector"])
+    return build_keys(_deciding_rules(filter_authority(publications), rules), ["rule_id", "category"], ["sector"])
 
 
 def rule_sector_members(publications: DataFrame, rules: DataFrame) -> DataFrame:
     """The ``sector`` and ``pct_nbr`` of ``rule_sector_keys``, possibly repeated, without a shuffle."""
-    return filter_valid_keys(with_patent_number(_fits(publications, rules))).select("sector", "pct_nbr")
+    documents = with_patent_number(_deciding_rules(filter_authority(publications), rules))
+    return filter_valid_keys(documents).select("sector", "pct_nbr")
 
 
 def rule_usage(publications: DataFrame, rules: DataFrame) -> DataFrame:
@@ -71,28 +68,35 @@ def rule_usage(publications: DataFrame, rules: DataFrame) -> DataFrame:
 
     A rule that matches nothing is dead; one that matches but never decides is shadowed or an exclusion.
     """
-    international = with_row_id(filter_authority(publications))
-    by_code = match_rules(_codes(international).distinct(), rules).groupBy("rule_id").agg(F.count("*").alias("n_codes"))
-    deciding = F.min(F.when(F.col("fits"), F.col("rule_id")))
+    entries = with_row_id(filter_authority(publications)).select(*ROW_ID, F.explode(IPC_CODES).alias("code"))
+    matches, n_bytes = _matches_in_use(entries, rules)
+    deciding = F.min(F.when(F.col("decides"), F.col("rule_id")))
     by_publication = (
-        match_rules(_codes(international, *ROW_ID), rules)
+        lookup_join(entries, matches, ["code"], n_bytes=n_bytes)
         .groupBy(*ROW_ID, "sector")
         .agg(F.collect_set("rule_id").alias("matched"), deciding.alias("deciding"))
-        .select(F.explode("matched").alias("rule_id"), "deciding")
-        .groupBy("rule_id")
-        .agg(F.count("*").alias("n_publications"), F.count_if(F.col("rule_id") == F.col("deciding")).alias("n_decided"))
+        .select("sector", F.explode("matched").alias("rule_id"), "deciding")
+        .selectExpr("rule_id", "sector", "rule_id <=> deciding AS decided")
+    )
+    return (
+        rules.select("rule_id", "sector")
+        .unionByName(matches.select("rule_id", "sector", "code"), allowMissingColumns=True)
+        .unionByName(by_publication, allowMissingColumns=True)
+        .groupBy("rule_id", "sector")
+        .agg(
+            F.count("code").alias("n_codes"),
+            F.count("decided").alias("n_publications"),
+            F.count_if("decided").alias("n_decided"),
+        )
     )
-    usage = rules.select("rule_id", "sector").join(by_code, "rule_id", "left").join(by_publication, "rule_id", "left")
-    return usage.fillna(0)
-
-
-def _fits(publications: DataFrame, rules: DataFrame) -> DataFrame:
-    return match_rules(_codes(filter_authority(publications), *EXTRACT_COLUMNS), rules).where("fits")
 
 
-def _codes(publications: DataFrame, *kept: str) -> DataFrame:
-    return publications.select(*kept, F.explode(IPC_CODES).alias("code"))
+def _deciding_rules(publications: DataFrame, rules: DataFrame, *kept: str) -> DataFrame:
+    """A row for every code of a publication and every sector in which that code fits a rule."""
+    entries = publications.select(*kept, *EXTRACT_COLUMNS, F.explode(IPC_CODES).alias("code"))
+    matches, n_bytes = _matches_in_use(entries, rules)
+    return lookup_join(entries, matches.where("decides"), ["code"], n_bytes=n_bytes)
 
 
-def _code_matches(test: Column) -> Column:
-    return matches_stored_rule(F.col("code"), test["subclass"], test["group_prefix"], test["skip_zeros"])
+def _matches_in_use(entries: DataFrame, rules: DataFrame) -> tuple[DataFrame, int]:
+    return materialize_sized(match_rules(entries.select("code").distinct(), rules), "rule-matches")

@@ -88,8 +88,8 @@ def intensity_counts(publications: DataFrame, records: DataFrame) -> DataFrame:
 def listed_countries(publications: DataFrame, parties: str) -> DataFrame:
     """The distinct ``countries`` in one of the lists of names on a patent's documents, with UK read as GB."""
     return (
-        patent_documents(publications)
-        .select("pct_nbr", F.explode(f"{parties}.country_code").alias("country"))
+        patent_documents(publications, listed=f"{parties}.country_code")
+        .select("pct_nbr", F.explode("listed").alias("country"))
         .where("country != ''")
         .groupBy("pct_nbr")
         .agg(F.collect_set(unify_britain("country")).alias("countries"))

@@ -9,12 +9,13 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructType
 
 from inventally.definitions import REPORT_BLOCS, Bloc
 from inventally.operators import reporting
 from inventally.plans.settings import ConfigError
 from inventally.session import session_settings
-from inventally.sources.files import scan_counts_csv, sink_csv
+from inventally.sources.files import scan_counts_csv, scan_csv, sink_csv
 from inventally.sources.storage import join_path
 
 SERIES, SHARES, RANKING, MATRIX = "bloc_series", "bloc_shares", "country_ranking", "year_country_matrix"
@@ -75,11 +76,14 @@ def write_country_ranking(counts: DataFrame, path: str, settings: ReportSettings
 
 
 def write_year_country_matrix(counts: DataFrame, path: str, _: ReportSettings | None = None) -> DataFrame:
-    """Write a line per ascending year and a column per country, and return the cells."""
+    """Write a line per ascending year and a column per country, and return the cells as read back."""
+    # The headings US and us must stay apart while the file is written; it is read back by position.
     with session_settings(counts.sparkSession, {"spark.sql.caseSensitive": "true"}):
-        matrix = reporting.pivot_year_country(counts)
-        sink_csv(matrix, path)
-    return reporting.matrix_cells(matrix)
+        countries = sink_csv(reporting.pivot_year_country(counts), path).columns[1:]
+    schema = StructType().add("filing_year", IntegerType())
+    for place in range(len(countries)):
+        schema.add(f"country_{place}", DoubleType())
+    return reporting.matrix_cells(scan_csv(counts.sparkSession, path, schema), countries)
 
 
 _WRITERS = {

@@ -1,4 +1,4 @@
-"""The whole job for all sectors of a rule table at once: one scan of each input and one join."""
+"""The whole job for all sectors of a rule table at once, with a single join to the registry."""
 
 from __future__ import annotations
 

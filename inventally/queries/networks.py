@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inventally.operators import citations, networks
-from inventally.operators.sectors import ALL, BIOTECH, TECHNOLOGY_SECTORS
+from inventally.operators.sectors import ALL, BIOTECH, SHIPPED_SECTORS
 from inventally.queries.inputs import Inputs
+from inventally.sources.scratch import materialize
 
 
 def citation_weighted_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sectors' counts, weighted by the citations that each patent receives within five years."""
     inputs = Inputs(spark, data_dir)
-    keys = inputs.keys(*TECHNOLOGY_SECTORS)
-    return citations.citation_weighted_counts(inputs.publications, inputs.records(), inputs.keys(ALL), keys)
+    keys = materialize(inputs.keys(*SHIPPED_SECTORS).select("sector", "pct_nbr", "filing_year"), "keys")
+    patents, sectors = keys.where(F.col("sector") == ALL), keys.where(F.col("sector") != ALL)
+    return citations.citation_weighted_counts(inputs.publications, inputs.records(), patents, sectors)
 
 
 def citation_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same for ICT in the latest fifteen filing years, where the registry lags."""
+    """ICT patents found and not found in the registry in the latest fifteen filing years, where it lags."""
     return DIAGNOSTICS["recent_match_coverage"](Inputs(spark, data_dir).run(ICT, until=LINKED))
 
 

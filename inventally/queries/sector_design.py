@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inventally.operators import classification, rules
+from inventally.operators.keys import sector_members
 from inventally.operators.sectors import TECHNOLOGY_SECTORS
 from inventally.plans.rule_run import RuleRun
 from inventally.queries.inputs import Inputs
@@ -24,7 +25,7 @@ def rule_sectors_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fractional counts of every category of those sectors, written under names made safe for files."""
+    """Fractional counts of every category in the rule table, written under names made safe for files."""
     return _rule_run(spark, data_dir).write_categories(scratch_folder(spark, "rule-run"))
 
 
@@ -37,7 +38,7 @@ def rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patents shared by each two sectors, shipped or ``user:`` defined, which adding totals would count twice."""
     inputs = Inputs(spark, data_dir)
-    shipped = inputs.keys(*TECHNOLOGY_SECTORS).select("sector", "pct_nbr")
+    shipped = sector_members(inputs.publications, TECHNOLOGY_SECTORS)
     own = rules.rule_sector_members(inputs.publications, inputs.sector_rules)
     return classification.sector_overlap(shipped.union(own.select(F.concat(F.lit("user:"), "sector"), "pct_nbr")))
 

@@ -215,7 +215,7 @@ def ict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ict_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same for each ICT group."""
+    """Fractional ICT patents by group, country and year, as one plan that saves nothing."""
     return counting.fractional_counts_by_category(Inputs(spark, data_dir).stakes(ICT), "ict_category")
 
 
@@ -278,7 +278,7 @@ def ict_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ict_country_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those totals in rank order."""
+    """All countries ranked by their ICT patents."""
     return reporting.rank_countries(ict_country_totals(spark, data_dir))
 
 

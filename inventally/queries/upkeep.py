@@ -16,6 +16,7 @@ from inventally.plans.refresh import CountsRefresh
 from inventally.plans.sector_run import run_sector
 from inventally.plans.stores import PublicationStore, RegistryStore
 from inventally.queries.inputs import Inputs
+from inventally.session import concurrently
 from inventally.sources.scratch import materialize, scratch_folder
 from inventally.streaming.replay import split_in_order
 
@@ -69,8 +70,14 @@ def incremental_counts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def counts_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ICT counts before and after the feed and the deliveries are merged in, cell by cell."""
     inputs = Inputs(spark, data_dir)
-    publications = merging.live_publications(merging.merge_changes(inputs.publications, inputs.publication_changes))
-    delivered = clean_registry(delivered_rows(parse_lines(inputs.registry_lines)), ["file_name"])
-    records = merging.merge_deliveries(inputs.records(), materialize(delivered, "delivered"))
-    after = fractional_counts(credited_stakes(records, sector_keys(publications, [ICT])))
-    return merging.counts_revision(inputs.counts(ICT), after)
+
+    def merged_keys() -> DataFrame:
+        merged = merging.merge_changes(inputs.publications, inputs.publication_changes.drop("inventor_harmonized"))
+        return sector_keys(merging.live_publications(merged), [ICT])
+
+    def merged_records() -> DataFrame:
+        delivered = clean_registry(delivered_rows(parse_lines(inputs.registry_lines)), ["file_name"])
+        return merging.merge_deliveries(inputs.records(), materialize(delivered, "delivered"))
+
+    records, keys = concurrently(spark, merged_records, merged_keys)
+    return merging.counts_revision(inputs.counts(ICT), fractional_counts(credited_stakes(records, keys)))

@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run compiles more plans than the default of 100 holds, and sectors share most of them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

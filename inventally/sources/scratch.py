@@ -22,7 +22,7 @@ from inventally.sources.storage import hadoop_path, join_path
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 ROW_ID = ("row_index", "row_file")
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 
 
@@ -40,15 +40,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path in shared storage that lasts until the application ends."""
-    application = spark.sparkContext.applicationId
     with _lock:
-        if application not in _application_folders:
+        owner = spark.sparkContext.applicationId, shared_folder(spark)
+        if owner not in _application_folders:
             folder = join_path(shared_folder(spark), f"inventally-{uuid.uuid4().hex}")
             system, location = hadoop_path(spark, folder)
             system.mkdirs(location)
             system.deleteOnExit(location)
-            _application_folders[application] = folder
-    return join_path(_application_folders[application], f"{label}-{uuid.uuid4().hex[:12]}")
+            _application_folders[owner] = folder
+    return join_path(_application_folders[owner], f"{label}-{uuid.uuid4().hex[:12]}")
 
 
 def materialize(table: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
