@@ -43,7 +43,8 @@ def folder_name(label: Column) -> Column:
 @accepts_name
 def fold_case(text: Column) -> Column:
     """A form that is the same for all capitalisations of a text, including ``ß`` against ``SS``."""
-    return F.lower(F.upper(F.lower(text)))
+    # The replacement also keeps Catalyst from merging the two conversions into one.
+    return F.lower(F.replace(F.upper(text), F.lit("ẞ"), F.lit("SS")))
 
 
 @accepts_name

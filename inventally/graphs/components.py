@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from inventally.graphs.blocks import label_blocks
-from inventally.operators.joins import hot_keys_in, key_sketch, spread_join
+from inventally.operators.joins import SALT, hot_keys_in, key_sketch, salt_rows, spread_join
+from inventally.session import partitions_for
 from inventally.sources.scratch import Workspace, materialize
 
 
@@ -39,7 +40,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         levels = []
         for level in count():
             merged, measures = workspace.save_measured(
-                _merge_within_tasks(edges, level), sizes=key_sketch("component"), n_ties=F.sum(F.size("ties"))
+                _merge_within_tasks(_share_out(edges, level, workspace)),
+                sizes=key_sketch("component"),
+                n_ties=F.sum(F.size("ties")),
             )
             levels.append((merged.drop("ties"), hot_keys_in(measures["sizes"], spark)))
             if not measures["n_ties"]:
@@ -53,22 +56,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialize(components, "components")
 
 
-def _merge_within_tasks(edges: DataFrame, level: int) -> DataFrame:
-    """Every ``node`` with one of its roots as ``component``, and those that other tasks gave it as ``ties``.
+def _share_out(edges: DataFrame, level: int, workspace: Workspace) -> DataFrame:
+    """Send each edge to the task of its later end in a fresh pseudo-random order, but scatter those of hubs.
 
-    An edge goes to the task of its later end in a fresh pseudo-random order, so that each node meets all
-    its earlier neighbours. Rebalancing splits a hub's edges; any division gives the right components.
-    Sorting makes a task that is run again cut the same blocks as before.
+    Any division gives the right components; this one lets a node meet all its earlier neighbours. Sorting
+    makes a task that is run again cut the same blocks as before.
     """
-    kind = edges.schema["source"].dataType
-    return (
+    edges, measures = workspace.save_measured(
         edges.where("source != target")
         .select("source", "target")
         .withColumns({f"{end}_order": F.xxhash64(F.lit(level), end) for end in ("source", "target")})
-        .withColumn("later_end", F.greatest("source_order", "target_order"))
-        .hint("rebalance", "later_end")
+        .withColumn("later_end", F.greatest("source_order", "target_order")),
+        ends=key_sketch("later_end"),
+    )
+    spark, ends = edges.sparkSession, measures["ends"]
+    return (
+        salt_rows(edges, ["later_end"], hot_keys_in(ends, spark))
+        .repartition(partitions_for(spark, ends.n_rows), "later_end", SALT)
         .sortWithinPartitions("later_end", "source", "target")
-        .mapInArrow(label_blocks, StructType().add("node", kind).add("root", kind))
+    )
+
+
+def _merge_within_tasks(edges: DataFrame) -> DataFrame:
+    """Every ``node`` with one of its roots as ``component``, and those that other blocks gave it as ``ties``."""
+    kind = edges.schema["source"].dataType
+    return (
+        edges.mapInArrow(label_blocks, StructType().add("node", kind).add("root", kind))
         .groupBy("node")
         .agg(F.collect_set("root").alias("roots"))
         .selectExpr("node", "array_min(roots) AS component", "array_remove(roots, array_min(roots)) AS ties")

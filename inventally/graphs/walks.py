@@ -9,12 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inventally.operators.joins import SALT, hot_keys_in, key_sketch, salt_lookup, salt_rows
-from inventally.session import private_session, shuffle_partitions
+from inventally.session import partitions_for, private_session
 from inventally.sources.scratch import Workspace, materialize
 
 _STEPS_PER_WRITE = 5
 _WRITES_PER_COMPACTION = 16
-_MIN_EDGES_PER_TASK, _MAX_EDGES_PER_TASK = 20_000, 10_000_000
 
 # Every step must get the same plan: it then meets the edges where they lie, shares its shuffle between the
 # next step and the output, and is compiled once.
@@ -33,9 +32,7 @@ class _Walker(Workspace):
         session = private_session(edges.sparkSession, _FIXED_PLANS)
         super().__init__(session, label)
         saved, measures = self.save_measured(edges.select("source", "target"), sources=key_sketch("source"))
-        n_edges = measures["sources"].n_rows
-        worthwhile = min(shuffle_partitions(session), n_edges // _MIN_EDGES_PER_TASK + 1)
-        session.conf.set("spark.sql.shuffle.partitions", max(worthwhile, n_edges // _MAX_EDGES_PER_TASK))
+        session.conf.set("spark.sql.shuffle.partitions", partitions_for(session, measures["sources"].n_rows))
 
         self._hubs = hot_keys_in(measures["sources"], session)
         self._on = ["source", SALT] if self._hubs else ["source"]

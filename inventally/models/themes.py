@@ -1,15 +1,16 @@
 """Themes in each sector's titles, finer than the classification codes allow.
 
 Titles are too short for models that give a document several topics, so each is taken to be about one
-theme: a mixture of unigrams, fitted by expectation maximisation. Every theme's word frequencies are
-blended with the sector's overall ones, which keeps words that occur everywhere from deciding anything.
+theme: a mixture of unigrams, fitted by hard expectation maximisation. The themes start from anchor
+words (Arora et al., 2013), which keep company that no other anchor explains. A sector gets a theme for
+each such word, and one for the remaining titles.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
@@ -25,41 +26,62 @@ WORDS_PER_SECTOR = 50_000
 
 _PATENT = ("sector", "pct_nbr", "filing_year")
 _LABEL_WORDS = 5
+_ANCHOR_CANDIDATES = 400
+# An anchor's company must vary this many times as much as chance would make it; shuffled titles reach 1.2.
+_ANCHOR_SIGNIFICANCE = 1.6
+# Keeps a rare word from standing out through a single coincidence.
+_BASE_VARIANCE = 10
+_USUAL_TITLE_WORDS = 12
 _SEED_STRENGTH = 3.0
 
 
-def patent_themes(publications: DataFrame, keys: DataFrame, n_themes: int = 12, iterations: int = 8) -> DataFrame:
+class _Vocabulary:
+    """Each sector's commonest words that occur in two titles or more, numbered from the commonest down."""
+
+    def __init__(self, mentions: DataFrame):
+        commonest = Window.partitionBy("sector").orderBy(F.desc("count"), "word")
+        table = (
+            mentions.where("word IS NOT NULL")
+            .groupBy("sector", "word")
+            .count()
+            .where("count > 1")
+            .withColumn("place", F.row_number().over(commonest))
+            .where(F.col("place") <= WORDS_PER_SECTOR)
+            .toArrow()
+            .sort_by([("sector", "ascending"), ("place", "ascending")])
+        )
+        self.table = table.append_column("feature", pa.array(np.arange(len(table), dtype=np.int32)))
+        self.frequencies = table["count"].to_numpy()
+        sectors = np.array(table["sector"].to_pylist(), dtype=object)
+        self.rows_of = {sector: np.flatnonzero(sectors == sector) for sector in sorted(set(sectors))}
+
+
+def patent_themes(publications: DataFrame, keys: DataFrame, max_themes: int = 20, iterations: int = 4) -> DataFrame:
     """The ``theme`` of every key that has a filing year, and its most telling words as ``theme_words``.
 
-    Each sector has its own themes; all are fitted in the same passes. The model knows a sector's
-    commonest words that occur in at least two titles. A patent with none of them gets theme -1.
+    Each sector has its own themes; all are fitted in the same passes. A patent whose title has no word
+    that the model knows gets theme -1.
     """
-    spark = keys.sparkSession
     titles = patent_documents(publications).groupBy("pct_nbr").agg(F.min(non_empty("title")).alias("title"))
     titled = filter_valid_year(keys).join(titles, "pct_nbr", "left")
     worded = materialize(titled.select(*_PATENT, F.array_distinct(words("title")).alias("words")), "title-words")
     mentions = worded.select(*_PATENT, F.explode_outer("words").alias("word"))
-    vocabulary = _vocabulary(mentions)
-    positions = spark.createDataFrame(vocabulary.select(["sector", "word", "feature"]))
+    vocabulary = _Vocabulary(mentions)
+    positions = keys.sparkSession.createDataFrame(vocabulary.table.select(["sector", "word", "feature"]))
     numbered = lookup_join(mentions, positions, ["sector", "word"], "left")
     bags = materialize(numbered.groupBy(*_PATENT).agg(F.collect_list("feature").alias("features")), "title-bags")
-    themed, unthemed = bags.where(F.size("features") > 0), bags.where(F.size("features") == 0)
+    themed, unthemed = bags.where("size(features) > 0"), bags.where("size(features) = 0")
 
-    sectors = np.array(vocabulary["sector"].to_pylist(), dtype=object)
-    rows_of = {sector: np.flatnonzero(sectors == sector) for sector in set(sectors)}
-    frequencies = vocabulary["count"].to_numpy()
-    evidence = _fit(themed.select("features"), rows_of, frequencies, n_themes, iterations)
+    evidence = _seed(themed.select("features"), vocabulary, max_themes)
+    for _ in range(iterations):
+        evidence = _refit(themed.select("features"), vocabulary, evidence)
 
     def choose(batch: Bags, model: np.ndarray) -> list[np.ndarray]:
         return [batch.gather(model).argmax(axis=1).astype(np.int32)]
 
     chosen = annotate_bags(themed, evidence, choose, StructType().add("theme", IntegerType()))
-    label = F.lit(None).cast("string")
-    for sector, rows in rows_of.items():
-        names = F.lit(_labels(vocabulary["word"].take(rows).to_pylist(), evidence[rows]))
-        label = F.when(F.col("sector") == sector, F.get(names, "theme")).otherwise(label)
     everything = chosen.unionByName(unthemed.withColumn("theme", F.lit(NO_THEME)))
-    return everything.select(*_PATENT, "theme", label.alias("theme_words"))
+    return everything.select(*_PATENT, "theme", _label(vocabulary, evidence).alias("theme_words"))
 
 
 def theme_counts(themes: DataFrame, records: DataFrame) -> DataFrame:
@@ -67,49 +89,84 @@ def theme_counts(themes: DataFrame, records: DataFrame) -> DataFrame:
     return fractional_counts(credited_stakes(records, themes), by=["sector", "theme", "theme_words"])
 
 
-def _vocabulary(mentions: DataFrame) -> pa.Table:
-    """Each sector's words from the commonest down, at most ``WORDS_PER_SECTOR``, numbered as ``feature``."""
-    commonest = Window.partitionBy("sector").orderBy(F.desc("count"), "word")
-    table = (
-        mentions.where(F.col("word").isNotNull())
-        .groupBy("sector", "word")
-        .count()
-        .where(F.col("count") > 1)
-        .withColumn("place", F.row_number().over(commonest))
-        .where(F.col("place") <= WORDS_PER_SECTOR)
-        .toArrow()
-        .sort_by([("sector", "ascending"), ("place", "ascending")])
-    )
-    return table.append_column("feature", pa.array(np.arange(len(table), dtype=np.int32)))
-
-
-def _fit(
-    bags: DataFrame, rows_of: dict[str, np.ndarray], frequencies: np.ndarray, n_themes: int, iterations: int
-) -> np.ndarray:
-    """The log-probability of each word under each theme of its sector."""
-
-    def expected_counts(batch: Bags, model: np.ndarray) -> np.ndarray:
-        scores = batch.gather(model)
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        # Every title weighs the same, so that a very long one cannot make a theme of its own.
-        return batch.scatter(odds / (odds.sum(axis=1) * batch.sizes)[:, None], len(model))
-
-    evidence = np.zeros((len(frequencies), n_themes))
-    for rows in rows_of.values():
-        # Each theme starts from one common word; the very commonest are mostly filler.
-        seeds = rows[: n_themes + n_themes // 2][-n_themes:]
-        evidence[seeds, range(len(seeds))] = _SEED_STRENGTH
-    for _ in range(iterations if rows_of else 0):
-        counts = sum_over_bags(bags, evidence, expected_counts, evidence.size).reshape(evidence.shape)
-        for rows in rows_of.values():
-            own = counts[rows] / np.maximum(counts[rows].sum(axis=0), np.finfo(float).tiny)
-            overall = frequencies[rows] / frequencies[rows].sum()
-            evidence[rows] = np.log((own + overall[:, None] + 1 / len(rows)) / 3)
+def _seed(bags: DataFrame, vocabulary: _Vocabulary, max_themes: int) -> np.ndarray:
+    """Every word's first evidence for each theme; minus infinity for the themes that its sector does not use."""
+    candidates = [rows[:_ANCHOR_CANDIDATES] for rows in vocabulary.rows_of.values()]
+    shape = len(candidates), _ANCHOR_CANDIDATES, _ANCHOR_CANDIDATES
+
+    def meetings(batch: Bags, model: list[np.ndarray]) -> np.ndarray:
+        # A very long title weighs no more than a usual one, so that it cannot make a theme of its own.
+        weights = np.minimum(1, _USUAL_TITLE_WORDS / batch.sizes).astype(np.float32)
+        together = np.zeros(shape)
+        for sector, rows in enumerate(model):
+            present = batch.holds(rows) * weights[:, None]
+            together[sector, : len(rows), : len(rows)] = present.T @ present
+        return together
+
+    evidence = np.full((len(vocabulary.table), max_themes), -np.inf)
+    met = sum_over_bags(bags, candidates, meetings, int(np.prod(shape))).reshape(shape)
+    for all_rows, rows, together in zip(vocabulary.rows_of.values(), candidates, met):
+        companies = _anchor_companies(together[: len(rows), : len(rows)], max_themes - 1)
+        evidence[all_rows, : len(companies) + 1] = 0
+        for theme, company in enumerate(companies):
+            evidence[rows, theme] = _SEED_STRENGTH * company
     return evidence
 
 
-def _labels(sector_words: list[str], evidence: np.ndarray) -> list[str]:
-    """For each theme, the words that are both likely in it and likelier than in the others."""
-    relevance = np.exp(evidence) * (evidence - evidence.mean(axis=1, keepdims=True))
-    best = np.argsort(-relevance, axis=0, kind="stable")[:_LABEL_WORDS]
-    return [" ".join(sector_words[row] for row in column) for column in best.T]
+def _anchor_companies(together: np.ndarray, max_anchors: int) -> list[np.ndarray]:
+    """For each anchor, how much every word seeks (up to 1) or avoids its company, given how often words meet."""
+    together = together - np.diag(np.diag(together))
+    by_chance = _chance_meetings(together.sum(axis=1))
+    surplus = (together - by_chance) / np.sqrt(by_chance + 1)
+    np.fill_diagonal(surplus, surplus.max(axis=1))
+    variance = (by_chance / (by_chance + 1)).sum(axis=1) + _BASE_VARIANCE
+
+    companies, unexplained = [], surplus
+    while len(companies) < max_anchors:
+        sizes = (unexplained**2).sum(axis=1)
+        anchor = (sizes / variance).argmax()
+        if sizes[anchor] < _ANCHOR_SIGNIFICANCE * variance[anchor] or not surplus[anchor, anchor]:
+            break
+        companies.append(surplus[anchor] / surplus[anchor, anchor])
+        unexplained = unexplained - np.outer(unexplained @ unexplained[anchor], unexplained[anchor]) / sizes[anchor]
+    return companies
+
+
+def _chance_meetings(totals: np.ndarray, iterations: int = 20) -> np.ndarray:
+    """How often independent words with these totals would meet, given that none meets itself."""
+    expected = 1 - np.eye(len(totals))
+    for _ in range(iterations):
+        scale = np.sqrt(totals / np.maximum(expected.sum(axis=1), 1e-12))
+        expected *= np.outer(scale, scale)
+    return expected
+
+
+def _refit(bags: DataFrame, vocabulary: _Vocabulary, evidence: np.ndarray) -> np.ndarray:
+    """Give every title to its best theme, and return each word's log-probability under the themes that got any.
+
+    Blending in the sector's overall frequencies keeps words that occur everywhere from deciding anything.
+    """
+
+    def word_counts(batch: Bags, model: np.ndarray) -> np.ndarray:
+        members = np.eye(model.shape[1])[batch.gather(model).argmax(axis=1)]
+        return batch.scatter(members / batch.sizes[:, None], len(model))
+
+    counts = sum_over_bags(bags, evidence, word_counts, evidence.size).reshape(evidence.shape)
+    refitted = np.full_like(evidence, -np.inf)
+    for rows in vocabulary.rows_of.values():
+        used = np.ix_(rows, counts[rows].any(axis=0))
+        overall = vocabulary.frequencies[rows] / vocabulary.frequencies[rows].sum()
+        refitted[used] = np.log((counts[used] / counts[used].sum(axis=0) + overall[:, None] + 1 / len(rows)) / 3)
+    return refitted
+
+
+def _label(vocabulary: _Vocabulary, evidence: np.ndarray) -> Column:
+    """For a row's theme, the words that are both likely in it and likelier than in its sector's other themes."""
+    label = F.lit(None).cast("string")
+    for sector, rows in vocabulary.rows_of.items():
+        likelihood = np.exp(evidence[rows][:, np.isfinite(evidence[rows[0]])])
+        in_others = (likelihood.sum(axis=1, keepdims=True) - likelihood) / max(likelihood.shape[1] - 1, 1)
+        best = np.argsort(in_others - likelihood, axis=0, kind="stable")[:_LABEL_WORDS]
+        names = [" ".join(vocabulary.table["word"].take(rows[places]).to_pylist()) for places in best.T]
+        label = F.when(F.col("sector") == sector, F.get(F.lit(names), "theme")).otherwise(label)
+    return label

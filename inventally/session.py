@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
+ROWS_PER_TASK = (15_000, 5_000_000)
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -33,6 +34,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, n_rows: int) -> int:
+    """The session's shuffle partitions, or fewer or more if tasks would get very few or very many of the rows."""
+    fewest, most = ROWS_PER_TASK
+    return max(min(shuffle_partitions(spark), n_rows // fewest), n_rows // most + 1)
+
+
 def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for some ``settings``, which the user's other queries do not see."""
     session = spark.newSession()

@@ -9,10 +9,9 @@ from inventally.functions.text import folder_name
 from inventally.operators.deliveries import parse_lines
 from inventally.operators.joins import lookup_join
 from inventally.schemas import REGISTRY_COLUMNS, require_columns
+from inventally.session import partitions_for
 from inventally.sources.scratch import Workspace
 
-LINES_PER_PART = 250_000
-
 
 def scan_registry(spark: SparkSession, path: str, separator: str = "\t", multi_line: bool = False) -> DataFrame:
     """The three required columns, as text, from files that share one header and separator.
@@ -66,12 +65,15 @@ def parse_text_lines(lines: DataFrame, workspace: Workspace) -> DataFrame:
     return numbered.withColumn("line_no", F.col("line_id") + F.col("offset")).drop("block", "line_id", "offset")
 
 
-def restore_deliveries(lines: DataFrame, path: str, lines_per_part: int = LINES_PER_PART) -> None:
+def restore_deliveries(lines: DataFrame, path: str, lines_per_part: int | None = None) -> None:
     """Write an archive of lines (``file_name``, ``line_no``, ``line_text``) to a new folder as text files.
 
     A long file comes out in several parts, each starting with the file's header, so that no task has
     to write all of it. A file that has lost its header starts with an empty line.
     """
+    if lines_per_part is None:
+        n_lines = lines.count()
+        lines_per_part = n_lines // partitions_for(lines.sparkSession, n_lines) + 1
     is_header = F.col("line_no") == 1
     placed = lines.select("file_name", F.floor(F.col("line_no") / lines_per_part).alias("part"), "line_no", "line_text")
     headers = (

@@ -108,6 +108,12 @@ def test_slugify(spark):
     check(spark, text.slugify, cases)
 
 
+def test_case_and_accents_can_be_ignored(spark):
+    check(spark, text.fold_case, dict.fromkeys(["Straße", "STRASSE", "STRAẞE"], "strasse") | {"Işık": "işik"})
+    check(spark, text.plain_letters, dict.fromkeys(["Märta", "MA\u0308RTA", "Marta"], "marta") | {None: None})
+    check(spark, text.words, {"Großes Rad-2!": ["grosses", "rad", "2"], "?": [], None: []})
+
+
 def test_folder_names_are_safe_and_distinct(spark):
     labels = ["a_b", "A-B", "a b", "../a", "", "é" * 300, "é" * 301]
     named = frame(spark, "label string", [(label,) for label in labels]).select(text.folder_name("label"))

@@ -7,10 +7,10 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from inventally import session
 from inventally.graphs.blocks import label_blocks
 from inventally.graphs.components import connected_components
 from inventally.graphs.walks import nearest_origins, page_rank
-from inventally.session import session_settings
 from tests import brute_force
 from tests.building import frame
 from tests.comparing import assert_same_rows
@@ -38,11 +38,11 @@ def test_blocks_keep_the_graph_connected_as_it_was(edges, block_size):
     assert all(root >= node for node, root in labels)
 
 
-def test_components_of_a_long_chain_and_a_star_across_tasks(spark):
+def test_components_of_a_long_chain_and_a_star_across_tasks(spark, monkeypatch):
     chain = Random(1).sample(range(3000), 3000)
     edges = [*pairwise(chain), *((5000, leaf) for leaf in range(5001, 6500)), (7000, 7001), (7001, 7000), (7002, 7002)]
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k"}):
-        labels = connected_components(frame(spark, EDGES, edges)).select("component", "node").collect()
+    monkeypatch.setattr(session, "ROWS_PER_TASK", (20, 1000))
+    labels = connected_components(frame(spark, EDGES, edges)).select("component", "node").collect()
     groups = brute_force.grouped(labels)
     assert set(map(frozenset, groups.values())) == brute_force.components([0, 5000, 7000], edges)
     assert len(labels) == 4502 and all(name in members for name, members in groups.items())
@@ -53,10 +53,10 @@ def test_components_of_no_edges(spark):
 
 
 def test_page_rank_with_hubs_and_dead_ends(spark):
-    edges = graph_with_hubs()
+    edges, settings_before = graph_with_hubs(), spark.conf.getAll
     scores = page_rank(spark.range(N_NODES).toDF("node"), frame(spark, EDGES, edges), iterations=7)
     assert_same_rows(scores.select("node", "score"), brute_force.page_rank(list(range(N_NODES)), edges, 7).items())
-    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    assert spark.conf.getAll == settings_before
 
 
 def test_search_follows_a_long_cycle_and_prefers_the_smaller_origin(spark):

@@ -158,7 +158,7 @@ def test_planted_themes_are_found(spark):
     titles = [" ".join(["method", "for", *random.sample(subjects[n % 3], 4)]) for n in range(300)] + ["unique", None]
     documents = [publication(f"WO-2010{n:06d}-A1", title=title) for n, title in enumerate(titles)]
     publications = table(spark, "publications", documents)
-    rows = patent_themes(publications, sector_keys(publications, ["biotech"]), n_themes=3).orderBy("pct_nbr").collect()
+    rows = patent_themes(publications, sector_keys(publications, ["biotech"])).orderBy("pct_nbr").collect()
 
     assert [row.theme for row in rows[300:]] == [NO_THEME, NO_THEME]
     for number, subject in enumerate(subjects):
