@@ -33,13 +33,25 @@ from inventally.schemas import SchemaError
 from inventally.session import build_session
 from inventally.sources.scratch import Workspace
 from inventally.sources.tables import scan_publications, scan_table
+from inventally.streaming.publications import (
+    IctExtractStream,
+    LiveGroupTotalsStream,
+    WeeklyChangesStream,
+    watch_changes,
+)
 from inventally.streaming.registry import RegistryIngestStream, watch_text_files
 
+_FEED_JOBS = {
+    "ict-extract": IctExtractStream,
+    "group-totals": LiveGroupTotalsStream,
+    "weekly-changes": WeeklyChangesStream,
+}
+
 _OPTIONS = {
     "--sector": {"required": True, "help": "the name that the run goes by"},
     "--query": {"default": "", "help": "biotech, ict, all or a Spark SQL file; by default the sector's name"},
-    "--publications": {"required": True, "help": "a Parquet path, or table:NAME"},
-    "--registry": {"required": True, "help": "a Parquet path, table:NAME or, for runs, delimited text"},
+    "--publications": {"required": True, "help": "a Parquet path, table:NAME or store:FOLDER"},
+    "--registry": {"required": True, "help": "a Parquet path, table:NAME, store:FOLDER or, for runs, delimited text"},
     "--registry-format": {"choices": REGISTRY_FORMATS, "help": "by default table for .parquet and table:, else text"},
     "--separator": {"default": "\t", "help": "between the fields of a text registry; by default a tab"},
     "--keep-namibia": {"action": "store_true", "help": "count country NA instead of reading it as missing"},
@@ -59,7 +71,8 @@ _OPTIONS = {
     "--changes": {"required": True, "help": "a table of new, corrected and withdrawn publications"},
     "--lines": {"required": True, "help": "a table of delivered lines: file_name, line_no and line_text"},
     "--store": {"required": True, "help": "the folder in which the tables are kept between calls"},
-    "--landing": {"required": True, "help": "the folder in which text files arrive"},
+    "job": {"choices": list(_FEED_JOBS), "help": "the table to keep up to date"},
+    "--landing": {"required": True, "help": "the folder in which files arrive"},
     "--interval": {"help": "keep running, with a batch every so often, such as '10 minutes'"},
     "name": {"help": "as the command queries lists it"},
     "--tables": {"required": True, "help": "the folder that holds every input table as NAME.parquet"},
@@ -85,7 +98,7 @@ def _run_rules(spark: SparkSession, options: Namespace) -> None:
     registry = RegistryInput(spark, RegistrySource(options.registry, layout, options.separator, options.keep_namibia))
     publications, rules = scan_publications(spark, options.publications), scan_table(spark, options.rules)
     with Workspace(spark, "registry") as workspace:
-        run = RuleRun(publications, registry.records(workspace, [options.out_dir]), rules)
+        run = RuleRun(publications, registry.records(workspace, [options.out_dir], read_once=True), rules)
     run.write_counts(options.out_dir)
     run.write_categories(options.out_dir)
 
@@ -135,6 +148,13 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     job.start(watch_text_files(spark, options.landing), interval=options.interval).awaitTermination()
 
 
+def _follow(spark: SparkSession, options: Namespace) -> None:
+    """Run a streaming job over the Parquet files of publication changes that have landed in a folder."""
+    job = _FEED_JOBS[options.job](spark, options.store)
+    job.start(watch_changes(spark, options.landing), interval=options.interval).awaitTermination()
+    job.result().show()
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run one of the ready-made analyses."""
     result = find_query(options.name)(spark, options.tables)
@@ -156,6 +176,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "merge-publications": (_merge_publications, "--publications --changes --store"),
     "merge-registry": (_merge_registry, "--registry --lines --store"),
     "ingest": (_ingest, "--landing --store --interval"),
+    "follow": (_follow, "job --landing --store --interval"),
     "query": (_query, "name --tables --out"),
 }
 
@@ -171,11 +192,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     action, _ = _COMMANDS[options.command]
     try:
         action(SparkSession.getActiveSession() or build_session(), options)
-    except (ConfigError, SchemaError, UnfinishedStageError, FileNotFoundError) as error:
-        print(f"error: {error}", file=sys.stderr)
-        return 2
-    except AnalysisException as error:
-        print(f"error: {str(error).splitlines()[0] or error}", file=sys.stderr)
+    except (ConfigError, SchemaError, UnfinishedStageError, FileNotFoundError, AnalysisException) as error:
+        print(f"error: {str(error).strip().splitlines()[0]}", file=sys.stderr)
         return 2
     return 0
 

@@ -20,6 +20,7 @@ BROADCAST_SETTING = "spark.inventally.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 48 * 2**20
 SALT = "_salt"
 
+_FILTERING_JOINS = ("left_semi", "left_anti")
 _MAX_HOT_KEYS = 1000
 _SKETCH_ITEMS = 3000
 _SALTS_PER_PARTITION = 4
@@ -35,7 +36,7 @@ def spread_join(
     The result equals that of the plain join. Hot keys are found by a pass over ``rows``, unless
     ``hot_keys`` brings them from an earlier pass; they affect only the balance.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how not in ("inner", "left", *_FILTERING_JOINS):
         raise ValueError(f"A {how} join would return the repeated lookup rows")
     if hot_keys is None:
         hot_keys = find_hot_keys(rows, *on)
@@ -53,9 +54,14 @@ def lookup_join(
     """
     if n_bytes is None:
         n_bytes = lookup.agg(size_in_bytes(lookup)).first()[0]
-    if n_bytes <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+    if fits_broadcast(rows.sparkSession, n_bytes):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return spread_join(rows, lookup, on, how)
+    return spread_join(rows, lookup.select(*on).distinct() if how in _FILTERING_JOINS else lookup, on, how)
+
+
+def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    """Whether a table of this measured size may be sent to every executor."""
+    return n_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def size_in_bytes(table: DataFrame, where: str = "true") -> Column:

@@ -56,15 +56,18 @@ class RegistryInput:
         """Values that change when the registry's files or the way of reading them do."""
         return [*self._source, source_state(self._raw, self._source.location)]
 
-    def records(self, workspace: Workspace, report_dirs: Sequence[str] = ()) -> DataFrame:
-        """The clean records. Text is parsed once, into ``workspace``; rejects go to ``report_dirs``."""
+    def records(self, workspace: Workspace, report_dirs: Sequence[str] = (), read_once: bool = False) -> DataFrame:
+        """The clean records, with rejects reported in ``report_dirs``.
+
+        Text is parsed into ``workspace`` first, unless it has one layout and will be ``read_once``.
+        """
         rows = self._raw
         if self._source.format == DELIVERIES:
             parsed = parse_text_lines(rows, workspace)
             for folder in report_dirs:
                 write_rejects(parsed, folder)
             rows = delivered_rows(parsed)
-        elif self._source.format != TABLE:
+        elif self._source.format != TABLE and not read_once:
             rows = workspace.save(rows)
         return clean_registry(rows, keep_namibia=self._source.keep_namibia)
 

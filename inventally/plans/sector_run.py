@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from inventally import __version__
 from inventally.definitions import BIOTECH_RULES, ICT_TAXONOMY
-from inventally.operators.joins import size_in_bytes
+from inventally.operators.joins import fits_broadcast, size_in_bytes
 from inventally.operators.keys import build_keys
 from inventally.operators.linkage import link_inventors
 from inventally.operators.sectors import SHIPPED_EXTRACTS
@@ -165,10 +165,12 @@ def _link(spark: SparkSession, registry: RegistryInput, jobs: Sequence[_SectorJo
         for number, job in enumerate(jobs)
     ]
     keys = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tagged)
+    key_bytes = sum(job.saved.record(KEYS)["n_bytes"] for job in jobs)
 
     with Workspace(spark, "link") as workspace:
-        records = registry.records(workspace, report_dirs=[job.settings.out_dir for job in jobs])
-        linked = link_inventors(records, keys, key_bytes=sum(job.saved.record(KEYS)["n_bytes"] for job in jobs))
+        out_dirs = [job.settings.out_dir for job in jobs]
+        records = registry.records(workspace, out_dirs, read_once=fits_broadcast(spark, key_bytes))
+        linked = link_inventors(records, keys, key_bytes)
         if len(jobs) > 1:
             linked = workspace.save(linked, partition_by=["job"])
 

@@ -5,7 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegralType, LongType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    IntegralType,
+    LongType,
+    StringType,
+    StructType,
+    TimestampType,
+)
 
 _PARTIES = ArrayType(StructType().add("name", StringType()).add("country_code", StringType()))
 
@@ -25,6 +34,20 @@ PUBLICATIONS = (
     .add("cited_numbers", ArrayType(StringType()))
 )
 
+# A change brings the complete new values of the columns that decide sectors and keys.
+PUBLICATION_CHANGES = (
+    StructType()
+    .add("change_id", LongType())
+    .add("change_type", StringType())
+    .add("changed_at", TimestampType())
+    .add("received_at", TimestampType())
+    .add(PUBLICATIONS["publication_number"])
+    .add(PUBLICATIONS["country_code"])
+    .add(PUBLICATIONS["filing_date"])
+    .add(PUBLICATIONS["ipc"])
+    .add(PUBLICATIONS["inventor_harmonized"])
+)
+
 EXTRACT_COLUMNS = ("publication_number", "filing_date")
 REGISTRY_COLUMNS = ("pct_nbr", "ctry_code", "inv_share")
 COUNTS_COLUMNS = ("inventor_country", "filing_year", "fractional_patents")

@@ -34,8 +34,8 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.tables = VersionedTables(spark, join_path(root, "tables"))
-        self._checkpoint = join_path(root, "checkpoint")
+        self.tables = VersionedTables(spark, root)
+        self._checkpoint = join_path(root, "_checkpoint")
 
     @abstractmethod
     def transform(self, *feeds: DataFrame) -> DataFrame:

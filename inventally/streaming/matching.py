@@ -67,7 +67,7 @@ class MatchWaitStream(StreamJob):
         return published.unionByName(lines, allowMissingColumns=True)
 
     def write(self, batch: DataFrame, draft: Draft) -> None:
-        changes = batch.select("change_id", "pct_nbr", "changed_at").dropna()
+        changes = batch.select("change_id", "pct_nbr", "changed_at").dropna().distinct()
         lines = batch.select("file_name", "line_no", "delivered_at", "line_text").dropna()
         records = filter_registry_nulls(delivered_rows(parse_lines(lines), ["delivered_at"]))
         earlier = draft.read("changes") if "changes" in draft else changes.where("false")
@@ -75,7 +75,7 @@ class MatchWaitStream(StreamJob):
         deliveries = records.groupBy("pct_nbr", "delivered_at").agg(F.count("*").alias("n_rows"))
         new_changes, new_deliveries = concurrently(
             batch.sparkSession,
-            partial(draft.append, "changes", changes.distinct().join(repeated, "change_id", "left_anti")),
+            partial(draft.append, "changes", changes.join(repeated, "change_id", "left_anti")),
             partial(draft.append, "deliveries", deliveries),
         )
 

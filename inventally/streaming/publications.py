@@ -10,6 +10,7 @@ from inventally.functions.codes import primary_category
 from inventally.operators.keys import filter_valid_keys, patent_documents, with_patent_number
 from inventally.operators.merging import is_deletion, latest_changes
 from inventally.operators.sectors import IPC_CODES, filter_authority, filter_classified, with_category
+from inventally.schemas import PUBLICATION_CHANGES
 from inventally.sources.scratch import Workspace
 from inventally.sources.versions import Draft
 from inventally.streaming.job import StreamJob
@@ -18,6 +19,11 @@ LATE_AFTER_HOURS = 168
 MICROS_PER_HOUR = 3_600_000_000
 
 
+def watch_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The changes in the Parquet files that land in a folder, as a feed for the jobs here."""
+    return spark.readStream.schema(PUBLICATION_CHANGES).parquet(folder)
+
+
 class IctExtractStream(StreamJob):
     """Appends every arriving ICT publication, with its group and patent number, to a growing extract."""
 

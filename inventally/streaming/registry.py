@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inventally.operators.counting import CELL, credited_stakes, fractional_counts
 from inventally.operators.deliveries import delivered_rows, file_accounts, parse_lines, rejected_lines
 from inventally.operators.registry import clean_registry
+from inventally.session import concurrently
 from inventally.sources.registry_text import located_lines, parse_text_lines
 from inventally.sources.scratch import Workspace
+from inventally.sources.tables import STORED_ROWS
 from inventally.sources.versions import Draft
 from inventally.streaming.job import StreamJob
 
@@ -27,7 +31,7 @@ class RegistryIngestStream(StreamJob):
     """Loads deliveries into ``records``, sets rejects aside in ``quarantine`` and accounts for all ``files``.
 
     The feed is ``watch_text_files``, or rows with ``file_name``, ``line_no`` and ``line_text`` that
-    arrive whole files at a time.
+    arrive whole files at a time. Runs can read the records as the registry ``store:ROOT``.
     """
 
     def transform(self, lines: DataFrame) -> DataFrame:
@@ -37,9 +41,12 @@ class RegistryIngestStream(StreamJob):
         with Workspace(self.spark, "ingest") as workspace:
             is_numbered = "line_no" in batch.columns
             parsed = workspace.save(parse_lines(batch)) if is_numbered else parse_text_lines(batch, workspace)
-            draft.append("records", clean_registry(delivered_rows(parsed), ["file_name", "line_no"]))
-            draft.append("quarantine", rejected_lines(parsed))
-            draft.append("files", file_accounts(parsed))
+            concurrently(
+                self.spark,
+                partial(draft.append, STORED_ROWS, clean_registry(delivered_rows(parsed), ["file_name", "line_no"])),
+                partial(draft.append, "quarantine", rejected_lines(parsed)),
+                partial(draft.append, "files", file_accounts(parsed)),
+            )
 
     def result(self) -> DataFrame:
         return self.tables.read("files")

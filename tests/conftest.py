@@ -34,6 +34,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
     }
+    # The jobs are too short to repay the JVM's optimising compiler.
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m")
     # Two attempts per task, so that tests can make the first one fail.
     session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -2,6 +2,7 @@
 
 import json
 import shlex
+import shutil
 
 import pytest
 
@@ -61,6 +62,22 @@ def test_load_and_merge(spark, command, tmp_path, capsys):
     assert csv_lines(tmp_path / "biotech/counts")[1:] == [["DE", "1998", "0.5"], ["US", "1998", "0.5"]]
 
 
+def test_landed_files_are_ingested_and_can_be_counted(command, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing/a.txt").write_text("pct_nbr|ctry_code|inv_share\nWO2013000003|FR|1\n")
+    assert command("ingest --landing {out}/landing --store {out}/store") == 0
+    inputs = "--publications {tables}/publications.parquet --registry store:{out}/store"
+    assert command(f"run --sector biotech {inputs} --out-dir {{out}}/biotech --cache-dir {{out}}/cache") == 0
+    assert csv_lines(tmp_path / "biotech/counts")[1:] == [["FR", "2012", "1.0"]]
+
+
+def test_the_feed_is_followed(command, tmp_path, capsys):
+    (tmp_path / "landing").mkdir()
+    shutil.copy(tmp_path / "tables/publication_changes.parquet", tmp_path / "landing")
+    assert command("follow weekly-changes --landing {out}/landing --store {out}/store") == 0
+    assert "2024-12-30" in capsys.readouterr().out
+
+
 def test_queries_are_listed_and_run_by_name(spark, command, tmp_path, capsys):
     assert command("queries") == 0
     assert "ict_counts " in capsys.readouterr().out
