@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from inventally.graphs.blocks import label_blocks
-from inventally.operators.joins import SALT, hot_keys_in, key_sketch, salt_rows, spread_join
+from inventally.joins import SALT, hot_keys_in, key_sketch, salt_rows, spread_join
 from inventally.session import partitions_for
 from inventally.sources.scratch import Workspace, materialize
 

@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inventally.operators.joins import SALT, hot_keys_in, key_sketch, salt_lookup, salt_rows
+from inventally.joins import SALT, hot_keys_in, key_sketch, salt_lookup, salt_rows
 from inventally.session import partitions_for, private_session
 from inventally.sources.scratch import Workspace, materialize
 

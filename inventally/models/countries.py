@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from inventally.functions.countries import is_country_code, unify_britain
 from inventally.functions.text import words
 from inventally.functions.values import is_missing
-from inventally.operators.joins import lookup_join, spread_join
+from inventally.joins import lookup_join, spread_join
 from inventally.operators.registry import INVENTOR
 from inventally.sources.scratch import materialize
 

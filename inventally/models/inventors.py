@@ -21,8 +21,8 @@ from inventally.functions.general import digest, evaluated_once
 from inventally.functions.text import non_empty, plain_letters
 from inventally.functions.values import is_missing
 from inventally.graphs.components import connected_components, link_by_shared
+from inventally.joins import materialize_keyed, spread_join
 from inventally.operators.counting import filter_valid_year
-from inventally.operators.joins import materialize_keyed, spread_join
 from inventally.operators.registry import INVENTOR, clean_registry, with_one_britain
 
 # Shorter family names that are one letter apart are mostly different names.

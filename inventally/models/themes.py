@@ -15,17 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from inventally.functions.text import non_empty, words
+from inventally.joins import lookup_join
 from inventally.models.bags import Bags, annotate_bags, sum_over_bags
 from inventally.operators.counting import credited_stakes, filter_valid_year, fractional_counts
-from inventally.operators.joins import lookup_join
 from inventally.operators.keys import patent_documents
 from inventally.sources.scratch import materialize
 
 NO_THEME = -1
+# This bounds the size of the model. Rarer words carry no evidence, but their patents are still counted.
 WORDS_PER_SECTOR = 50_000
 
 _PATENT = ("sector", "pct_nbr", "filing_year")
 _LABEL_WORDS = 5
+# Only the starting point is chosen among the commonest words; the fit uses the whole vocabulary.
 _ANCHOR_CANDIDATES = 400
 # An anchor's company must vary this many times as much as chance would make it; shuffled titles reach 1.2.
 _ANCHOR_SIGNIFICANCE = 1.6

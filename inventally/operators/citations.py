@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from inventally.functions.general import sum_where
 from inventally.graphs.walks import nearest_origins, page_rank
+from inventally.joins import materialize_keyed, spread_join
 from inventally.operators.classification import patent_subclasses
 from inventally.operators.counting import credited_stakes, fractional_counts
-from inventally.operators.joins import materialize_keyed, spread_join
 from inventally.operators.keys import patent_documents, with_patent_number
 from inventally.schemas import REGISTRY_COLUMNS
 from inventally.session import concurrently

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from inventally.definitions import BIOTECH_RULES, ICT_TAXONOMY, CodeGroup, CodeRule
 from inventally.functions.codes import any_code_matches, classify_code, matches_rules, primary_category, subclass_of
 from inventally.functions.general import evaluated_once
-from inventally.operators.joins import find_hot_keys, spread_join
+from inventally.joins import find_hot_keys, spread_join
 from inventally.operators.keys import describe_keys, patent_documents
 from inventally.operators.pairs import explode_pairs, with_margins
 from inventally.operators.sectors import IPC_CODES, filter_authority

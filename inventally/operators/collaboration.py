@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inventally.functions.general import largest_first
+from inventally.joins import find_hot_keys, spread_join
 from inventally.operators.counting import country_stakes, credited_stakes, filter_valid_year, fractional_counts
-from inventally.operators.joins import find_hot_keys, spread_join
 from inventally.operators.keys import patent_documents
 from inventally.operators.pairs import explode_pairs
 from inventally.operators.registry import with_one_britain

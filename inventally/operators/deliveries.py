@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inventally.functions.delimited import split_fields, unquote
 from inventally.functions.general import evaluated_once
-from inventally.operators.joins import lookup_join
+from inventally.joins import lookup_join
 from inventally.operators.registry import has_key_and_country
 from inventally.schemas import REGISTRY_COLUMNS
+from inventally.sources.scratch import Workspace
 
 # What became of a line.
 READ, EMPTY, BROKEN_QUOTING, FILE_REJECTED = "read", "empty", "broken_quoting", "file_rejected"
@@ -65,6 +66,27 @@ def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
     )
 
 
+def parse_text_lines(lines: DataFrame, workspace: Workspace) -> DataFrame:
+    """``parse_lines`` for ``registry_text.located_lines``, which have no line numbers yet.
+
+    A block is read in order by one task, so its lines get consecutive ids. Adding the sizes of the
+    file's earlier blocks turns these into line numbers without bringing a file together.
+    """
+    lines = lines.withColumn("line_id", F.monotonically_increasing_id())
+    first_lines = F.min_by("line_text", "line_id").alias("line_text")
+    headers = workspace.save(lines.where(F.col("block") == 0).groupBy("file_name").agg(first_lines))
+    parsed = workspace.save(parse_lines(lines, headers))
+
+    lines_before = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block")) - F.col("n_lines")
+    offsets = workspace.save(
+        parsed.groupBy("file_name", "block")
+        .agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_id"))
+        .select("file_name", "block", (lines_before + 1 - F.col("first_id")).alias("offset"))
+    )
+    numbered = lookup_join(parsed, offsets, ["file_name", "block"])
+    return numbered.withColumn("line_no", F.col("line_id") + F.col("offset")).drop("block", "line_id", "offset")
+
+
 def delivered_rows(parsed: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
     """The raw registry rows among parsed lines. Repeated lines, even repeated headers, give rows."""
     readable = (F.col("outcome") == READ) & (F.col("line_no") != 1)

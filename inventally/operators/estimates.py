@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from inventally.definitions import REPORT_BLOCS, REST_OF_WORLD, Bloc
 from inventally.functions.general import evaluated_once
 from inventally.functions.values import calendar_date
+from inventally.joins import find_hot_keys, spread_join
 from inventally.operators.counting import (
     CELL,
     credited_stakes,
@@ -17,7 +18,6 @@ from inventally.operators.counting import (
     filter_valid_year,
     fractional_counts,
 )
-from inventally.operators.joins import find_hot_keys, spread_join
 from inventally.operators.keys import with_filing_year
 from inventally.operators.registry import INVENTOR, clean_registry
 from inventally.operators.reporting import bloc_totals, rest_of_world

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inventally.functions.values import is_positive
-from inventally.operators.joins import lookup_join, spread_join
+from inventally.joins import lookup_join, spread_join
 
 
 def semi_join_registry(records: DataFrame, keys: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inventally.joins import lookup_join, materialize_sized
 from inventally.operators.counting import side_by_side
-from inventally.operators.joins import lookup_join, materialize_sized
 from inventally.operators.keys import first_rows
 from inventally.schemas import REGISTRY_COLUMNS
 

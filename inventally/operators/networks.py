@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inventally.graphs.components import connected_components, link_by_shared
+from inventally.joins import materialize_keyed, spread_join
 from inventally.operators.counting import credited_stakes, fractional_counts
-from inventally.operators.joins import materialize_keyed, spread_join
 from inventally.operators.keys import describe_keys, patent_documents
 from inventally.operators.registry import filter_registry_nulls, inventor_digest
 from inventally.session import concurrently

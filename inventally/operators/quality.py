@@ -17,8 +17,8 @@ from inventally.functions.countries import unify_britain
 from inventally.functions.general import RANKING_DECIMALS, sum_where
 from inventally.functions.text import non_empty
 from inventally.functions.values import filing_year, is_missing, is_positive
+from inventally.joins import materialize_keyed, spread_join
 from inventally.operators.counting import credited_stakes
-from inventally.operators.joins import materialize_keyed, spread_join
 from inventally.operators.keys import (
     deciding_document,
     describe_keys,

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from inventally.functions.general import evaluated_once
 from inventally.functions.values import parse_share
+from inventally.joins import lookup_join
 from inventally.operators.counting import filter_positive_shares, filter_valid_year, fractional_counts
-from inventally.operators.joins import lookup_join
 from inventally.operators.registry import clean_registry
 from inventally.sources.scratch import materialize
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inventally.functions.codes import matches_stored_rule
-from inventally.operators.joins import lookup_join, materialize_sized, size_in_bytes
+from inventally.joins import lookup_join, materialize_sized, size_in_bytes
 from inventally.operators.keys import build_keys, filter_valid_keys, with_patent_number
 from inventally.operators.sectors import IPC_CODES, filter_authority
 from inventally.schemas import EXTRACT_COLUMNS

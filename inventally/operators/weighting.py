@@ -15,9 +15,9 @@ from inventally.definitions import ICT_TAXONOMY, INTERNATIONAL, CodeGroup
 from inventally.functions.codes import code_groups
 from inventally.functions.countries import is_country_code, unify_britain
 from inventally.functions.general import sum_where
+from inventally.joins import spread_join
 from inventally.operators.classification import patent_subclasses
 from inventally.operators.counting import country_stakes, credited_stakes, fractional_counts
-from inventally.operators.joins import spread_join
 from inventally.operators.keys import describe_keys, patent_documents, with_patent_number
 from inventally.operators.registry import with_one_britain
 from inventally.operators.sectors import IPC_CODES, biotech_extract, filter_authority, filter_classified

@@ -1,6 +1,6 @@
 """Loading the inputs, with unusable rows set aside rather than lost.
 
-Each job reads its input once and writes good and bad rows in the same pass, to the folders
+Publications and registry are each read once, and good and bad rows go in the same pass to the folders
 ``quarantined=false`` and ``quarantined=true``. Rows are not shuffled, so the authority or status that
 holds most of them is written by all tasks together.
 """
@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from inventally.functions.countries import is_country_code
 from inventally.functions.text import non_empty
+from inventally.operators.counting import country_stakes
 from inventally.operators.deliveries import delivered_rows, parse_lines
 from inventally.operators.registry import validate_registry
 from inventally.operators.sectors import IPC_CODES
 from inventally.plans.registry_input import write_rejects
-from inventally.schemas import PUBLICATIONS, require_schema
+from inventally.schemas import PUBLICATIONS, REGISTRY_COLUMNS, require_schema
+from inventally.session import shuffle_partitions
 from inventally.sources.files import stage_parquet
 from inventally.sources.storage import join_path
 
@@ -61,6 +63,19 @@ def summarize_validation(loaded: DataFrame) -> DataFrame:
     return loaded.groupBy("status", "quarantined").agg(F.count("*").alias("n_rows"))
 
 
+def load_stakes(records: DataFrame, table: str) -> DataFrame:
+    """Save each country's stake in each patent as a catalog table, bucketed by patent, and return it.
+
+    It can stand in for the clean records wherever only shares are summed. Counting any number of sectors
+    then never shuffles the registry again.
+    """
+    spark = records.sparkSession
+    n_buckets = shuffle_partitions(spark)
+    stakes = country_stakes(records).select(*REGISTRY_COLUMNS).repartition(n_buckets, "pct_nbr")
+    stakes.write.mode("overwrite").bucketBy(n_buckets, "pct_nbr").saveAsTable(table, "parquet")
+    return spark.table(table)
+
+
 def load_deliveries(lines: DataFrame, out_dir: str) -> DataFrame:
     """Parse an archive of delivered lines into ``out_dir``, report the rejects, and return the raw rows."""
     parsed = stage_parquet(parse_lines(lines.select("file_name", "line_no", "line_text")), join_path(out_dir, "lines"))

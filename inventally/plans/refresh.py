@@ -14,13 +14,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inventally.joins import lookup_join, size_in_bytes
 from inventally.operators.counting import country_stakes, fractional_counts, sort_counts
-from inventally.operators.joins import lookup_join, size_in_bytes
 from inventally.operators.keys import build_keys, with_patent_number
 from inventally.operators.merging import latest_changes, live_publications
 from inventally.plans.registry_input import RegistryInput, RegistrySource
 from inventally.plans.saved_run import COUNTS, LINKED, SavedRun
-from inventally.plans.sector_run import select_sector
+from inventally.plans.sector_run import linked_fingerprint, select_sector
 from inventally.plans.settings import ConfigError, RunSettings
 from inventally.schemas import EXTRACT_COLUMNS, PUBLICATIONS, REGISTRY_COLUMNS
 from inventally.session import concurrently
@@ -59,6 +59,8 @@ class CountsRefresh:
         if linked is None or self._run.record(COUNTS) is None:
             raise ConfigError(f"Run sector '{settings.sector}' before refreshing it")
         self._registry = RegistryInput(spark, RegistrySource.of(settings))
+        if linked["fingerprint"] != linked_fingerprint(settings, self._registry):
+            raise ConfigError(f"The registry or the settings of '{settings.sector}' have changed; run it again first")
         self._tables = VersionedTables(spark, join_path(settings.cache_dir, "refreshed", linked["stamp"]))
 
     def keys(self) -> DataFrame:

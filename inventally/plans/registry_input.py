@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from functools import cached_property, partial
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inventally.operators.deliveries import delivered_rows, rejected_files, rejected_lines
+from inventally.operators.deliveries import delivered_rows, parse_text_lines, rejected_files, rejected_lines
 from inventally.operators.registry import clean_registry
 from inventally.plans.settings import DELIVERIES, MULTILINE_TEXT, TABLE, RunSettings
 from inventally.schemas import REGISTRY_COLUMNS, require_columns
 from inventally.session import concurrently
 from inventally.sources.files import sink_csv, sink_parquet
-from inventally.sources.registry_text import parse_text_lines, scan_registry, scan_text_lines
+from inventally.sources.registry_text import scan_registry, scan_text_lines
 from inventally.sources.scratch import Workspace, measured
 from inventally.sources.storage import join_path
 from inventally.sources.tables import scan_table, source_state
@@ -39,7 +39,10 @@ class RegistrySource(NamedTuple):
 
 
 class RegistryInput:
-    """An opened registry. Opening fails if it lacks a required column."""
+    """An opened registry. Opening fails if it lacks a required column.
+
+    ``state`` holds values that change when the registry's files or the way of reading them do.
+    """
 
     def __init__(self, spark: SparkSession, source: RegistrySource):
         self._source = source
@@ -50,11 +53,7 @@ class RegistryInput:
             self._raw = scan_text_lines(spark, source.location)
         else:
             self._raw = scan_registry(spark, source.location, source.separator, source.format == MULTILINE_TEXT)
-
-    @cached_property
-    def state(self) -> list[object]:
-        """Values that change when the registry's files or the way of reading them do."""
-        return [*self._source, source_state(self._raw, self._source.location)]
+        self.state = [*source, source_state(self._raw, source.location)]
 
     def records(self, workspace: Workspace, report_dirs: Sequence[str] = (), read_once: bool = False) -> DataFrame:
         """The clean records, with rejects reported in ``report_dirs``.

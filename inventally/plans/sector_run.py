@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from inventally import __version__
 from inventally.definitions import BIOTECH_RULES, ICT_TAXONOMY
-from inventally.operators.joins import fits_broadcast, size_in_bytes
+from inventally.joins import fits_broadcast, size_in_bytes
 from inventally.operators.keys import build_keys
 from inventally.operators.linkage import link_inventors
 from inventally.operators.sectors import SHIPPED_EXTRACTS
@@ -95,6 +95,11 @@ def select_sector(publications: DataFrame, settings: RunSettings) -> DataFrame:
     return require_columns(extract, settings.categories, f"The extract of {settings.query}")
 
 
+def linked_fingerprint(settings: RunSettings, registry: RegistryInput) -> str:
+    """A digest of all that a run's linked rows depend on besides its keys."""
+    return _digest(settings.category_column, registry.state)
+
+
 class _SectorJob:
     """One sector on its way through the stages."""
 
@@ -150,10 +155,13 @@ class _SectorJob:
 
     def _fingerprint(self, stage: str) -> str:
         """A digest of all that a stage depends on besides the stages before it."""
-        inputs = self._extract_inputs if stage == EXTRACT else [self.settings.category_column]
         if stage == LINKED:
-            inputs = [*inputs, self.registry.state]
-        return hashlib.sha256(json.dumps([__version__, *inputs]).encode()).hexdigest()
+            return linked_fingerprint(self.settings, self.registry)
+        return _digest(self._extract_inputs if stage == EXTRACT else self.settings.category_column)
+
+
+def _digest(*inputs: Any) -> str:
+    return hashlib.sha256(json.dumps([__version__, *inputs]).encode()).hexdigest()
 
 
 def _link(spark: SparkSession, registry: RegistryInput, jobs: Sequence[_SectorJob]) -> None:

@@ -9,6 +9,7 @@ from dataclasses import dataclass, fields
 from pathlib import Path
 from typing import Any
 
+from inventally.operators.sectors import SHIPPED_SECTORS
 from inventally.sources.storage import join_path
 from inventally.sources.tables import CATALOG_PREFIX, STORE_PREFIX
 
@@ -67,6 +68,8 @@ class RunSettings:
     def __post_init__(self) -> None:
         object.__setattr__(self, "query", self.query or self.sector)
         object.__setattr__(self, "registry_format", self.registry_format or default_format(self.registry))
+        if self.query not in SHIPPED_SECTORS and not Path(self.query).suffix:
+            raise ConfigError(f"The query '{self.query}' is neither one of {', '.join(SHIPPED_SECTORS)} nor a SQL file")
         if self.registry_format not in REGISTRY_FORMATS:
             raise ConfigError(f"The registry format must be one of {', '.join(REGISTRY_FORMATS)}")
 

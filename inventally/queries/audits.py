@@ -10,40 +10,64 @@ from inventally.queries.inputs import Inputs
 
 
 def selection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row that each shipped sector loses between its extract and its counted records."""
+    """Every row that each shipped sector loses between its extract and its counted records.
+
+    Extract rows divide into bad numbers, null dates, duplicates and keys. Linked rows divide into bad shares,
+    bad years and counted rows.
+    """
     inputs = Inputs(spark, data_dir)
     return quality.selection_funnel(inputs.publications, inputs.records())
 
 
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ICT patents whose documents disagree on date or group, so that the choice among them decides the counts."""
+    """ICT patents whose documents disagree on date or group, so that the choice among them decides the counts.
+
+    Each row shows the range of the dates and the number of groups beside the values that the key kept.
+    """
     return quality.key_conflicts(ict_extract(Inputs(spark, data_dir).publications), "ict_category")
 
 
 def share_sum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Patents whose shares do not add up to one, and so are over- or under-credited in every count."""
+    """Patents whose shares do not add up to one, and so are over- or under-credited in every count.
+
+    Only positive shares are summed, and a sum within a thousandth of one passes.
+    """
     return quality.share_sum_audit(Inputs(spark, data_dir).records())
 
 
 def registry_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registry patents that no international publication gives a key for, and why."""
+    """Registry patents that no international publication gives a key for, and why.
+
+    The ``reason`` is ``null_date``, ``other_authority``, ``spelling`` (case or padding) or
+    ``no_publication``.
+    """
     inputs = Inputs(spark, data_dir)
     return quality.registry_orphans(inputs.publications, inputs.records())
 
 
 def unmatched_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registry numbers proposed for unmatched patents by way of their international application numbers."""
+    """Registry numbers proposed for unmatched patents by way of their international application numbers.
+
+    Every unmatched patent has a row. It gets a proposal only if exactly one registry patent qualifies.
+    """
     inputs = Inputs(spark, data_dir)
     return quality.unmatched_key_repair(inputs.publications, inputs.registry)
 
 
 def country_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inventor countries on biotechnology publications against those in the registry."""
+    """The inventor countries on biotechnology publications against those in the registry.
+
+    For each country, the matched patents that name it in both sources or in only one. UK is read as GB.
+    """
     inputs = Inputs(spark, data_dir)
     return quality.country_source_agreement(biotech_extract(inputs.publications), inputs.records())
 
 
 def biotech_dropped_credit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the biotechnology counts lose by needing an inventor country and by reading NA as missing."""
+    """What the biotechnology counts lose by needing an inventor country and by reading NA as missing.
+
+    The inclusive counts choose their keys among more documents, so a patent can change year and a cell can
+    fall.
+    """
     inputs = Inputs(spark, data_dir)
     return quality.biotech_dropped_credit(inputs.publications, inputs.registry)

@@ -14,118 +14,188 @@ from inventally.queries.reports import PUBLISHED_YEARS
 
 
 def counting_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fractional counts beside whole counts, rescaled counts and international co-inventions."""
+    """Fractional counts beside whole counts, rescaled counts and international co-inventions.
+
+    Whole counts give each of a patent's countries a full patent. Rescaled counts make each patent's shares
+    add up to one. International patents have inventors in two countries or more.
+    """
     return weighting.counting_method_comparison(Inputs(spark, data_dir).stakes(*SHIPPED_SECTORS))
 
 
 def ict_split_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ICT counts that divide a patent among all its groups."""
+    """ICT counts that divide a patent among all its groups.
+
+    The standard counts favour low-numbered groups. Here the groups get equal parts, with the same total.
+    """
     inputs = Inputs(spark, data_dir)
     return weighting.split_group_counts(inputs.publications, inputs.records())
 
 
 def biotech_intensity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Biotechnology counts weighted by how much of each patent's classification is biotechnology."""
+    """Biotechnology counts weighted by how much of each patent's classification is biotechnology.
+
+    ``core_patents`` are those that are biotechnology throughout; the gap to the plain count is the marginal
+    ones.
+    """
     inputs = Inputs(spark, data_dir)
     return weighting.intensity_counts(inputs.publications, inputs.records())
 
 
 def subclass_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fractional counts for every IPC subclass at once."""
+    """Fractional counts for every IPC subclass at once.
+
+    A patent is divided equally among its subclasses, or goes to ``none``, so the subclasses add up to the
+    total.
+    """
     inputs = Inputs(spark, data_dir)
     return weighting.subclass_counts(inputs.publications, inputs.records())
 
 
 def multi_office_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of the patents that went on to national offices, and to all three major ones."""
+    """Counts of the patents that went on to national offices, and to all three major ones.
+
+    Filing abroad is costly, so these are the more valuable patents. The major offices are US, EP and JP.
+    """
     inputs = Inputs(spark, data_dir)
     return weighting.multi_office_counts(inputs.publications, inputs.records(), inputs.keys(*TECHNOLOGY_SECTORS))
 
 
 def gap_filled_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both sectors' counts with the patents that the registry lacks credited from their publications."""
+    """Both sectors' counts with the patents that the registry lacks credited from their publications.
+
+    ``filled_patents`` is the part of a count that came this way. It is largest in the years that the registry
+    has not yet reached.
+    """
     inputs = Inputs(spark, data_dir)
     return weighting.gap_filled_counts(inputs.publications, inputs.records(), inputs.keys(*TECHNOLOGY_SECTORS))
 
 
 def specialization_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each country specialises in biotechnology and in each ICT group, by five-year period."""
+    """How strongly each country specialises in biotechnology and in each ICT group, by five-year period.
+
+    ``advantage`` is the country's share of the field over its share of all patents; above 1 is a
+    specialisation.
+    """
     stakes = Inputs(spark, data_dir).stakes(*SHIPPED_SECTORS)
     counts = fractional_counts(stakes, by=["sector", "ict_category"])
     return trends.specialization_index(counts.withColumn("field", F.concat_ws("_", "sector", "ict_category")), ALL)
 
 
 def growth_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gap-free country panel of both sectors from 1985 to 2023, with growth and running totals."""
+    """A gap-free country panel of both sectors from 1985 to 2023, with growth and running totals.
+
+    Years without patents show 0, so that growth and the three-year mean always refer to calendar years.
+    """
     counts = Inputs(spark, data_dir).counts_by_sector(*TECHNOLOGY_SECTORS)
     return trends.growth_series(counts, PUBLISHED_YEARS.start_year, PUBLISHED_YEARS.end_year)
 
 
 def yearly_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten leading countries of each sector and year."""
+    """The ten leading countries of each sector and year.
+
+    ``previous_rank`` is the place in the calendar year before, even if that was outside the ten.
+    """
     return trends.yearly_top_countries(Inputs(spark, data_dir).counts_by_sector(*SHIPPED_SECTORS))
 
 
 def ict_counts_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ICT patents for every subtotal over group, bloc and filing year."""
+    """ICT patents for every subtotal over group, bloc and filing year.
+
+    A summed-over dimension shows -1 or ``World``. ``n_patents`` counts whole patents, and so does not add up
+    across blocs.
+    """
     return trends.counts_cube(Inputs(spark, data_dir).stakes(ICT), "ict_category")
 
 
 def custom_bloc_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly patents and world shares of the users' own blocs."""
+    """Yearly patents and world shares of the users' own blocs.
+
+    A country counts towards a bloc in the years of its membership. Blocs may overlap, so their shares need
+    not add up to one.
+    """
     inputs = Inputs(spark, data_dir)
     return trends.custom_bloc_series(inputs.counts(ALL), inputs.bloc_members)
 
 
 def country_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's trend of 2010 to 2021, projected over the still incomplete years 2022 to 2024."""
+    """Each country's trend of 2010 to 2021, projected over the still incomplete years 2022 to 2024.
+
+    The trend is exponential. ``observed_patents`` stands beside the forecast and plays no part in it.
+    """
     counts = Inputs(spark, data_dir).counts_by_sector(*SHIPPED_SECTORS)
     return trends.trend_forecast(counts, fit_from=2010, fit_to=2021, forecast_years=(2022, 2023, 2024))
 
 
 def regional_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both sectors' counts by the inventors' larger region."""
+    """Both sectors' counts by the inventors' larger region.
+
+    An address on a border is shared among its regions, and ``unknown`` takes those that cannot be placed.
+    """
     inputs = Inputs(spark, data_dir)
     return regions.regional_counts(inputs.registry, inputs.keys(*TECHNOLOGY_SECTORS), inputs.inventor_regions)
 
 
 def region_complexity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's technological fitness, from how many specialities it has and how exclusive they are."""
+    """Each region's technological fitness, from how many specialities it has and how exclusive they are.
+
+    A speciality is a subclass in which the region has at least its expected number of patents. Fitness
+    averages 1.
+    """
     inputs = Inputs(spark, data_dir)
     patents = patent_subclasses(inputs.publications)
     return regions.region_fitness(regions.region_specialities(inputs.registry, patents, inputs.inventor_regions))
 
 
 def coinvention_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Patents invented jointly by each pair of countries, per sector and year."""
+    """Patents invented jointly by each pair of countries, per sector and year.
+
+    ``n_patents`` counts a patent once per pair, and ``pair_weight`` is larger the more evenly the two share
+    it.
+    """
     inputs = Inputs(spark, data_dir)
     return collaboration.coinvention_pairs(inputs.records(), inputs.keys(*SHIPPED_SECTORS))
 
 
 def top_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty leading applicants of each sector."""
+    """The twenty leading applicants of each sector.
+
+    A jointly owned patent is divided equally. Names count as one if they differ only in case or padding.
+    """
     inputs = Inputs(spark, data_dir)
     return collaboration.top_applicants(inputs.publications, inputs.keys(*SHIPPED_SECTORS))
 
 
 def ownership_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both sectors' patents by the country where they were invented and the country that owns them."""
+    """Both sectors' patents by the country where they were invented and the country that owns them.
+
+    Several owner countries get equal parts, and ``unknown`` takes the patents without any.
+    """
     inputs = Inputs(spark, data_dir)
     return collaboration.ownership_flows(inputs.publications, inputs.records(), inputs.keys(*TECHNOLOGY_SECTORS))
 
 
 def approx_distinct_inventors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of different inventors per sector and country, yearly and over all years."""
+    """The estimated number of different inventors per sector and country, yearly and over all years.
+
+    An inventor is an exact pair of name and address, and year -1 stands for all years. The standard error is
+    under one percent.
+    """
     inputs = Inputs(spark, data_dir)
     return estimates.distinct_inventors(inputs.registry, inputs.keys(*SHIPPED_SECTORS))
 
 
 def approx_publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantiles of the delay from filing to publication, which show the years that are still incomplete."""
+    """Quantiles of the delay from filing to publication, which show the years that are still incomplete.
+
+    The median, 90th and 99th percentile in days, for each authority and filing year. They are in fact exact.
+    """
     return estimates.publication_lag(Inputs(spark, data_dir).publications)
 
 
 def sampled_counts_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The blocs' ICT totals estimated from a tenth of the patents."""
+    """The blocs' ICT totals estimated from a tenth of the patents.
+
+    Patents are drawn by a hash of their number, so the same patents always give the same estimate.
+    """
     inputs = Inputs(spark, data_dir)
     return estimates.sampled_bloc_totals(inputs.records(), inputs.keys(ICT))

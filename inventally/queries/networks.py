@@ -12,7 +12,11 @@ from inventally.sources.scratch import materialize
 
 
 def citation_weighted_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both sectors' counts, weighted by the citations that each patent receives within five years."""
+    """Both sectors' counts, weighted by the citations that each patent receives within five years.
+
+    ``fractional_citations`` multiplies each share by those citations, and ``cited_patents`` counts only the
+    patents that have any.
+    """
     inputs = Inputs(spark, data_dir)
     keys = materialize(inputs.keys(*SHIPPED_SECTORS).select("sector", "pct_nbr", "filing_year"), "keys")
     patents, sectors = keys.where(F.col("sector") == ALL), keys.where(F.col("sector") != ALL)
@@ -20,39 +24,60 @@ def citation_weighted_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def citation_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Knowledge flows: citations between the inventor countries of the citing and the cited patent."""
+    """Knowledge flows: citations between the inventor countries of the citing and the cited patent.
+
+    ``fractional_citations`` weighs a citation by the product of the two countries' stakes.
+    """
     inputs = Inputs(spark, data_dir)
     return citations.citation_flows(inputs.publications, inputs.records(), inputs.keys(ALL))
 
 
 def citation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every patent's influence, where citations from influential patents weigh more."""
+    """Every patent's influence, where citations from influential patents weigh more.
+
+    The ``score`` is PageRank after twenty iterations, with damping 0.85 and a mean of 1.
+    """
     inputs = Inputs(spark, data_dir)
     return citations.citation_rank(inputs.publications, inputs.keys(ALL))
 
 
 def biotech_citation_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every patent's fewest citation steps back to a biotechnology patent."""
+    """Every patent's fewest citation steps back to a biotechnology patent.
+
+    Biotechnology patents have 0 ``hops``, and patents whose citations never lead to one have null.
+    """
     inputs = Inputs(spark, data_dir)
     return citations.citation_distance(inputs.publications, inputs.keys(ALL), inputs.keys(BIOTECH))
 
 
 def patent_originality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How varied the technologies are that each patent cites, and those that cite it."""
+    """How varied the technologies are that each patent cites, and those that cite it.
+
+    Both figures run from 0, for a single subclass, towards 1. They are null without such citations.
+    """
     return citations.patent_originality(Inputs(spark, data_dir).publications)
 
 
 def patent_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Patents grouped into families by shared priority filings."""
+    """Patents grouped into families by shared priority filings.
+
+    Chains of any length count. Each patent gets its family's smallest number, size and first filing year.
+    """
     return networks.patent_families(Inputs(spark, data_dir).publications).drop("filing_year")
 
 
 def family_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fractional counts of inventions rather than patents: every family once, in the year of its first filing."""
+    """Fractional counts of inventions rather than patents: every family once, in the year of its first filing.
+
+    ``fractional_patents`` beside ``fractional_families`` shows who files one invention many times.
+    """
     inputs = Inputs(spark, data_dir)
     return networks.family_counts(networks.patent_families(inputs.publications), inputs.records())
 
 
 def inventor_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Patents grouped into networks by shared inventors, with the countries that each network spans."""
+    """Patents grouped into networks by shared inventors, with the countries that each network spans.
+
+    Names and addresses must be exactly equal; ``inventor_disambiguation`` relaxes that.
+    """
     return networks.inventor_networks(Inputs(spark, data_dir).registry)

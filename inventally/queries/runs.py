@@ -23,25 +23,39 @@ _SECTORS = {BIOTECH: {"query": BIOTECH}, ICT: {"query": ICT, "category_column":
 
 
 def biotech_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fractional biotechnology patents by inventor country and filing year, with every stage saved."""
+    """Fractional biotechnology patents by inventor country and filing year, with every stage saved.
+
+    This is the main job. It selects the sector, keeps one key per patent, links the registry's records to the
+    keys and sums their positive shares. The result is the counts file as read back.
+    """
     return Inputs(spark, data_dir).run(BIOTECH).counts()
 
 
 def ict_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fractional ICT patents for each of the thirteen groups, and as group 0 for the whole sector."""
+    """Fractional ICT patents for each of the thirteen groups, and as group 0 for the whole sector.
+
+    A patent goes wholly to one group, so within a country and year the groups add up to group 0.
+    """
     run = Inputs(spark, data_dir).run(ICT, category_column="ict_category")
     return _total_and_categories(run, "ict_category", WHOLE_SECTOR)
 
 
 def custom_sql_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run for a sector defined in a SQL file, here clean energy, in total and by its text category."""
+    """The run for a sector defined in a SQL file, here clean energy, in total and by its text category.
+
+    ``scope`` is ``total`` or a category. Patents without a category appear only in the total.
+    """
     with as_file(files("inventally") / "examples" / "clean_energy.sql") as query:
         run = Inputs(spark, data_dir).run("clean_energy", query=str(query), category_column="energy_class")
     return _total_and_categories(run, "scope", "total")
 
 
 def configured_sectors_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts of both shipped sectors, run together from one configuration."""
+    """The counts of both shipped sectors, run together from one configuration.
+
+    Each sector has its own folders, and they share one pass over the registry. Category 0 is a whole sector,
+    and a patent that belongs to both sectors counts fully in each.
+    """
     counts = [
         _total_and_categories(run, "ict_category", WHOLE_SECTOR).select(F.lit(sector).alias("sector"), "*")
         for sector, run in _run_both_sectors(spark, data_dir).items()
@@ -50,7 +64,10 @@ def configured_sectors_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers of keys, registry rows and category outputs that each sector's manifest records."""
+    """The numbers of keys, registry rows and category outputs that each sector's manifest records.
+
+    Unmatched keys and uncounted rows are included, so that the figures can be held against the saved stages.
+    """
     paths = [run.manifest_path for run in _run_both_sectors(spark, data_dir).values()]
     schema = "sector string, n_pct_unique bigint, n_registry_rows_kept bigint, categories map<string, string>"
     manifests = spark.read.json(paths, schema, multiLine=True)
@@ -58,7 +75,11 @@ def run_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_registry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ICT run over a folder of delivered text files of differing layouts, with the rows behind each count."""
+    """The ICT run over a folder of delivered text files of differing layouts, with the rows behind each count.
+
+    The archived lines are first restored as files. All files count side by side; see
+    ``registry_delivery_merge`` for letting later ones replace earlier ones.
+    """
     inputs = Inputs(spark, data_dir)
     folder = scratch_folder(spark, "delivered-files")
     restore_deliveries(inputs.registry_lines, folder)
@@ -67,7 +88,10 @@ def text_registry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resumed_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts of all international patents, from a run that stops after its keys and is then resumed."""
+    """The counts of all international patents, from a run that stops after its keys and is then resumed.
+
+    The second attempt finds the extract and the keys complete, and saves only the linked rows and the counts.
+    """
     settings = Inputs(spark, data_dir).settings(ALL)
     run_sector(spark, settings, until=KEYS)
     return run_sector(spark, settings, resume=True).counts()

@@ -14,29 +14,46 @@ from inventally.sources.scratch import scratch_folder
 
 
 def rule_sector_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The publications of every sector in the rule table, each with its deciding rule and category."""
+    """The publications of every sector in the rule table, each with its deciding rule and category.
+
+    A publication has a row for every sector that it falls in. An exclusion stops one code, not the
+    publication.
+    """
     inputs = Inputs(spark, data_dir)
     return rules.rule_sector_extract(inputs.publications, inputs.sector_rules)
 
 
 def rule_sectors_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fractional counts of all sectors in the rule table, written under their own names."""
+    """Fractional counts of all sectors in the rule table, written under their own names.
+
+    Keys, links and counts follow the main job's conventions, and no sector's rules affect another's counts.
+    """
     return _rule_run(spark, data_dir).write_counts(scratch_folder(spark, "rule-run"))
 
 
 def category_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fractional counts of every category in the rule table, written under names made safe for files."""
+    """Fractional counts of every category in the rule table, written under names made safe for files.
+
+    Categories whose names give the same ``slug`` share a folder, but keep their own rows.
+    """
     return _rule_run(spark, data_dir).write_categories(scratch_folder(spark, "rule-run"))
 
 
 def rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each rule matches and decides, to find the dead and the shadowed ones."""
+    """How much each rule matches and decides, to find the dead and the shadowed ones.
+
+    ``n_codes`` and ``n_publications`` count plain matches; ``n_decided`` counts the publications to which the
+    rule gave their category.
+    """
     inputs = Inputs(spark, data_dir)
     return rules.rule_usage(inputs.publications, inputs.sector_rules)
 
 
 def sector_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The patents shared by each two sectors, shipped or ``user:`` defined, which adding totals would count twice."""
+    """The patents shared by each two sectors, shipped or ``user:`` defined, which adding totals would count twice.
+
+    A row for each pair with a patent in common, with both sizes and the Jaccard index.
+    """
     inputs = Inputs(spark, data_dir)
     shipped = sector_members(inputs.publications, TECHNOLOGY_SECTORS)
     own = rules.rule_sector_members(inputs.publications, inputs.sector_rules)
@@ -44,22 +61,36 @@ def sector_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ict_strict_prefix_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many publications would change ICT group if loose prefixes were read as whole main groups."""
+    """How many publications would change ICT group if loose prefixes were read as whole main groups.
+
+    The prefix ``1`` also takes main groups 10 to 19, so some rules shadow later ones. A row for each pair of
+    a present and a strict group, where 0 is none.
+    """
     return classification.strict_prefix_impact(Inputs(spark, data_dir).publications)
 
 
 def biotech_code_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Codes outside the biotechnology rules that mostly occur on biotechnology patents."""
+    """Codes outside the biotechnology rules that mostly occur on biotechnology patents.
+
+    ``confidence`` is the biotechnology fraction of a code's patents, and ``lift`` compares it with that
+    fraction among all patents.
+    """
     return classification.code_suggestions(Inputs(spark, data_dir).publications)
 
 
 def approx_frequent_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most used codes that neither shipped sector covers."""
+    """The most used codes that neither shipped sector covers.
+
+    These are the codes with at least 0.2 percent of the uncovered entries. The counts are in fact exact.
+    """
     return classification.frequent_uncovered_codes(Inputs(spark, data_dir).publications)
 
 
 def subclass_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which subclasses are combined on the same patent, and how much more often than by chance."""
+    """Which subclasses are combined on the same patent, and how much more often than by chance.
+
+    A row for each pair that occurs, with the first filing year in which it did.
+    """
     return classification.subclass_cooccurrence(Inputs(spark, data_dir).publications)
 
 

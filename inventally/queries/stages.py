@@ -16,44 +16,70 @@ from inventally.sources.scratch import scratch_folder
 
 
 def biotech_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """International biotechnology publications with code counts, once per inventor country, saved as Parquet."""
+    """International biotechnology publications with code counts, once per inventor country, saved as Parquet.
+
+    ``total_ipc_count`` counts different codes and ``matched_ipc_count`` the entries that match a rule,
+    repeats included. A publication without an inventor country is left out.
+    """
     extract = sectors.biotech_extract(Inputs(spark, data_dir).publications)
     return stage_parquet(extract, scratch_folder(spark, "biotech-extract"))
 
 
 def ict_code_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every classification code in use with its ICT group, if any, and its number of occurrences."""
+    """Every classification code in use with its ICT group, if any, and its number of occurrences.
+
+    Every spelling of a code has its own row, which shows those that the rules miss.
+    """
     return code_groups_in_use(Inputs(spark, data_dir).publications)
 
 
 def ict_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """International ICT publications with their primary group, saved as Parquet."""
+    """International ICT publications with their primary group, saved as Parquet.
+
+    Each code goes to the first group that takes it, and the publication to the lowest of those groups.
+    """
     extract = sectors.ict_extract(Inputs(spark, data_dir).publications)
     return stage_parquet(extract, scratch_folder(spark, "ict-extract"))
 
 
 def normalized_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every publication's number beside the registry's form of it."""
+    """Every publication's number beside the registry's form of it.
+
+    ``pct_nbr`` is null where too little of the number remains to name a patent.
+    """
     return with_patent_number(Inputs(spark, data_dir).publications.select("publication_number"))
 
 
 def sector_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One key per shipped sector and patent, saved as a CSV output for each sector."""
+    """One key per shipped sector and patent, saved as a CSV output for each sector.
+
+    Of a patent's dated documents in the sector, the one with the smallest number gives the date and the
+    group. So a patent can have different dates in different sectors.
+    """
     return sink_csv(Inputs(spark, data_dir).keys(*SHIPPED_SECTORS), scratch_folder(spark, "keys"), ["sector"])
 
 
 def registry_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of all delivered text files, with rejected files and lines reported."""
+    """The rows of all delivered text files, with rejected files and lines reported.
+
+    Each file's header decides its separator and where the three columns stand. Values stay raw text.
+    """
     return load_deliveries(Inputs(spark, data_dir).registry_lines, scratch_folder(spark, "deliveries"))
 
 
 def registry_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry's rows that have a patent number and a country, with shares as numbers."""
+    """The registry's rows that have a patent number and a country, with shares as numbers.
+
+    A share that is no plain decimal number becomes null, and its row stays. So do repeated rows.
+    """
     return Inputs(spark, data_dir).records()
 
 
 def linked_inventors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry records of each shipped sector with their patent's date and category, saved as Parquet."""
+    """The registry records of each shipped sector with their patent's date and category, saved as Parquet.
+
+    ``counted`` marks the rows that enter the counts: those with a positive share and a filing year.
+    """
     inputs = Inputs(spark, data_dir)
     linked = link_inventors(inputs.records(), inputs.keys(*SHIPPED_SECTORS)).select(
         "sector", "pct_nbr", "ctry_code", "inv_share", "filing_date", "filing_year", "ict_category", "counted"

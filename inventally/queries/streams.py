@@ -26,25 +26,37 @@ REPLAY_BATCHES = 2
 
 
 def stream_registry_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every delivered file exactly once, and return the account of each."""
+    """Load every delivered file exactly once, and return the account of each.
+
+    A file's lines divide into the empty, the rejected, those without a patent or a country, and the loaded.
+    """
     job = RegistryIngestStream(spark, scratch_folder(spark, "ingest"))
     return _replay(job, _files(Inputs(spark, data_dir))).drop("missing_columns")
 
 
 def stream_ict_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's ICT publications, classified as they arrive."""
+    """The feed's ICT publications, classified as they arrive.
+
+    Each change appears once, however often it is delivered. Later changes take nothing back.
+    """
     return _replay(IctExtractStream(spark, scratch_folder(spark, "ict-extract")), _changes(Inputs(spark, data_dir)))
 
 
 def stream_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The patents in the feed that the stored key list lacks."""
+    """The patents in the feed that the stored key list lacks.
+
+    Each has the values of its earliest change, even if that arrived last, and its number of changes.
+    """
     inputs = Inputs(spark, data_dir)
     known = materialize(inputs.keys(ALL).select("pct_nbr"), "keys")
     return _replay(NewKeysStream(spark, scratch_folder(spark, "new-keys"), known), _changes(inputs))
 
 
 def stream_fractional_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both sectors' counts, kept up to date while the registry's rows stream in."""
+    """Both sectors' counts, kept up to date while the registry's rows stream in.
+
+    Once all rows have arrived, they equal those of the main job.
+    """
     inputs = Inputs(spark, data_dir)
     keys = materialize(inputs.keys(*TECHNOLOGY_SECTORS).select("sector", "pct_nbr", "filing_year"), "keys")
     batches = split_in_order(inputs.registry.select(*REGISTRY_COLUMNS), F.hash(*REGISTRY_COLUMNS), REPLAY_BATCHES)
@@ -52,17 +64,26 @@ def stream_fractional_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_weekly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's changes per week and type, and how many came late."""
+    """The feed's changes per week and type, and how many came late.
+
+    Weeks start on Monday in UTC. A change is late if it was received over a week after it was made.
+    """
     return _replay(WeeklyChangesStream(spark, scratch_folder(spark, "weeks")), _changes(Inputs(spark, data_dir)))
 
 
 def stream_live_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's live publications per ICT group, less those reclassified or withdrawn."""
+    """The feed's live publications per ICT group, less those reclassified or withdrawn.
+
+    Each number counts by its latest change. Group 0 holds the international publications outside ICT.
+    """
     return _replay(LiveGroupTotalsStream(spark, scratch_folder(spark, "totals")), _changes(Inputs(spark, data_dir)))
 
 
 def stream_match_wait(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every published patent, the registry rows delivered within ninety days, and the wait for the first."""
+    """For every published patent, the registry rows delivered within ninety days, and the wait for the first.
+
+    There is a row for each change. One without a delivery in time has 0 rows and no ``wait_hours``.
+    """
     inputs = Inputs(spark, data_dir)
     return _replay(MatchWaitStream(spark, scratch_folder(spark, "matches")), _changes(inputs), _files(inputs))
 

@@ -24,17 +24,28 @@ REFRESH_BATCHES = 3
 
 
 def publication_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the publications by authority, quarantine unusable rows, and account for every destination."""
+    """Store the publications by authority, quarantine unusable rows, and account for every destination.
+
+    A destination is an authority, ``no_number`` or ``bad_authority``. The figures are measured on what was
+    written, and their rows add up to the input's.
+    """
     return summarize_load(load_publications(Inputs(spark, data_dir).publications, scratch_folder(spark, "load")))
 
 
 def registry_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the raw registry by validation status, and count the rows of each."""
+    """Store the raw registry by validation status, and count the rows of each.
+
+    Rows that can never be counted are ``quarantined``. Odd keys, odd countries and shares above one are only
+    flagged, because the counts do use them.
+    """
     return summarize_validation(load_registry(Inputs(spark, data_dir).registry, scratch_folder(spark, "load")))
 
 
 def publication_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into the stored publications, and list the merged table with its lists as text."""
+    """Merge the feed into the stored publications, and list the merged table with its lists as text.
+
+    A number's latest change replaces all its rows. ``change_id`` is null in the rows that no change touched.
+    """
     inputs = Inputs(spark, data_dir)
     store = PublicationStore(inputs.publications, scratch_folder(spark, "publications"))
     store.merge(inputs.publication_changes)
@@ -49,7 +60,10 @@ def publication_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_delivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all deliveries into the stored registry, replacing each delivered patent's whole set of records."""
+    """Merge all deliveries into the stored registry, replacing each delivered patent's whole set of records.
+
+    Of several files with a patent, the last by name wins. ``file_name`` is null in the records that stayed.
+    """
     inputs = Inputs(spark, data_dir)
     store = RegistryStore(inputs.registry, scratch_folder(spark, "registry"))
     store.merge(inputs.registry_lines)
@@ -57,7 +71,10 @@ def registry_delivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_counts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The biotechnology counts after the whole feed is applied to a finished run, batch by batch."""
+    """The biotechnology counts after the whole feed is applied to a finished run, batch by batch.
+
+    They equal those of a new run over the merged publications, but no batch reads the publications again.
+    """
     inputs = Inputs(spark, data_dir)
     settings = inputs.settings(BIOTECH)
     run_sector(spark, settings)
@@ -68,7 +85,11 @@ def incremental_counts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counts_revision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ICT counts before and after the feed and the deliveries are merged in, cell by cell."""
+    """The ICT counts before and after the feed and the deliveries are merged in, cell by cell.
+
+    ``revision`` says whether a cell was added or removed, went up or down, or stayed the same. This shows how
+    firm published figures are.
+    """
     inputs = Inputs(spark, data_dir)
 
     def merged_keys() -> DataFrame:

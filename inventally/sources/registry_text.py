@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inventally.functions.text import folder_name
-from inventally.operators.deliveries import parse_lines
-from inventally.operators.joins import lookup_join
 from inventally.schemas import REGISTRY_COLUMNS, require_columns
 from inventally.session import partitions_for
-from inventally.sources.scratch import Workspace
 
 
 def scan_registry(spark: SparkSession, path: str, separator: str = "\t", multi_line: bool = False) -> DataFrame:
@@ -21,7 +18,8 @@ def scan_registry(spark: SparkSession, path: str, separator: str = "\t", multi_l
     """
     options = {"sep": separator, "header": True, "escape": '"', "enforceSchema": False, "multiLine": multi_line}
     text = spark.read.options(**options).csv(path)
-    return require_columns(text, REGISTRY_COLUMNS, f"The registry {path}").select(*REGISTRY_COLUMNS)
+    require_columns(text, REGISTRY_COLUMNS, f"The registry {path}, split at {separator!r},")
+    return text.select(*REGISTRY_COLUMNS)
 
 
 def export_registry(registry: DataFrame, path: str, separator: str = "\t") -> None:
@@ -44,27 +42,6 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return located_lines(spark.read.text(path, recursiveFileLookup=True))
 
 
-def parse_text_lines(lines: DataFrame, workspace: Workspace) -> DataFrame:
-    """``deliveries.parse_lines`` for ``located_lines``, which have no line numbers yet.
-
-    A block is read in order by one task, so its lines get consecutive ids. Adding the sizes of the
-    file's earlier blocks turns these into line numbers without bringing a file together.
-    """
-    lines = lines.withColumn("line_id", F.monotonically_increasing_id())
-    first_lines = F.min_by("line_text", "line_id").alias("line_text")
-    headers = workspace.save(lines.where(F.col("block") == 0).groupBy("file_name").agg(first_lines))
-    parsed = workspace.save(parse_lines(lines, headers))
-
-    lines_before = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block")) - F.col("n_lines")
-    offsets = workspace.save(
-        parsed.groupBy("file_name", "block")
-        .agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_id"))
-        .select("file_name", "block", (lines_before + 1 - F.col("first_id")).alias("offset"))
-    )
-    numbered = lookup_join(parsed, offsets, ["file_name", "block"])
-    return numbered.withColumn("line_no", F.col("line_id") + F.col("offset")).drop("block", "line_id", "offset")
-
-
 def restore_deliveries(lines: DataFrame, path: str, lines_per_part: int | None = None) -> None:
     """Write an archive of lines (``file_name``, ``line_no``, ``line_text``) to a new folder as text files.
 

@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from inventally.joins import SALT, find_hot_keys, salt_lookup, salt_rows, spread_join
 from inventally.operators.deliveries import delivered_rows, parse_lines
-from inventally.operators.joins import SALT, find_hot_keys, salt_lookup, salt_rows, spread_join
 from inventally.operators.keys import patent_documents
 from inventally.operators.merging import is_deletion
 from inventally.operators.registry import filter_registry_nulls

@@ -121,7 +121,7 @@ class LiveGroupTotalsStream(StreamJob):
 
     def write(self, batch: DataFrame, draft: Draft) -> None:
         state = F.struct("changed_at", "change_id", "ict_category")
-        logged = draft.read("states") if "states" in draft else batch.limit(0)
+        logged = draft.read("states") if "states" in draft else batch.where("false")
         before = (
             logged.join(batch.select("publication_number").distinct(), "publication_number", "left_semi")
             .groupBy("publication_number")

@@ -8,10 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inventally.operators.counting import CELL, credited_stakes, fractional_counts
-from inventally.operators.deliveries import delivered_rows, file_accounts, parse_lines, rejected_lines
+from inventally.operators.deliveries import (
+    delivered_rows,
+    file_accounts,
+    parse_lines,
+    parse_text_lines,
+    rejected_lines,
+)
 from inventally.operators.registry import clean_registry
 from inventally.session import concurrently
-from inventally.sources.registry_text import located_lines, parse_text_lines
+from inventally.sources.registry_text import located_lines
 from inventally.sources.scratch import Workspace
 from inventally.sources.tables import STORED_ROWS
 from inventally.sources.versions import Draft

@@ -4,7 +4,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from inventally.operators.joins import BROADCAST_SETTING, find_hot_keys, lookup_join, materialize_keyed, spread_join
+from inventally.joins import BROADCAST_SETTING, find_hot_keys, lookup_join, materialize_keyed, spread_join
 from inventally.session import session_settings
 from tests.comparing import assert_same_rows, plan_of
 

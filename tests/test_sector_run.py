@@ -179,6 +179,7 @@ def test_settings_come_from_the_sector_then_the_defaults_then_the_library():
         ({}, None, "no sectors"),
         ({"a": {}}, None, "'a' has no query"),
         ({"a": {"query": "ict"}, "b": {"query": "ict"}}, "c", "Unknown sector 'c'.* a, b"),
+        ({"a": {"query": "nano"}}, None, "neither one of biotech, ict, all nor a SQL file"),
         ({"a": {"query": "ict", "seperator": "|"}}, None, "seperator"),
         ({"a": {"query": "ict", "registry_format": "xml"}}, None, "registry format"),
         ({name: {"query": "ict", "out_dir": "same"} for name in "ab"}, None, "same out_dir"),

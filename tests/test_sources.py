@@ -1,6 +1,7 @@
 """Readers and writers: what is written comes back, and what is malformed is refused."""
 
 import os
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,12 +9,18 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from inventally.operators.deliveries import delivered_rows, parse_lines, rejected_files, rejected_lines
+from inventally.operators.deliveries import (
+    delivered_rows,
+    parse_lines,
+    parse_text_lines,
+    rejected_files,
+    rejected_lines,
+)
 from inventally.schemas import REGISTRY_COLUMNS, SchemaError
 from inventally.session import session_settings
 from inventally.sources import versions
 from inventally.sources.files import scan_counts_csv, sink_by_category, sink_csv
-from inventally.sources.registry_text import parse_text_lines, restore_deliveries, scan_registry, scan_text_lines
+from inventally.sources.registry_text import restore_deliveries, scan_registry, scan_text_lines
 from inventally.sources.scratch import CHECKPOINT_SETTING, Workspace, materialize, shared_folder
 from inventally.sources.sql_files import sql_source
 from inventally.sources.tables import PatentTables, scan_table, source_state
@@ -117,14 +124,24 @@ def test_scratch_tables_lie_in_the_shared_folder_and_a_workspace_removes_only_it
     kept = materialize(spark.range(3), "kept")
     with Workspace(spark, "passing") as workspace:
         passing = file_of(workspace.save(spark.range(3)))
-        assert passing.is_relative_to(spark.conf.get(CHECKPOINT_SETTING))
+        assert passing.is_relative_to(shared_folder(spark).removeprefix("file:"))
     assert file_of(kept).exists() and not passing.exists()
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
+def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(cluster)
+    cluster.conf[CHECKPOINT_SETTING] = "hdfs:///scratch"
+    assert shared_folder(cluster) == "hdfs:///scratch"
+
+
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(master="local[4]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    local = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_folder(local) == shared_folder(local) == str(next(tmp_path.iterdir()))
 
 
 def test_a_version_takes_effect_whole_or_not_at_all(spark, tmp_path):

@@ -1,10 +1,13 @@
 """Loading, merging and refreshing: neither order, repeats nor a stop may change the outcome."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
-from inventally.operators.joins import BROADCAST_SETTING
-from inventally.plans.loading import load_publications, load_registry
+from inventally.joins import BROADCAST_SETTING
+from inventally.operators.counting import credited_stakes, fractional_counts
+from inventally.plans.loading import load_publications, load_registry, load_stakes
 from inventally.plans.refresh import CountsRefresh
 from inventally.plans.sector_run import run_sector
 from inventally.plans.settings import ConfigError
@@ -14,7 +17,7 @@ from inventally.schemas import PUBLICATIONS, SchemaError
 from inventally.session import session_settings
 from tests import example
 from tests.building import change, delivery, publication, record, table
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 
 HEADER = "pct_nbr|ctry_code|inv_share"
 
@@ -66,11 +69,23 @@ def test_the_last_file_by_name_replaces_a_patent_whenever_it_comes(spark, tmp_pa
     assert_same_rows(store.files().select("file_name", "accepted"), [("a", True), ("b", True), ("c", False)])
 
 
+def test_bucketed_stakes_give_the_same_counts_without_being_shuffled(spark, example_tables):
+    inputs = Inputs(spark, example_tables)
+    stakes = load_stakes(inputs.records(), "example_stakes")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        counts = fractional_counts(credited_stakes(stakes, inputs.keys("ict")))
+        # One shuffle chooses the keys, and one sums the counts.
+        assert plan_of(counts).count("hashpartitioning") == 2
+        assert_same_rows(counts, example.ICT_COUNTS)
+
+
 def test_a_refresh_adds_removes_and_redates_patents(spark, example_tables):
     settings = Inputs(spark, example_tables).settings("biotech")
     with pytest.raises(ConfigError, match="before refreshing"):
         CountsRefresh(spark, settings)
     run_sector(spark, settings)
+    with pytest.raises(ConfigError, match="have changed"):
+        CountsRefresh(spark, replace(settings, keep_namibia=True))
     refresh = CountsRefresh(spark, settings)
     assert_same_rows(refresh.counts(), example.BIOTECH_COUNTS)
 
