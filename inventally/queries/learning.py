@@ -14,32 +14,53 @@ from inventally.queries.inputs import Inputs
 
 
 def ict_group_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ICT groups predicted from titles, learnt from the coded patents filed before 2020."""
+    """ICT groups predicted from titles, learnt from the coded patents filed before 2020.
+
+    All other titled patents are returned, so those with a ``known_category`` show the accuracy. Group 0 is
+    not ICT.
+    """
     return predict_groups(titled_patents(Inputs(spark, data_dir).publications), train_before=2020)
 
 
 def inventor_country_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inventor countries predicted from name and address, learnt from the patents published before 2021."""
+    """Inventor countries predicted from name and address, learnt from the patents published before 2021.
+
+    All other records are returned, so those with a ``known_country`` show the accuracy.
+    """
     return impute_countries(Inputs(spark, data_dir).registry, train_before="WO2021")
 
 
 def technology_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twenty sectors derived from the patents' subclasses, as a check on hand-written rules."""
+    """Twenty sectors derived from the patents' subclasses, as a check on hand-written rules.
+
+    Every patent with a subclass gets its k-means cluster and its squared distance from that cluster's mean.
+    """
     return clusters.technology_clusters(patent_subclasses(Inputs(spark, data_dir).publications))
 
 
 def inventor_disambiguation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every registry record with an id for its person, despite initials, misspellings and changed addresses."""
+    """Every registry record with an id for its person, despite initials, misspellings and changed addresses.
+
+    Namesakes stay apart unless a street, an employer, a co-inventor or a town where the name is rare joins
+    them. Records without a name have no id.
+    """
     return inventors.disambiguate_inventors(Inputs(spark, data_dir).registry)
 
 
 def inventor_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's active inventors by filing year, with the first-timers and those who moved there."""
+    """Each country's active inventors by filing year, with the first-timers and those who moved there.
+
+    It counts the people of ``inventor_disambiguation``, so a new spelling does not make a new inventor.
+    """
     inputs = Inputs(spark, data_dir)
     return inventors.inventor_cohorts(inventors.disambiguate_inventors(inputs.registry), inputs.keys(ALL))
 
 
 def sector_title_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Themes found in both sectors' titles, with their fractional counts by country and year."""
+    """Themes found in both sectors' titles, with their fractional counts by country and year.
+
+    ``theme_words`` describes a theme, and theme -1 holds the patents whose titles say nothing. A sector's
+    themes add up to its standard counts.
+    """
     inputs = Inputs(spark, data_dir)
     return theme_counts(patent_themes(inputs.publications, inputs.keys(*TECHNOLOGY_SECTORS)), inputs.records())

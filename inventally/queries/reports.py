@@ -17,48 +17,77 @@ PUBLISHED_YEARS = ReportSettings(start_year=1985, end_year=2023)
 
 
 def report_bloc_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly biotechnology patents of the US, Japan, China, the UK, the EU27 and the rest, 1985 to 2023."""
+    """Yearly biotechnology patents of the US, Japan, China, the UK, the EU27 and the rest, 1985 to 2023.
+
+    A row for each year that has counts. The six bloc columns add up to that year's total.
+    """
     return _report(Inputs(spark, data_dir).counts(BIOTECH), SERIES, PUBLISHED_YEARS)
 
 
 def report_bloc_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bloc's share of the world's ICT patents in every year from 1980."""
+    """Each bloc's share of the world's ICT patents in every year from 1980.
+
+    Six rows for each year that has counts, the rest of the world among them.
+    """
     return _report(Inputs(spark, data_dir).counts(ICT), SHARES)
 
 
 def report_country_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All countries ranked by biotechnology patents, with their totals overall and since 2010."""
+    """All countries ranked by biotechnology patents, with their totals overall and since 2010.
+
+    Totals that agree to six decimals are ordered by country. ``first_year`` and ``last_year`` give the span
+    that the overall totals cover.
+    """
     return _report(Inputs(spark, data_dir).counts(BIOTECH), RANKING)
 
 
 def year_country_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ICT groups' counts summed into a full matrix of years by countries, returned cell by cell."""
+    """The ICT groups' counts summed into a full matrix of years by countries, returned cell by cell.
+
+    Every year that occurs has a cell for every country that occurs, with 0 where there is no count.
+    """
     return _report(fractional_counts_by_category(Inputs(spark, data_dir).stakes(ICT), "ict_category"), MATRIX)
 
 
 def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Biotechnology patents found and not found in the registry, by filing year."""
+    """Biotechnology patents found and not found in the registry, by filing year.
+
+    A patent is found if it has any linked record, whatever the share. Bad dates keep their first four
+    characters as a year, so that they show instead of vanishing.
+    """
     return DIAGNOSTICS["match_coverage"](Inputs(spark, data_dir).run(BIOTECH, until=LINKED))
 
 
 def recent_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ICT patents found and not found in the registry in the latest fifteen filing years, where it lags."""
+    """ICT patents found and not found in the registry in the latest fifteen filing years, where it lags.
+
+    A rising number of unmatched patents warns that the last years' counts are too low.
+    """
     return DIAGNOSTICS["recent_match_coverage"](Inputs(spark, data_dir).run(ICT, until=LINKED))
 
 
 def match_audit_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every biotechnology patent with each of its inventor records or flagged as unmatched, exported as CSV."""
+    """Every biotechnology patent with each of its inventor records or flagged as unmatched, exported as CSV.
+
+    Records with unusable shares stay in, since the export is for tracing why a patent counts as it does.
+    """
     run = Inputs(spark, data_dir).run(BIOTECH, until=LINKED)
     return run_diagnostics(run, ["match_audit"])["match_audit"]
 
 
 def country_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unweighted ICT inventor records per country code, largest first, to spot odd codes."""
+    """Unweighted ICT inventor records per country code, largest first, to spot odd codes.
+
+    Codes are taken as written, so lower-case and padded ones have rows of their own.
+    """
     return DIAGNOSTICS["country_row_counts"](Inputs(spark, data_dir).run(ICT, until=LINKED))
 
 
 def selected_country_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly biotechnology patents of CN, US, JP and UK side by side, as a plausibility check."""
+    """Yearly biotechnology patents of CN, US, JP and UK side by side, as a plausibility check.
+
+    Unlike in the bloc series, GB is not part of UK here. A country without a count in a year shows 0.
+    """
     return DIAGNOSTICS["selected_country_series"](Inputs(spark, data_dir).run(BIOTECH))
 
 
