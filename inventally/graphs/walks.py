@@ -9,27 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inventally.joins import SALT, hot_keys_in, key_sketch, salt_lookup, salt_rows
-from inventally.session import partitions_for, private_session
+from inventally.session import ITERATION_SETTINGS, partitions_for, private_session
 from inventally.sources.scratch import Workspace, materialize
 
 _STEPS_PER_WRITE = 5
 _WRITES_PER_COMPACTION = 16
 
-# Every step must get the same plan: it then meets the edges where they lie, shares its shuffle between the
-# next step and the output, and is compiled once.
-_FIXED_PLANS = {
-    "spark.sql.adaptive.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.constraintPropagation.enabled": "false",
-    "spark.sql.codegen.useIdInClassName": "false",
-}
-
 
 class _Walker(Workspace):
     """A workspace that keeps the edges partitioned by source, so that a step shuffles only what it sends."""
 
     def __init__(self, edges: DataFrame, label: str):
-        session = private_session(edges.sparkSession, _FIXED_PLANS)
+        session = private_session(edges.sparkSession, ITERATION_SETTINGS)
         super().__init__(session, label)
         saved, measures = self.save_measured(edges.select("source", "target"), sources=key_sketch("source"))
         session.conf.set("spark.sql.shuffle.partitions", partitions_for(session, measures["sources"].n_rows))

@@ -10,7 +10,8 @@ from inventally.functions.values import parse_share
 from inventally.joins import lookup_join
 from inventally.operators.counting import filter_positive_shares, filter_valid_year, fractional_counts
 from inventally.operators.registry import clean_registry
-from inventally.sources.scratch import materialize
+from inventally.session import ITERATION_SETTINGS, partitions_for, private_session
+from inventally.sources.scratch import materialize, measured
 
 UNKNOWN_REGION = "unknown"
 
@@ -76,11 +77,13 @@ def region_fitness(specialities: DataFrame, double_steps: int = 10) -> DataFrame
     region, subclass = Window.partitionBy("reg_code"), Window.partitionBy("subclass")
     complexity = 1 / F.sum(1 / F.col("score")).over(subclass)
     fitness = F.sum("score").over(region)
-    scores = specialities.withColumn("score", F.lit(1.0))
+    session = private_session(specialities.sparkSession, ITERATION_SETTINGS)
+    scores, size = measured(specialities.withColumn("score", F.lit(1.0)), n_rows=F.count("*"))
+    scores = materialize(scores, "specialities", session)
+    session.conf.set("spark.sql.shuffle.partitions", partitions_for(session, size.get["n_rows"]))
     for _ in range(double_steps):
         scores = scores.withColumn("score", complexity).withColumn("score", fitness)
-    return (
-        scores.groupBy("reg_code")
-        .agg(F.count("*").cast("int").alias("n_specialities"), F.max("score").alias("fitness"))
-        .withColumn("fitness", F.col("fitness") / F.avg("fitness").over(Window.partitionBy()))
-    )
+    measures = F.count("*").cast("int").alias("n_specialities"), F.max("score").alias("fitness")
+    regions, level = measured(scores.groupBy("reg_code").agg(*measures), mean=F.avg("fitness"))
+    regions = materialize(regions, "fitness", specialities.sparkSession)
+    return regions.withColumn("fitness", F.col("fitness") / F.lit(level.get["mean"]))

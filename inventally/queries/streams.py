@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from inventally.operators.sectors import ALL, TECHNOLOGY_SECTORS
 from inventally.queries.inputs import Inputs
 from inventally.schemas import REGISTRY_COLUMNS
+from inventally.session import partitions_for
 from inventally.sources.scratch import materialize, scratch_folder
 from inventally.streaming.job import StreamJob
 from inventally.streaming.matching import MatchWaitStream
@@ -24,6 +25,8 @@ from inventally.streaming.replay import replay, split_in_order
 
 REPLAY_BATCHES = 2
 
+_MIN_STATE_PARTITIONS = 4
+
 
 def stream_registry_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every delivered file exactly once, and return the account of each.
@@ -39,7 +42,7 @@ def stream_ict_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each change appears once, however often it is delivered. Later changes take nothing back.
     """
-    return _replay(IctExtractStream(spark, scratch_folder(spark, "ict-extract")), _changes(Inputs(spark, data_dir)))
+    return _replay_with_state(IctExtractStream(spark, scratch_folder(spark, "ict-extract")), Inputs(spark, data_dir))
 
 
 def stream_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +52,7 @@ def stream_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     known = materialize(inputs.keys(ALL).select("pct_nbr"), "keys")
-    return _replay(NewKeysStream(spark, scratch_folder(spark, "new-keys"), known), _changes(inputs))
+    return _replay_with_state(NewKeysStream(spark, scratch_folder(spark, "new-keys"), known), inputs)
 
 
 def stream_fractional_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +71,7 @@ def stream_weekly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Weeks start on Monday in UTC. A change is late if it was received over a week after it was made.
     """
-    return _replay(WeeklyChangesStream(spark, scratch_folder(spark, "weeks")), _changes(Inputs(spark, data_dir)))
+    return _replay_with_state(WeeklyChangesStream(spark, scratch_folder(spark, "weeks")), Inputs(spark, data_dir))
 
 
 def stream_live_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,5 +99,11 @@ def _files(inputs: Inputs) -> list[DataFrame]:
     return split_in_order(inputs.registry_lines, F.hash("file_name"), REPLAY_BATCHES)
 
 
-def _replay(job: StreamJob, *feeds: Sequence[DataFrame]) -> DataFrame:
-    return replay(job, scratch_folder(job.spark, "landing"), *feeds)
+def _replay(job: StreamJob, *feeds: Sequence[DataFrame], partitions: int | None = None) -> DataFrame:
+    return replay(job, scratch_folder(job.spark, "landing"), *feeds, partitions=partitions)
+
+
+def _replay_with_state(job: StreamJob, inputs: Inputs) -> DataFrame:
+    """Adaptive execution cannot resize a job's state, so its partitions are chosen from the length of the feed."""
+    n_partitions = max(partitions_for(job.spark, inputs.publication_changes.count()), _MIN_STATE_PARTITIONS)
+    return _replay(job, _changes(inputs), partitions=n_partitions)

@@ -1,7 +1,8 @@
 """Parquet tables that change together and stay readable while they are rewritten.
 
 Every write goes to a new folder. A small JSON file, published last, names the folders that make up
-the current version, so a job that stops halfway changes nothing. One job writes at a time.
+the current version, so a job that stops halfway changes nothing. One job writes at a time. While it
+keeps running it removes the copies that it wrote itself, two versions after they were replaced.
 """
 
 from __future__ import annotations

@@ -49,8 +49,11 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as of the last batch."""
 
-    def start(self, *feeds: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Go on from the checkpoint, with a batch every ``interval`` or, without one, until the feeds are drained."""
+    def start(self, *feeds: DataFrame, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Go on from the checkpoint, with a batch every ``interval`` or, without one, until the feeds are drained.
+
+        The first start fixes the number of ``partitions`` of the state; by default it is the session's.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.transform(*feeds)
@@ -59,13 +62,15 @@ class StreamJob(ABC):
             .option("checkpointLocation", self._checkpoint)
             .trigger(**trigger)
         )
-        unset = {name: value for name, value in STATE_SETTINGS.items() if self.spark.conf.get(name, None) is None}
-        with session_settings(self.spark, unset):
+        settings = {name: value for name, value in STATE_SETTINGS.items() if self.spark.conf.get(name, None) is None}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        with session_settings(self.spark, settings):
             return writer.start()
 
-    def catch_up(self, *feeds: DataFrame) -> None:
+    def catch_up(self, *feeds: DataFrame, partitions: int | None = None) -> None:
         """Process everything that has arrived, then stop."""
-        self.start(*feeds).awaitTermination()
+        self.start(*feeds, partitions=partitions).awaitTermination()
 
     def _take_batch(self, batch: DataFrame, number: int) -> None:
         if self.tables.current().notes.get("batch", -1) >= number:

@@ -25,7 +25,7 @@ def split_in_order(rows: DataFrame, position: Column, n_batches: int) -> list[Da
     return [rows.where(span) for span in (position <= cuts[0], *inner, position > cuts[-1])]
 
 
-def replay(job: StreamJob, landing: str, *feeds: Sequence[DataFrame]) -> DataFrame:
+def replay(job: StreamJob, landing: str, *feeds: Sequence[DataFrame], partitions: int | None = None) -> DataFrame:
     """Land each feed's batches in turn below ``landing``, and return the job's final result.
 
     After every landing the job starts from its checkpoint, catches up and stops, as it would on a
@@ -37,5 +37,5 @@ def replay(job: StreamJob, landing: str, *feeds: Sequence[DataFrame]) -> DataFra
         for rows, folder in zip(arrivals, folders, strict=True):
             rows.write.mode("append").parquet(folder)
             streams.append(job.spark.readStream.schema(rows.schema).parquet(folder))
-        job.catch_up(*streams)
+        job.catch_up(*streams, partitions=partitions)
     return job.result()
