@@ -79,7 +79,11 @@ def write_year_country_matrix(counts: DataFrame, path: str, _: ReportSettings |
     """Write a line per ascending year and a column per country, and return the cells as read back."""
     # The headings US and us must stay apart while the file is written; it is read back by position.
     with session_settings(counts.sparkSession, {"spark.sql.caseSensitive": "true"}):
-        countries = sink_csv(reporting.pivot_year_country(counts), path).columns[1:]
+        matrix = reporting.pivot_year_country(counts)
+        corner, *countries = matrix.columns
+        while corner in countries:
+            corner += "_"
+        sink_csv(matrix.toDF(corner, *countries), path)
     schema = StructType().add("filing_year", IntegerType())
     for place in range(len(countries)):
         schema.add(f"country_{place}", DoubleType())

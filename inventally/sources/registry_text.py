@@ -9,6 +9,9 @@ from inventally.functions.text import folder_name
 from inventally.schemas import REGISTRY_COLUMNS, require_columns
 from inventally.session import partitions_for
 
+# Lines end in LF or CRLF. By default Spark would also cut a line at a stray carriage return.
+TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+
 
 def scan_registry(spark: SparkSession, path: str, separator: str = "\t", multi_line: bool = False) -> DataFrame:
     """The three required columns, as text, from files that share one header and separator.
@@ -30,16 +33,17 @@ def export_registry(registry: DataFrame, path: str, separator: str = "\t") -> No
 
 def located_lines(text: DataFrame) -> DataFrame:
     """The lines of Spark's text source, batch or streaming, with their file and the block they were read in."""
+    line = F.col("value")
     return text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line_text"),
+        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
     )
 
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``located_lines`` of a file, or of all files below a folder."""
-    return located_lines(spark.read.text(path, recursiveFileLookup=True))
+    return located_lines(spark.read.options(**TEXT_OPTIONS).text(path))
 
 
 def restore_deliveries(lines: DataFrame, path: str, lines_per_part: int | None = None) -> None:

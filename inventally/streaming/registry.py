@@ -17,7 +17,7 @@ from inventally.operators.deliveries import (
 )
 from inventally.operators.registry import clean_registry
 from inventally.session import concurrently
-from inventally.sources.registry_text import located_lines
+from inventally.sources.registry_text import TEXT_OPTIONS, located_lines
 from inventally.sources.scratch import Workspace
 from inventally.sources.tables import STORED_ROWS
 from inventally.sources.versions import Draft
@@ -30,7 +30,7 @@ def watch_text_files(spark: SparkSession, folder: str, files_per_batch: int | No
     A file must appear whole, for instance by being moved in.
     """
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return located_lines(spark.readStream.options(**options).text(folder, recursiveFileLookup=True))
+    return located_lines(spark.readStream.options(**TEXT_OPTIONS, **options).text(folder))
 
 
 class RegistryIngestStream(StreamJob):

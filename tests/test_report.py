@@ -68,6 +68,10 @@ def test_the_matrix_keeps_spellings_apart_and_sums_repeated_cells(report):
     ]
 
 
+def test_the_matrix_takes_a_country_that_is_spelt_like_its_first_heading(report):
+    assert report(MATRIX, COUNTS + "filing_year,1998,1.0\n")[0] == "filing_year_,DE,GB,KR,UK,US,filing_year,us"
+
+
 def test_faulty_counts_and_settings_are_refused(report):
     with pytest.raises(SchemaError, match="lacks inventor_country, fractional_patents"):
         report(SERIES, "country,filing_year\nUS,2000\n")

@@ -72,7 +72,7 @@ def test_deliveries_report_what_they_reject(spark):
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
-    lines = ["pct_nbr|ctry_code|inv_share", *(f"WO{number}|US|1" for number in range(2, 400))]
+    lines = ["pct_nbr|ctry_code|inv_share", *(f"WO{number}|US|1|stray\rreturn" for number in range(2, 400))]
     (tmp_path / "long delivery.txt").write_text("\r\n".join(lines), encoding="utf-8-sig")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}), Workspace(spark, "test") as workspace:
         located = scan_text_lines(spark, str(tmp_path))
