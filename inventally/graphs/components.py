@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         levels = []
         for level in count():
             merged, measures = workspace.save_measured(
-                _merge_within_tasks(_share_out(edges, level, workspace)),
+                _merge_within_tasks(share_out_edges(edges, level, workspace)),
                 sizes=key_sketch("component"),
                 n_ties=F.sum(F.size("ties")),
             )
@@ -56,7 +56,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialize(components, "components")
 
 
-def _share_out(edges: DataFrame, level: int, workspace: Workspace) -> DataFrame:
+def share_out_edges(edges: DataFrame, level: int, workspace: Workspace) -> DataFrame:
     """Send each edge to the task of its later end in a fresh pseudo-random order, but scatter those of hubs.
 
     Any division gives the right components; this one lets a node meet all its earlier neighbours. Sorting
@@ -65,6 +65,7 @@ def _share_out(edges: DataFrame, level: int, workspace: Workspace) -> DataFrame:
     edges, measures = workspace.save_measured(
         edges.where("source != target")
         .select("source", "target")
+        .distinct()
         .withColumns({f"{end}_order": F.xxhash64(F.lit(level), end) for end in ("source", "target")})
         .withColumn("later_end", F.greatest("source_order", "target_order")),
         ends=key_sketch("later_end"),

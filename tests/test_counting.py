@@ -93,6 +93,15 @@ def test_all_sectors_share_one_narrow_scan_of_each_input(inputs):
     assert len(schemas) == 2 and not re.search("title|inventive|name:|address", "".join(schemas))
 
 
+def test_repeated_publications_change_nothing_while_repeated_records_count_again(spark, tables):
+    inputs = Inputs(spark, tables)
+    publications = inputs.publications.union(inputs.publications).repartition(7, "title")
+    records = inputs.records().union(inputs.records())
+    linked = link_inventors(records, keys.build_keys(sectors.biotech_extract(publications)))
+    doubled = inputs.counts("biotech").withColumn("fractional_patents", 2 * F.col("fractional_patents"))
+    assert_same_rows(counting.fractional_counts(linked), doubled)
+
+
 def test_categories_add_up_to_the_total(spark, tables):
     stakes = Inputs(spark, tables).stakes("ict")
     by_category = counting.fractional_counts_by_category(stakes.repartition(5, F.col("inv_share")), "ict_category")

@@ -1,4 +1,7 @@
-"""The column expressions, on cases worked out by hand and on generated text."""
+"""The column expressions, on cases worked out by hand and on generated text.
+
+The malformed numbers, codes and lines are made up for the tests.
+"""
 
 from datetime import date
 

@@ -4,13 +4,16 @@ from itertools import pairwise
 from random import Random
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from inventally import session
 from inventally.graphs.blocks import label_blocks
-from inventally.graphs.components import connected_components
+from inventally.graphs.components import connected_components, share_out_edges
 from inventally.graphs.walks import nearest_origins, page_rank
+from inventally.sources.scratch import Workspace
 from tests import brute_force
 from tests.building import frame
 from tests.comparing import assert_same_rows
@@ -48,6 +51,15 @@ def test_components_of_a_long_chain_and_a_star_across_tasks(spark, monkeypatch):
     assert len(labels) == 4502 and all(name in members for name, members in groups.items())
 
 
+@pytest.mark.parametrize("level", range(3))
+def test_a_hub_is_shared_among_all_tasks_wherever_it_stands_in_the_order(spark, level):
+    star = spark.range(1, 160_001).selectExpr("0L AS source", "id AS target")
+    with Workspace(spark, "test") as workspace:
+        sizes = share_out_edges(star, level, workspace).groupBy(F.spark_partition_id()).count()
+        largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    assert total == 160_000 and largest < total / 3
+
+
 def test_components_of_no_edges(spark):
     assert connected_components(frame(spark, EDGES, [])).collect() == []
 

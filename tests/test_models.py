@@ -1,4 +1,7 @@
-"""The models: accuracy on held-out rows, and structure that was planted for them to find."""
+"""The models: accuracy on held-out rows, and structure that was planted for them to find.
+
+All names, addresses and titles are made up for the tests.
+"""
 
 from collections import Counter
 from random import Random

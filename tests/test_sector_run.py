@@ -84,6 +84,7 @@ def test_the_registry_may_be_files_of_differing_layouts(spark, defaults, tmp_pat
     folder = tmp_path / "deliveries"
     folder.mkdir()
     first, rest = example.REGISTRY[:4], example.REGISTRY[4:]
+    # The unclosed quote is made up for the test.
     (folder / "a.txt").write_text(registry_text("|", "pct_nbr", "ctry_code", "inv_share", records=first) + '\n"open')
     (folder / "b.txt").write_text(registry_text("\t", "inv_share", "ctry_code", "pct_nbr", records=rest))
     (folder / "c.txt").write_text(registry_text("|", "pct_nbr", "ctry_code"))

@@ -1,4 +1,7 @@
-"""Readers and writers: what is written comes back, and what is malformed is refused."""
+"""Readers and writers: what is written comes back, and what is malformed is refused.
+
+The names and the corrupted lines are made up for the tests.
+"""
 
 import os
 import tempfile

@@ -1,4 +1,7 @@
-"""The streaming jobs under late, repeated and reordered arrivals, and stops at the worst moments."""
+"""The streaming jobs under late, repeated and reordered arrivals, and stops at the worst moments.
+
+The feeds, corrupted lines included, are made up for the tests.
+"""
 
 from datetime import date
 from pathlib import Path
