@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from inventally.graphs.blocks import label_blocks
-from inventally.joins import SALT, hot_keys_in, key_sketch, salt_rows, spread_join
+from inventally.joins import SALT, find_hot_keys, salt_rows, spread_join
 from inventally.session import partitions_for
 from inventally.sources.scratch import Workspace, materialize
 
@@ -35,23 +35,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     fast as in randomised contraction (Bögeholz, Brand and Todor, 2020), so even a chain takes a
     logarithmic number of levels, and the edges never multiply.
     """
-    spark = edges.sparkSession
-    with Workspace(spark, "components") as workspace:
+    with Workspace(edges.sparkSession, "components") as workspace:
         levels = []
         for level in count():
-            merged, measures = workspace.save_measured(
-                _merge_within_tasks(share_out_edges(edges, level, workspace)),
-                sizes=key_sketch("component"),
-                n_ties=F.sum(F.size("ties")),
-            )
-            levels.append((merged.drop("ties"), hot_keys_in(measures["sizes"], spark)))
+            merged = _merge_within_tasks(share_out_edges(edges, level, workspace))
+            merged, measures = workspace.save_measured(merged, n_ties=F.sum(F.size("ties")))
+            levels.append(merged.drop("ties"))
             if not measures["n_ties"]:
                 break
             edges = merged.selectExpr("component AS source", "explode(ties) AS target")
 
-        components, _ = levels.pop()
-        for merged, giants in reversed(levels):
-            traced = spread_join(merged, components.toDF("component", "root"), ["component"], "left", giants)
+        components = levels.pop()
+        for merged in reversed(levels):
+            traced = spread_join(merged, components.toDF("component", "root"), ["component"], "left")
             components = traced.selectExpr("node", "coalesce(root, component) AS component")
         return materialize(components, "components")
 
@@ -68,12 +64,11 @@ def share_out_edges(edges: DataFrame, level: int, workspace: Workspace) -> DataF
         .distinct()
         .withColumns({f"{end}_order": F.xxhash64(F.lit(level), end) for end in ("source", "target")})
         .withColumn("later_end", F.greatest("source_order", "target_order")),
-        ends=key_sketch("later_end"),
+        n_edges=F.count("*"),
     )
-    spark, ends = edges.sparkSession, measures["ends"]
     return (
-        salt_rows(edges, ["later_end"], hot_keys_in(ends, spark))
-        .repartition(partitions_for(spark, ends.n_rows), "later_end", SALT)
+        salt_rows(edges, ["later_end"], find_hot_keys(edges, "later_end"))
+        .repartition(partitions_for(edges.sparkSession, measures["n_edges"]), "later_end", SALT)
         .sortWithinPartitions("later_end", "source", "target")
     )
 

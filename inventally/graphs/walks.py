@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inventally.joins import SALT, hot_keys_in, key_sketch, salt_lookup, salt_rows
+from inventally.joins import SALT, find_hot_keys, salt_lookup, salt_rows
 from inventally.session import ITERATION_SETTINGS, partitions_for, private_session
 from inventally.sources.scratch import Workspace, materialize
 
@@ -22,10 +22,10 @@ class _Walker(Workspace):
     def __init__(self, edges: DataFrame, label: str):
         session = private_session(edges.sparkSession, ITERATION_SETTINGS)
         super().__init__(session, label)
-        saved, measures = self.save_measured(edges.select("source", "target"), sources=key_sketch("source"))
-        session.conf.set("spark.sql.shuffle.partitions", partitions_for(session, measures["sources"].n_rows))
+        saved, measures = self.save_measured(edges.select("source", "target"), n_edges=F.count("*"))
+        session.conf.set("spark.sql.shuffle.partitions", partitions_for(session, measures["n_edges"]))
 
-        self._hubs = hot_keys_in(measures["sources"], session)
+        self._hubs = find_hot_keys(saved, "source")
         self._on = ["source", SALT] if self._hubs else ["source"]
         placed = salt_rows(saved, ["source"], self._hubs) if self._hubs else saved
         self.edges = self._meet(placed, saved.groupBy("source").agg(F.count("*").alias("out_degree"))).cache()

@@ -7,9 +7,10 @@ skewed partition only if both sides come straight from a shuffle, which an aggre
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType, TimestampType
 
@@ -23,6 +24,7 @@ SALT = "_salt"
 _FILTERING_JOINS = ("left_semi", "left_anti")
 _MAX_HOT_KEYS = 1000
 _SKETCH_ITEMS = 3000
+_SKETCH_GROUPS = 128
 _SALTS_PER_PARTITION = 4
 _BYTES_PER_FIELD = 16
 _EXACT_TYPES = StringType | BinaryType | IntegralType | TimestampType
@@ -81,30 +83,15 @@ def materialize_sized(table: DataFrame, label: str, *columns: str) -> tuple[Data
     return materialize(observed, label), size.get["n_bytes"]
 
 
-def key_sketch(*on: str) -> Column:
-    """Aggregate of bounded size: the row count, and the most frequent keys by their hashes."""
-    columns = ", ".join(f"`{name}`" for name in on)
-    frequent = f"approx_top_k(xxhash64({columns}), {_MAX_HOT_KEYS}, {_SKETCH_ITEMS})"
-    candidates = f"filter({frequent}, key -> key.count > greatest(count(*) / {_MAX_HOT_KEYS}, 1))"
-    return F.expr(f"struct(count(*) AS n_rows, {candidates} AS frequent)")
-
-
-def hot_keys_in(sketch: Row, spark: SparkSession) -> list[int]:
-    """From a ``key_sketch``, the hashes of the keys that would fill over half an average partition."""
-    enough = sketch.n_rows / (2 * shuffle_partitions(spark))
-    return sorted(key["item"] for key in sketch.frequent if key["count"] > enough)
-
-
 def find_hot_keys(rows: DataFrame, *on: str) -> list[int]:
-    """The hashes of a table's hot keys, from one pass over the key columns without a shuffle of rows."""
-    return hot_keys_in(rows.agg(key_sketch(*on)).first()[0], rows.sparkSession)
+    """The hashes of the keys that would fill over half an average partition, from one pass over the key columns."""
+    return _hot_keys(rows, [on])[0]
 
 
 def materialize_keyed(rows: DataFrame, label: str, *keys: str) -> tuple[DataFrame, dict[str, list[int]]]:
-    """``scratch.materialize`` that finds the hot values of each of the ``keys`` in the same pass."""
-    rows, sketches = measured(rows, **{key: key_sketch(key) for key in keys})
+    """``scratch.materialize``, and the hot values of each of the ``keys`` from one pass over the result."""
     saved = materialize(rows, label)
-    return saved, {key: hot_keys_in(sketch, rows.sparkSession) for key, sketch in sketches.get.items()}
+    return saved, dict(zip(keys, _hot_keys(saved, [[key] for key in keys])))
 
 
 def salt_rows(rows: DataFrame, on: Sequence[str], hot_keys: Sequence[int]) -> DataFrame:
@@ -126,5 +113,26 @@ def salt_lookup(lookup: DataFrame, rows: DataFrame, on: Sequence[str], hot_keys:
     return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[list[int]]:
+    """Every task sketches its frequent keys. The sketches are merged in a fixed number of groups, not in one."""
+    sketches = []
+    for columns in keys:
+        names = ", ".join(f"`{name}`" for name in columns)
+        frequent = f"approx_top_k(xxhash64({names}), {_MAX_HOT_KEYS}, {_SKETCH_ITEMS})"
+        sketches.append(F.expr(f"filter({frequent}, key -> key.count > greatest(count(*) / {_MAX_HOT_KEYS}, 1))"))
+    groups = (
+        rows.withColumn("_group", F.expr(f"pmod(spark_partition_id(), {_SKETCH_GROUPS})"))
+        .groupBy("_group")
+        .agg(F.count("*").alias("n_rows"), F.array(*sketches).alias("frequent"))
+        .collect()
+    )
+    tallies = [Counter() for _ in keys]
+    for group in groups:
+        for tally, frequent in zip(tallies, group.frequent):
+            tally.update(dict(frequent))
+    enough = sum(group.n_rows for group in groups) / min(2 * shuffle_partitions(rows.sparkSession), _MAX_HOT_KEYS)
+    return [sorted(key for key, n_rows in tally.items() if n_rows > enough) for tally in tallies]
+
+
 def _n_salts(rows: DataFrame) -> int:
     return _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)

@@ -151,7 +151,7 @@ def _evidence_anywhere(named: DataFrame, hot: _HotKeys) -> DataFrame:
         *(("colleague", F.when(F.col(end) != F.col("member"), F.hex(end))) for end in ("first", "last")),
     ]
     tokens = F.array(*(F.when(fact.isNotNull(), digest("family", "given", F.lit(kind), fact)) for kind, fact in facts))
-    return namesakes.select("profile", F.explode(tokens).alias("token")).dropna()
+    return namesakes.select("profile", F.explode(tokens).alias("token")).dropna().distinct()
 
 
 def _varies(column: str) -> Column:

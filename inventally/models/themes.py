@@ -37,21 +37,29 @@ _USUAL_TITLE_WORDS = 12
 _SEED_STRENGTH = 3.0
 
 
-class _Vocabulary:
-    """Each sector's commonest words that occur in two titles or more, numbered from the commonest down."""
-
-    def __init__(self, mentions: DataFrame):
-        commonest = Window.partitionBy("sector").orderBy(F.desc("count"), "word")
-        table = (
-            mentions.where("word IS NOT NULL")
-            .groupBy("sector", "word")
-            .count()
-            .where("count > 1")
-            .withColumn("place", F.row_number().over(commonest))
-            .where(F.col("place") <= WORDS_PER_SECTOR)
-            .toArrow()
-            .sort_by([("sector", "ascending"), ("place", "ascending")])
+class Vocabulary:
+    """Up to ``size`` words of each sector that occur in two titles or more, numbered from the commonest down.
+
+    A histogram of the frequencies gives the lowest one that still fits, so no task has to rank all words.
+    """
+
+    def __init__(self, mentions: DataFrame, size: int = WORDS_PER_SECTOR):
+        counts = mentions.where("word IS NOT NULL").groupBy("sector", "word").count().where("count > 1")
+        counts = materialize(counts, "word-counts")
+        floors = (
+            counts.groupBy("sector", "count")
+            .agg(F.count("*").alias("n_words"))
+            .withColumn("n_words", F.sum("n_words").over(Window.partitionBy("sector").orderBy(F.desc("count"))))
+            .where(F.col("n_words") <= size)
+            .groupBy("sector")
+            .min("count")
         )
+        is_common = F.lit(False)
+        for sector, floor in floors.collect():
+            is_common |= (F.col("sector") == sector) & (F.col("count") >= floor)
+        order = [("sector", "ascending"), ("count", "descending"), ("word", "ascending")]
+        table = counts.where(is_common).toArrow().sort_by(order)
+
         self.table = table.append_column("feature", pa.array(np.arange(len(table), dtype=np.int32)))
         self.frequencies = table["count"].to_numpy()
         sectors = np.array(table["sector"].to_pylist(), dtype=object)
@@ -68,7 +76,7 @@ def patent_themes(publications: DataFrame, keys: DataFrame, max_themes: int = 20
     titled = filter_valid_year(keys).join(titles, "pct_nbr", "left")
     worded = materialize(titled.select(*_PATENT, F.array_distinct(words("title")).alias("words")), "title-words")
     mentions = worded.select(*_PATENT, F.explode_outer("words").alias("word"))
-    vocabulary = _Vocabulary(mentions)
+    vocabulary = Vocabulary(mentions)
     positions = keys.sparkSession.createDataFrame(vocabulary.table.select(["sector", "word", "feature"]))
     numbered = lookup_join(mentions, positions, ["sector", "word"], "left")
     bags = materialize(numbered.groupBy(*_PATENT).agg(F.collect_list("feature").alias("features")), "title-bags")
@@ -91,7 +99,7 @@ def theme_counts(themes: DataFrame, records: DataFrame) -> DataFrame:
     return fractional_counts(credited_stakes(records, themes), by=["sector", "theme", "theme_words"])
 
 
-def _seed(bags: DataFrame, vocabulary: _Vocabulary, max_themes: int) -> np.ndarray:
+def _seed(bags: DataFrame, vocabulary: Vocabulary, max_themes: int) -> np.ndarray:
     """Every word's first evidence for each theme; minus infinity for the themes that its sector does not use."""
     candidates = [rows[:_ANCHOR_CANDIDATES] for rows in vocabulary.rows_of.values()]
     shape = len(candidates), _ANCHOR_CANDIDATES, _ANCHOR_CANDIDATES
@@ -143,7 +151,7 @@ def _chance_meetings(totals: np.ndarray, iterations: int = 20) -> np.ndarray:
     return expected
 
 
-def _refit(bags: DataFrame, vocabulary: _Vocabulary, evidence: np.ndarray) -> np.ndarray:
+def _refit(bags: DataFrame, vocabulary: Vocabulary, evidence: np.ndarray) -> np.ndarray:
     """Give every title to its best theme, and return each word's log-probability under the themes that got any.
 
     Blending in the sector's overall frequencies keeps words that occur everywhere from deciding anything.
@@ -162,7 +170,7 @@ def _refit(bags: DataFrame, vocabulary: _Vocabulary, evidence: np.ndarray) -> np
     return refitted
 
 
-def _label(vocabulary: _Vocabulary, evidence: np.ndarray) -> Column:
+def _label(vocabulary: Vocabulary, evidence: np.ndarray) -> Column:
     """For a row's theme, the words that are both likely in it and likelier than in its sector's other themes."""
     label = F.lit(None).cast("string")
     for sector, rows in vocabulary.rows_of.items():

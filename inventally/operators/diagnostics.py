@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inventally.functions.values import unchecked_year
+from inventally.operators.ranking import number_rows
 
 RECENT_YEARS = 15
 
@@ -46,10 +47,6 @@ def match_audit(keys: DataFrame, linked: DataFrame) -> DataFrame:
 
 
 def country_row_counts(linked: DataFrame) -> DataFrame:
-    """Unweighted records per country code, ranked. The window sees only one row per code."""
-    return (
-        linked.groupBy("ctry_code")
-        .agg(F.count("*").alias("n_rows"))
-        .withColumn("country_rank", F.row_number().over(Window.orderBy(F.desc("n_rows"), "ctry_code")))
-        .orderBy("country_rank")
-    )
+    """Unweighted records per country code, ranked. A registry with shifted columns can have very many codes."""
+    sizes = linked.groupBy("ctry_code").agg(F.count("*").alias("n_rows"))
+    return number_rows(sizes, "country_rank", F.desc("n_rows"), "ctry_code")

@@ -1,18 +1,15 @@
-"""Report tables over fractional counts.
-
-Counts have one row per country and year however large the inputs were, so ranking countries in one
-window and turning them into columns is safe here.
-"""
+"""Report tables over fractional counts, which have one row per country and year however large the inputs were."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inventally.definitions import REPORT_BLOCS, REST_OF_WORLD, Bloc
 from inventally.functions.general import largest_first, sum_where
+from inventally.operators.ranking import number_rows
 
 DEFAULT_START_YEAR = 1980
 DEFAULT_RECENT_START = 2010
@@ -87,8 +84,7 @@ def country_totals(counts: DataFrame, recent_start: int = DEFAULT_RECENT_START)
 
 def rank_countries(totals: DataFrame) -> DataFrame:
     """Number and order all countries by their total, largest first, and by name among equals."""
-    by_total = Window.orderBy(largest_first("fractional_total"), "country")
-    return totals.withColumn("country_rank", F.row_number().over(by_total)).orderBy("country_rank")
+    return number_rows(totals, "country_rank", largest_first("fractional_total"), "country")
 
 
 def pivot_year_country(counts: DataFrame, countries: Sequence[str] | None = None) -> DataFrame:

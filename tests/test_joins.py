@@ -56,7 +56,12 @@ def test_spread_join_is_exact_when_tasks_are_run_again(rows, lookup):
     assert_same_rows(joined, rows.join(lookup, "key"))
 
 
-def test_hot_keys_are_found_while_writing(rows):
+def test_a_hot_key_is_found_among_many_tasks_even_if_only_some_hold_it(spark):
+    ordered = spark.range(30_000, numPartitions=300).selectExpr("greatest(id, 10000) AS key")
+    assert find_hot_keys(ordered, "key") == [spark.sql("SELECT xxhash64(10000L)").first()[0]]
+
+
+def test_hot_keys_of_several_columns_are_found_together(rows):
     saved, hot_keys = materialize_keyed(rows, "rows", "key", "id")
     assert saved.count() == N_ROWS
     assert hot_keys == {"key": find_hot_keys(rows, "key"), "id": []} and len(hot_keys["key"]) == 2

@@ -11,7 +11,7 @@ import pytest
 
 from inventally.models.countries import impute_countries
 from inventally.models.inventors import disambiguate_inventors, inventor_cohorts
-from inventally.models.themes import NO_THEME, patent_themes
+from inventally.models.themes import NO_THEME, Vocabulary, patent_themes
 from inventally.models.titles import predict_groups
 from inventally.operators.keys import sector_keys
 from inventally.queries import learning
@@ -155,6 +155,12 @@ def test_cohorts_tell_newcomers_from_arrivals(spark):
     assert_same_rows(inventor_cohorts(people, patents), expected)
 
 
+def test_the_vocabulary_keeps_the_commonest_words_within_its_size(spark):
+    mentions = [("big", word) for word in "aaaabbbccdde"] + [("small", word) for word in "ddz"]
+    vocabulary = Vocabulary(frame(spark, "sector string, word string", mentions), size=3)
+    assert vocabulary.table["word"].to_pylist() == ["a", "b", "d"] and list(vocabulary.rows_of["small"]) == [2]
+
+
 def test_planted_themes_are_found(spark):
     random = Random(5)
     subjects = [[f"{stem}{number}" for number in range(8)] for stem in ("gene", "radio", "rotor")]

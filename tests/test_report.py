@@ -1,10 +1,13 @@
 """The report job, checked on the files that it writes."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from inventally.operators.ranking import number_rows
 from inventally.plans.report import MATRIX, RANKING, SERIES, SHARES, ReportSettings, run_report
 from inventally.plans.settings import ConfigError
 from inventally.schemas import SchemaError
+from inventally.session import session_settings
 from tests.comparing import csv_lines
 
 COUNTS = """inventor_country,filing_year,fractional_patents
@@ -59,6 +62,12 @@ def test_the_ranking_names_its_years_and_ignores_the_window(report):
     assert report(RANKING, recent_start=1979)[:2] == ["country,fractional_1979_2000", "us,2.0"]
 
 
+def test_ranks_run_on_from_one_partition_to_the_next(spark):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ranked = number_rows(spark.range(1000), "place", F.desc("id")).collect()
+    assert ranked == [(1000 - place, place) for place in range(1, 1001)]
+
+
 def test_the_matrix_keeps_spellings_apart_and_sums_repeated_cells(report):
     assert report(MATRIX, COUNTS + "DE,1998,1.0\n") == [
         "filing_year,DE,GB,KR,UK,US,us",
