@@ -39,10 +39,10 @@ def _label(edges: pa.Table) -> pa.RecordBatch:
     by_order = np.argsort(order)
     nodes = ends.dictionary.take(by_order)
     sources, targets = np.split(np.argsort(by_order)[codes], 2)
-    return pa.record_batch({"node": nodes, "root": nodes.take(_smallest_connected(len(nodes), sources, targets))})
+    return pa.record_batch({"node": nodes, "root": nodes.take(smallest_connected(len(nodes), sources, targets))})
 
 
-def _smallest_connected(n_nodes: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+def smallest_connected(n_nodes: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Union-find on whole arrays: hook every root to its smallest neighbour, flatten the trees, and repeat."""
     root = np.arange(n_nodes)
     while len(sources):

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 ROWS_PER_TASK = (15_000, 5_000_000)
@@ -59,6 +60,18 @@ def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     return session
 
 
+def in_session(table: DataFrame, session: SparkSession) -> DataFrame:
+    """The same plan, to be run under the settings of another session of the application."""
+    if table.sparkSession is session:
+        return table
+    view = f"handover_{uuid.uuid4().hex}"
+    table.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions side by side, so that none leaves the cluster idle, and return their results."""
     if len(actions) < 2:
