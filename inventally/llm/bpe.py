@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,13 @@ _HASHED_AT_ONCE = 2**15
 Batches = Iterable[pa.RecordBatch]
 
 
+class Encoded(NamedTuple):
+    """The ``ids`` of some texts, and how many of each text's came from shared chunks."""
+
+    ids: Ragged
+    n_reused: np.ndarray
+
+
 def encode_documents(
     documents: DataFrame,
     tokenizer: str,
@@ -91,35 +99,40 @@ def chunk_offsets(texts: Ragged, chunk_bytes: int) -> np.ndarray:
     return np.union1d(texts.offsets, cuts)
 
 
-def stitch(encoder: Encoder, texts: Ragged, chunks: pa.ListArray, margin: int) -> tuple[Ragged, np.ndarray]:
-    """The texts' exact ids, and how many of them were taken from the texts' encoded ``chunks``.
+def stitch(encoder: Encoder, texts: Ragged, chunks: pa.ListArray, margin: int | np.ndarray) -> Encoded:
+    """The texts' exact ids, taken from their encoded ``chunks`` as far as possible.
 
-    Texts with a join that does not agree are done again with twice the margin. At the latest they agree
-    when the margins have consumed their chunks.
+    Where a chunk's joins do not agree, its margin is doubled and its text is done again. At the latest this
+    ends when the margins have consumed the chunk.
     """
-    ids, n_reused, unsettled = _splice(encoder, texts, chunks, margin)
-    if not len(unsettled):
-        return ids, n_reused
-    repaired, n_reused[unsettled] = stitch(encoder, texts.take(unsettled), chunks.take(unsettled), 2 * margin)
+    sizes = list_sizes(chunks)
+    margins = Ragged.of_sizes(np.full(sizes.sum(), margin), sizes)
+    encoded, disagreeing = _splice(encoder, texts, chunks.flatten(), margins)
+    if not len(disagreeing):
+        return encoded
+    margins.values[disagreeing] *= 2
+    again = np.unique(margins.owners()[disagreeing])
+    repaired = stitch(encoder, texts.take(again), chunks.take(again), margins.take(again).values)
     chosen = np.arange(len(texts))
-    chosen[unsettled] = len(texts) + np.arange(len(unsettled))
-    return Ragged.concat([ids, repaired]).take(chosen), n_reused
+    chosen[again] = len(texts) + np.arange(len(again))
+    ids, n_reused = Ragged.concat([encoded.ids, repaired.ids]), np.append(encoded.n_reused, repaired.n_reused)
+    return Encoded(ids.take(chosen), n_reused[chosen])
 
 
-def _splice(encoder: Encoder, texts: Ragged, lists: pa.ListArray, margin: int) -> tuple[Ragged, np.ndarray, np.ndarray]:
+def _splice(encoder: Encoder, texts: Ragged, chunks: pa.StructArray, margins: Ragged) -> tuple[Encoded, np.ndarray]:
     """Keep the ids of every chunk's core, which is the chunk less its margins, and encode the gaps between cores.
 
-    A margin agrees if the chunk has a token border at its inner end, and if the gap's token at that border
-    is the one that the chunk had there. Every pair of neighbouring tokens then comes from one valid
-    encoding, and a BPE encoding is valid exactly if all such pairs are.
+    Also returns the chunks that disagree. A margin agrees if the chunk has a token border at its inner end, and
+    if the gap's token at that border is the one that the chunk had there. Every pair of neighbouring tokens
+    then comes from one valid encoding, and a BPE encoding is valid exactly if all such pairs are.
     """
-    chunks, owners = lists.flatten(), np.repeat(np.arange(len(texts)), list_sizes(lists))
+    owners = margins.owners()
     starts, ends = (texts.starts[owners] + chunks.field(name).to_numpy() for name in ("start", "end"))
     words = np.concatenate([[-1], word_boundaries(texts.values), [len(texts.values) + 1]])
-    core_starts = words.take(np.searchsorted(words, starts + margin), mode="clip")
-    core_ends = words.take(np.searchsorted(words, ends - margin, "right") - 1, mode="clip")
+    core_starts = words.take(np.searchsorted(words, starts + margins.values), mode="clip")
+    core_ends = words.take(np.searchsorted(words, ends - margins.values, "right") - 1, mode="clip")
     used = np.flatnonzero(core_starts < core_ends)
-    owners, starts, ends, core_starts, core_ends = (part[used] for part in (owners, starts, ends, core_starts, core_ends))
+    owners, starts, core_starts, core_ends, ends = np.stack([owners, starts, core_starts, core_ends, ends])[:, used]
     known = Ragged.of_bytes(chunks.field("ids").take(used), encoder.dtype)
 
     heads, tails = encoder.encode(texts.spans(starts, core_starts)), encoder.encode(texts.spans(core_ends, ends))
@@ -139,7 +152,7 @@ def _splice(encoder: Encoder, texts: Ragged, lists: pa.ListArray, margin: int) -
     parts = Ragged.concat([gaps, cores]).take(order)
     by_text = Ragged.of_sizes(order, 2 * np.bincount(owners, minlength=len(texts)) + 1)
     n_reused = np.bincount(owners, cores.sizes, len(texts)).astype(np.int64)
-    return Ragged(parts.values, parts.offsets[by_text.offsets]), n_reused, np.unique(owners[~np.array(agreed, bool)])
+    return Encoded(Ragged(parts.values, parts.offsets[by_text.offsets]), n_reused), used[~np.array(agreed, bool)]
 
 
 def _agrees(ids: list[int], head: list[int], tail: list[int], before: np.ndarray, after: np.ndarray) -> bool:
