@@ -1,4 +1,4 @@
-"""Connected components, by contracting the graph until no edge is left."""
+"""Connected components, by contracting the graph until one task can finish it."""
 
 from __future__ import annotations
 
@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from inventally.graphs.blocks import label_blocks
+from inventally.graphs.blocks import EDGES_PER_BLOCK, label_blocks
 from inventally.joins import SALT, find_hot_keys, salt_rows, spread_join
 from inventally.session import partitions_for
 from inventally.sources.scratch import Workspace, materialize
 
+# One task labels this many edges in less time than another level takes to start.
+LAST_LEVEL_EDGES = EDGES_PER_BLOCK // 10
+
 
 def link_by_shared(memberships: DataFrame, node: str, token: str, hot_tokens: Sequence[int] | None = None) -> DataFrame:
     """Edges that connect all nodes with an equal ``token``: a star on the smallest node, not all pairs."""
@@ -38,26 +41,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with Workspace(edges.sparkSession, "components") as workspace:
         levels = []
         for level in count():
-            merged = _merge_within_tasks(share_out_edges(edges, level, workspace))
-            merged, measures = workspace.save_measured(merged, n_ties=F.sum(F.size("ties")))
-            levels.append(merged.drop("ties"))
-            if not measures["n_ties"]:
+            edges, n_edges = order_edges(edges, level, workspace)
+            if n_edges <= LAST_LEVEL_EDGES:
                 break
-            edges = merged.selectExpr("component AS source", "explode(ties) AS target")
+            levels.append(workspace.save(_merge_within_tasks(share_out_edges(edges, n_edges))))
+            edges = levels[-1].selectExpr("component AS source", "explode(ties) AS target")
 
-        components = levels.pop()
+        components = materialize(_label(edges.coalesce(1)).toDF("node", "component"), "components")
         for merged in reversed(levels):
-            traced = spread_join(merged, components.toDF("component", "root"), ["component"], "left")
+            traced = spread_join(merged.drop("ties"), components.toDF("component", "root"), ["component"], "left")
             components = traced.selectExpr("node", "coalesce(root, component) AS component")
-        return materialize(components, "components")
-
+        return materialize(components, "components") if levels else components
 
-def share_out_edges(edges: DataFrame, level: int, workspace: Workspace) -> DataFrame:
-    """Send each edge to the task of its later end in a fresh pseudo-random order, but scatter those of hubs.
 
-    Any division gives the right components; this one lets a node meet all its earlier neighbours. Sorting
-    makes a task that is run again cut the same blocks as before.
-    """
+def order_edges(edges: DataFrame, level: int, workspace: Workspace) -> tuple[DataFrame, int]:
+    """Save and count the distinct edges, with their ends' places in a fresh pseudo-random order."""
     edges, measures = workspace.save_measured(
         edges.where("source != target")
         .select("source", "target")
@@ -66,18 +64,31 @@ def share_out_edges(edges: DataFrame, level: int, workspace: Workspace) -> DataF
         .withColumn("later_end", F.greatest("source_order", "target_order")),
         n_edges=F.count("*"),
     )
+    return edges, measures["n_edges"]
+
+
+def share_out_edges(edges: DataFrame, n_edges: int) -> DataFrame:
+    """Send each of the ordered edges to the task of its later end, but scatter those of hubs.
+
+    Any division gives the right components; this one lets a node meet all its earlier neighbours. Sorting
+    makes a task that is run again cut the same blocks as before.
+    """
     return (
         salt_rows(edges, ["later_end"], find_hot_keys(edges, "later_end"))
-        .repartition(partitions_for(edges.sparkSession, measures["n_edges"]), "later_end", SALT)
+        .repartition(partitions_for(edges.sparkSession, n_edges), "later_end", SALT)
         .sortWithinPartitions("later_end", "source", "target")
     )
 
 
+def _label(edges: DataFrame) -> DataFrame:
+    kind = edges.schema["source"].dataType
+    return edges.mapInArrow(label_blocks, StructType().add("node", kind).add("root", kind))
+
+
 def _merge_within_tasks(edges: DataFrame) -> DataFrame:
     """Every ``node`` with one of its roots as ``component``, and those that other blocks gave it as ``ties``."""
-    kind = edges.schema["source"].dataType
     return (
-        edges.mapInArrow(label_blocks, StructType().add("node", kind).add("root", kind))
+        _label(edges)
         .groupBy("node")
         .agg(F.collect_set("root").alias("roots"))
         .selectExpr("node", "array_min(roots) AS component", "array_remove(roots, array_min(roots)) AS ties")
