@@ -1,8 +1,9 @@
 """A small convolutional text classifier in NumPy (Kim, 2014).
 
-Words are hashed and embedded, filters of several widths slide over the embeddings, and a logistic output
-weighs each filter's strongest response. Only that strongest place counts, so a few telling words are
-found however long the text around them is.
+Words are hashed and embedded, filters of several widths slide over the embeddings, and max pooling keeps each
+filter's strongest responses for a logistic output. So a few telling words are found however long the text
+around them is. Keeping the runners-up too (Kalchbrenner et al., 2014) tells one stray word from several.
+Chance alone gives long texts higher maxima, so each response has to clear a bar that moves with the text's length.
 """
 
 from __future__ import annotations
@@ -17,23 +18,27 @@ from xxhash import xxh32_intdigest
 
 from inventally.llm.buffers import Ragged, split_words
 
+# A word's embedding is the sum of those of two hashes: of all its letters, and of its stem, which is this many.
+STEM_LETTERS = 6
+
 _IS_SEPARATOR = np.array([value < 0x80 and not chr(value).isalnum() for value in range(256)])
-_WORDS_AT_ONCE = 2**13
-# Texts of no class that every word is taken to occur in, so that a rare word starts without an opinion.
-_PRIOR_TEXTS = 12
+_WINDOWS_AT_ONCE = 2**13
+_USUAL_WORDS = 500
+# The share of a telling word's texts that are taken to have label 1, which leaves room for harmless uses.
+_TELLING_RATE = 0.8
 
 
 @dataclass(frozen=True)
 class Architecture:
     """The size of a network, and how it is trained. ``max_embeddings`` bounds the model that tasks receive."""
 
-    dimensions: int = 16
+    dimensions: int = 12
     widths: tuple[int, ...] = (1, 2, 3)
-    filters_per_width: int = 8
-    max_embeddings: int = 2**17
-    steps: int = 800
+    filters_per_width: int = 6
+    n_pooled: int = 4
+    max_embeddings: int = 2**18
+    steps: int = 600
     batch_size: int = 32
-    word_dropout: float = 0.3
     learning_rate: float = 0.01
     embedding_rate: float = 0.3
     seed: int = 0
@@ -41,60 +46,73 @@ class Architecture:
 
 @dataclass
 class ConvNet:
-    """A fitted network. Row ``i + 1`` of ``embeddings`` belongs to ``hashes[i]``; row 0 is zero, for all other words."""
+    """A fitted network. Row ``i`` of ``embeddings`` belongs to ``hashes[i]``; row 0 is zero and serves all others."""
 
     hashes: np.ndarray
     embeddings: np.ndarray
     # Indexed by filter, place in the window and dimension. A narrow filter is zero beyond its width.
     filters: np.ndarray
+    # These three are indexed by filter and rank of the pooled response.
     filter_biases: np.ndarray
+    length_slopes: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each whole text."""
         distinct, words = _distinct_hashes(texts)
-        rows = Ragged(self.rows_of(distinct)[words.values], words.offsets)
-        responses = np.array([self.pool(text)[0] for text in rows], np.float64).reshape(len(rows), len(self.filters))
-        return _sigmoid((np.maximum(responses + self.filter_biases, 0) * self.weights).sum(axis=1) + self.bias)
+        rows = self.rows_of(distinct)
+        responses = [self.pool(rows[text])[0] for text in words]
+        return self._output(np.reshape(responses, (len(words), *self.weights.shape)), words.sizes)[1]
 
-    def rows_of(self, hashes: np.ndarray) -> np.ndarray:
-        """The row of ``embeddings`` for each hashed word."""
-        places = np.searchsorted(self.hashes, hashes, "right")
-        return np.where(np.append(0, self.hashes)[places] == hashes, places, 0).astype(np.int32)
+    def rows_of(self, words: np.ndarray) -> np.ndarray:
+        """The two rows of ``embeddings`` for each hashed word."""
+        hashes = words.view(np.uint32).reshape(-1, 2)
+        places = np.searchsorted(self.hashes, hashes, "right") - 1
+        return np.where(self.hashes[places] == hashes, places, 0).astype(np.int32)
 
     def pool(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's strongest response in one text, and the rows of the words that caused it."""
-        n_filters, width, _ = self.filters.shape
-        padded = np.zeros(len(rows) + 2 * width - 1, rows.dtype)
+        """Each filter's strongest responses in one text, and the rows of the words that caused them."""
+        (n_filters, width, _), n_pooled = self.filters.shape, self.weights.shape[1]
+        n_windows = len(rows) + width - 1 + n_pooled
+        padded = np.zeros((n_windows + width - 1, 2), rows.dtype)
         padded[width - 1 : width - 1 + len(rows)] = rows
-        strongest, places = np.full(n_filters, -np.inf, np.float32), np.zeros(n_filters, np.int64)
-        for first in range(0, len(rows) + width, _WORDS_AT_ONCE):
-            starts = np.arange(first, min(first + _WORDS_AT_ONCE, len(rows) + width))
-            windows = self.embeddings.take(padded[starts[:, None] + np.arange(width)], axis=0)
-            responses = self.filters.reshape(n_filters, -1) @ windows.reshape(len(starts), -1).T
-            best = responses.argmax(axis=1)
-            peaks = responses[np.arange(n_filters), best]
-            places, strongest = np.where(peaks > strongest, best + first, places), np.maximum(peaks, strongest)
-        return strongest, padded[places[:, None] + np.arange(width)]
+        found = []
+        for first in range(0, n_windows, _WINDOWS_AT_ONCE):
+            size = min(_WINDOWS_AT_ONCE, n_windows - first)
+            words = np.add(*self.embeddings.take(padded[first : first + size + width - 1].T, axis=0))
+            windows = np.hstack([words[shift : shift + size] for shift in range(width)])
+            peaks, places = _largest(self.filters.reshape(n_filters, -1) @ windows.T, n_pooled)
+            found.append((peaks, places + first))
+        peaks, places = map(np.hstack, zip(*found))
+        if len(found) > 1:
+            peaks, among_found = _largest(peaks, n_pooled)
+            places = np.take_along_axis(places, among_found, axis=1)
+        return peaks, padded[places[:, :, None] + np.arange(width)]
 
     def gradients(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
         """Of the mean log loss: by the ``dense_parameters``, and by some rows of ``embeddings``, with those rows."""
         responses, rows = map(np.array, zip(*map(self.pool, texts)))
-        features = np.maximum(responses + self.filter_biases, 0)
-        errors = (_sigmoid(features @ self.weights + self.bias) - labels) / len(labels)
-        by_response = errors[:, None] * self.weights * (features > 0)
-        by_filter = np.einsum("tf,tfwd->fwd", by_response, self.embeddings[rows])
-        dense = [by_filter, by_response.sum(axis=0), errors @ features, errors.sum(keepdims=True)]
-        return dense, by_response[:, :, None, None] * self.filters, rows
+        n_words = np.array(list(map(len, texts)))
+        features, scores = self._output(responses, n_words)
+        errors = ((scores - labels) / len(labels)).astype(np.float32)
+        by_response = errors[:, None, None] * self.weights * (features > 0)
+        by_filter = np.einsum("tfk,tfkwhd->fwd", by_response, self.embeddings[rows])
+        by_bar = by_response.sum(axis=0), (by_response * _log_lengths(n_words)).sum(axis=0)
+        dense = [by_filter, *by_bar, np.tensordot(errors, features, 1), errors.sum(keepdims=True)]
+        return dense, np.einsum("tfk,fwd->tfkwd", by_response, self.filters)[..., None, :], rows
 
     @property
     def dense_parameters(self) -> list[np.ndarray]:
-        return [self.filters, self.filter_biases, self.weights, self.bias]
+        return [self.filters, self.filter_biases, self.length_slopes, self.weights, self.bias]
+
+    def _output(self, responses: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        features = np.maximum(responses + self.filter_biases + self.length_slopes * _log_lengths(n_words), 0)
+        return features, _sigmoid((features * self.weights).sum(axis=(1, 2), dtype=np.float64) + self.bias)
 
 
 def hashed_words(texts: pa.Array) -> Ragged:
-    """The 32-bit hashes of each text's words, which are taken in lower case and without punctuation."""
+    """Each text's words, in lower case and without punctuation, as two 32-bit hashes in one 64-bit number."""
     distinct, words = _distinct_hashes(texts)
     return Ragged(distinct[words.values], words.offsets)
 
@@ -102,54 +120,61 @@ def hashed_words(texts: pa.Array) -> Ragged:
 def fit(texts: Ragged, labels: np.ndarray, architecture: Architecture = Architecture()) -> ConvNet:
     """Train on ``hashed_words``. Without examples of both labels, the network gives all texts the same score."""
     random = np.random.default_rng(architecture.seed)
-    taps = np.repeat(architecture.widths, architecture.filters_per_width)[:, None] > np.arange(max(architecture.widths))
-    network = _initial_network(texts, labels, taps, architecture, random)
+    widths = np.repeat(architecture.widths, architecture.filters_per_width)
+    taps = (widths[:, None] > np.arange(widths.max()))[:, :, None]
+    network = _initial_network(texts, labels, widths, architecture, random)
+    network.filters *= taps
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     if not all(map(len, classes)):
         network.weights[:], network.bias[:] = 0, 10 if len(classes[1]) else -10
         return network
 
-    examples = list(Ragged(network.rows_of(texts.values), texts.offsets))
+    examples = list(map(network.rows_of, texts))
     n_positive = max(architecture.batch_size // 4, 1)
+    sizes = architecture.batch_size - n_positive, n_positive
     optimizer = _Adam(network.dense_parameters)
     for step in range(architecture.steps):
-        chosen = np.append(
-            random.choice(classes[0], architecture.batch_size - n_positive), random.choice(classes[1], n_positive)
-        )
-        # Hiding words lets the second most telling one of a text be learnt as well.
-        batch = [examples[i] * (random.random(len(examples[i])) >= architecture.word_dropout) for i in chosen]
-        dense, by_embedding, rows = network.gradients(batch, labels[chosen])
-        dense[0] *= taps[:, :, None]
+        chosen = np.concatenate(list(map(random.choice, classes, sizes)))
+        dense, by_embedding, rows = network.gradients([examples[number] for number in chosen], labels[chosen])
+        dense[0] *= taps
         remaining = 1 - step / architecture.steps
         optimizer.step(dense, architecture.learning_rate * remaining)
+        # A response may only raise the score and length only lower it, also in texts longer than any learnt from.
+        network.weights.clip(min=0, out=network.weights)
+        network.length_slopes.clip(max=0, out=network.length_slopes)
         # Plain descent moves a word by how often it matters. Adam would let rare words memorise their texts.
-        np.subtract.at(network.embeddings, rows, (architecture.embedding_rate * remaining * by_embedding).astype("f4"))
+        np.subtract.at(network.embeddings, rows, architecture.embedding_rate * remaining * by_embedding)
         network.embeddings[0] = 0
     return network
 
 
 def _initial_network(
-    texts: Ragged, labels: np.ndarray, taps: np.ndarray, architecture: Architecture, random: np.random.Generator
+    texts: Ragged, labels: np.ndarray, widths: np.ndarray, architecture: Architecture, random: np.random.Generator
 ) -> ConvNet:
-    """Small random weights, except for a first dimension that says how much a word favours label 1.
+    """Small random weights, except for a first dimension that says how surely a hash tells of label 1.
 
-    Max pooling passes gradients only to the strongest window, so the filters have to start near the telling words.
+    Max pooling passes gradients only to the strongest windows, so the filters have to start near the telling words.
     """
-    present = [np.unique(text) for text in texts]
-    hashes, n_texts = np.unique(np.concatenate([texts.values[:0], *present]), return_counts=True)
-    in_positive = np.concatenate([texts.values[:0], *(words for words, label in zip(present, labels) if label)])
+    present, nothing = [np.unique(text.view(np.uint32)) for text in texts], np.empty(0, np.uint32)
+    hashes, n_texts = np.unique(np.concatenate([nothing, *present]), return_counts=True)
+    in_positive = np.concatenate([nothing, *(words for words, label in zip(present, labels) if label)])
     n_positive = np.bincount(np.searchsorted(hashes, in_positive), minlength=len(hashes))
-    base_rate = (n_positive.sum() + 1) / (n_texts.sum() + 2)
-    favour = (n_positive - base_rate * n_texts) / (n_texts + _PRIOR_TEXTS) / (1 - base_rate)
+    base_rate = min((n_positive.sum() + 1) / (n_texts.sum() + 2), 0.5)
+    evidence = n_positive * np.log(_TELLING_RATE / base_rate)
+    evidence += (n_texts - n_positive) * np.log((1 - _TELLING_RATE) / (1 - base_rate))
     known = np.sort(np.argsort(-n_texts, kind="stable")[: min(architecture.max_embeddings, (n_texts > 1).sum())])
 
     embeddings = random.normal(0, 0.01, (len(known) + 1, architecture.dimensions)).astype(np.float32)
-    embeddings[1:, 0] = 2 * favour[known] / favour[known].max(initial=0.1)
+    # Chance gives one of the hashes this much evidence. Those far below must start at zero, or long texts add them up.
+    by_chance = np.log(len(known) + 2)
+    embeddings[1:, 0] = np.clip(evidence[known] / by_chance - 0.5, 0, 1)
     embeddings[0] = 0
-    filters = random.normal(0, 0.1, (*taps.shape, architecture.dimensions)) * taps[:, :, None]
-    filters[np.arange(len(taps)), random.integers(taps.sum(axis=1)), 0] += 1
-    dense = (filters, random.uniform(-1, 0, len(taps)), np.full(len(taps), 2 / len(taps)), np.array([-2.0]))
-    return ConvNet(hashes[known], embeddings, *(values.astype(np.float32) for values in dense))
+    filters = random.normal(0, 0.1, (len(widths), widths.max(), architecture.dimensions))
+    filters[np.arange(len(widths)), random.integers(widths), 0] += 1
+    pooled = len(widths), architecture.n_pooled
+    bars = random.uniform(-0.5, 0.1, pooled), np.full(pooled, -0.1)
+    dense = filters, *bars, np.full(pooled, 1 / len(widths)), np.array([-2.0])
+    return ConvNet(np.insert(hashes[known], 0, 0), embeddings, *(values.astype(np.float32) for values in dense))
 
 
 class _Adam:
@@ -166,14 +191,30 @@ class _Adam:
             values -= rate * mean / (np.sqrt(square) + 1e-8)
 
 
+def _largest(values: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``n`` largest values of each row from the top down, and their places. They are struck from ``values``."""
+    rows = np.arange(len(values))
+    peaks, places = np.empty((len(rows), n), values.dtype), np.empty((len(rows), n), np.int64)
+    for rank in range(n):
+        places[:, rank] = best = values.argmax(axis=1)
+        peaks[:, rank] = values[rows, best]
+        values[rows, best] = -np.inf
+    return peaks, places
+
+
 def _distinct_hashes(texts: pa.Array) -> tuple[np.ndarray, Ragged]:
     """The hashes of the different spellings, and each text's words as places among them."""
     words, first_word = split_words(Ragged.of_bytes(texts), _IS_SEPARATOR)
     coded = words.to_binary().dictionary_encode()
-    bare = pc.replace_substring_regex(pc.utf8_lower(coded.dictionary.cast(pa.large_string())), r"[\pP\pZ\p{Cf}]", "")
-    spellings = bare.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh32_intdigest, spellings), np.uint32, len(spellings))
-    return hashes, Ragged(coded.indices.to_numpy(), first_word)
+    bare = pc.replace_substring_regex(pc.utf8_lower(coded.dictionary.cast(pa.string())), r"[\pP\pZ\p{Cf}]", "")
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(bare, 0, STEM_LETTERS), "", "-")
+    spellings = (part.cast(pa.binary()).to_numpy(zero_copy_only=False) for part in (bare, stems))
+    hashes = np.column_stack([np.fromiter(map(xxh32_intdigest, part), np.uint32, len(part)) for part in spellings])
+    return hashes.view(np.uint64).ravel(), Ragged(coded.indices.to_numpy(), first_word)
+
+
+def _log_lengths(n_words: np.ndarray) -> np.ndarray:
+    return np.log1p(n_words / _USUAL_WORDS)[:, None, None]
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -36,7 +36,7 @@ class ToxicitySettings:
     """
 
     max_examples_per_label: int = 5000
-    max_words: int = 6_000_000
+    max_words: int = 5_000_000
     calibration_share: float = 0.15
     min_calibration_examples: int = 10
     default_threshold: float = 0.3
@@ -87,13 +87,14 @@ def calibrate_thresholds(scored: DataFrame, settings: ToxicitySettings) -> DataF
     """
     step = F.least(F.floor(F.col("score") * _THRESHOLD_STEPS), F.lit(_THRESHOLD_STEPS - 1)).alias("step")
     tallies = [F.count_if(F.col("label") == 1).alias("n_toxic"), F.count_if(F.col("label") == 0).alias("n_clean")]
+    n_rarer = F.least(F.sum("n_toxic"), F.sum("n_clean")).alias("n_rarer")
     languages = (
         scored.where("language IS NOT NULL")
         .groupBy("language", step)
         .agg(*tallies)
         .groupBy("language")
-        .agg(F.expr("collect_list(struct(step, n_toxic, n_clean)) AS bins"), F.expr("least(sum(n_toxic), sum(n_clean)) n"))
-        .where(F.col("n") >= settings.min_calibration_examples)
+        .agg(F.collect_list(F.struct("step", "n_toxic", "n_clean")).alias("bins"), n_rarer)
+        .where(F.col("n_rarer") >= settings.min_calibration_examples)
     )
     n_wrong = F.expr("aggregate(bins, 0L, (wrong, bin) -> wrong + if(bin.step < cut, bin.n_toxic, bin.n_clean))")
     threshold = F.col("cut") / _THRESHOLD_STEPS
@@ -134,7 +135,7 @@ def _sample_examples(texts: DataFrame, labelled: DataFrame, settings: ToxicitySe
 def _fit_network(examples: DataFrame, settings: ToxicitySettings) -> ConvNet:
     """Fetch examples in a shuffled order until ``max_words`` are reached, and train on them."""
     examples = examples.withColumn("turn", F.xxhash64(F.lit(1), "doc_id"))
-    sizes = examples.select("turn", (F.length("words") / 4).alias("n_words")).collect()
+    sizes = examples.select("turn", (F.length("words") / 8).alias("n_words")).collect()
     turns, n_words = [], 0
     for turn, size in sorted(sizes):
         if n_words + size <= settings.max_words:
@@ -142,7 +143,7 @@ def _fit_network(examples: DataFrame, settings: ToxicitySettings) -> ConvNet:
             n_words += size
     fitting = examples.sparkSession.createDataFrame(pa.table({"turn": pa.array(turns, pa.int64())}))
     sample = examples.join(F.broadcast(fitting), "turn").select("turn", "label", "words").toArrow().sort_by("turn")
-    words = Ragged.of_bytes(sample["words"].combine_chunks(), np.uint32)
+    words = Ragged.of_bytes(sample["words"].combine_chunks(), np.uint64)
     return fit(words, sample["label"].to_numpy(), settings.architecture)
 
 
