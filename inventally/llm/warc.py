@@ -77,30 +77,33 @@ def write_archive(
             "record_id": F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "urn:uuid:$1-$2-3$3-8$4-$5"),
         }
     )
-    # The records state SHA-1, for which different payloads with one digest are known.
+    schema = StructType.fromDDL(_ENTRY)
+    writer = _BundleWriter(_bundle_folder(spark, folder), date, frame_bytes, frames_per_bundle, to_arrow_schema(schema))
+    index = _with_originals(rows, min_revisit_bytes).mapInArrow(writer.write, schema)
+    id_type = rows.schema["page_id"].dataType
+    index.withColumn("page_id", F.col("page_id").cast(id_type)).write.parquet(_index_path(folder))
+    return Archive(spark, folder)
+
+
+def _with_originals(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """The rows in a repeatable order, the revisits among them with the ``original`` that they refer to."""
+    # The records state SHA-1, but different payloads are known that share one.
     rows = rows.withColumn("content_key", F.sha2("payload", 256))
-    with Stages(spark, "originals") as stages:
+    original = F.min_by(F.struct("record_id", "page_id", "url"), precedence("page_id")).alias("original")
+    with Stages(rows.sparkSession, "originals") as stages:
         originals = stages.keep(
             rows.where(F.length("payload") >= min_revisit_bytes)
             .groupBy("content_key")
-            .agg(F.min_by(F.struct("record_id", "page_id", "url"), precedence("page_id")).alias("original"), F.count("*"))
-            .where("`count(1)` > 1")
-            .select("content_key", "original")
+            .agg(original, F.count("*").alias("n_copies"))
+            .where("n_copies > 1")
         )
-    records = (
-        lookup_join(rows, originals, ["content_key"], "left")
-        .sortWithinPartitions(*ROW)
-        .selectExpr("record_id", "page_id", "url", "payload", "if(original.record_id != record_id, original, NULL) original")
-    )
-    schema = StructType.fromDDL(_ENTRY)
-    writer = _BundleWriter(_bundle_folder(spark, folder), date, frame_bytes, frames_per_bundle, to_arrow_schema(schema))
-    index = records.mapInArrow(writer.write, schema)
-    index.withColumn("page_id", F.col("page_id").cast(rows.schema["page_id"].dataType)).write.parquet(_index_path(folder))
-    return Archive(spark, folder)
+    revisited = F.when(F.col("original.record_id") != F.col("record_id"), F.col("original")).alias("original")
+    ordered = lookup_join(rows, originals, ["content_key"], "left").sortWithinPartitions(*ROW)
+    return ordered.select("record_id", "page_id", "url", "payload", revisited)
 
 
 class Archive:
-    """A written archive. Its ``index`` has ``record_id``, ``page_id``, ``bundle``, ``frame``, ``offset`` and ``length``."""
+    """A written archive. Its ``index`` gives each ``record_id`` and ``page_id`` a bundle, frame, offset and length."""
 
     def __init__(self, spark: SparkSession, folder: str):
         ship_library(spark)

@@ -29,7 +29,8 @@ def format_record(page: dict[str, Any], payload: bytes, original: dict[str, Any]
 
     A revisit holds the HTTP headers, with the full payload's length, but not the payload.
     """
-    http = _format_fields("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
+    http_fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
+    http = _format_fields("HTTP/1.1 200 OK", http_fields)
     block = http if original else http + payload
     fields = {
         "WARC-Type": REVISIT if original else RESPONSE,
