@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from inventally.functions.general import evaluated_once
 from inventally.functions.values import is_positive
+from inventally.joins import fits_broadcast, materialize_sized
 from inventally.operators.keys import with_filing_year
 from inventally.operators.sectors import filter_classified
 
@@ -40,8 +41,22 @@ def country_stakes(records: DataFrame) -> DataFrame:
 
 
 def credited_stakes(records: DataFrame, keys: DataFrame) -> DataFrame:
-    """The country stakes in the patents of ``keys`` that have a filing year, with the keys' columns."""
-    return country_stakes(records).join(filter_valid_year(keys), "pct_nbr")
+    """The country stakes in the patents of ``keys`` that have a filing year, with the keys' columns.
+
+    If the keys' numbers fit a broadcast, the records of all other patents are dropped before the shuffle.
+    """
+    dated, n_bytes = materialize_sized(filter_valid_year(keys), "keys", "pct_nbr")
+    if fits_broadcast(records.sparkSession, n_bytes):
+        records = records.join(F.broadcast(dated.select("pct_nbr")), "pct_nbr", "left_semi")
+    return country_stakes(records).join(dated, "pct_nbr")
+
+
+def count_patents(records: DataFrame, keys: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``fractional_counts`` of the patents in ``keys``. If the keys fit a broadcast, no record is shuffled."""
+    dated, n_bytes = materialize_sized(filter_valid_year(keys).select("pct_nbr", "filing_year", *by), "keys")
+    if fits_broadcast(records.sparkSession, n_bytes):
+        return fractional_counts(records.join(F.broadcast(dated), "pct_nbr"), by)
+    return fractional_counts(country_stakes(records).join(dated, "pct_nbr"), by)
 
 
 def fractional_counts(rows: DataFrame, by: Sequence[str] = (), **measures: Column) -> DataFrame:

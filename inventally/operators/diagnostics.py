@@ -1,4 +1,7 @@
-"""How well a sector's keys matched the registry. ``linked`` is always the result of linking ``keys``."""
+"""How well a sector's keys matched the registry.
+
+``linked`` is the result of linking ``keys``. For the flag and the coverage, all clean records do just as well.
+"""
 
 from __future__ import annotations
 

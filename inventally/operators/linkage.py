@@ -10,23 +10,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inventally.functions.values import is_positive
-from inventally.joins import lookup_join, spread_join
+from inventally.joins import lookup_join, materialize_sized
 
 
 def semi_join_registry(records: DataFrame, keys: DataFrame) -> DataFrame:
     """The registry records of the patents in ``keys``, unchanged."""
-    return spread_join(records, keys.select("pct_nbr"), ["pct_nbr"], "left_semi")
+    numbers, n_bytes = materialize_sized(keys.select("pct_nbr"), "keys")
+    return lookup_join(records, numbers, ["pct_nbr"], "left_semi", n_bytes)
 
 
 def link_inventors(records: DataFrame, keys: DataFrame, key_bytes: int | None = None) -> DataFrame:
     """The registry records of the patents in ``keys``, each with its key's date, year and category.
 
     ``counted`` marks the rows that enter the counts: those with a positive share and a filing year.
-    If the keys' measured size is given as ``key_bytes`` and is small, the registry is not shuffled.
+    The keys are saved and measured first, unless ``key_bytes`` gives their size. If they are small, the
+    registry is not shuffled.
     """
     keys = keys.drop("publication_number")
     if key_bytes is None:
-        linked = spread_join(records, keys, ["pct_nbr"])
-    else:
-        linked = lookup_join(records, keys, ["pct_nbr"], n_bytes=key_bytes)
+        keys, key_bytes = materialize_sized(keys, "keys")
+    linked = lookup_join(records, keys, ["pct_nbr"], n_bytes=key_bytes)
     return linked.withColumn("counted", is_positive("inv_share") & F.isnotnull("filing_year"))

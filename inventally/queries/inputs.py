@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inventally.operators.counting import credited_stakes, fractional_counts
+from inventally.operators.counting import count_patents, credited_stakes
 from inventally.operators.keys import sector_keys
 from inventally.operators.registry import clean_registry
 from inventally.plans.saved_run import COUNTS, SavedRun
@@ -38,11 +38,11 @@ class Inputs(PatentTables):
 
     def counts(self, sector: str) -> DataFrame:
         """One sector's fractional counts."""
-        return fractional_counts(self.stakes(sector))
+        return count_patents(self.records(), self.keys(sector))
 
     def counts_by_sector(self, *sectors: str) -> DataFrame:
         """Several sectors' fractional counts."""
-        return fractional_counts(self.stakes(*sectors), by=["sector"])
+        return count_patents(self.records(), self.keys(*sectors), by=["sector"])
 
     def run_defaults(self) -> dict[str, str]:
         """Settings that make a run read these tables and write to a new scratch folder."""
