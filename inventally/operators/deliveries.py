@@ -93,10 +93,14 @@ def delivered_rows(parsed: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
     return parsed.where(readable).select("file_name", "line_no", *REGISTRY_COLUMNS, *extras)
 
 
+def is_rejected() -> Column:
+    """Whether a parsed line has broken quoting or stands in a rejected file."""
+    return F.col("outcome").isin(BROKEN_QUOTING, FILE_REJECTED)
+
+
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The lines to quarantine: those with broken quoting and all those of rejected files."""
-    rejected = parsed.where(F.col("outcome").isin(BROKEN_QUOTING, FILE_REJECTED))
-    return rejected.select("file_name", "line_no", F.col("outcome").alias("reason"), "line_text")
+    """The lines to quarantine, with the reason."""
+    return parsed.where(is_rejected()).select("file_name", "line_no", F.col("outcome").alias("reason"), "line_text")
 
 
 def rejected_files(parsed: DataFrame) -> DataFrame:

@@ -10,13 +10,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inventally.operators.deliveries import delivered_rows, parse_text_lines, rejected_files, rejected_lines
+from inventally.operators.deliveries import (
+    delivered_rows,
+    is_rejected,
+    parse_text_lines,
+    rejected_files,
+    rejected_lines,
+)
 from inventally.operators.registry import clean_registry
 from inventally.plans.settings import DELIVERIES, MULTILINE_TEXT, TABLE, RunSettings
 from inventally.schemas import REGISTRY_COLUMNS, require_columns
 from inventally.session import concurrently
 from inventally.sources.files import sink_csv, sink_parquet
-from inventally.sources.registry_text import scan_registry, scan_text_lines
+from inventally.sources.registry_text import scan_registry, scan_text_lines, trace_lines
 from inventally.sources.scratch import Workspace, measured
 from inventally.sources.storage import join_path
 from inventally.sources.tables import scan_table, source_state
@@ -63,8 +69,9 @@ class RegistryInput:
         rows = self._raw
         if self._source.format == DELIVERIES:
             parsed = parse_text_lines(rows, workspace)
+            rejects = trace_lines(parsed.where(is_rejected()), self._source.location)
             for folder in report_dirs:
-                write_rejects(parsed, folder)
+                write_rejects(rejects, folder)
             rows = delivered_rows(parsed)
         elif self._source.format != TABLE and not read_once:
             rows = workspace.save(rows)

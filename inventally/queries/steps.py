@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from inventally.definitions import BIOTECH_RULES, ICT_TAXONOMY
 from inventally.functions import codes, numbers, text, values
+from inventally.joins import materialize_sized
 from inventally.operators import counting, diagnostics, keys, linkage, registry, reporting, sectors
 from inventally.operators.deliveries import delivered_rows, parse_lines
 from inventally.operators.sectors import ALL, BIOTECH, ICT, IPC_CODES, SHIPPED_SECTORS
@@ -16,7 +17,7 @@ from inventally.queries.inputs import Inputs
 from inventally.schemas import EXTRACT_COLUMNS, REGISTRY_COLUMNS
 from inventally.sources import files as sinks
 from inventally.sources.registry_text import export_registry, scan_registry
-from inventally.sources.scratch import scratch_folder
+from inventally.sources.scratch import materialize, scratch_folder
 from inventally.sources.sql_files import sql_source
 
 _NUMBER_EDITS = (numbers.expand_century, numbers.strip_hyphens, numbers.strip_kind_code, numbers.pad_serial)
@@ -44,8 +45,8 @@ def clean_energy_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry exported as pipe-separated text, and its three required columns read back by name."""
     path = scratch_folder(spark, "registry-text")
-    export_registry(Inputs(spark, data_dir).registry, path, "|")
-    return scan_registry(spark, path, "|", multi_line=True)
+    has_line_breaks = export_registry(Inputs(spark, data_dir).registry, path, "|")
+    return scan_registry(spark, path, "|", multi_line=has_line_breaks)
 
 
 def registry_with_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +202,8 @@ def biotech_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ict_linked_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean records of ICT patents, with the patent's date and group."""
-    return _keys_and_linked(spark, data_dir, ICT)[1]
+    keys_of_sector, records = _keys_and_records(spark, data_dir, ICT)
+    return linkage.link_inventors(records, keys_of_sector)
 
 
 def ict_dated_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,17 +286,20 @@ def ict_country_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ict_match_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ICT patent, with whether the registry has it."""
-    return diagnostics.flag_matched(*_keys_and_linked(spark, data_dir, ICT)).select("pct_nbr", "filing_date", "matched")
+    flagged = diagnostics.flag_matched(*_keys_and_records(spark, data_dir, ICT))
+    return flagged.select("pct_nbr", "filing_date", "matched")
 
 
 def ict_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ICT patent with each of its inventor records, or flagged as unmatched."""
-    return diagnostics.match_audit(*_keys_and_linked(spark, data_dir, ICT))
+    keys_of_sector, records = _keys_and_records(spark, data_dir, ICT)
+    saved, n_bytes = materialize_sized(keys_of_sector, "keys")
+    return diagnostics.match_audit(saved, materialize(linkage.link_inventors(records, saved, n_bytes), "linked"))
 
 
 def last_decade_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched and unmatched biotechnology patents in the latest ten filing years."""
-    return diagnostics.latest_years(diagnostics.match_coverage(*_keys_and_linked(spark, data_dir, BIOTECH)), 10)
+    return diagnostics.latest_years(diagnostics.match_coverage(*_keys_and_records(spark, data_dir, BIOTECH)), 10)
 
 
 def _per_publication(spark: SparkSession, data_dir: str, **columns: Column) -> DataFrame:
@@ -308,7 +313,6 @@ def _edited_numbers(spark: SparkSession, data_dir: str, n_edits: int) -> DataFra
     return _per_publication(spark, data_dir, edited=number)
 
 
-def _keys_and_linked(spark: SparkSession, data_dir: str, sector: str) -> tuple[DataFrame, DataFrame]:
+def _keys_and_records(spark: SparkSession, data_dir: str, sector: str) -> tuple[DataFrame, DataFrame]:
     inputs = Inputs(spark, data_dir)
-    chosen = inputs.keys(sector).drop("sector")
-    return chosen, linkage.link_inventors(inputs.records(), chosen)
+    return inputs.keys(sector).drop("sector"), inputs.records()

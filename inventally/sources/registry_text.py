@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inventally.functions.text import folder_name
+from inventally.functions.general import digest
 from inventally.schemas import REGISTRY_COLUMNS, require_columns
 from inventally.session import partitions_for
+from inventally.sources.scratch import Workspace, measured
+from inventally.sources.storage import exists, join_path
 
 # Lines end in LF or CRLF. By default Spark would also cut a line at a stray carriage return.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
+_BYTE_ORDER_MARK = "\ufeff"
+# The underscore hides this table from readers of the text around it.
+_ORIGINS = "_origins/lines"
+
 
 def scan_registry(spark: SparkSession, path: str, separator: str = "\t", multi_line: bool = False) -> DataFrame:
     """The three required columns, as text, from files that share one header and separator.
@@ -25,10 +31,16 @@ def scan_registry(spark: SparkSession, path: str, separator: str = "\t", multi_l
     return text.select(*REGISTRY_COLUMNS)
 
 
-def export_registry(registry: DataFrame, path: str, separator: str = "\t") -> None:
-    """Write a registry table to a new folder as delimited text, with padding intact."""
+def export_registry(registry: DataFrame, path: str, separator: str = "\t") -> bool:
+    """Write a registry table to a new folder as delimited text, with padding intact.
+
+    Returns whether any field holds a line break. Only then must the text be read with ``multi_line``.
+    """
+    broken = F.concat_ws("", *(F.col(name).cast("string") for name in registry.columns)).rlike(r"[\r\n]")
+    registry, found = measured(registry, n_broken=F.count_if(broken))
     options = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     registry.write.options(sep=separator, header=True, escape='"', **options).csv(path)
+    return found.get["n_broken"] > 0
 
 
 def located_lines(text: DataFrame) -> DataFrame:
@@ -49,26 +61,39 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def restore_deliveries(lines: DataFrame, path: str, lines_per_part: int | None = None) -> None:
     """Write an archive of lines (``file_name``, ``line_no``, ``line_text``) to a new folder as text files.
 
-    A long file comes out in several parts, each starting with the file's header, so that no task has
-    to write all of it. A file that has lost its header starts with an empty line.
+    A long file comes out in several parts, each starting with the file's header, so that no task has to write
+    all of it. A file that has lost its header starts with an empty line. Readers drop one byte-order mark and
+    one carriage return before each line feed, so the parts are written with these, and lines keep their own.
     """
     if lines_per_part is None:
         n_lines = lines.count()
         lines_per_part = n_lines // partitions_for(lines.sparkSession, n_lines) + 1
     is_header = F.col("line_no") == 1
-    placed = lines.select("file_name", F.floor(F.col("line_no") / lines_per_part).alias("part"), "line_no", "line_text")
+    part = F.hex(digest(F.floor(F.col("line_no") / lines_per_part), "file_name")).alias("part")
+    placed = lines.select(part, "file_name", "line_no", "line_text")
     headers = (
         placed.select("file_name", "part")
         .distinct()
-        .join(placed.where(is_header).select("file_name", "line_text"), "file_name", "left")
-        .fillna({"line_text": ""})
-    )
-    (
-        headers.unionByName(placed.where(~is_header), allowMissingColumns=True)
-        .repartition("file_name", "part")
-        .withColumn("delivery", folder_name("file_name"))
-        .sortWithinPartitions("delivery", "part", F.asc_nulls_first("line_no"))
-        .select("delivery", "part", "line_text")
-        .write.partitionBy("delivery", "part")
-        .text(path)
+        .join(placed.where(is_header).drop("part"), "file_name", "left")
+        .withColumn("line_text", F.concat_ws("", F.lit(_BYTE_ORDER_MARK), "line_text"))
     )
+    header_first = Window.partitionBy("part").orderBy((~is_header).asc_nulls_first(), "line_no")
+    with Workspace(lines.sparkSession, "restore") as workspace:
+        parts = headers.unionByName(placed.where(~is_header))
+        parts = workspace.save(parts.withColumn("place", F.row_number().over(header_first)))
+        text = parts.repartition("part").sortWithinPartitions("part", "place").select("part", "line_text")
+        text.write.partitionBy("part").text(path, lineSep="\r\n")
+        parts.drop("line_text").write.parquet(join_path(path, _ORIGINS))
+
+
+def trace_lines(lines: DataFrame, path: str) -> DataFrame:
+    """If ``restore_deliveries`` wrote ``path``, give lines from there their delivered ``file_name`` and ``line_no``.
+
+    A header that several parts repeat is then listed once.
+    """
+    spark, origins = lines.sparkSession, join_path(path, _ORIGINS)
+    if not exists(spark, origins):
+        return lines
+    part = F.regexp_extract("file_name", r"/part=(\w+)/[^/]*\z", 1)
+    located = lines.withColumns({"part": part, "place": F.col("line_no")}).drop("file_name", "line_no")
+    return located.join(spark.read.parquet(origins).dropna(), ["part", "place"]).select(*lines.columns).distinct()

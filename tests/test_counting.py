@@ -5,13 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from inventally.joins import BROADCAST_SETTING
 from inventally.operators import counting, diagnostics, keys, sectors
 from inventally.operators.linkage import link_inventors
 from inventally.operators.registry import clean_registry
+from inventally.queries.catalog import find_query
 from inventally.queries.inputs import Inputs
+from inventally.sources import scratch
 from tests import example
 from tests.building import frame
 from tests.comparing import assert_same_rows, plan_of
+from tests.settings import session_settings
 
 
 @pytest.fixture(scope="module")
@@ -88,9 +92,38 @@ def test_extracts_filter_in_the_scan_and_do_not_shuffle(inputs, extract):
     assert not re.search("ReadSchema.*(title|inventive|name:)", plan)
 
 
-def test_all_sectors_share_one_narrow_scan_of_each_input(inputs):
-    schemas = re.findall("ReadSchema: (.*)", plan_of(inputs.counts_by_sector(*sectors.SHIPPED_SECTORS)))
-    assert len(schemas) == 2 and not re.search("title|inventive|name:|address", "".join(schemas))
+@pytest.fixture
+def scans(monkeypatch):
+    """The table name and the columns of every scan of an input that a query makes, saved stages included."""
+    plans = []
+
+    def note_and_write(table, *arguments, write=scratch.sink_parquet):
+        plans.append(plan_of(table))
+        write(table, *arguments)
+
+    def of(result):
+        plans.append(plan_of(result))
+        return re.findall(r"(?s)Location: [^\n]*/(\w+)\.parquet\].*?ReadSchema: ([^\n]*)", "".join(plans))
+
+    monkeypatch.setattr(scratch, "sink_parquet", note_and_write)
+    return of
+
+
+@pytest.mark.parametrize("name", ["sector_counts", "ict_match_flags", "ict_match_audit", "last_decade_coverage"])
+def test_each_input_is_scanned_once_and_narrowly(spark, example_tables, scans, name):
+    found = scans(find_query(name)(spark, example_tables))
+    assert sorted(table for table, _ in found) == ["publications", "registry"]
+    assert not re.search("title|inventive|name:|address", "".join(columns for _, columns in found))
+
+
+@pytest.mark.parametrize("limit, is_filtered", [("1000000", True), ("0", False)])
+def test_small_keys_filter_the_registry_before_its_shuffle(spark, inputs, limit, is_filtered):
+    with session_settings(spark, {BROADCAST_SETTING: limit}):
+        stakes, counts = inputs.stakes("ict"), inputs.counts("ict")
+    assert bool(re.search(r"(?s)\+- Exchange .*BroadcastHashJoin LeftSemi", plan_of(stakes))) == is_filtered
+    assert ("hashpartitioning(pct_nbr" in plan_of(counts)) != is_filtered
+    assert_same_rows(counting.fractional_counts(stakes), example.ICT_COUNTS)
+    assert_same_rows(counts, example.ICT_COUNTS)
 
 
 def test_repeated_publications_change_nothing_while_repeated_records_count_again(spark, tables):
