@@ -28,14 +28,6 @@ class Bags:
         self.sizes = batch["features"].value_lengths().to_numpy()
         self._features = batch["features"].flatten().to_numpy()
 
-    def holds(self, features: np.ndarray) -> np.ndarray:
-        """For each bag and each of a few ascending ``features``, whether the bag holds it."""
-        wanted = np.isin(self._features, features)
-        bags = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        held = np.zeros((len(self.sizes), len(features)), dtype=bool)
-        held[bags[wanted], np.searchsorted(features, self._features[wanted])] = True
-        return held
-
     def gather(self, by_feature: np.ndarray) -> np.ndarray:
         """For each bag, the sum of the rows of ``by_feature`` that its features name."""
         return np.add.reduceat(by_feature[self._features], np.cumsum(self.sizes) - self.sizes)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +17,7 @@ from inventally.sources.scratch import materialize
 _N_SUBCLASSES = 8 * 100 * 26
 
 
-def technology_clusters(
-    patents: DataFrame, n_clusters: int = 20, tolerance: float = 0.01, max_iterations: int = 100
-) -> DataFrame:
+def technology_clusters(patents: DataFrame, n_clusters: int = 20, tolerance: float = 0.01) -> DataFrame:
     """Cluster the result of ``classification.patent_subclasses``, leaving out patents without a subclass.
 
     A patent is the unit vector over its subclasses. Equal vectors are fitted as one weighted point,
@@ -44,9 +44,10 @@ def technology_clusters(
         to_mean = distances(bags, model[1])[np.arange(len(chosen)), chosen]
         return [chosen.astype(np.int32), np.maximum(to_mean, 0.0)]
 
-    # Throughout, ``means`` are the means of the clusters that ``centres`` define.
+    # Throughout, ``means`` are the means of the clusters that ``centres`` define. Every move lowers the
+    # sum of the distances, so the loop ends.
     centres = means = _seeds(points, n_clusters)
-    for iteration in range(max_iterations):
+    for iteration in count():
         totals = sum_over_bags(points, (centres, means), lloyd_step, means.size + n_clusters + 1)
         sums, sizes, (moved,) = np.split(totals, [means.size, means.size + n_clusters])
         if iteration and moved <= tolerance * sizes.sum():

@@ -1,182 +1,130 @@
 """Themes in each sector's titles, finer than the classification codes allow.
 
-Titles are too short for models that give a document several topics, so each is taken to be about one
-theme: a mixture of unigrams, fitted by hard expectation maximisation. The themes start from anchor
-words (Arora et al., 2013), which keep company that no other anchor explains. A sector gets a theme for
-each such word, and one for the remaining titles.
+Themes are sought within each subclass, so they only ever subdivide it. Every word starts as a term of its own.
+Terms that share titles far more often than chance would have it are merged, and the merged terms are tested
+again, until no two belong together. A term of several words is a theme. So any word can start one, and their
+number follows the data. The model is a table of words and their terms, which never leaves Spark.
+
+A title's terms are not all paired. Those of one theme are about equally frequent, so each is compared with its
+neighbour in order of frequency, and the work grows only with the length of the titles.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
 
-from inventally.functions.text import non_empty, words
-from inventally.joins import lookup_join
-from inventally.models.bags import Bags, annotate_bags, sum_over_bags
-from inventally.operators.counting import credited_stakes, filter_valid_year, fractional_counts
+from inventally.functions.codes import subclass_of
+from inventally.functions.text import words
+from inventally.graphs.components import connected_components
+from inventally.joins import lookup_join, materialize_sized
+from inventally.operators.counting import count_patents, filter_valid_year
 from inventally.operators.keys import patent_documents
-from inventally.sources.scratch import materialize
+from inventally.operators.ranking import number_rows
+from inventally.operators.sectors import IPC_CODES
+from inventally.sources.scratch import Workspace, materialize
 
 NO_THEME = -1
-# This bounds the size of the model. Rarer words carry no evidence, but their patents are still counted.
-WORDS_PER_SECTOR = 50_000
+# Among millions of titles any dependence is significant, so terms must also be correlated this strongly.
+MIN_CORRELATION = 0.15
 
-_PATENT = ("sector", "pct_nbr", "filing_year")
+_PATENT = ("sector", "pct_nbr")
 _LABEL_WORDS = 5
-# Only the starting point is chosen among the commonest words; the fit uses the whole vocabulary.
-_ANCHOR_CANDIDATES = 400
-# An anchor's company must vary this many times as much as chance would make it; shuffled titles reach 1.2.
-_ANCHOR_SIGNIFICANCE = 1.6
-# Keeps a rare word from standing out through a single coincidence.
-_BASE_VARIANCE = 10
-_USUAL_TITLE_WORDS = 12
-_SEED_STRENGTH = 3.0
-
-
-class Vocabulary:
-    """Up to ``size`` words of each sector that occur in two titles or more, numbered from the commonest down.
-
-    A histogram of the frequencies gives the lowest one that still fits, so no task has to rank all words.
-    """
-
-    def __init__(self, mentions: DataFrame, size: int = WORDS_PER_SECTOR):
-        counts = mentions.where("word IS NOT NULL").groupBy("sector", "word").count().where("count > 1")
-        counts = materialize(counts, "word-counts")
-        floors = (
-            counts.groupBy("sector", "count")
-            .agg(F.count("*").alias("n_words"))
-            .withColumn("n_words", F.sum("n_words").over(Window.partitionBy("sector").orderBy(F.desc("count"))))
-            .where(F.col("n_words") <= size)
-            .groupBy("sector")
-            .min("count")
-        )
-        is_common = F.lit(False)
-        for sector, floor in floors.collect():
-            is_common |= (F.col("sector") == sector) & (F.col("count") >= floor)
-        order = [("sector", "ascending"), ("count", "descending"), ("word", "ascending")]
-        table = counts.where(is_common).toArrow().sort_by(order)
 
-        self.table = table.append_column("feature", pa.array(np.arange(len(table), dtype=np.int32)))
-        self.frequencies = table["count"].to_numpy()
-        sectors = np.array(table["sector"].to_pylist(), dtype=object)
-        self.rows_of = {sector: np.flatnonzero(sectors == sector) for sector in sorted(set(sectors))}
 
+def patent_themes(publications: DataFrame, keys: DataFrame, min_correlation: float = MIN_CORRELATION) -> DataFrame:
+    """The ``subclass`` and ``theme`` of every key that has a filing year, and the theme's commonest ``theme_words``.
 
-def patent_themes(publications: DataFrame, keys: DataFrame, max_themes: int = 20, iterations: int = 4) -> DataFrame:
-    """The ``theme`` of every key that has a filing year, and its most telling words as ``theme_words``.
-
-    Each sector has its own themes; all are fitted in the same passes. A patent whose title has no word
-    that the model knows gets theme -1.
+    All titles of a patent count, and it goes to the theme that has most of their words. In each subclass, the
+    titles without any theme's words form one more. A patent that shares no word with another of its subclass
+    gets theme -1.
     """
-    titles = patent_documents(publications).groupBy("pct_nbr").agg(F.min(non_empty("title")).alias("title"))
-    titled = filter_valid_year(keys).join(titles, "pct_nbr", "left")
-    worded = materialize(titled.select(*_PATENT, F.array_distinct(words("title")).alias("words")), "title-words")
-    mentions = worded.select(*_PATENT, F.explode_outer("words").alias("word"))
-    vocabulary = Vocabulary(mentions)
-    positions = keys.sparkSession.createDataFrame(vocabulary.table.select(["sector", "word", "feature"]))
-    numbered = lookup_join(mentions, positions, ["sector", "word"], "left")
-    bags = materialize(numbered.groupBy(*_PATENT).agg(F.collect_list("feature").alias("features")), "title-bags")
-    themed, unthemed = bags.where("size(features) > 0"), bags.where("size(features) = 0")
-
-    evidence = _seed(themed.select("features"), vocabulary, max_themes)
-    for _ in range(iterations):
-        evidence = _refit(themed.select("features"), vocabulary, evidence)
-
-    def choose(batch: Bags, model: np.ndarray) -> list[np.ndarray]:
-        return [batch.gather(model).argmax(axis=1).astype(np.int32)]
-
-    chosen = annotate_bags(themed, evidence, choose, StructType().add("theme", IntegerType()))
-    everything = chosen.unionByName(unthemed.withColumn("theme", F.lit(NO_THEME)))
-    return everything.select(*_PATENT, "theme", _label(vocabulary, evidence).alias("theme_words"))
+    subclass = F.get(F.array_compact(F.transform("codes", lambda code: subclass_of(code))), 0).alias("subclass")
+    documents = patent_documents(publications, codes=IPC_CODES).select("pct_nbr", subclass, "title")
+    titled = materialize(documents.join(filter_valid_year(keys).select(*_PATENT, "filing_year"), "pct_nbr"), "titles")
+    patents = titled.groupBy(*_PATENT, "filing_year").agg(F.mode("subclass", deterministic=True).alias("subclass"))
+    patents = materialize(patents.withColumn("field", F.xxhash64("sector", "subclass")), "fields")
+    mentions = titled.select(*_PATENT, F.explode(words("title")).alias("word")).distinct().join(patents, list(_PATENT))
+    mentions = mentions.select(*_PATENT, "field", "word", F.xxhash64("field", "word").alias("term"))
+
+    mentions = materialize(mentions, "mentions")
+    fields = mentions.groupBy("field").agg(F.count_distinct("pct_nbr").alias("n_titles"))
+    fields, field_bytes = materialize_sized(fields, "field-sizes")
+    mentions = lookup_join(mentions, fields, ["field"], n_bytes=field_bytes)
+    while (merged := _merge_terms(mentions, min_correlation)) is not None:
+        mentions = merged
+
+    chosen = materialize(_choose_terms(mentions), "chosen-terms")
+    themed = lookup_join(chosen, _describe_themes(mentions, chosen), ["choice"])
+    return patents.join(themed, list(_PATENT), "left").select(
+        *_PATENT, "filing_year", "subclass", F.coalesce("theme", F.lit(NO_THEME)).alias("theme"), "theme_words"
+    )
 
 
 def theme_counts(themes: DataFrame, records: DataFrame) -> DataFrame:
     """Fractional counts of ``patent_themes``. A sector's themes add up to its standard counts."""
-    return fractional_counts(credited_stakes(records, themes), by=["sector", "theme", "theme_words"])
-
-
-def _seed(bags: DataFrame, vocabulary: Vocabulary, max_themes: int) -> np.ndarray:
-    """Every word's first evidence for each theme; minus infinity for the themes that its sector does not use."""
-    candidates = [rows[:_ANCHOR_CANDIDATES] for rows in vocabulary.rows_of.values()]
-    shape = len(candidates), _ANCHOR_CANDIDATES, _ANCHOR_CANDIDATES
-
-    def meetings(batch: Bags, model: list[np.ndarray]) -> np.ndarray:
-        # A very long title weighs no more than a usual one, so that it cannot make a theme of its own.
-        weights = np.minimum(1, _USUAL_TITLE_WORDS / batch.sizes).astype(np.float32)
-        together = np.zeros(shape)
-        for sector, rows in enumerate(model):
-            present = batch.holds(rows) * weights[:, None]
-            together[sector, : len(rows), : len(rows)] = present.T @ present
-        return together
-
-    evidence = np.full((len(vocabulary.table), max_themes), -np.inf)
-    met = sum_over_bags(bags, candidates, meetings, int(np.prod(shape))).reshape(shape)
-    for all_rows, rows, together in zip(vocabulary.rows_of.values(), candidates, met):
-        companies = _anchor_companies(together[: len(rows), : len(rows)], max_themes - 1)
-        evidence[all_rows, : len(companies) + 1] = 0
-        for theme, company in enumerate(companies):
-            evidence[rows, theme] = _SEED_STRENGTH * company
-    return evidence
-
-
-def _anchor_companies(together: np.ndarray, max_anchors: int) -> list[np.ndarray]:
-    """For each anchor, how much every word seeks (up to 1) or avoids its company, given how often words meet."""
-    together = together - np.diag(np.diag(together))
-    by_chance = _chance_meetings(together.sum(axis=1))
-    surplus = (together - by_chance) / np.sqrt(by_chance + 1)
-    np.fill_diagonal(surplus, surplus.max(axis=1))
-    variance = (by_chance / (by_chance + 1)).sum(axis=1) + _BASE_VARIANCE
-
-    companies, unexplained = [], surplus
-    while len(companies) < max_anchors:
-        sizes = (unexplained**2).sum(axis=1)
-        anchor = (sizes / variance).argmax()
-        if sizes[anchor] < _ANCHOR_SIGNIFICANCE * variance[anchor] or not surplus[anchor, anchor]:
-            break
-        companies.append(surplus[anchor] / surplus[anchor, anchor])
-        unexplained = unexplained - np.outer(unexplained @ unexplained[anchor], unexplained[anchor]) / sizes[anchor]
-    return companies
-
-
-def _chance_meetings(totals: np.ndarray, iterations: int = 20) -> np.ndarray:
-    """How often independent words with these totals would meet, given that none meets itself."""
-    expected = 1 - np.eye(len(totals))
-    for _ in range(iterations):
-        scale = np.sqrt(totals / np.maximum(expected.sum(axis=1), 1e-12))
-        expected *= np.outer(scale, scale)
-    return expected
-
-
-def _refit(bags: DataFrame, vocabulary: Vocabulary, evidence: np.ndarray) -> np.ndarray:
-    """Give every title to its best theme, and return each word's log-probability under the themes that got any.
-
-    Blending in the sector's overall frequencies keeps words that occur everywhere from deciding anything.
-    """
-
-    def word_counts(batch: Bags, model: np.ndarray) -> np.ndarray:
-        members = np.eye(model.shape[1])[batch.gather(model).argmax(axis=1)]
-        return batch.scatter(members / batch.sizes[:, None], len(model))
-
-    counts = sum_over_bags(bags, evidence, word_counts, evidence.size).reshape(evidence.shape)
-    refitted = np.full_like(evidence, -np.inf)
-    for rows in vocabulary.rows_of.values():
-        used = np.ix_(rows, counts[rows].any(axis=0))
-        overall = vocabulary.frequencies[rows] / vocabulary.frequencies[rows].sum()
-        refitted[used] = np.log((counts[used] / counts[used].sum(axis=0) + overall[:, None] + 1 / len(rows)) / 3)
-    return refitted
-
-
-def _label(vocabulary: Vocabulary, evidence: np.ndarray) -> Column:
-    """For a row's theme, the words that are both likely in it and likelier than in its sector's other themes."""
-    label = F.lit(None).cast("string")
-    for sector, rows in vocabulary.rows_of.items():
-        likelihood = np.exp(evidence[rows][:, np.isfinite(evidence[rows[0]])])
-        in_others = (likelihood.sum(axis=1, keepdims=True) - likelihood) / max(likelihood.shape[1] - 1, 1)
-        best = np.argsort(in_others - likelihood, axis=0, kind="stable")[:_LABEL_WORDS]
-        names = [" ".join(vocabulary.table["word"].take(rows[places]).to_pylist()) for places in best.T]
-        label = F.when(F.col("sector") == sector, F.get(F.lit(names), "theme")).otherwise(label)
-    return label
+    return count_patents(records, themes, by=["sector", "subclass", "theme", "theme_words"])
+
+
+def _merge_terms(mentions: DataFrame, min_correlation: float) -> DataFrame | None:
+    """The mentions after merging all terms that belong together; None if none do."""
+    with Workspace(mentions.sparkSession, "terms") as workspace:
+        present = mentions.select("field", "pct_nbr", "term", "n_titles").distinct()
+        frequencies = workspace.save(present.groupBy("field", "term").agg(F.count("*").alias("n")).where("n > 1"))
+        by_frequency = Window.partitionBy("field", "pct_nbr").orderBy(F.desc("n"), "term")
+        neighbours = (
+            lookup_join(present, frequencies, ["field", "term"])
+            .withColumn("other", F.lag(F.struct("term", "n")).over(by_frequency))
+            .where("other IS NOT NULL")
+            .groupBy("field", "n_titles", "term", "n", "other")
+            .agg(F.count("*").alias("together"))
+        )
+        n_terms = frequencies.groupBy("field").agg(F.count("*").alias("n_terms"))
+        correlation, evidence = _association(*map(F.col, ("together", "n", "other.n", "n_titles")))
+        # Chance gives about one of all pairs of terms as much evidence as this.
+        by_chance = 2 * F.log("n_terms")
+        correlated = lookup_join(neighbours.where(correlation >= min_correlation), n_terms, ["field"])
+        links = correlated.where(evidence > by_chance).selectExpr("term AS source", "other.term AS target")
+        links, measures = workspace.save_measured(links, n_links=F.count("*"))
+        if not measures["n_links"]:
+            return None
+        relabelled = lookup_join(mentions, connected_components(links).toDF("term", "merged"), ["term"], "left")
+        return materialize(relabelled.withColumn("term", F.coalesce("merged", "term")).drop("merged"), "mentions")
+
+
+def _association(both: Column, first: Column, second: Column, total: Column) -> tuple[Column, Column]:
+    """The correlation of two terms over the titles, and the log-likelihood ratio against their independence."""
+    both, first, second, total = (count.cast("double") for count in (both, first, second, total))
+    margins = [first, total - first, second, total - second]
+    cells = [both, first - both, second - both, total - first - second + both]
+
+    def entropy_terms(counts: list[Column]) -> Column:
+        return sum(count * F.log(F.greatest(count, F.lit(1.0))) for count in counts)
+
+    spread = F.sqrt(margins[0] * margins[1] * margins[2] * margins[3])
+    return F.try_divide(both * total - first * second, spread), entropy_terms([*cells, total]) - entropy_terms(margins)
+
+
+def _choose_terms(mentions: DataFrame) -> DataFrame:
+    """Each patent's ``choice``: the theme with most of its words, the rarer of two such, or else its whole field."""
+    terms = mentions.groupBy("term").agg(F.expr("min(word) < max(word) AS is_theme"), F.count("*").alias("n_mentions"))
+    votes = mentions.groupBy(*_PATENT, "field", "term").agg(F.count("*").alias("n_words"))
+    best = "max_by(if(is_theme, term, field), struct(is_theme, n_words, -n_mentions, term)) AS choice"
+    shared, n_bytes = materialize_sized(terms.where("n_mentions > 1"), "terms")
+    return lookup_join(votes, shared, ["term"], n_bytes=n_bytes).groupBy(*_PATENT).agg(F.expr(best))
+
+
+def _describe_themes(mentions: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Give every ``choice`` a number, and as a label the commonest of its own words among its patents."""
+    commonest_first = Window.partitionBy("choice").orderBy(F.desc("count"), "word")
+    labels = (
+        mentions.join(chosen, list(_PATENT))
+        .where("choice IN (term, field)")
+        .groupBy("choice", "word")
+        .count()
+        .withColumn("place", F.row_number().over(commonest_first))
+        .where(F.col("place") <= _LABEL_WORDS)
+        .groupBy("choice")
+        .agg(F.expr("array_join(sort_array(collect_list(struct(place, word))).word, ' ') AS theme_words"))
+    )
+    return number_rows(labels, "theme", "theme_words", "choice")
