@@ -1,19 +1,21 @@
 """Deciding which registry records are the same person.
 
 Records are first reduced to *profiles*: a name and a street, both without differences of case, accent
-and punctuation. Profiles are then linked if they share a piece of evidence:
+and punctuation. Profiles with a full name are then linked if they share a piece of evidence:
 
-* At one street: family names at most one typing error apart, and equal given names. An initial stands
-  for a given name only if no other given name there fits it.
-* Anywhere: the same full name, and the same employer ("c/o" line), co-inventor or town. The town counts
-  only if nobody else there has the family name, because large towns are full of namesakes.
+* At one street: names that are at most one typing error apart. A name without a comma may be in either order.
+* Anywhere: the same words in the name, and the same employer ("c/o" line), co-inventor or town. The town
+  counts only if nobody else there has the family name, because large towns are full of namesakes.
 
-People are the connected components. Evidence is matched by equality, so no two records are ever
-compared, and neither a common name nor a crowded address costs more than its number of records.
+People are the connected components. An initial then joins the person at its street whom it fits, if there is
+only one. Evidence is matched by equality, so no two records are ever compared, and neither a common name, a
+crowded address nor a large team costs the square of its records.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,17 +23,18 @@ from inventally.functions.general import digest, evaluated_once
 from inventally.functions.text import non_empty, plain_letters
 from inventally.functions.values import is_missing
 from inventally.graphs.components import connected_components, link_by_shared
-from inventally.joins import materialize_keyed, spread_join
+from inventally.graphs.cycles import wedges
+from inventally.joins import lookup_join, materialize_keyed, materialize_sized, spread_join
 from inventally.operators.counting import filter_valid_year
 from inventally.operators.registry import INVENTOR, clean_registry, with_one_britain
+from inventally.session import concurrently
+from inventally.sources.scratch import materialize
 
-# Shorter family names that are one letter apart are mostly different names.
-MIN_MISSPELT_LENGTH = 5
-# People with smaller shares are no team: the registry lumps unplaced records under one number.
-MIN_TEAM_SHARE = 0.02
-
+_APPLICATION_COLUMNS = ("appln_id", "intl_appln_nr")
+_NAME = ("family", "given", "order_known")
 _NICKNAME = r'\([^()]*+\)|"[^"]*+"'
 _CARE_OF = r"^\s*c/o\s([^,]*+)"
+_MORE_THAN_INITIALS = r"\S\S"
 
 _HotKeys = dict[str, list[int]]
 
@@ -39,6 +42,7 @@ _HotKeys = dict[str, list[int]]
 def inventor_profiles(records: DataFrame) -> DataFrame:
     """Add ``family``, ``given``, ``street``, ``town``, ``employer`` and the ``profile``; null without a name.
 
+    Unless a comma makes the ``order_known``, the first word is taken for the family name for now.
     The street is the wordiest address line with a digit in it, and the town the last line after it.
     A record without a street is a profile within its own patent, so that it cannot join namesakes.
     """
@@ -57,6 +61,7 @@ def inventor_profiles(records: DataFrame) -> DataFrame:
             {
                 "family": non_empty(_plain(family)),
                 "given": _plain(name.substr(F.length(family) + 1, F.length(name))),
+                "order_known": name.contains(","),
                 "street": F.array_max(ranked)["line"],
                 "employer": non_empty(_plain(F.regexp_extract(address, _CARE_OF, 1))),
             }
@@ -73,18 +78,20 @@ def inventor_profiles(records: DataFrame) -> DataFrame:
 
 def disambiguate_inventors(registry: DataFrame) -> DataFrame:
     """Every clean registry record with the ``inventor_id`` of its person; null if it has no name."""
-    blocks = {
-        "door": F.xxhash64("street", F.substring("given", 1, 1)),
-        "full_name": F.xxhash64("family", "given"),
-        "clan": F.xxhash64("family", "town"),
-    }
-    profiles = inventor_profiles(clean_registry(registry, INVENTOR)).withColumns(blocks)
-    records, hot = materialize_keyed(profiles, "profiles", "profile", "pct_nbr", *blocks)
+    name_words = F.array_sort(F.split(F.concat_ws(" ", "family", "given"), " "))
+    blocks = {"full_name": F.xxhash64(name_words), "team": _team(registry)}
+    extras = [*INVENTOR, *(name for name in _APPLICATION_COLUMNS if name in registry.columns)]
+    profiles = inventor_profiles(clean_registry(registry, extras)).withColumns(blocks)
+    records, hot = materialize_keyed(profiles, "profiles", "profile", "street", "full_name")
     named = records.where("profile IS NOT NULL")
-    evidence = _evidence_at_street(named, hot).union(_evidence_anywhere(named, hot))
-    evidence, hot_evidence = materialize_keyed(evidence, "evidence", "token")
-    people = connected_components(link_by_shared(evidence, "profile", "token", hot_evidence["token"]))
-    return spread_join(records, people.toDF("profile", "person"), ["profile"], "left", hot["profile"]).select(
+    neighbours, anywhere = concurrently(
+        registry.sparkSession, partial(_neighbours, named, hot), partial(_evidence_anywhere, named, hot)
+    )
+    evidence, hot_evidence = materialize_keyed(_evidence_at_street(neighbours).union(anywhere), "evidence", "token")
+    links = link_by_shared(evidence, "profile", "token", hot_evidence["token"])
+    people = connected_components(links).toDF("profile", "person")
+    everyone = people.union(_place_initials(neighbours, people))
+    return spread_join(records, everyone, ["profile"], "left", hot["profile"]).select(
         "pct_nbr", *INVENTOR, "ctry_code", "inv_share", F.hex(F.coalesce("person", "profile")).alias("inventor_id")
     )
 
@@ -114,44 +121,102 @@ def inventor_cohorts(people: DataFrame, patents: DataFrame) -> DataFrame:
     )
 
 
-def _evidence_at_street(named: DataFrame, hot: _HotKeys) -> DataFrame:
-    housed = named.where("street IS NOT NULL").select("profile", "family", "given", "door")
-    # Most profiles are alone with their initial at their street, and most others agree on the family name.
-    doors = housed.groupBy("door").agg(_varies("profile").alias("shared"), _varies("family").alias("respelled"))
-    variants = F.when(F.col("respelled"), _with_a_letter_less(F.col("family"))).otherwise(F.array("family"))
-    spellings, hot_spellings = materialize_keyed(
-        spread_join(housed, doors.where("shared"), ["door"], hot_keys=hot["door"])
-        .distinct()
-        .withColumn("spelling", F.explode(variants))
-        .select("profile", "given", digest(F.hex("door"), "spelling").alias("token")),
-        "spellings",
-        "token",
+def _team(registry: DataFrame) -> Column:
+    """What co-inventors have in common; null for the records that the registry could not place.
+
+    Those are lumped under one patent number and name no application. A registry that names none at all gives
+    no such hint, and then every record counts.
+    """
+    placed = F.lit(False)
+    for name in set(_APPLICATION_COLUMNS) & set(registry.columns):
+        placed |= ~is_missing(F.col(name).cast("string"))
+    return F.when(placed | F.lit(registry.where(placed).isEmpty()), F.xxhash64("pct_nbr"))
+
+
+def _in_full() -> Column:
+    """Whether a name has more than initials for the given name, in whichever order it stands."""
+    spelt_out = [F.col(part).rlike(_MORE_THAN_INITIALS) for part in ("given", "family")]
+    return spelt_out[0] & (F.col("order_known") | spelt_out[1])
+
+
+def _readings() -> Column:
+    """Generator: a row with ``family`` and ``given`` for every order in which a name can be read."""
+    family, given = F.col("family"), F.col("given")
+    last_word = F.substring_index(given, " ", -1)
+    other_words = F.trim(F.concat_ws(" ", family, F.left(given, F.length(given) - F.length(last_word))))
+    may_be_reversed = ~F.col("order_known") & last_word.rlike(_MORE_THAN_INITIALS)
+    readings = F.array(
+        F.when(~may_be_reversed | family.rlike(_MORE_THAN_INITIALS), F.struct(family, given)),
+        F.when(may_be_reversed, F.struct(last_word.alias("family"), other_words.alias("given"))),
     )
-    ambiguous = _varied_blocks(spellings.where("length(given) > 1"), "token", "given")
-    token = F.when(F.col("varied"), digest(F.hex("token"), "given")).otherwise(F.col("token"))
-    marked = spread_join(spellings, ambiguous, ["token"], "left", hot_spellings["token"])
-    return marked.select("profile", token.alias("token"))
+    return F.inline(F.array_compact(readings))
 
 
-def _evidence_anywhere(named: DataFrame, hot: _HotKeys) -> DataFrame:
-    member = F.when(F.col("inv_share") >= MIN_TEAM_SHARE, F.col("full_name"))
-    in_full = named.where(F.col("given").rlike(r"\S\S")).select(
-        "pct_nbr", "profile", "family", "given", "full_name", "clan", "town", "employer", member.alias("member")
+def _neighbours(named: DataFrame, hot: _HotKeys) -> DataFrame:
+    """The readings of the profiles that share a street with another."""
+    housed = named.where("street IS NOT NULL").select("profile", "street", *_NAME)
+    crowded = spread_join(housed, _varied_blocks(housed, "street", "profile"), ["street"], "left_semi", hot["street"])
+    read = crowded.select("profile", "street", _in_full().alias("in_full"), _readings())
+    return materialize(read.distinct(), "neighbours")
+
+
+def _alone_in_town(namesakes: DataFrame, everyone: DataFrame) -> DataFrame:
+    """The namesakes whose family name goes with no other given name in their town.
+
+    All readings and misspellings count, or else every slip would make a common name look rare.
+    """
+
+    def clans(rows: DataFrame) -> DataFrame:
+        read = rows.where("town IS NOT NULL").select("profile", "full_name", "town", _readings())
+        spellings = F.transform(_with_a_letter_less(F.col("family")), lambda variant: F.xxhash64("town", variant))
+        return read.withColumn("clan", F.explode(spellings))
+
+    common, n_bytes = materialize_sized(_varied_blocks(clans(everyone), "clan", "given"), "clans")
+    marked = lookup_join(clans(namesakes), common, ["clan"], "left", n_bytes)
+    return marked.groupBy("profile", "full_name", "town").agg(F.count("varied").alias("n")).where("n = 0")
+
+
+def _evidence_at_street(neighbours: DataFrame) -> DataFrame:
+    """A given name's first and last letter must be right: they are what sets Mario apart from Maria and Dario."""
+    family, given = F.col("family"), F.col("given")
+    tokens = F.concat(
+        F.transform(_with_a_letter_less(family), lambda variant: digest("street", variant, given, F.lit("family"))),
+        F.transform(_with_a_letter_less(given, spared=1), lambda variant: digest("street", family, variant)),
     )
-    # The team's first and last member by hash stand for it; overlapping teams are likely to share one.
-    teams = in_full.groupBy("pct_nbr").agg(F.min("member").alias("first"), F.max("member").alias("last"))
+    return neighbours.where("in_full").select("profile", F.explode(tokens).alias("token"))
+
+
+def _evidence_anywhere(named: DataFrame, hot: _HotKeys) -> DataFrame:
+    in_full = named.where(_in_full()).select("profile", *_NAME, "full_name", "town", "employer", "team")
     shared_names = _varied_blocks(in_full, "full_name", "profile")
     namesakes = spread_join(in_full, shared_names, ["full_name"], "left_semi", hot["full_name"])
-    namesakes = spread_join(namesakes, teams, ["pct_nbr"], hot_keys=hot["pct_nbr"])
-    namesakes = spread_join(namesakes, _varied_blocks(in_full, "clan", "given"), ["clan"], "left", hot["clan"])
+    namesakes, colleagues = concurrently(
+        named.sparkSession,
+        partial(materialize, namesakes.distinct(), "namesakes"),
+        partial(wedges, in_full.where("team IS NOT NULL"), "full_name", "team"),
+    )
 
-    facts = [
-        ("town", F.when(F.isnull("varied"), F.col("town"))),
-        ("employer", F.col("employer")),
-        *(("colleague", F.when(F.col(end) != F.col("member"), F.hex(end))) for end in ("first", "last")),
-    ]
-    tokens = F.array(*(F.when(fact.isNotNull(), digest("family", "given", F.lit(kind), fact)) for kind, fact in facts))
-    return namesakes.select("profile", F.explode(tokens).alias("token")).dropna().distinct()
+    def tokens(rows: DataFrame, kind: str) -> DataFrame:
+        return rows.dropna(subset=kind).select("profile", digest(F.hex("full_name"), F.lit(kind), kind).alias("token"))
+
+    by_place = tokens(_alone_in_town(namesakes, in_full), "town").union(tokens(namesakes, "employer"))
+    return by_place.union(tokens(namesakes.join(colleagues, ["full_name", "team"]), "wedge")).distinct()
+
+
+def _place_initials(neighbours: DataFrame, people: DataFrame) -> DataFrame:
+    """The ``person`` of the profiles that have only an initial. If no full name fits, equal initials are one person."""
+    initial = F.substring("given", 1, 1)
+    doors = F.transform(_with_a_letter_less(F.col("family")), lambda variant: digest("street", variant, initial))
+    bearers = neighbours.join(people, "profile", "left").select(
+        "profile", F.expr("coalesce(person, if(in_full, profile, NULL)) AS person"), F.explode(doors).alias("door")
+    )
+    bearers, hot = materialize_keyed(bearers, "bearers", "door")
+    fitting = bearers.groupBy("door").agg(*map(F.expr, ("min(person) first", "max(person) last", "min(profile) any")))
+    return (
+        spread_join(bearers.where("person IS NULL"), fitting, ["door"], hot_keys=hot["door"])
+        .groupBy("profile")
+        .agg(F.expr("if(min(first) <=> max(last), coalesce(min(first), min(any)), NULL) AS person"))
+    )
 
 
 def _varies(column: str) -> Column:
@@ -163,11 +228,11 @@ def _varied_blocks(rows: DataFrame, block: str, column: str) -> DataFrame:
     return rows.groupBy(block).agg(_varies(column).alias("varied")).where("varied")
 
 
-def _with_a_letter_less(name: Column) -> Column:
-    """A name and, if it is long enough, its forms with one letter deleted. Names one error apart share one."""
+def _with_a_letter_less(name: Column, spared: int = 0) -> Column:
+    """A name and its forms with a letter less, ``spared`` ones at each end apart. Names one error apart share one."""
     length = F.length(name)
-    first = F.when(length >= MIN_MISSPELT_LENGTH, 1).otherwise(length + 1)
-    return F.transform(F.sequence(first, length + 1), lambda place: F.overlay(name, F.lit(""), place, F.lit(1)))
+    places = F.filter(F.sequence(F.lit(0), length), lambda place: (place > spared) & (place <= length - spared))
+    return F.array_append(F.transform(places, lambda place: F.overlay(name, F.lit(""), place, F.lit(1))), name)
 
 
 def _folded(column: str) -> Column:

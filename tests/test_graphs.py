@@ -1,6 +1,6 @@
 """The graph algorithms against brute force, on chains, cycles and hubs."""
 
-from itertools import pairwise
+from itertools import combinations, pairwise
 from random import Random
 
 import pyarrow as pa
@@ -10,8 +10,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from inventally import session
+from inventally.graphs import components
 from inventally.graphs.blocks import label_blocks
-from inventally.graphs.components import connected_components, share_out_edges
+from inventally.graphs.components import connected_components, order_edges, share_out_edges
+from inventally.graphs.cycles import wedges
 from inventally.graphs.walks import nearest_origins, page_rank
 from inventally.sources.scratch import Workspace
 from tests import brute_force
@@ -41,7 +43,9 @@ def test_blocks_keep_the_graph_connected_as_it_was(edges, block_size):
     assert all(root >= node for node, root in labels)
 
 
-def test_components_of_a_long_chain_and_a_star_across_tasks(spark, monkeypatch):
+@pytest.mark.parametrize("last_level_edges", [0, 1000])
+def test_components_of_a_long_chain_and_a_star_across_tasks(spark, monkeypatch, last_level_edges):
+    monkeypatch.setattr(components, "LAST_LEVEL_EDGES", last_level_edges)
     chain = Random(1).sample(range(3000), 3000)
     edges = [*pairwise(chain), *((5000, leaf) for leaf in range(5001, 6500)), (7000, 7001), (7001, 7000), (7002, 7002)]
     monkeypatch.setattr(session, "ROWS_PER_TASK", (20, 1000))
@@ -55,7 +59,7 @@ def test_components_of_a_long_chain_and_a_star_across_tasks(spark, monkeypatch):
 def test_a_hub_is_shared_among_all_tasks_wherever_it_stands_in_the_order(spark, level):
     star = spark.range(1, 160_001).selectExpr("0L AS source", "id AS target")
     with Workspace(spark, "test") as workspace:
-        sizes = share_out_edges(star, level, workspace).groupBy(F.spark_partition_id()).count()
+        sizes = share_out_edges(*order_edges(star, level, workspace)).groupBy(F.spark_partition_id()).count()
         largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
     assert total == 160_000 and largest < total / 3
 
@@ -64,6 +68,18 @@ def test_components_of_no_edges(spark):
     assert connected_components(frame(spark, EDGES, [])).collect() == []
 
 
+def test_wedges_tie_exactly_the_groups_with_two_members_in_common(spark):
+    random = Random(2)
+    teams = {1000 + n: set(random.sample(range(300), 4)) for n in range(200)} | {2000: set(range(0, 300, 2))}
+    memberships = [(member, team) for team, members in teams.items() for member in members]
+    found = wedges(frame(spark, "member bigint, team bigint", memberships), "member", "team").collect()
+    by_wedge = brute_force.grouped(((row.member, row.wedge), row.team) for row in found)
+    tied = {(member, *pair) for (member, _), own in by_wedge.items() for pair in combinations(sorted(own), 2)}
+    shared = {pair: teams[pair[0]] & teams[pair[1]] for pair in combinations(teams, 2)}
+    assert tied == {(member, *pair) for pair, members in shared.items() if len(members) > 1 for member in members}
+    assert len(found) < 6 * len(memberships)
+
+
 def test_page_rank_with_hubs_and_dead_ends(spark):
     edges, settings_before = graph_with_hubs(), spark.conf.getAll
     scores = page_rank(spark.range(N_NODES).toDF("node"), frame(spark, EDGES, edges), iterations=7)
