@@ -81,7 +81,7 @@ def inventor_networks(registry: DataFrame) -> DataFrame:
             F.min("pct_nbr").alias("network_key"),
             F.count_if(is_first).alias("n_patents"),
             F.sum(F.when(is_first, F.col("count"))).alias("n_inventors"),
-            F.size(F.collect_set("country")).cast("bigint").alias("n_countries"),
+            F.count_distinct("country").alias("n_countries"),
         )
     )
     described = spread_join(members.select("pct_nbr", "component"), networks, ["component"], hot_keys=giants)

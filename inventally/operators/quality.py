@@ -158,7 +158,8 @@ def unmatched_key_repair(publications: DataFrame, registry: DataFrame) -> DataFr
 
     ``proposed_pct_nbr`` is the candidate if there is exactly one. A placeholder application number can
     stand on very many patents on both sides, so the candidates of a patent's most crowded number are
-    counted without being listed. Only those of its other numbers are listed, to find what they add.
+    counted without being listed. Only those of its other numbers are listed, to find what they add, and
+    only once for all the patents that have the same numbers.
     """
     records = filter_registry_nulls(registry).selectExpr("pct_nbr", "intl_appln_nr AS application")
     documents = patent_documents(publications).selectExpr("pct_nbr", "filing_date", "pct_number AS application")
@@ -176,28 +177,27 @@ def unmatched_key_repair(publications: DataFrame, registry: DataFrame) -> DataFr
     numbers = spread_join(numbers, unmatched, ["pct_nbr"], "left_semi", hot_keys["pct_nbr"]).distinct()
     leads = materialize(spread_join(numbers, crowds, ["application"], hot_keys=hot_keys["application"]), "leads")
 
-    main = leads.groupBy("pct_nbr").agg(F.max(F.struct("size", "application", "first")).alias("main"))
+    same_numbers = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "application")) for seed in range(2))).alias("numbers")
+    most_crowded = F.max(F.struct("size", "application", "first")).alias("main")
+    main = materialize(leads.groupBy("pct_nbr").agg(most_crowded, same_numbers), "main-leads")
+    examples = main.groupBy("numbers", "main").agg(F.min("pct_nbr").alias("pct_nbr"))
     side_leads = (
-        spread_join(leads, main, ["pct_nbr"], hot_keys=hot_keys["pct_nbr"])
+        spread_join(leads, examples, ["pct_nbr"], hot_keys=hot_keys["pct_nbr"])
         .where(F.col("application") != F.col("main.application"))
-        .select("pct_nbr", "application", F.col("main.application").alias("main_application"))
+        .select("numbers", "application", F.col("main.application").alias("main_application"))
     )
     additions = (
         spread_join(candidates, side_leads, ["application"])
-        .select("pct_nbr", F.col("main_application").alias("application"), "candidate")
+        .select("numbers", F.col("main_application").alias("application"), "candidate")
         .join(candidates, ["application", "candidate"], "left_anti")
-        .groupBy("pct_nbr")
+        .groupBy("numbers")
         .agg(F.count_distinct("candidate").alias("n_added"))
     )
     n_candidates = F.coalesce("main.size", F.lit(0)) + F.coalesce("n_added", F.lit(0))
-    return (
-        unmatched.join(main, "pct_nbr", "left")
-        .join(additions, "pct_nbr", "left")
-        .select(
-            "pct_nbr",
-            n_candidates.alias("n_candidates"),
-            F.when(n_candidates == 1, F.col("main.first")).alias("proposed_pct_nbr"),
-        )
+    return unmatched.join(spread_join(main, additions, ["numbers"], "left"), "pct_nbr", "left").select(
+        "pct_nbr",
+        n_candidates.alias("n_candidates"),
+        F.when(n_candidates == 1, F.col("main.first")).alias("proposed_pct_nbr"),
     )
 
 

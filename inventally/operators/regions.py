@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from inventally.functions.general import evaluated_once
 from inventally.functions.values import parse_share
 from inventally.joins import lookup_join
-from inventally.operators.counting import filter_positive_shares, filter_valid_year, fractional_counts
+from inventally.operators.counting import add_up_counts, filter_positive_shares, filter_valid_year
 from inventally.operators.registry import clean_registry
 from inventally.session import ITERATION_SETTINGS, partitions_for, private_session
 from inventally.sources.scratch import materialize, measured
@@ -31,7 +31,9 @@ def regional_counts(registry: DataFrame, keys: DataFrame, regions: DataFrame) ->
         .groupBy("pct_nbr", "ctry_code", "up_reg_code")
         .agg(F.sum(F.col("inv_share") * fraction).alias("inv_share"))
     )
-    counts = fractional_counts(stakes.join(filter_valid_year(keys), "pct_nbr"), by=["sector", "up_reg_code"])
+    names = {"ctry_code": "inventor_country", "inv_share": "fractional_patents"}
+    credited = stakes.join(filter_valid_year(keys), "pct_nbr").withColumnsRenamed(names)
+    counts = add_up_counts(credited, by=["sector", "up_reg_code"])
     country_total = F.sum("fractional_patents").over(Window.partitionBy("sector", "inventor_country", "filing_year"))
     return counts.select(
         "sector",
@@ -39,7 +41,7 @@ def regional_counts(registry: DataFrame, keys: DataFrame, regions: DataFrame) ->
         "up_reg_code",
         "filing_year",
         "fractional_patents",
-        (F.col("fractional_patents") / country_total).alias("country_share"),
+        F.try_divide("fractional_patents", country_total).alias("country_share"),
     )
 
 
