@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from inventally.functions.general import accepts_name
 
-# At up to four bytes per character, this keeps a folder name within the usual limit of 255 bytes.
-_MAX_NAME_LENGTH = 50
+# File systems allow 255 bytes for a name, of which a partition folder spends some on its column.
+_MAX_NAME_BYTES = 240
+# At up to four bytes each, this many characters leave room for a hash.
+_SHORTENED_LENGTH = 55
 
 # The letters of Latin-1 and Latin Extended-A that are a base letter with an accent, and those base letters.
 _ACCENTED = "".join(letter for letter in map(chr, range(0xC0, 0x180)) if len(unicodedata.normalize("NFD", letter)) > 1)
@@ -34,10 +36,12 @@ def slugify(value: Column) -> Column:
 def folder_name(label: Column) -> Column:
     """A name that is safe as a folder and differs for different labels.
 
-    A label that is already a short slug stays as it is; any other gets a hash behind its slug.
+    A label that is already a slug stays as it is, unless it is too long for a file system. Any other gets a hash
+    behind the start of its slug.
     """
-    slug = F.substring(slugify(label), 1, _MAX_NAME_LENGTH)
-    return F.when(slug == label, label).otherwise(F.concat_ws("-", slug, F.hex(F.xxhash64(label))))
+    slug = slugify(label)
+    hashed = F.concat_ws("-", F.substring(slug, 1, _SHORTENED_LENGTH), F.hex(F.xxhash64(label)))
+    return F.when((slug == label) & (F.octet_length(label) <= _MAX_NAME_BYTES), label).otherwise(hashed)
 
 
 @accepts_name

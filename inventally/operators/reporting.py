@@ -14,7 +14,6 @@ from inventally.operators.ranking import number_rows
 DEFAULT_START_YEAR = 1980
 DEFAULT_RECENT_START = 2010
 SELECTED_COUNTRIES = ("CN", "US", "JP", "UK")
-MAX_MATRIX_COUNTRIES = 10_000
 
 
 def filter_year_window(counts: DataFrame, start: int = DEFAULT_START_YEAR, end: int | None = None) -> DataFrame:
@@ -87,13 +86,8 @@ def rank_countries(totals: DataFrame) -> DataFrame:
     return number_rows(totals, "country_rank", largest_first("fractional_total"), "country")
 
 
-def pivot_year_country(counts: DataFrame, countries: Sequence[str] | None = None) -> DataFrame:
-    """A row per year and a column per country, by default all of them, with zeros in the gaps."""
-    if countries is None:
-        found = counts.select("inventor_country").dropna().distinct().take(MAX_MATRIX_COUNTRIES + 1)
-        if len(found) > MAX_MATRIX_COUNTRIES:
-            raise ValueError(f"The counts have over {MAX_MATRIX_COUNTRIES} country codes; name those to show")
-        countries = sorted(row.inventor_country for row in found)
+def pivot_year_country(counts: DataFrame, countries: Sequence[str]) -> DataFrame:
+    """A row per year and a column for each of the named countries, with zeros in the gaps."""
     # Pivot on positions, because Spark cannot tell the columns US and us apart by name.
     position = F.array_position(_text_array(countries), F.col("inventor_country"))
     return (
@@ -107,10 +101,16 @@ def pivot_year_country(counts: DataFrame, countries: Sequence[str] | None = None
     )
 
 
-def matrix_cells(matrix: DataFrame, countries: Sequence[str]) -> DataFrame:
-    """The cells of a matrix, zeros included, whose columns after ``filing_year`` belong to ``countries``."""
-    cells = F.map_from_arrays(_text_array(countries), F.array(*matrix.columns[1:]).cast("array<double>"))
-    return matrix.select("filing_year", F.explode(cells).alias("inventor_country", "fractional_patents"))
+def matrix_cells(counts: DataFrame) -> DataFrame:
+    """The whole matrix in long form: a row for every year and every country that occur, with zeros in the gaps.
+
+    Each country goes through the list of years, which the calendar keeps short.
+    """
+    years = counts.agg(F.collect_set("filing_year")).scalar()
+    countries = counts.select("inventor_country").distinct().withColumn("years", years)
+    zeros = countries.selectExpr("explode(years) AS filing_year", "inventor_country", "0D AS fractional_patents")
+    cells = zeros.union(counts.select(*zeros.columns)).groupBy("filing_year", "inventor_country")
+    return cells.agg(F.sum("fractional_patents").alias("fractional_patents"))
 
 
 def selected_country_series(counts: DataFrame, countries: Sequence[str] = SELECTED_COUNTRIES) -> DataFrame:

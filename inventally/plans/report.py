@@ -9,13 +9,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructType
 
 from inventally.definitions import REPORT_BLOCS, Bloc
 from inventally.operators import reporting
 from inventally.plans.settings import ConfigError
-from inventally.session import session_settings
-from inventally.sources.files import scan_counts_csv, scan_csv, sink_csv
+from inventally.sources.files import csv_field, scan_counts_csv, sink_csv, sink_csv_lines
+from inventally.sources.scratch import materialize
 from inventally.sources.storage import join_path
 
 SERIES, SHARES, RANKING, MATRIX = "bloc_series", "bloc_shares", "country_ranking", "year_country_matrix"
@@ -76,18 +75,24 @@ def write_country_ranking(counts: DataFrame, path: str, settings: ReportSettings
 
 
 def write_year_country_matrix(counts: DataFrame, path: str, _: ReportSettings | None = None) -> DataFrame:
-    """Write a line per ascending year and a column per country, and return the cells as read back."""
-    # The headings US and us must stay apart while the file is written; it is read back by position.
-    with session_settings(counts.sparkSession, {"spark.sql.caseSensitive": "true"}):
-        matrix = reporting.pivot_year_country(counts)
-        corner, *countries = matrix.columns
-        while corner in countries:
-            corner += "_"
-        sink_csv(matrix.toDF(corner, *countries), path)
-    schema = StructType().add("filing_year", IntegerType())
-    for place in range(len(countries)):
-        schema.add(f"country_{place}", DoubleType())
-    return reporting.matrix_cells(scan_csv(counts.sparkSession, path, schema), countries)
+    """Write one file with a line per ascending year and a column per country, and return the cells.
+
+    The lines are put together as text, so there may be any number of countries.
+    """
+    cells = materialize(reporting.matrix_cells(counts), "matrix")
+    country = F.col("inventor_country")
+
+    def line(first: Column, field: Column) -> Column:
+        fields = F.sort_array(F.collect_list(F.struct(country, field.alias("field"))))["field"]
+        return F.concat_ws(",", first, fields).alias("line")
+
+    # A country that is spelt like the first heading pushes it aside.
+    corner = F.concat(F.max(F.when(country.rlike(r"\Afiling_year_*\z"), country)), F.lit("_"))
+    header = cells.select(country).distinct().agg(line(F.coalesce(corner, F.lit("filing_year")), csv_field(country)))
+    years = cells.groupBy(F.col("filing_year").alias("place"))
+    body = years.agg(line(F.col("filing_year"), F.col("fractional_patents").cast("string")))
+    sink_csv_lines(body.unionByName(header, allowMissingColumns=True), path)
+    return cells
 
 
 _WRITERS = {

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from inventally.functions.general import accepts_name
 from inventally.functions.text import folder_name, slugify
-from inventally.schemas import COUNTS_COLUMNS, require_columns
+from inventally.schemas import COUNTS_COLUMNS, SchemaError, require_columns
+from inventally.sources.storage import hadoop_path, part_files
 
 # Standard CSV in which every text survives unchanged: padding, quotes and line breaks included.
 _CSV = {"header": True, "escape": '"'}
@@ -56,14 +58,42 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return _in_order(spark.read.schema(schema).options(**_CSV_READING, lineSep="\n").csv(path), schema)
 
 
+def sink_csv_lines(lines: DataFrame, path: str) -> None:
+    """Save one CSV file whose every ``line`` is formatted already, in the order of their ``place``."""
+    _replacing(lines.repartition(1).sortWithinPartitions("place").select("line"), ()).text(path)
+    system, _ = hadoop_path(lines.sparkSession, path)
+    for part in part_files(lines.sparkSession, path):
+        _, target = hadoop_path(lines.sparkSession, part.toString().removesuffix(".txt") + ".csv")
+        if not system.rename(part, target):
+            raise OSError(f"Could not rename {part.toString()}")
+
+
+def csv_field(text: Column) -> Column:
+    """A text as it must stand in a line of CSV."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'[",\r\n]|\A\z'), quoted).otherwise(text)
+
+
 def scan_counts_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read fractional counts from a CSV file or folder of any origin, binding columns by header name."""
-    saved = require_columns(spark.read.options(**_CSV_READING).csv(path), COUNTS_COLUMNS, f"The counts file {path}")
-    return saved.select(
+    """Read fractional counts from a CSV file or folder of any origin, binding columns by header name.
+
+    Raises ``SchemaError`` if the files' headers differ, or if a row lacks a country, a year or a count.
+    """
+    text = spark.read.options(**_CSV_READING, enforceSchema=False).csv(path)
+    counts = require_columns(text, COUNTS_COLUMNS, f"The counts file {path}").select(
         "inventor_country",
-        F.col("filing_year").cast("double").cast("int"),
-        F.col("fractional_patents").cast("double"),
-    ).dropna()
+        F.col("filing_year").try_cast("double").try_cast("int"),
+        F.col("fractional_patents").try_cast("double"),
+    )
+    try:
+        incomplete = counts.where(" OR ".join(f"{name} IS NULL" for name in COUNTS_COLUMNS)).count()
+    except Py4JJavaError as error:
+        if "CSV header" not in str(error):
+            raise
+        raise SchemaError(f"The counts files in {path} do not all have the same header") from error
+    if incomplete:
+        raise SchemaError(f"{incomplete} rows of the counts file {path} lack a country, a year or a count")
+    return counts
 
 
 def sink_json(table: DataFrame, path: str) -> None:
@@ -73,7 +103,7 @@ def sink_json(table: DataFrame, path: str) -> None:
 
 @accepts_name
 def category_folder(category: Column) -> Column:
-    """The folder name that ``sink_by_category`` gives a category: its slug, shortened if it is very long."""
+    """The folder name that ``sink_by_category`` gives a category: its slug, shortened only if it cannot be a name."""
     return folder_name(slugify(category))
 
 
@@ -89,6 +119,12 @@ def sink_by_category(counts: DataFrame, path: str, within: Sequence[str] = ()) -
     return sink_csv(ordered, path, folders)
 
 
+def add_empty_categories(folders: DataFrame, path: str) -> None:
+    """Add a file with only a header to the output of ``sink_by_category``, for each ``CATEGORY_FOLDER`` given."""
+    header = [F.lit(name).alias(name) for name in ("category", *COUNTS_COLUMNS)]
+    folders.select(CATEGORY_FOLDER, *header).write.mode("append").partitionBy(CATEGORY_FOLDER).csv(path)
+
+
 def _in_order(table: DataFrame, schema: StructType) -> DataFrame:
     """Spark reads partition columns last; put them back in their place."""
     return table if table.columns == schema.names else table.select(*schema.names)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from inventally.sources.files import scan_parquet, sink_parquet
-from inventally.sources.storage import hadoop_path, join_path
+from inventally.sources.storage import hadoop_path, join_path, runs_locally
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 ROW_ID = ("row_index", "row_file")
@@ -32,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master != "local" and not context.master.startswith("local["):
+    if not runs_locally(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="inventally-"))
     return context.getCheckpointDir()

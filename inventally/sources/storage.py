@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from contextlib import closing
 from functools import lru_cache
 from typing import Any
 from urllib.parse import unquote
@@ -34,6 +35,20 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether all of a session's tasks run on this machine."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def is_machine_local(spark: SparkSession, path: str) -> bool:
+    """Whether a cluster would take a relative path to its machines' own disks. An absolute one may be a mount."""
+    if runs_locally(spark):
+        return False
+    system, location = hadoop_path(spark, path)
+    return system.getScheme() == "file" and not location.isAbsolute()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     system, location = hadoop_path(spark, path)
@@ -47,24 +62,25 @@ def file_stamp(spark: SparkSession, uri: str) -> tuple[int, int]:
     return status.getLen(), status.getModificationTime()
 
 
+def part_files(spark: SparkSession, folder: str) -> list[Any]:
+    """The Hadoop ``Path`` objects of the part files that Spark wrote to a folder, in order."""
+    system, location = hadoop_path(spark, folder)
+    paths = {status.getPath().getName(): status.getPath() for status in system.listStatus(location)}
+    return [paths[name] for name in sorted(paths) if name.startswith("part-")]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = hadoop_path(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode("utf-8-sig")
-    finally:
-        stream.close()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file, replacing an earlier one."""
     system, location = hadoop_path(spark, path)
-    stream = system.create(location, True)
-    try:
+    with closing(system.create(location, True)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -82,6 +98,24 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
     write_text(spark, path, json.dumps(content, indent=2, ensure_ascii=False) + "\n")
 
 
+def write_json_with_map(spark: SparkSession, path: str, content: dict[str, Any], name: str, entries: str) -> None:
+    """Write a JSON object that ends in a map of any size, which is copied in without being held in memory.
+
+    The folder ``entries`` has that map as text, one ``,"key":value`` to a line.
+    """
+    head, _, tail = json.dumps(content | {name: {}}, indent=2, ensure_ascii=False).rpartition("{}")
+    system, location = hadoop_path(spark, path)
+    with closing(system.create(location, True)) as target:
+        target.write(f"{head}{{\n".encode())
+        is_first = True
+        for part in part_files(spark, entries):
+            with closing(hadoop_path(spark, entries)[0].open(part)) as source:
+                # Reading one byte drops the comma before the first entry.
+                is_first = is_first and source.read() < 0
+                source.transferTo(target)
+        target.write(f"  }}{tail}\n".encode())
+
+
 def publish_json(spark: SparkSession, folder: str, name: str, content: Any) -> None:
     """Create a JSON file that appears whole or not at all. It must not exist yet."""
     draft = join_path(folder, f".{name}.{uuid.uuid4().hex}")

@@ -118,10 +118,10 @@ def test_case_and_accents_can_be_ignored(spark):
 
 
 def test_folder_names_are_safe_and_distinct(spark):
-    labels = ["a_b", "A-B", "a b", "../a", "", "é" * 300, "é" * 301]
+    labels = ["a_b", "A-B", "a b", "../a", "", "é" * 300, "é" * 301, "é" * 120]
     named = frame(spark, "label string", [(label,) for label in labels]).select(text.folder_name("label"))
     names = [row[0] for row in named.collect()]
-    assert names[0] == "a_b" and len(set(names)) == len(labels)
+    assert names[0] == "a_b" and names[-1] == labels[-1] and len(set(names)) == len(labels)
     assert all("/" not in name and len(name.encode()) < 255 for name in names)
 
 

@@ -4,11 +4,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from inventally.operators.ranking import number_rows
-from inventally.plans.report import MATRIX, RANKING, SERIES, SHARES, ReportSettings, run_report
+from inventally.plans.report import (
+    MATRIX,
+    RANKING,
+    SERIES,
+    SHARES,
+    ReportSettings,
+    run_report,
+    write_year_country_matrix,
+)
 from inventally.plans.settings import ConfigError
 from inventally.schemas import SchemaError
-from inventally.session import session_settings
+from tests.building import frame
 from tests.comparing import csv_lines
+from tests.settings import session_settings
 
 COUNTS = """inventor_country,filing_year,fractional_patents
 GB,2000,0.5
@@ -81,6 +90,16 @@ def test_the_matrix_takes_a_country_that_is_spelt_like_its_first_heading(report)
     assert report(MATRIX, COUNTS + "filing_year,1998,1.0\n")[0] == "filing_year_,DE,GB,KR,UK,US,filing_year,us"
 
 
+def test_the_matrix_takes_any_number_of_countries_with_any_spelling(spark, tmp_path):
+    countries = sorted(['a,"b"\n', "", " US", *map(str, range(12_000))])
+    rows = [(country, 2000 + n % 2, 1.0) for n, country in enumerate(countries)]
+    counts = frame(spark, "inventor_country string, filing_year int, fractional_patents double", rows)
+    assert write_year_country_matrix(counts, str(tmp_path)).count() == 2 * len(countries)
+    header, *lines = csv_lines(tmp_path)
+    assert header == ["filing_year", *countries]
+    assert lines == [[str(year), *(str(float(n % 2 == year % 2)) for n in range(len(rows)))] for year in (2000, 2001)]
+
+
 def test_faulty_counts_and_settings_are_refused(report):
     with pytest.raises(SchemaError, match="lacks inventor_country, fractional_patents"):
         report(SERIES, "country,filing_year\nUS,2000\n")
