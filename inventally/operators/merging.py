@@ -29,6 +29,13 @@ def latest_changes(changes: DataFrame, then_by: Sequence[str] = ()) -> DataFrame
     return first_rows(changes, ["publication_number"], [F.desc("changed_at"), F.desc("change_id"), *then_by])
 
 
+def newer_changes(changes: DataFrame, held: DataFrame) -> DataFrame:
+    """The ``latest_changes`` that are later than all of their number that are ``held`` already."""
+    stamps = held.select("publication_number", "changed_at", "change_id", F.lit(False).alias("is_new"))
+    both = changes.withColumn("is_new", F.lit(True)).unionByName(stamps, allowMissingColumns=True)
+    return latest_changes(both, then_by=["is_new"]).where("is_new").drop("is_new")
+
+
 def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Replace all rows of each changed publication number by its latest change.
 
@@ -52,29 +59,27 @@ def live_publications(merged: DataFrame) -> DataFrame:
     return merged.where(~is_deletion()).drop("change_type", "changed_at")
 
 
-def merge_deliveries(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Give each delivered patent the records of the last file, by name, that has any for it.
-
-    Both sides are clean records. ``delivered`` has ``file_name``, and so has ``stored`` if it is an
-    earlier result; it is null for records that no delivery has replaced.
-    """
-    if "file_name" not in stored.columns:
-        stored = stored.withColumn("file_name", F.lit(None).cast("string"))
-    columns = [*REGISTRY_COLUMNS, "file_name"]
-    held = stored.where(F.col("file_name").isNotNull()).select("pct_nbr", "file_name", F.lit(True).alias("held"))
-    offered = delivered.select("pct_nbr", "file_name", F.lit(False).alias("held"))
-    # A file that is both held and offered counts as held, so merging it again changes nothing.
+def newer_deliveries(delivered: DataFrame, held: DataFrame) -> DataFrame:
+    """Each patent's records in the last file, by name, that has any, unless one as late is ``held`` already."""
     newer = (
-        held.union(offered)
+        delivered.selectExpr("pct_nbr", "file_name", "false AS held")
+        .union(held.selectExpr("pct_nbr", "file_name", "true AS held"))
         .groupBy("pct_nbr")
         .agg(F.max(F.struct("file_name", "held")).alias("last"))
         .where("NOT last.held")
         .select("pct_nbr", "last.file_name")
     )
     newer, n_bytes = materialize_sized(newer, "replacements")
-    kept = lookup_join(stored.select(*columns), newer.select("pct_nbr"), ["pct_nbr"], "left_anti", n_bytes)
-    added = lookup_join(delivered.select(*columns), newer, ["pct_nbr", "file_name"], "left_semi", n_bytes)
-    return kept.unionByName(added)
+    return lookup_join(delivered, newer, ["pct_nbr", "file_name"], "left_semi", n_bytes).select(*delivered.columns)
+
+
+def merge_deliveries(records: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Give each delivered patent the records of the last file, by name, that has any for it.
+
+    Both sides are clean records. ``file_name`` comes from ``delivered``, and is null in the records that stay.
+    """
+    kept = lookup_join(records.select(*REGISTRY_COLUMNS), delivered.select("pct_nbr"), ["pct_nbr"], "left_anti")
+    return kept.unionByName(newer_deliveries(delivered, delivered.where("false")), allowMissingColumns=True)
 
 
 def counts_revision(before: DataFrame, after: DataFrame) -> DataFrame:

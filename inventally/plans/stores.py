@@ -1,7 +1,8 @@
 """The stored publications and the stored registry, kept current from their feeds.
 
-Each merge writes a new version, so a merge that stops leaves the earlier table readable. Other jobs
-read a store's current rows as the source ``store:FOLDER``.
+The first merge writes the initial table. Every merge then adds only the rows that it changes, as a new
+version, so a merge that stops leaves the earlier table readable. Other jobs read a store's current rows as the
+source ``store:FOLDER``.
 """
 
 from __future__ import annotations
@@ -9,63 +10,81 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from inventally.operators.deliveries import delivered_rows, file_accounts, parse_lines
-from inventally.operators.merging import is_deletion, live_publications, merge_changes, merge_deliveries
+from inventally.operators.merging import is_deletion, live_publications, newer_changes, newer_deliveries
 from inventally.operators.registry import clean_registry
 from inventally.session import concurrently
+from inventally.sources.keyed import KeyedTable, on_shelves_of
 from inventally.sources.scratch import Workspace
 from inventally.sources.tables import STORED_ROWS
-from inventally.sources.versions import VersionedTables
+from inventally.sources.versions import Draft, VersionedTables
 
+_FILES = KeyedTable("files", "file_name")
 
-class PublicationStore:
-    """Publications under ``root``. The first merge starts from ``initial``, which is never modified."""
 
-    def __init__(self, initial: DataFrame, root: str):
+class _Store:
+    """A keyed table under ``root``. It starts from ``initial``, which is never modified."""
+
+    def __init__(self, initial: DataFrame, root: str, key: str):
         self._initial = initial
-        self._tables = VersionedTables(initial.sparkSession, root)
+        self._spark = initial.sparkSession
+        self._tables = VersionedTables(self._spark, root)
+        self._rows = KeyedTable(STORED_ROWS, key)
+
+    def _start(self, draft: Draft) -> None:
+        if STORED_ROWS not in draft:
+            draft.replace(STORED_ROWS, self._initial)
+
+    def _held(self, draft: Draft, offered: DataFrame) -> DataFrame:
+        """What earlier merges stored for the keys that are ``offered`` now, among few others."""
+        if not self._rows.is_amended(draft):
+            return offered.where(F.lit(False))
+        return self._rows.amendments(draft, on_shelves_of(offered, self._rows.key))
+
+
+class PublicationStore(_Store):
+    """Publications, with the feed's latest change of every number in place of its rows."""
+
+    def __init__(self, initial: DataFrame, root: str):
+        super().__init__(initial, root, "publication_number")
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of new, corrected and withdrawn publications."""
+        changes = changes.drop("received_at")
         with self._tables.update() as draft:
-            stored = self._initial
-            if STORED_ROWS in draft:
-                stored = draft.read(STORED_ROWS).unionByName(draft.read("deletions"))
-            merged = merge_changes(stored, changes)
-            concurrently(
-                changes.sparkSession,
-                partial(draft.replace, STORED_ROWS, merged.where(~is_deletion())),
-                partial(draft.replace, "deletions", merged.where(is_deletion())),
-            )
+            news = newer_changes(changes, self._held(draft, changes))
+            amend = partial(self._rows.amend, draft, news.where(~is_deletion()), removals=news.where(is_deletion()))
+            concurrently(self._spark, partial(self._start, draft), amend)
 
     def publications(self) -> DataFrame:
         """The table as of the last merge."""
-        return live_publications(self._tables.read(STORED_ROWS))
+        return live_publications(self._rows.read(self._tables.current()))
 
 
-class RegistryStore:
-    """Clean registry records under ``root``. The first merge starts from the raw registry ``initial``."""
+class RegistryStore(_Store):
+    """Clean registry records, starting from the raw registry ``initial``."""
 
     def __init__(self, initial: DataFrame, root: str):
-        self._initial = clean_registry(initial)
-        self._tables = VersionedTables(initial.sparkSession, root)
+        super().__init__(clean_registry(initial), root, "pct_nbr")
 
     def merge(self, lines: DataFrame) -> None:
         """Apply whole deliveries, given as their lines, and record what became of each file."""
-        with Workspace(lines.sparkSession, "merge") as workspace, self._tables.update() as draft:
+        with Workspace(self._spark, "merge") as workspace, self._tables.update() as draft:
             parsed = workspace.save(parse_lines(lines.select("file_name", "line_no", "line_text")).drop("line_text"))
-            stored = draft.read(STORED_ROWS) if STORED_ROWS in draft else self._initial
-            draft.replace(STORED_ROWS, merge_deliveries(stored, clean_registry(delivered_rows(parsed), ["file_name"])))
-            files = file_accounts(parsed)
-            if "files" in draft:
-                files = files.unionByName(draft.read("files").join(files, "file_name", "left_anti"))
-            draft.replace("files", files)
+            delivered = clean_registry(delivered_rows(parsed), ["file_name"])
+            concurrently(
+                self._spark,
+                partial(self._start, draft),
+                lambda: self._rows.amend(draft, newer_deliveries(delivered, self._held(draft, delivered))),
+                partial(_FILES.amend, draft, file_accounts(parsed)),
+            )
 
     def records(self) -> DataFrame:
         """The registry as of the last merge, with the file that each delivered record came from."""
-        return self._tables.read(STORED_ROWS)
+        return self._rows.read(self._tables.current())
 
     def files(self) -> DataFrame:
         """Every file seen so far: merged if ``accepted``, else rejected for its ``missing_columns``."""
-        return self._tables.read("files")
+        return _FILES.amendments(self._tables.current())

@@ -51,8 +51,7 @@ def stream_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     Each has the values of its earliest change, even if that arrived last, and its number of changes.
     """
     inputs = Inputs(spark, data_dir)
-    known = materialize(inputs.keys(ALL).select("pct_nbr"), "keys")
-    return _replay_with_state(NewKeysStream(spark, scratch_folder(spark, "new-keys"), known), inputs)
+    return _replay_with_state(NewKeysStream(spark, scratch_folder(spark, "new-keys"), inputs.keys(ALL)), inputs)
 
 
 def stream_fractional_counts(spark: SparkSession, data_dir: str) -> DataFrame:

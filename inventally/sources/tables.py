@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inventally.schemas import REGISTRY_COLUMNS, require_columns
+from inventally.sources.keyed import KeyedTable
 from inventally.sources.storage import file_stamp, join_path
 from inventally.sources.versions import VersionedTables
 
@@ -23,7 +24,8 @@ _FILES_LISTED_SINGLY = 32
 def scan_table(spark: SparkSession, source: str) -> DataFrame:
     """Read a Parquet file or folder, a catalog table given as ``table:NAME``, or a merged ``store:FOLDER``."""
     if source.startswith(STORE_PREFIX):
-        return VersionedTables(spark, source.removeprefix(STORE_PREFIX)).read(STORED_ROWS)
+        version = VersionedTables(spark, source.removeprefix(STORE_PREFIX)).current()
+        return KeyedTable.stored_in(version, STORED_ROWS).read(version)
     if source.startswith(CATALOG_PREFIX):
         return spark.table(source.removeprefix(CATALOG_PREFIX))
     return spark.read.parquet(source)

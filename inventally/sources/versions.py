@@ -18,9 +18,6 @@ from pyspark.sql.types import StructType
 
 from inventally.sources.storage import exists, hadoop_path, join_path, publish_json, read_json
 
-# A table that has been appended to this often is rewritten as one folder.
-MAX_FOLDERS = 256
-
 
 class Version:
     """The tables of one version, and the notes that its writer left."""
@@ -58,8 +55,6 @@ class Draft(Version):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return just them as read back."""
-        if name in self and len(self.tables[name]["folders"]) >= MAX_FOLDERS:
-            self.replace(name, self.read(name))
         return self._write(name, rows, kept=self.tables[name]["folders"] if name in self else [])
 
     def _write(self, name: str, rows: DataFrame, kept: list[str]) -> DataFrame:
@@ -74,7 +69,7 @@ class VersionedTables:
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        self._root = root
+        self.root = root
         self._log = join_path(root, "_versions")
         self._own_folders: set[str] = set()
 
@@ -86,8 +81,8 @@ class VersionedTables:
             limit *= 2
         number = bisect_left(range(limit), True, lo=limit // 2 + 1, key=self._is_absent) - 1
         if not number:
-            return Version(self._spark, self._root, 0, {}, {})
-        return Version(self._spark, self._root, **read_json(self._spark, join_path(self._log, _file_name(number))))
+            return Version(self._spark, self.root, 0, {}, {})
+        return Version(self._spark, self.root, **read_json(self._spark, join_path(self._log, _file_name(number))))
 
     def read(self, name: str) -> DataFrame:
         """A table as of the current version."""
@@ -97,20 +92,26 @@ class VersionedTables:
     def update(self, **notes: Any) -> Iterator[Draft]:
         """Write the next version within a block; it takes effect only if the block completes."""
         previous = self.current()
-        draft = Draft(self._spark, self._root, previous.number + 1, dict(previous.tables), {**previous.notes, **notes})
+        draft = Draft(self._spark, self.root, previous.number + 1, dict(previous.tables), {**previous.notes, **notes})
         yield draft
         content = {"number": draft.number, "tables": draft.tables, "notes": draft.notes}
         publish_json(self._spark, self._log, _file_name(draft.number), content)
         self._own_folders |= draft.folders() - previous.folders()
         self._retire(self._own_folders - draft.folders() - previous.folders())
 
+    def compact(self) -> None:
+        """Rewrite every table that lies in several folders as one, for faster reading. No job does this by itself."""
+        with self.update() as draft:
+            for name in [name for name, table in draft.tables.items() if len(table["folders"]) > 1]:
+                draft.replace(name, draft.read(name))
+
     def _is_absent(self, number: int) -> bool:
         return not exists(self._spark, join_path(self._log, _file_name(number)))
 
     def _retire(self, folders: set[str]) -> None:
         """Keep a long-running job from piling up copies. Only folders that this object wrote are removed."""
         for folder in folders:
-            system, location = hadoop_path(self._spark, join_path(self._root, folder))
+            system, location = hadoop_path(self._spark, join_path(self.root, folder))
             system.delete(location, True)
         self._own_folders -= folders
 

@@ -11,7 +11,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from inventally.session import session_settings
+from inventally.session import in_session, private_session
 from inventally.sources.storage import join_path
 from inventally.sources.versions import Draft, VersionedTables
 
@@ -52,21 +52,21 @@ class StreamJob(ABC):
     def start(self, *feeds: DataFrame, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
         """Go on from the checkpoint, with a batch every ``interval`` or, without one, until the feeds are drained.
 
-        The first start fixes the number of ``partitions`` of the state; by default it is the session's.
+        The first start fixes the number of ``partitions`` of the state; by default it is the session's. The query
+        runs in a session of its own, so that its settings reach no other work.
         """
+        settings = {name: value for name, value in STATE_SETTINGS.items() if self.spark.conf.get(name, None) is None}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = (
-            self.transform(*feeds)
+        return (
+            in_session(self.transform(*feeds), private_session(self.spark, settings))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._take_batch)
             .option("checkpointLocation", self._checkpoint)
             .trigger(**trigger)
+            .start()
         )
-        settings = {name: value for name, value in STATE_SETTINGS.items() if self.spark.conf.get(name, None) is None}
-        if partitions:
-            settings["spark.sql.shuffle.partitions"] = str(partitions)
-        with session_settings(self.spark, settings):
-            return writer.start()
 
     def catch_up(self, *feeds: DataFrame, partitions: int | None = None) -> None:
         """Process everything that has arrived, then stop."""

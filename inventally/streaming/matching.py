@@ -14,6 +14,7 @@ from inventally.operators.keys import patent_documents
 from inventally.operators.merging import is_deletion
 from inventally.operators.registry import filter_registry_nulls
 from inventally.session import concurrently
+from inventally.sources.keyed import on_shelves_of, shelved
 from inventally.sources.versions import Draft
 from inventally.streaming.job import StreamJob
 from inventally.streaming.publications import MICROS_PER_HOUR
@@ -70,19 +71,22 @@ class MatchWaitStream(StreamJob):
         changes = batch.select("change_id", "pct_nbr", "changed_at").dropna().distinct()
         lines = batch.select("file_name", "line_no", "delivered_at", "line_text").dropna()
         records = filter_registry_nulls(delivered_rows(parse_lines(lines), ["delivered_at"]))
-        earlier = draft.read("changes") if "changes" in draft else changes.where("false")
-        repeated = earlier.select("change_id").join(changes, "change_id", "left_semi")
         deliveries = records.groupBy("pct_nbr", "delivered_at").agg(F.count("*").alias("n_rows"))
+        earlier = draft.read("changes") if "changes" in draft else shelved(changes.where("false"), "pct_nbr")
+        near_changes = on_shelves_of(changes, "pct_nbr")
+        repeated = earlier.where(near_changes).select("change_id").join(changes, "change_id", "left_semi")
         new_changes, new_deliveries = concurrently(
             batch.sparkSession,
-            partial(draft.append, "changes", changes.join(repeated, "change_id", "left_anti")),
-            partial(draft.append, "deliveries", deliveries),
+            partial(draft.append, "changes", shelved(changes.join(repeated, "change_id", "left_anti"), "pct_nbr")),
+            partial(draft.append, "deliveries", shelved(deliveries, "pct_nbr")),
         )
 
-        # Of the stored rows, only those of the batch's patents enter a sweep.
-        delivered = draft.read("deliveries").join(new_changes.select("pct_nbr").distinct(), "pct_nbr", "left_semi")
-        hot_keys = find_hot_keys(draft.read("changes"), "pct_nbr")
-        waiting = spread_join(earlier, new_deliveries.select("pct_nbr").distinct(), ["pct_nbr"], "left_semi", hot_keys)
+        # Of the stored rows, only the shelves of the batch's patents are read, and only these patents enter a sweep.
+        delivered = draft.read("deliveries").where(near_changes)
+        delivered = delivered.join(new_changes.select("pct_nbr").distinct(), "pct_nbr", "left_semi")
+        waiting = earlier.where(on_shelves_of(new_deliveries, "pct_nbr"))
+        hot_keys = find_hot_keys(new_changes.unionByName(waiting), "pct_nbr")
+        waiting = spread_join(waiting, new_deliveries.select("pct_nbr").distinct(), ["pct_nbr"], "left_semi", hot_keys)
         match = partial(match_deliveries, wait_hours=self._wait_hours, hot_keys=hot_keys)
         draft.append("matches", match(new_changes, delivered).unionByName(match(waiting, new_deliveries)))
 

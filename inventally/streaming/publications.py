@@ -11,7 +11,8 @@ from inventally.operators.keys import filter_valid_keys, patent_documents, with_
 from inventally.operators.merging import is_deletion, latest_changes
 from inventally.operators.sectors import IPC_CODES, filter_authority, filter_classified, with_category
 from inventally.schemas import PUBLICATION_CHANGES
-from inventally.sources.scratch import Workspace
+from inventally.sources.keyed import KeyedTable, on_shelves_of, shelved
+from inventally.sources.scratch import Workspace, materialize
 from inventally.sources.versions import Draft
 from inventally.streaming.job import StreamJob
 
@@ -46,10 +47,11 @@ class NewKeysStream(StreamJob):
     """Keeps a row for each patent in the feed that ``known_keys`` lack, from its earliest change."""
 
     output_mode = "update"
+    _keys = KeyedTable("keys", "pct_nbr")
 
     def __init__(self, spark: SparkSession, root: str, known_keys: DataFrame):
         super().__init__(spark, root)
-        self._known = known_keys.select("pct_nbr")
+        self._known = materialize(shelved(known_keys.select("pct_nbr"), "pct_nbr"), "known-keys")
 
     def transform(self, changes: DataFrame) -> DataFrame:
         change = F.struct("changed_at", "change_id", "publication_number", "filing_date")
@@ -63,17 +65,14 @@ class NewKeysStream(StreamJob):
         )
 
     def write(self, batch: DataFrame, draft: Draft) -> None:
-        # Known patents are taken out here, after the aggregation, where each has only one row. Looking up
-        # just the batch's patents spares the long list of known ones a shuffle when the batch is small.
+        # Known patents are taken out here, after the aggregation, where each has only one row.
         with Workspace(self.spark, "new-keys") as workspace:
             updated = workspace.save(batch)
-            keys = updated.join(self._known.join(updated, "pct_nbr", "left_semi"), "pct_nbr", "left_anti")
-            if "keys" in draft:
-                keys = keys.unionByName(draft.read("keys").join(updated, "pct_nbr", "left_anti"))
-            draft.replace("keys", keys)
+            known = self._known.where(on_shelves_of(updated, "pct_nbr")).join(updated, "pct_nbr", "left_semi")
+            self._keys.amend(draft, updated.join(known, "pct_nbr", "left_anti"))
 
     def result(self) -> DataFrame:
-        return self.tables.read("keys")
+        return self._keys.amendments(self.tables.current())
 
 
 class WeeklyChangesStream(StreamJob):
@@ -111,7 +110,7 @@ class LiveGroupTotalsStream(StreamJob):
     """Keeps the number of live international publications in each ICT group; group 0 is not ICT.
 
     The table ``states`` logs every change that became its number's latest, with the category that it
-    displaced. A batch appends to the log and moves the totals by just those entries.
+    displaced. A batch looks up its numbers' shelves of the log, appends to it and moves the totals by just that.
     """
 
     def transform(self, changes: DataFrame) -> DataFrame:
@@ -120,20 +119,9 @@ class LiveGroupTotalsStream(StreamJob):
         return changes.select("publication_number", "changed_at", "change_id", category.alias("ict_category"))
 
     def write(self, batch: DataFrame, draft: Draft) -> None:
-        state = F.struct("changed_at", "change_id", "ict_category")
-        logged = draft.read("states") if "states" in draft else batch.where("false")
-        before = (
-            logged.join(batch.select("publication_number").distinct(), "publication_number", "left_semi")
-            .groupBy("publication_number")
-            .agg(F.max(state).alias("before"))
-        )
-        entries = draft.append(
-            "states",
-            latest_changes(batch)
-            .join(before, "publication_number", "left")
-            .where(F.col("before").isNull() | (state > F.col("before")))
-            .select(*batch.columns, F.col("before.ict_category").alias("displaced")),
-        )
+        with Workspace(self.spark, "states") as workspace:
+            latest = workspace.save(latest_changes(batch))
+            entries = draft.append("states", shelved(self._log_entries(latest, draft), "publication_number"))
         moves = entries.selectExpr("stack(2, ict_category, 1L, displaced, -1L) AS (ict_category, n_publications)")
         if "totals" in draft:
             moves = moves.union(draft.read("totals"))
@@ -143,6 +131,24 @@ class LiveGroupTotalsStream(StreamJob):
     def result(self) -> DataFrame:
         return self.tables.read("totals")
 
+    @staticmethod
+    def _log_entries(latest: DataFrame, draft: Draft) -> DataFrame:
+        if "states" not in draft:
+            return latest.withColumn("displaced", F.lit(None).cast("int"))
+        state = F.struct("changed_at", "change_id", "ict_category")
+        before = (
+            draft.read("states")
+            .where(on_shelves_of(latest, "publication_number"))
+            .join(latest.select("publication_number"), "publication_number", "left_semi")
+            .groupBy("publication_number")
+            .agg(F.max(state).alias("before"))
+        )
+        return (
+            latest.join(before, "publication_number", "left")
+            .where(F.col("before").isNull() | (state > F.col("before")))
+            .select(*latest.columns, F.col("before.ict_category").alias("displaced"))
+        )
+
 
 def _monday_in_utc(moment: Column) -> Column:
     """Counted from the epoch, a Thursday, so that the session's time zone plays no part."""

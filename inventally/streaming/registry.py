@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inventally.operators.counting import CELL, credited_stakes, fractional_counts
+from inventally.operators.counting import CELL, country_stakes, fractional_counts
 from inventally.operators.deliveries import (
     delivered_rows,
     file_accounts,
@@ -73,7 +73,8 @@ class FractionalCountsStream(StreamJob):
         return clean_registry(registry)
 
     def write(self, batch: DataFrame, draft: Draft) -> None:
-        counts = fractional_counts(credited_stakes(batch, self._keys), by=["sector"], n_rows=F.sum("n_rows"))
+        stakes = country_stakes(batch).join(self._keys, "pct_nbr")
+        counts = fractional_counts(stakes, by=["sector"], n_rows=F.sum("n_rows"))
         if "counts" in draft:
             totals = [F.sum(name).alias(name) for name in ("fractional_patents", "n_rows")]
             counts = counts.unionByName(draft.read("counts")).groupBy("sector", *CELL).agg(*totals)

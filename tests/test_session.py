@@ -2,7 +2,8 @@
 
 import pytest
 
-from inventally.session import concurrently, partitions_for, private_session, session_settings
+from inventally.session import concurrently, partitions_for, private_session
+from tests.settings import session_settings
 
 ZONE = "spark.sql.session.timeZone"
 

@@ -20,15 +20,15 @@ from inventally.operators.deliveries import (
     rejected_lines,
 )
 from inventally.schemas import REGISTRY_COLUMNS, SchemaError
-from inventally.session import session_settings
 from inventally.sources import versions
 from inventally.sources.files import scan_counts_csv, sink_by_category, sink_csv
-from inventally.sources.registry_text import restore_deliveries, scan_registry, scan_text_lines
+from inventally.sources.registry_text import restore_deliveries, scan_registry, scan_text_lines, trace_lines
 from inventally.sources.scratch import CHECKPOINT_SETTING, Workspace, materialize, shared_folder
 from inventally.sources.sql_files import sql_source
 from inventally.sources.tables import PatentTables, scan_table, source_state
 from tests.building import delivery, frame, table
 from tests.comparing import assert_same_rows
+from tests.settings import session_settings
 
 TRICKY_TEXT = st.none() | st.text(' \t\r\n",\\#|aé𝟗', max_size=5)
 
@@ -48,6 +48,20 @@ def test_counts_are_bound_by_header_name(spark, tmp_path):
     assert scan_counts_csv(spark, str(path)).collect() == [("NA", 2010, 1.5)]
 
 
+@pytest.mark.parametrize(
+    ("second", "message"),
+    [
+        ("inventor_country,fractional_patents,filing_year\nDE,3,2012\n", "same header"),
+        ("inventor_country,filing_year,fractional_patents\nFR,,4\nFR,2010,x\n", "2 rows"),
+    ],
+)
+def test_counts_that_would_be_misread_are_refused(spark, tmp_path, second, message):
+    (tmp_path / "a.csv").write_text("inventor_country,filing_year,fractional_patents\nUS,2010,1.5\n")
+    (tmp_path / "b.csv").write_text(second)
+    with pytest.raises(SchemaError, match=message):
+        scan_counts_csv(spark, str(tmp_path))
+
+
 def test_categories_that_share_a_slug_stay_apart(spark, tmp_path):
     rows = [("A-B", "US", 2010, 1.0), ("a b", "US", 2010, 2.0), ("007", "US", 2010, 3.0)]
     counts = frame(spark, "category string, inventor_country string, filing_year int, fractional_patents double", rows)
@@ -92,6 +106,23 @@ def test_restored_deliveries_give_the_archived_rows(spark, tables, tmp_path):
         assert_same_rows(*(delivered_rows(one).select(*REGISTRY_COLUMNS) for one in (restored, parse_lines(archive))))
 
 
+def test_restored_lines_stay_whole_and_can_be_traced_to_their_delivery(spark, tmp_path):
+    header = "pct_nbr|inv_share|ctry_code"
+    lines = [
+        *delivery("return in a line", header, "WO1|1|US\r", "\r", "\ufeffWO5|1|US"),
+        *delivery("return in the header", header + "\r", "WO2|1|JP\r"),
+        *delivery("marked", "\ufeff" + header, *["WO3|1|DE"] * 9),
+        *delivery("with gaps", header, *["WO4|1|FR", '"open'] * 12)[::3],
+        *delivery("headless", header, "WO6|1|SE")[1:],
+    ]
+    archive, folder = table(spark, "registry_lines", lines), str(tmp_path / "files")
+    restore_deliveries(archive, folder, lines_per_part=7)
+    with Workspace(spark, "test") as workspace:
+        restored = trace_lines(parse_text_lines(scan_text_lines(spark, folder), workspace), folder)
+        for view in (delivered_rows, rejected_lines, rejected_files):
+            assert_same_rows(view(restored), view(parse_lines(archive)))
+
+
 def test_sql_files_may_have_comments_and_their_own_table_expressions(spark, example_tables, tmp_path):
     path = tmp_path / "sector.sql"
     path.write_text(
@@ -168,11 +199,15 @@ def test_of_two_writers_the_later_fails(spark, tmp_path):
     assert first.current().notes == {"writer": "second"}
 
 
-def test_many_appends_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versions, "MAX_FOLDERS", 3)
+def test_appends_rewrite_nothing_until_compaction_is_asked_for(spark, tmp_path):
     tables = versions.VersionedTables(spark, str(tmp_path))
-    for number in range(7):
+    for number in range(4):
+        earlier = tables.current().folders()
         with tables.update() as draft:
             draft.append("numbers", spark.range(number, number + 1, numPartitions=1))
-    assert_same_rows(tables.read("numbers"), spark.range(7))
-    assert len(list((tmp_path / "numbers").iterdir())) == len(tables.current().folders()) == 3
+        assert earlier < tables.current().folders()
+    tables.compact()
+    assert len(tables.current().folders()) == 1
+    assert_same_rows(tables.read("numbers"), spark.range(4))
+    tables.compact()
+    assert len(list((tmp_path / "numbers").iterdir())) == 1
