@@ -19,7 +19,10 @@ from inventally.plans.report import ReportSettings, run_report
 from inventally.plans.rule_run import RuleRun
 from inventally.plans.saved_run import SavedRun, UnfinishedStageError
 from inventally.plans.sector_run import run_configuration, run_sector
+from inventally.plans.sector_sql import SHIPPED_SQL
 from inventally.plans.settings import (
+    BUILT_IN_SETTINGS,
+    FOLDERS,
     REGISTRY_FORMATS,
     ConfigError,
     RunSettings,
@@ -32,7 +35,9 @@ from inventally.queries.catalog import find_query, query_summaries
 from inventally.schemas import SchemaError
 from inventally.session import build_session
 from inventally.sources.scratch import Workspace
+from inventally.sources.storage import join_path
 from inventally.sources.tables import scan_publications, scan_table
+from inventally.sources.versions import VersionedTables
 from inventally.streaming.publications import (
     IctExtractStream,
     LiveGroupTotalsStream,
@@ -41,6 +46,7 @@ from inventally.streaming.publications import (
 )
 from inventally.streaming.registry import RegistryIngestStream, watch_text_files
 
+_REPORT_FOLDER = "data/reports"
 _FEED_JOBS = {
     "ict-extract": IctExtractStream,
     "group-totals": LiveGroupTotalsStream,
@@ -82,8 +88,9 @@ _OPTIONS = {
 
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Count one sector's patents by inventor country and filing year."""
-    settings = RunSettings(**{field.name: getattr(options, field.name) for field in fields(RunSettings)})
-    print(run_sector(spark, settings, resume=options.resume).manifest_path)
+    given = {field.name: getattr(options, field.name) for field in fields(RunSettings)}
+    folders = {name: given[name] or join_path(BUILT_IN_SETTINGS[name], options.sector) for name in FOLDERS}
+    print(run_sector(spark, RunSettings(**given | folders), resume=options.resume).manifest_path)
 
 
 def _run_config(spark: SparkSession, options: Namespace) -> None:
@@ -108,7 +115,7 @@ def _report(spark: SparkSession, options: Namespace) -> None:
     settings = ReportSettings.from_config(load_config(options.config) if options.config else {})
     given = {name: getattr(options, name) for name in ("start_year", "end_year", "recent_start")}
     settings = replace(settings, **{name: value for name, value in given.items() if value is not None})
-    run_report(spark, options.counts, options.out_dir, settings)
+    run_report(spark, options.counts, options.out_dir or _REPORT_FOLDER, settings)
 
 
 def _diagnose(spark: SparkSession, options: Namespace) -> None:
@@ -118,11 +125,9 @@ def _diagnose(spark: SparkSession, options: Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
-    """Bring a finished run's counts up to date with a batch of publication changes."""
+    """Bring a finished run's stages, counts and manifest up to date with a batch of publication changes."""
     (settings,) = resolve_sectors(load_config(options.config), options.sector)
-    refresh = CountsRefresh(spark, settings)
-    refresh.apply(scan_table(spark, options.changes))
-    refresh.export()
+    CountsRefresh(spark, settings).apply(scan_table(spark, options.changes))
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
@@ -155,6 +160,11 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
     job.result().show()
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Gather the many small folders of a store's tables, while no other job writes to it."""
+    VersionedTables(spark, options.store).compact()
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run one of the ready-made analyses."""
     result = find_query(options.name)(spark, options.tables)
@@ -164,12 +174,13 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         result.show(truncate=False)
 
 
+# A question mark makes an otherwise required option optional for a command.
 _REGISTRY = "--registry --registry-format --separator --keep-namibia"
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
-    "run": (_run, f"--sector --query --publications {_REGISTRY} --category-column --out-dir --cache-dir --resume"),
+    "run": (_run, f"--sector --query --publications {_REGISTRY} --category-column --out-dir? --cache-dir? --resume"),
     "run-config": (_run_config, "config --name --resume"),
     "run-rules": (_run_rules, f"--rules --publications {_REGISTRY} --out-dir"),
-    "report": (_report, "--counts --out-dir --config --start-year --end-year --recent-start"),
+    "report": (_report, "--counts --out-dir? --config --start-year --end-year --recent-start"),
     "diagnose": (_diagnose, "--out-dir --cache-dir"),
     "refresh": (_refresh, "config sector --changes"),
     "load": (_load, "--publications --registry --out-dir"),
@@ -177,6 +188,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "merge-registry": (_merge_registry, "--registry --lines --store"),
     "ingest": (_ingest, "--landing --store --interval"),
     "follow": (_follow, "job --landing --store --interval"),
+    "compact": (_compact, "--store"),
     "query": (_query, "name --tables --out"),
 }
 
@@ -187,6 +199,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if options.command == "queries":
         print("\n".join(f"{name:<32}{summary}" for name, summary in query_summaries().items()))
         return 0
+    if options.command == "sector-sql":
+        print(SHIPPED_SQL[options.sector]())
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("inventally").setLevel(logging.INFO)
     action, _ = _COMMANDS[options.command]
@@ -204,6 +219,9 @@ def _parser() -> ArgumentParser:
     for name, (action, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         for option in options.split():
-            command.add_argument(option, **_OPTIONS[option])
+            flag = option.removesuffix("?")
+            command.add_argument(flag, **_OPTIONS[flag] | ({} if flag == option else {"required": False}))
+    sector_sql = commands.add_parser("sector-sql", help="Print a shipped sector as SQL, to edit and run as your own.")
+    sector_sql.add_argument("sector", choices=list(SHIPPED_SQL))
     commands.add_parser("queries", help="List the ready-made analyses.")
     return parser

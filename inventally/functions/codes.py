@@ -16,7 +16,8 @@ _CODE_SPACE = " \t\n\f\r"
 _CODE_SPACE_PATTERN = r"[ \t\n\f\r]*"
 
 
-def _rule_pattern(rule: CodeRule) -> str:
+def rule_pattern(rule: CodeRule) -> str:
+    """The regular expression for the start of the codes that match a rule."""
     if not rule.prefixes:
         return re.escape(rule.subclass)
     zeros = "0*" if rule.skip_zeros else ""
@@ -24,7 +25,7 @@ def _rule_pattern(rule: CodeRule) -> str:
 
 
 def _any_of(rules: Sequence[CodeRule]) -> str:
-    return f"(?:{'|'.join(map(_rule_pattern, rules))})" if rules else "(?!)"
+    return f"(?:{'|'.join(map(rule_pattern, rules))})" if rules else "(?!)"
 
 
 def _in_subclasses(code: Column, rules: Sequence[CodeRule]) -> Column:

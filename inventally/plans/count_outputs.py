@@ -1,62 +1,100 @@
-"""The last stage of a sector run: the counts as CSV, overall and for each category."""
+"""The last stage of a sector run: the counts as CSV, overall and for each category, and the manifest."""
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from inventally.operators.counting import add_up_counts, fractional_counts, sort_counts
+from inventally.operators.counting import add_up_counts, sort_counts
 from inventally.operators.sectors import filter_classified
-from inventally.plans.saved_run import COUNTS, SavedRun
-from inventally.plans.settings import ConfigError
-from inventally.schemas import COUNTS_COLUMNS
+from inventally.plans.saved_run import COUNTS, KEYS, LINKED, STAGES, SavedRun
+from inventally.plans.settings import RunSettings
 from inventally.session import concurrently
-from inventally.sources.files import CATEGORY_FOLDER, category_folder, sink_by_category, sink_csv
-from inventally.sources.scratch import Workspace
-from inventally.sources.storage import exists, join_path, write_text
+from inventally.sources.files import (
+    CATEGORY_FOLDER,
+    add_empty_categories,
+    category_folder,
+    sink_by_category,
+    sink_csv,
+)
+from inventally.sources.scratch import Workspace, measured
+from inventally.sources.storage import exists, join_path, write_json, write_json_with_map
 
-MAX_CATEGORIES = 10_000
 
+def count_cells(linked: DataFrame, settings: RunSettings, *by: str) -> DataFrame:
+    """Sum linked rows by ``category``, if there is one, country and year. A cell without a counted row has null."""
+    categories = [F.col(name).alias("category") for name in settings.categories]
+    return linked.groupBy(*by, *categories, F.expr("ctry_code AS inventor_country"), "filing_year").agg(
+        F.expr("sum(inv_share) FILTER (WHERE counted) AS fractional_patents"), F.count("*").alias("n_rows")
+    )
 
-def write_counts(run: SavedRun, category_column: str | None) -> tuple[StructType, dict[str, Any]]:
-    """Write a run's counts from its linked rows, and return their schema and the notes for the stage's record."""
-    if category_column:
-        return _write_with_categories(run, run.linked().withColumnRenamed(category_column, "category"))
-    counts = sink_csv(sort_counts(fractional_counts(run.linked())), run.path(COUNTS))
-    if exists(run.spark, run.categories_path):
-        # An earlier run's categories must not pass for this run's.
-        sink_by_category(counts.where("false").withColumn("category", F.lit("")), run.categories_path)
-    return counts.schema, {"categories": {}}
 
+def write_counts(run: SavedRun, cells: DataFrame, fingerprint: str) -> None:
+    """Write a run's counts from its ``count_cells``, and mark the stage as complete."""
+    if "category" in cells.columns:
+        counts, notes = _write_with_categories(run, cells)
+    else:
+        counts, notes = sink_csv(sort_counts(add_up_counts(_counted(cells))), run.path(COUNTS)), {}
+        if exists(run.spark, run.categories_path):
+            # An earlier run's categories must not pass for this run's.
+            sink_by_category(counts.where("false").withColumn("category", F.lit("")), run.categories_path)
+    run.mark_complete(COUNTS, counts.schema, fingerprint=fingerprint, **notes)
 
-def _write_with_categories(run: SavedRun, linked: DataFrame) -> tuple[StructType, dict[str, Any]]:
-    """Sum the linked rows once. A category whose rows are all uncounted gets a file with only a header."""
+
+def write_manifest(run: SavedRun, settings: RunSettings) -> None:
+    """Record when the counts were made, from what, and where all outputs lie."""
+    refreshed = run.refreshes().current().notes
+    manifest = {
+        "sector": settings.sector,
+        "run_utc": datetime.now(UTC).isoformat(),
+        "inputs": {"query": settings.query, "publications": settings.publications, "registry": settings.registry},
+        "n_pct_unique": refreshed.get("n_keys", run.record(KEYS)["n_rows"]),
+        "n_registry_rows_kept": refreshed.get("n_rows", run.record(LINKED)["n_rows"]),
+        "outputs": {stage: run.path(stage) for stage in STAGES},
+    }
+    if refreshed:
+        manifest["outputs"]["refreshes"] = run.refreshes().root
+    if settings.category_column:
+        write_json_with_map(run.spark, run.manifest_path, manifest, "categories", _paths_folder(run))
+    else:
+        write_json(run.spark, run.manifest_path, manifest | {"categories": {}})
+
+
+def _write_with_categories(run: SavedRun, cells: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
+    """Spark writes everything, so there may be any number of categories. One without counts gets only a header."""
     with Workspace(run.spark, "counts") as workspace:
-        cells = workspace.save(
-            linked.groupBy("category", F.expr("ctry_code AS inventor_country"), "filing_year").agg(
-                F.expr("sum(inv_share) FILTER (WHERE counted) AS fractional_patents")
-            )
-        )
-        paths = _category_paths(cells, run.categories_path)
-        counted = cells.where("fractional_patents IS NOT NULL")
-        counts, by_category = concurrently(
+        cells = workspace.save(cells)
+        classified = filter_classified(cells, "category")
+        counts, by_category, found = concurrently(
             run.spark,
-            partial(sink_csv, sort_counts(add_up_counts(counted)), run.path(COUNTS)),
-            partial(sink_by_category, filter_classified(counted, "category"), run.categories_path),
+            partial(sink_csv, sort_counts(add_up_counts(_counted(cells))), run.path(COUNTS)),
+            partial(sink_by_category, _counted(classified).drop("n_rows"), run.categories_path),
+            partial(_write_category_paths, run, classified),
         )
-    for path in paths.values():
-        if not exists(run.spark, path):
-            write_text(run.spark, join_path(path, "part-empty.csv"), ",".join(["category", *COUNTS_COLUMNS]) + "\n")
-    return counts.schema, {"categories": paths, "category_schema": by_category.schema.jsonValue()}
-
-
-def _category_paths(cells: DataFrame, root: str) -> dict[str, str]:
-    categories = cells.select("category").dropna().distinct()
-    found = categories.select(F.col("category").cast("string"), category_folder("category")).take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ConfigError(f"The category column has over {MAX_CATEGORIES} values, and each would get its own output")
-    return {name: join_path(root, f"{CATEGORY_FOLDER}={folder}") for name, folder in sorted(found)}
+        if found["n_uncounted"]:
+            folders = classified.groupBy(category_folder("category").alias(CATEGORY_FOLDER))
+            empty = folders.agg(F.count("fractional_patents").alias("n_cells")).where("n_cells = 0")
+            add_empty_categories(empty, run.categories_path)
+    return counts, {"n_categories": found["n_categories"], "category_schema": by_category.schema.jsonValue()}
+
+
+def _write_category_paths(run: SavedRun, cells: DataFrame) -> dict[str, int]:
+    """Write the manifest's entry for every category, and count the categories."""
+    categories = cells.groupBy("category").agg(F.count("fractional_patents").alias("n_cells"))
+    categories, found = measured(categories, n_categories=F.count("*"), n_uncounted=F.count_if(F.col("n_cells") == 0))
+    path = F.concat(F.lit(join_path(run.categories_path, f"{CATEGORY_FOLDER}=")), category_folder("category"))
+    entry = F.regexp_replace(F.to_json(F.create_map(F.col("category").cast("string"), path)), r"(?s)\A.(.*).\z", ",$1")
+    categories.sortWithinPartitions("category").select(entry).write.mode("overwrite").text(_paths_folder(run))
+    return found.get
+
+
+def _paths_folder(run: SavedRun) -> str:
+    return join_path(run.cache_dir, "category_paths")
+
+
+def _counted(cells: DataFrame) -> DataFrame:
+    return cells.where("fractional_patents IS NOT NULL")

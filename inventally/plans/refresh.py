@@ -1,52 +1,37 @@
-"""Keeping a finished run's keys and counts current as publication changes arrive.
+"""Keeping a finished run current as publication changes arrive.
 
-The run's own stages stay as they are. Beside them lie the latest ``changes``, and the ``keys`` and
-country ``stakes`` of just the patents that these concern. A batch never reads the publications, and
-chooses keys only for the patents that it changes. The counts are summed afresh every time rather than
-adjusted, so no error builds up from batch to batch.
+The first batch shelves the registry's records and the run's documents, and sums the counts shelf by shelf.
+From then on a batch reads only the shelves of the patents that it changes. It amends the run's extract, keys and
+linked rows for these patents, and sums their shelves afresh rather than adjusting them, so no error builds up.
+The publications are never read again.
 """
 
 from __future__ import annotations
 
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inventally.joins import lookup_join, size_in_bytes
-from inventally.operators.counting import country_stakes, fractional_counts, sort_counts
+from inventally.operators.counting import CELL
 from inventally.operators.keys import build_keys, with_patent_number
-from inventally.operators.merging import latest_changes, live_publications
+from inventally.operators.linkage import link_inventors
+from inventally.operators.merging import latest_changes, live_publications, newer_changes
+from inventally.plans.count_outputs import count_cells, write_counts, write_manifest
 from inventally.plans.registry_input import RegistryInput, RegistrySource
-from inventally.plans.saved_run import COUNTS, LINKED, SavedRun
-from inventally.plans.sector_run import linked_fingerprint, select_sector
+from inventally.plans.saved_run import AMENDED, COUNTS, EXTRACT, KEYS, LINKED, SavedRun
+from inventally.plans.sector_run import category_fingerprint, linked_fingerprint, select_sector
 from inventally.plans.settings import ConfigError, RunSettings
-from inventally.schemas import EXTRACT_COLUMNS, PUBLICATIONS, REGISTRY_COLUMNS
+from inventally.schemas import EXTRACT_COLUMNS, PUBLICATIONS
 from inventally.session import concurrently
-from inventally.sources.files import sink_csv
+from inventally.sources.keyed import SHELF, on_shelves_of, shelf_of, shelved
 from inventally.sources.scratch import Workspace, measured
-from inventally.sources.storage import join_path
-from inventally.sources.versions import Draft, VersionedTables
-
-
-class _Changes(NamedTuple):
-    """Saved changes, one per publication number, with a bound on the size of their two number columns."""
-
-    rows: DataFrame
-    n_bytes: int
-
-    def concerned(self, table: DataFrame) -> DataFrame:
-        """The rows of the changed patents."""
-        return lookup_join(table, self.rows.select("pct_nbr"), ["pct_nbr"], "left_semi", self.n_bytes)
-
-    def others(self, table: DataFrame, by: str = "pct_nbr") -> DataFrame:
-        """The rows of all other patents, or of all other documents."""
-        return lookup_join(table, self.rows.select(by), [by], "left_anti", self.n_bytes)
+from inventally.sources.versions import Draft
 
 
 class CountsRefresh:
-    """The current keys and counts of the run that ``settings`` describe, kept in its cache folder.
+    """Applies changes to the run that ``settings`` describe, so that it reads like a new run over all of them.
 
     Running the sector again starts afresh. A sector's SQL must judge each publication on its own.
     """
@@ -54,72 +39,89 @@ class CountsRefresh:
     def __init__(self, spark: SparkSession, settings: RunSettings):
         self._spark = spark
         self._settings = settings
+        self._columns = [*EXTRACT_COLUMNS, *settings.categories]
         self._run = SavedRun(spark, settings.out_dir, settings.cache_dir)
         linked = self._run.record(LINKED)
-        if linked is None or self._run.record(COUNTS) is None:
+        if linked is None:
             raise ConfigError(f"Run sector '{settings.sector}' before refreshing it")
         self._registry = RegistryInput(spark, RegistrySource.of(settings))
         if linked["fingerprint"] != linked_fingerprint(settings, self._registry):
             raise ConfigError(f"The registry or the settings of '{settings.sector}' have changed; run it again first")
-        self._tables = VersionedTables(spark, join_path(settings.cache_dir, "refreshed", linked["stamp"]))
-
-    def keys(self) -> DataFrame:
-        """The current keys. ``batch`` numbers the batch that last chose each; 0 is the run itself."""
-        version, original = self._tables.current(), self._run.keys().withColumn("batch", F.lit(0))
-        if "keys" not in version:
-            return original
-        return original.join(version.read("changes"), "pct_nbr", "left_anti").unionByName(version.read("keys"))
-
-    def counts(self) -> DataFrame:
-        """The current counts."""
-        version = self._tables.current()
-        return version.read("counts") if "counts" in version else self._run.counts()
-
-    def export(self) -> DataFrame:
-        """Write the current counts as CSV to ``refreshed_counts`` in the run's output folder."""
-        return sink_csv(sort_counts(self.counts()), join_path(self._settings.out_dir, "refreshed_counts"))
+        self._tables = self._run.refreshes()
 
     def apply(self, batch: DataFrame) -> None:
-        """Take in a batch of changes. Keys and counts change together, or not at all if the job stops."""
+        """Take in a batch of changes, and write the counts and the manifest anew.
+
+        The stages change together or not at all. If the job stops before the counts have followed them, these are
+        marked as unfinished until any batch is applied or the run is resumed.
+        """
+        changes = with_patent_number(batch.drop("received_at"))
         with Workspace(self._spark, "refresh") as workspace, self._tables.update() as draft:
-            changes, news = _log_changes(batch, draft)
-
-            def renew(table: str, rows: DataFrame) -> DataFrame:
-                if table in draft:
-                    rows = rows.unionByName(news.others(draft.read(table)))
-                return draft.replace(table, rows)
-
-            keys, stakes = concurrently(
-                self._spark,
-                partial(renew, "keys", self._choose_keys(changes, news).withColumn("batch", F.lit(draft.number))),
-                partial(renew, "stakes", country_stakes(news.concerned(self._registry.records(workspace)))),
-            )
-            columns = [*REGISTRY_COLUMNS, "filing_year"]
-            unchanged = changes.others(self._run.linked().select(*columns))
-            draft.replace("counts", fractional_counts(unchanged.union(stakes.join(keys, "pct_nbr").select(*columns))))
-
-    def _choose_keys(self, changes: _Changes, news: _Changes) -> DataFrame:
-        """The keys of the patents with news, among their unchanged documents and all their changed ones."""
-        columns = [*EXTRACT_COLUMNS, *self._settings.categories]
-        documents = news.concerned(with_patent_number(self._run.extract().select(*columns)))
-        unchanged = changes.others(documents, by="publication_number")
-        fed = live_publications(news.concerned(changes.rows))
+            if "cells" not in draft:
+                self._shelve_run(draft, workspace)
+            shelves = on_shelves_of(changes, "pct_nbr")
+            held = draft.read("changes").where(shelves) if "changes" in draft else changes.where("false")
+            numbers = size_in_bytes(changes.select("publication_number", "pct_nbr"))
+            news, size = measured(newer_changes(changes, held), n_bytes=numbers)
+            news = draft.append("changes", shelved(news, "pct_nbr"))
+            if size.get["n_bytes"]:
+                self._amend(draft, workspace, shelves, news, size.get["n_bytes"])
+        if self._run.record(COUNTS) is None:
+            cells = self._tables.read("cells").where("n_rows > 0")
+            by = [*(["category"] if self._settings.category_column else []), *CELL]
+            totals = cells.groupBy(*by).agg(F.sum("fractional_patents").alias("fractional_patents"))
+            write_counts(self._run, totals, category_fingerprint(self._settings))
+        write_manifest(self._run, self._settings)
+
+    def _shelve_run(self, draft: Draft, workspace: Workspace) -> None:
+        documents = with_patent_number(self._run.extract().select(*self._columns))
+        concurrently(
+            self._spark,
+            partial(draft.replace, "records", shelved(self._registry.records(workspace, read_once=True), "pct_nbr")),
+            partial(draft.replace, "documents", shelved(documents, "pct_nbr")),
+            partial(draft.replace, "cells", self._cells(self._run.keys(), self._run.linked())),
+        )
+
+    def _amend(self, draft: Draft, workspace: Workspace, shelves: Column, news: DataFrame, news_bytes: int) -> None:
+        keys = self._choose_keys(draft, shelves)
+        keys, size = workspace.save_measured(keys, n_bytes=size_in_bytes(keys))
+        linked = link_inventors(draft.read("records").where(shelves).drop(SHELF), keys, size["n_bytes"])
+
+        def amend(stage: str, rows: DataFrame) -> None:
+            table = AMENDED[stage]
+            touched = news.select(table.key).dropna()
+            concerned = lookup_join(rows, touched, [table.key], "left_semi", news_bytes)
+            table.amend(draft, concerned, removals=touched)
+
+        cells = draft.read("cells").where(~shelves).unionByName(self._cells(keys, linked))
+        cells, totals = measured(cells, **{name: F.expr(f"coalesce(sum({name}), 0)") for name in ("n_keys", "n_rows")})
+        concurrently(
+            self._spark,
+            partial(amend, EXTRACT, self._select(news)),
+            partial(amend, KEYS, keys),
+            partial(amend, LINKED, linked),
+            partial(draft.replace, "cells", cells),
+        )
+        draft.notes.update(totals.get, last_amended=draft.number)
+
+    def _choose_keys(self, draft: Draft, shelves: Column) -> DataFrame:
+        """The keys of the patents on the shelves, among their unchanged documents and their latest changes."""
+        changes = draft.read("changes").where(shelves)
+        numbers = changes.select("publication_number")
+        unchanged = lookup_join(draft.read("documents").where(shelves), numbers, ["publication_number"], "left_anti")
+        changed = self._select(latest_changes(changes))
+        documents = unchanged.select(*self._columns).union(changed.select(*self._columns))
+        return build_keys(documents, self._settings.categories)
+
+    def _select(self, changes: DataFrame) -> DataFrame:
+        """The sector's extract from changes. Columns that the feed lacks are null."""
+        fed = live_publications(changes)
         absent = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in PUBLICATIONS]
         filled = [name if name in fed.columns else null for name, null in zip(PUBLICATIONS.names, absent)]
-        changed = select_sector(fed.selectExpr(*filled), self._settings)
-        return build_keys(unchanged.select(*columns).union(changed.select(*columns)), self._settings.categories)
-
-
-def _log_changes(batch: DataFrame, draft: Draft) -> tuple[_Changes, _Changes]:
-    """The latest change of every number so far, and those among them that this batch brought for the first time."""
-    known = with_patent_number(batch.drop("received_at")).where("pct_nbr IS NOT NULL")
-    known = known.withColumn("batch", F.lit(draft.number))
-    if "changes" in draft:
-        known = known.unionByName(draft.read("changes"))
-    is_new = f"batch = {draft.number}"
-    numbers = known.select("publication_number", "pct_nbr")
-    latest, sizes = measured(
-        latest_changes(known, then_by=["batch"]), all=size_in_bytes(numbers), new=size_in_bytes(numbers, is_new)
-    )
-    saved = draft.replace("changes", latest)
-    return _Changes(saved, sizes.get["all"]), _Changes(saved.where(is_new), sizes.get["new"])
+        return select_sector(fed.selectExpr(*filled), self._settings)
+
+    def _cells(self, keys: DataFrame, linked: DataFrame) -> DataFrame:
+        """Each shelf's ``count_cells``, and a row with its ``n_keys``."""
+        shelf = shelf_of("pct_nbr").alias(SHELF)
+        n_keys = keys.groupBy(shelf).agg(F.count("*").alias("n_keys"))
+        return count_cells(linked.select("*", shelf), self._settings, SHELF).unionByName(n_keys, True)

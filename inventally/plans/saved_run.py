@@ -3,6 +3,8 @@
 A stage is complete once its folder holds a record, which is written after the rows. Writing the stage
 again clears the folder first, so a half-written stage never has one. The record also names the stage
 that it was made from, so what an earlier run left behind never passes for part of a later one.
+
+Refreshes leave the files of the first three stages alone. They keep amendments beside them, which reading applies.
 """
 
 from __future__ import annotations
@@ -14,10 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from inventally.sources.files import CATEGORY_FOLDER, scan_csv, scan_parquet
+from inventally.sources.keyed import KeyedTable
 from inventally.sources.storage import exists, join_path, publish_json, read_json
+from inventally.sources.versions import VersionedTables
 
 EXTRACT, KEYS, LINKED, COUNTS = "extract", "keys", "linked", "counts"
 STAGES = (EXTRACT, KEYS, LINKED, COUNTS)
+AMENDED = {
+    EXTRACT: KeyedTable(EXTRACT, "publication_number"),
+    KEYS: KeyedTable(KEYS, "pct_nbr"),
+    LINKED: KeyedTable(LINKED, "pct_nbr"),
+}
 
 _RECORD = "_STAGE.json"
 
@@ -50,21 +59,31 @@ class SavedRun:
         record = {"stamp": uuid.uuid4().hex, "schema": schema.jsonValue(), **notes}
         publish_json(self.spark, self.path(stage), _RECORD, {**record, "made_from": self._stamps_before(stage)})
 
+    def refreshes(self) -> VersionedTables:
+        """The tables that refreshes keep for the present linked stage."""
+        stamp = self._noted(LINKED).get("stamp", "none")
+        return VersionedTables(self.spark, join_path(self.cache_dir, "refreshed", stamp))
+
+    def as_written(self, stage: str) -> DataFrame:
+        """A stage as the run saved it, before any refresh."""
+        scan = scan_csv if stage in (KEYS, COUNTS) else scan_parquet
+        return scan(self.spark, self.path(stage), self._schema(stage))
+
     def extract(self) -> DataFrame:
         """The sector's publications."""
-        return scan_parquet(self.spark, self.path(EXTRACT), self._schema(EXTRACT))
+        return self._amended(EXTRACT)
 
     def keys(self) -> DataFrame:
         """One row per patent of the sector."""
-        return scan_csv(self.spark, self.path(KEYS), self._schema(KEYS))
+        return self._amended(KEYS)
 
     def linked(self) -> DataFrame:
         """The registry records of the sector's patents."""
-        return scan_parquet(self.spark, self.path(LINKED), self._schema(LINKED))
+        return self._amended(LINKED)
 
     def counts(self) -> DataFrame:
         """Fractional patents by inventor country and filing year."""
-        return scan_csv(self.spark, self.path(COUNTS), self._schema(COUNTS))
+        return self.as_written(COUNTS)
 
     def category_counts(self) -> DataFrame:
         """The counts of each ``category``, for a run that has a category column."""
@@ -75,12 +94,17 @@ class SavedRun:
         self._schema(COUNTS)
         return read_json(self.spark, self.manifest_path)
 
+    def _amended(self, stage: str) -> DataFrame:
+        rows = self.as_written(stage)
+        return AMENDED[stage].read(self.refreshes().current(), rows) if self.record(LINKED) else rows
+
     def _noted(self, stage: str) -> dict[str, Any]:
         path = join_path(self.path(stage), _RECORD)
         return read_json(self.spark, path) if exists(self.spark, path) else {}
 
-    def _stamps_before(self, stage: str) -> list[str | None]:
-        return [self._noted(earlier).get("stamp") for earlier in STAGES[: STAGES.index(stage)]]
+    def _stamps_before(self, stage: str) -> list[str | int | None]:
+        stamps = [self._noted(earlier).get("stamp") for earlier in STAGES[: STAGES.index(stage)]]
+        return [*stamps, self.refreshes().current().notes.get("last_amended")] if stage == COUNTS else stamps
 
     def _schema(self, stage: str, note: str = "schema") -> StructType:
         record = self.record(stage)

@@ -11,7 +11,6 @@ import hashlib
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from datetime import UTC, datetime
 from functools import partial, reduce
 from typing import Any
 
@@ -24,7 +23,7 @@ from inventally.joins import fits_broadcast, size_in_bytes
 from inventally.operators.keys import build_keys
 from inventally.operators.linkage import link_inventors
 from inventally.operators.sectors import SHIPPED_EXTRACTS
-from inventally.plans.count_outputs import write_counts
+from inventally.plans.count_outputs import count_cells, write_counts, write_manifest
 from inventally.plans.registry_input import RegistryInput, RegistrySource
 from inventally.plans.saved_run import COUNTS, EXTRACT, KEYS, LINKED, STAGES, SavedRun
 from inventally.plans.settings import ConfigError, RunSettings, resolve_sectors
@@ -33,7 +32,7 @@ from inventally.session import concurrently
 from inventally.sources.files import sink_csv, sink_parquet
 from inventally.sources.scratch import Workspace, measured
 from inventally.sources.sql_files import read_query, sql_source
-from inventally.sources.storage import write_json
+from inventally.sources.storage import is_machine_local
 from inventally.sources.tables import scan_publications, source_state
 
 log = logging.getLogger(__name__)
@@ -81,7 +80,7 @@ def run_sectors(
     concurrently(spark, *(job.save_counts for job in pending(COUNTS)))
     if COUNTS in stages:
         for job in jobs:
-            job.write_manifest()
+            write_manifest(job.saved, job.settings)
     return {job.settings.sector: job.saved for job in jobs}
 
 
@@ -100,10 +99,18 @@ def linked_fingerprint(settings: RunSettings, registry: RegistryInput) -> str:
     return _digest(settings.category_column, registry.state)
 
 
+def category_fingerprint(settings: RunSettings) -> str:
+    """A digest of all that a run's keys and its counts depend on besides the stages before them."""
+    return _digest(settings.category_column)
+
+
 class _SectorJob:
     """One sector on its way through the stages."""
 
     def __init__(self, spark: SparkSession, settings: RunSettings, registry: RegistryInput, resume: bool):
+        for folder in (settings.out_dir, settings.cache_dir):
+            if is_machine_local(spark, folder):
+                raise ConfigError(f"On a cluster, '{folder}' is another folder on every machine; name a shared one")
         self.settings = settings
         self.registry = registry
         self.saved = SavedRun(spark, settings.out_dir, settings.cache_dir)
@@ -125,28 +132,14 @@ class _SectorJob:
         self._save(EXTRACT, self._extract, sink_parquet)
 
     def save_keys(self) -> None:
-        keys = build_keys(self.saved.extract(), self.settings.categories)
+        keys = build_keys(self.saved.as_written(EXTRACT), self.settings.categories)
         self._save(KEYS, keys, sink_csv, n_bytes=size_in_bytes(keys))
 
     def save_linked(self, linked: DataFrame) -> None:
         self._save(LINKED, linked.select(*_LINKED_COLUMNS, *self.settings.categories), sink_parquet)
 
     def save_counts(self) -> None:
-        schema, notes = write_counts(self.saved, self.settings.category_column)
-        self.saved.mark_complete(COUNTS, schema, fingerprint=self._fingerprint(COUNTS), **notes)
-
-    def write_manifest(self) -> None:
-        settings, saved = self.settings, self.saved
-        manifest = {
-            "sector": settings.sector,
-            "run_utc": datetime.now(UTC).isoformat(),
-            "inputs": {"query": settings.query, "publications": settings.publications, "registry": settings.registry},
-            "n_pct_unique": saved.record(KEYS)["n_rows"],
-            "n_registry_rows_kept": saved.record(LINKED)["n_rows"],
-            "outputs": {stage: saved.path(stage) for stage in STAGES},
-            "categories": saved.record(COUNTS)["categories"],
-        }
-        write_json(saved.spark, saved.manifest_path, manifest)
+        write_counts(self.saved, count_cells(self.saved.linked(), self.settings), self._fingerprint(COUNTS))
 
     def _save(self, stage: str, rows: DataFrame, write: Callable[[DataFrame, str], Any], **measures: Column) -> None:
         rows, sizes = measured(rows, n_rows=F.count("*"), **measures)
@@ -157,7 +150,7 @@ class _SectorJob:
         """A digest of all that a stage depends on besides the stages before it."""
         if stage == LINKED:
             return linked_fingerprint(self.settings, self.registry)
-        return _digest(self._extract_inputs if stage == EXTRACT else self.settings.category_column)
+        return _digest(self._extract_inputs) if stage == EXTRACT else category_fingerprint(self.settings)
 
 
 def _digest(*inputs: Any) -> str:
@@ -169,7 +162,7 @@ def _link(spark: SparkSession, registry: RegistryInput, jobs: Sequence[_SectorJo
     # Every sector's category gets a column of its own, since their names and types may differ.
     aliases = [dict.fromkeys(job.settings.categories, f"_category_{number}") for number, job in enumerate(jobs)]
     tagged = [
-        job.saved.keys().withColumnsRenamed(aliases[number]).withColumn("job", F.lit(number))
+        job.saved.as_written(KEYS).withColumnsRenamed(aliases[number]).withColumn("job", F.lit(number))
         for number, job in enumerate(jobs)
     ]
     keys = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tagged)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
@@ -22,7 +23,7 @@ BUILT_IN_SETTINGS = {
     "out_dir": "data/output",
     "cache_dir": "data/processed",
 }
-_FOLDERS = ("out_dir", "cache_dir")
+FOLDERS = ("out_dir", "cache_dir")
 
 
 class ConfigError(ValueError):
@@ -67,6 +68,8 @@ class RunSettings:
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "query", self.query or self.sector)
+        for name in ("query", "publications", "registry", *FOLDERS):
+            object.__setattr__(self, name, os.path.expanduser(getattr(self, name)))
         object.__setattr__(self, "registry_format", self.registry_format or default_format(self.registry))
         if self.query not in SHIPPED_SECTORS and not Path(self.query).suffix:
             raise ConfigError(f"The query '{self.query}' is neither one of {', '.join(SHIPPED_SECTORS)} nor a SQL file")
@@ -106,7 +109,7 @@ def resolve_sectors(config: Mapping[str, Any], name: str | None = None) -> list[
     if name is not None and name not in sectors:
         raise ConfigError(f"Unknown sector '{name}'; the configuration has {', '.join(sectors)}")
     resolved = [_resolve(sector, own or {}, config.get("defaults") or {}) for sector, own in sectors.items()]
-    for folder in _FOLDERS:
+    for folder in FOLDERS:
         if len({getattr(settings, folder).rstrip("/") for settings in resolved}) < len(resolved):
             raise ConfigError(f"Two sectors have the same {folder}")
     return [settings for settings in resolved if name in (None, settings.sector)]
@@ -120,5 +123,5 @@ def _resolve(sector: str, own: Mapping[str, Any], defaults: Mapping[str, Any]) -
     if not own.get("query"):
         raise ConfigError(f"Sector '{sector}' has no query")
     inherited = {**BUILT_IN_SETTINGS, **defaults}
-    inherited |= {folder: join_path(inherited[folder], sector) for folder in _FOLDERS}
+    inherited |= {folder: join_path(inherited[folder], sector) for folder in FOLDERS}
     return RunSettings(sector=sector, **{**inherited, **own})

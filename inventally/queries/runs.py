@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from inventally.operators.counting import fractional_counts
 from inventally.operators.sectors import ALL, BIOTECH, ICT
-from inventally.plans.saved_run import KEYS, SavedRun
+from inventally.plans.saved_run import COUNTS, KEYS, SavedRun
 from inventally.plans.sector_run import run_configuration, run_sector
 from inventally.plans.settings import DELIVERIES
 from inventally.queries.inputs import Inputs
@@ -103,4 +103,4 @@ def _run_both_sectors(spark: SparkSession, data_dir: str) -> dict[str, SavedRun]
 
 def _total_and_categories(run: SavedRun, column: str, total: int | str) -> DataFrame:
     counts = run.counts().select(F.lit(total).alias(column), "*")
-    return counts.union(run.category_counts()) if run.manifest()["categories"] else counts
+    return counts.union(run.category_counts()) if run.record(COUNTS).get("n_categories") else counts

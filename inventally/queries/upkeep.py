@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inventally.operators import merging
-from inventally.operators.counting import credited_stakes, fractional_counts
+from inventally.operators.counting import count_patents
 from inventally.operators.deliveries import delivered_rows, parse_lines
 from inventally.operators.keys import sector_keys
 from inventally.operators.registry import clean_registry
@@ -77,11 +77,11 @@ def incremental_counts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     settings = inputs.settings(BIOTECH)
-    run_sector(spark, settings)
+    run = run_sector(spark, settings)
     refresh = CountsRefresh(spark, settings)
     for batch in split_in_order(inputs.publication_changes, F.unix_micros("received_at"), REFRESH_BATCHES):
         refresh.apply(batch)
-    return refresh.counts()
+    return run.counts()
 
 
 def counts_revision(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,4 +101,4 @@ def counts_revision(spark: SparkSession, data_dir: str) -> DataFrame:
         return merging.merge_deliveries(inputs.records(), materialize(delivered, "delivered"))
 
     records, keys = concurrently(spark, merged_records, merged_keys)
-    return merging.counts_revision(inputs.counts(ICT), fractional_counts(credited_stakes(records, keys)))
+    return merging.counts_revision(inputs.counts(ICT), count_patents(records, keys))

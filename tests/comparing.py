@@ -76,6 +76,13 @@ def plan_of(table: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_scanned(table: DataFrame) -> int:
+    """How many rows come out of the files when a plain, filtered scan is run."""
+    table.collect()
+    scan = table._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)

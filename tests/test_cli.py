@@ -7,7 +7,9 @@ import shutil
 import pytest
 
 from inventally.cli import main
-from inventally.sources.versions import VersionedTables
+from inventally.operators.sectors import SHIPPED_EXTRACTS
+from inventally.sources.sql_files import sql_source
+from inventally.sources.tables import PatentTables, scan_table
 from tests import example
 from tests.building import change, delivery, rule, write_tables
 from tests.comparing import assert_same_rows, csv_lines
@@ -40,7 +42,16 @@ def test_run_then_report_diagnose_and_refresh(command, tmp_path):
     (tmp_path / "sectors.json").write_text(json.dumps({"defaults": inputs, "sectors": {"biotech": sector}}))
     assert command("run-config {out}/sectors.json --resume") == 0
     assert command("refresh {out}/sectors.json biotech --changes {tables}/publication_changes.parquet") == 0
-    assert csv_lines(tmp_path / "biotech/refreshed_counts")[1:] == [["DE", "1998", "0.5"], ["US", "1998", "0.5"]]
+    assert csv_lines(tmp_path / "biotech/counts")[1:] == [["DE", "1998", "0.5"], ["US", "1998", "0.5"]]
+
+
+@pytest.mark.parametrize("sector", ["biotech", "ict"])
+def test_a_shipped_sector_can_be_copied_as_sql(spark, tables, tmp_path, capsys, sector):
+    assert main(["sector-sql", sector]) == 0
+    (tmp_path / "copy.sql").write_text(capsys.readouterr().out)
+    publications = PatentTables(spark, tables).publications
+    copy = sql_source(publications, str(tmp_path / "copy.sql"))
+    assert_same_rows(copy, SHIPPED_EXTRACTS[sector](publications).select(*copy.columns))
 
 
 def test_run_rules(command, tmp_path):
@@ -55,7 +66,8 @@ def test_load_and_merge(spark, command, tmp_path, capsys):
     assert command(f"merge-publications {changes} --store {{out}}/p") == 0
     lines = "--lines {tables}/registry_lines.parquet"
     assert command(f"merge-registry --registry {{tables}}/registry.parquet {lines} --store {{out}}/r") == 0
-    assert VersionedTables(spark, str(tmp_path / "r")).read("records").count() == 12
+    assert command("compact --store {out}/r") == 0
+    assert scan_table(spark, f"store:{tmp_path}/r").count() == 12
 
     stores = "--publications store:{out}/p --registry store:{out}/r"
     assert command(f"run --sector biotech {stores} --out-dir {{out}}/biotech --cache-dir {{out}}/cache") == 0

@@ -13,9 +13,11 @@ from inventally.plans.saved_run import COUNTS, EXTRACT, KEYS, LINKED, STAGES, Sa
 from inventally.plans.sector_run import run_configuration, run_sector
 from inventally.plans.settings import DELIVERIES, ConfigError, RunSettings, load_config, resolve_sectors
 from inventally.schemas import COUNTS_COLUMNS, SchemaError
+from inventally.sources import storage
 from tests import example
 from tests.building import publication, record, write_tables
 from tests.comparing import assert_same_rows, csv_lines
+from tests.settings import session_settings
 
 
 @pytest.fixture
@@ -71,6 +73,28 @@ def test_a_category_without_counted_rows_gets_a_header(spark, defaults, tmp_path
     assert run.category_counts().collect() == []
 
 
+def test_the_manifest_maps_categories_from_many_tasks(spark, defaults, tmp_path):
+    titles = [f'Kind "{n}" \\ é' for n in range(60)]
+    documents = [publication(f"WO-2010{n:06d}-A1", 20100101 * (n % 2), title=title) for n, title in enumerate(titles)]
+    records = [record(f"WO2010{n:06d}") for n in range(60)]
+    folder = write_tables(tmp_path / "tables", publications=documents, registry=records)
+    (tmp_path / "kinds.sql").write_text("SELECT publication_number, filing_date, title FROM publications")
+    inputs = {name: f"{folder}/{name}.parquet" for name in ("publications", "registry")}
+    inputs["query"] = str(tmp_path / "kinds.sql")
+    settings = RunSettings(sector="kinds", category_column="title", **defaults | inputs)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        paths = run_sector(spark, settings).manifest()["categories"]
+    assert sorted(paths) == sorted(titles)
+    for n, title in enumerate(titles):
+        assert csv_lines(paths[title])[1:] == [[title, "US", "2010", "1.0"]] * (n % 2)
+
+
+def test_a_cluster_refuses_folders_on_its_machines_own_disks(spark, defaults, monkeypatch):
+    monkeypatch.setattr(storage, "runs_locally", lambda _: False)
+    with pytest.raises(ConfigError, match="every machine"):
+        run_sector(spark, RunSettings(sector="biotech", **defaults | {"cache_dir": "data/processed"}))
+
+
 def test_inputs_may_be_a_catalog_table_and_delimited_text(spark, defaults, tmp_path):
     spark.read.parquet(defaults["publications"]).write.mode("overwrite").saveAsTable("example_publications")
     path = tmp_path / "registry.txt"

@@ -2,22 +2,27 @@
 
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from inventally.joins import BROADCAST_SETTING
 from inventally.operators.counting import credited_stakes, fractional_counts
+from inventally.plans import refresh as refresh_plan
 from inventally.plans.loading import load_publications, load_registry, load_stakes
 from inventally.plans.refresh import CountsRefresh
+from inventally.plans.saved_run import AMENDED, COUNTS, KEYS, SavedRun, UnfinishedStageError
 from inventally.plans.sector_run import run_sector
 from inventally.plans.settings import ConfigError
 from inventally.plans.stores import PublicationStore, RegistryStore
 from inventally.queries.inputs import Inputs
 from inventally.schemas import PUBLICATIONS, SchemaError
-from inventally.session import session_settings
+from inventally.sources.tables import scan_table
+from inventally.streaming.replay import split_in_order
 from tests import example
-from tests.building import change, delivery, publication, record, table
-from tests.comparing import assert_same_rows, plan_of
+from tests.building import change, delivery, publication, record, table, write_tables
+from tests.comparing import assert_same_rows, plan_of, rows_scanned
+from tests.settings import session_settings
 
 HEADER = "pct_nbr|ctry_code|inv_share"
 
@@ -74,34 +79,102 @@ def test_bucketed_stakes_give_the_same_counts_without_being_shuffled(spark, exam
     stakes = load_stakes(inputs.records(), "example_stakes")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         counts = fractional_counts(credited_stakes(stakes, inputs.keys("ict")))
-        # One shuffle chooses the keys, and one sums the counts.
+        # One shuffle brings the keys to the buckets, and one sums the counts.
         assert plan_of(counts).count("hashpartitioning") == 2
         assert_same_rows(counts, example.ICT_COUNTS)
 
 
+@pytest.mark.parametrize("kind", ["publications", "registry"])
+def test_a_later_merge_writes_only_what_it_changes(spark, tmp_path, kind):
+    def merge(number):
+        if kind == "publications":
+            initial = table(spark, kind, [publication(f"P{n}") for n in range(100)])
+            batch = table(spark, "publication_changes", [change(n, 1, f"P{n}") for n in range(number)])
+            PublicationStore(initial, str(tmp_path)).merge(batch)
+        else:
+            lines = [line for n in range(number) for line in delivery(f"file{n}", HEADER, f"P{n}|JP|1")]
+            initial = table(spark, kind, [record(f"P{n}") for n in range(100)])
+            RegistryStore(initial, str(tmp_path)).merge(table(spark, "registry_lines", lines))
+        return {file: file.stat().st_mtime_ns for file in tmp_path.glob("records*/*/*.parquet")}
+
+    before, after = merge(20), merge(21)
+    assert before.items() <= after.items()
+    assert sum(pq.read_metadata(file).num_rows for file in after.keys() - before.keys()) == 1
+    assert scan_table(spark, f"store:{tmp_path}").count() == 100
+
+
 def test_a_refresh_adds_removes_and_redates_patents(spark, example_tables):
     settings = Inputs(spark, example_tables).settings("biotech")
     with pytest.raises(ConfigError, match="before refreshing"):
         CountsRefresh(spark, settings)
-    run_sector(spark, settings)
+    run = run_sector(spark, settings)
     with pytest.raises(ConfigError, match="have changed"):
         CountsRefresh(spark, replace(settings, keep_namibia=True))
     refresh = CountsRefresh(spark, settings)
-    assert_same_rows(refresh.counts(), example.BIOTECH_COUNTS)
+    assert_same_rows(run.counts(), example.BIOTECH_COUNTS)
 
     first = [change(1, 9, "WO-9912345-A2", "delete"), change(2, 9, "WO-2020999999-A1", date=20190101)]
     refresh.apply(table(spark, "publication_changes", first))
     expected = [("DE", 1999, 0.5), ("US", 1999, 0.5), ("US", 2019, 1.0)]
-    assert_same_rows(refresh.counts(), expected + example.BIOTECH_COUNTS[2:])
+    assert_same_rows(run.counts(), expected + example.BIOTECH_COUNTS[2:])
 
     second = [*first, change(3, 1, "WO-9912345-A2"), change(4, 9, "WO-0123456-A1", codes=["B60R21/00"])]
     with session_settings(spark, {BROADCAST_SETTING: "-1"}):
         CountsRefresh(spark, settings).apply(table(spark, "publication_changes", second))
-    assert_same_rows(refresh.counts(), expected)
-    last_chosen = {"WO1999012345": 1, "WO2020999999": 1, "WO2012000002": 0, "WO2013000003": 0}
-    assert_same_rows(refresh.keys().select("pct_nbr", "batch"), last_chosen.items())
+    assert_same_rows(run.counts(), expected)
+    amended = AMENDED[KEYS].amendments(run.refreshes().current())
+    assert {row.pct_nbr for row in amended.collect()} == {"WO1999012345", "WO2020999999", "WO2001023456"}
 
-    keys = refresh.keys().collect()
+    keys, stamp = run.keys().collect(), run.record(COUNTS)["stamp"]
     refresh.apply(table(spark, "publication_changes", second))
-    assert_same_rows(refresh.keys(), keys)
-    assert_same_rows(refresh.counts(), expected)
+    assert_same_rows(run.keys(), keys)
+    assert run.record(COUNTS)["stamp"] == stamp
+
+
+def test_a_refreshed_run_reads_like_a_new_one_after_every_batch(spark, tables, tmp_path):
+    inputs = Inputs(spark, tables)
+    settings = inputs.settings("ict", category_column="ict_category")
+    refreshed, store = run_sector(spark, settings), PublicationStore(inputs.publications, str(tmp_path))
+    for batch in split_in_order(inputs.publication_changes, F.unix_micros("received_at"), 2):
+        CountsRefresh(spark, settings).apply(batch)
+        store.merge(batch)
+        new = inputs.run("ict", category_column="ict_category", publications=f"store:{tmp_path}")
+        for stage in (SavedRun.extract, SavedRun.keys, SavedRun.linked, SavedRun.counts, SavedRun.category_counts):
+            assert_same_rows(stage(refreshed), stage(new))
+        ours, theirs = refreshed.manifest(), new.manifest()
+        assert all(ours[name] == theirs[name] for name in ("n_pct_unique", "n_registry_rows_kept"))
+        assert ours["categories"].keys() == theirs["categories"].keys()
+
+
+def test_a_small_batch_reads_little_of_the_registry(spark, tmp_path, monkeypatch):
+    documents = [publication(f"WO-2010{n:06d}-A1") for n in range(0, 200_000, 100)]
+    folder = write_tables(tmp_path, publications=documents, registry=[record(f"WO2010{n:06d}") for n in range(200_000)])
+    settings = Inputs(spark, folder).settings("biotech")
+    run = run_sector(spark, settings)
+    CountsRefresh(spark, settings).apply(table(spark, "publication_changes", []))
+
+    n_read = []
+
+    def measure_and_link(records, *arguments, link=refresh_plan.link_inventors):
+        n_read.append(rows_scanned(records))
+        return link(records, *arguments)
+
+    monkeypatch.setattr(refresh_plan, "link_inventors", measure_and_link)
+    CountsRefresh(spark, settings).apply(table(spark, "publication_changes", [change(1, 0, "WO-2010000007-A1")]))
+    assert 0 < sum(n_read) <= 40_000
+    assert run.counts().collect() == [("US", 2010, len(documents) + 1)]
+
+
+def test_counts_that_a_stopped_refresh_left_behind_do_not_pass_for_current(spark, example_tables, monkeypatch):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    settings = Inputs(spark, example_tables).settings("biotech")
+    run = run_sector(spark, settings)
+    monkeypatch.setattr(refresh_plan, "write_counts", stop)
+    withdrawal = table(spark, "publication_changes", [change(1, 0, "WO-0123456-A1", "delete")])
+    with pytest.raises(KeyboardInterrupt):
+        CountsRefresh(spark, settings).apply(withdrawal)
+    with pytest.raises(UnfinishedStageError):
+        run.counts()
+    assert_same_rows(run_sector(spark, settings, resume=True).counts(), example.BIOTECH_COUNTS[:2])
