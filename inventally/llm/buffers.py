@@ -10,8 +10,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 
-# White space, as a character class and as a table over byte values: the space, and tab to carriage return.
-WHITE_SPACE = r"[\x20\x09-\x0D]"
+# The byte values that are white space: the space, and tab to carriage return.
 IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 BLOCK_BYTES = 2**20

@@ -30,31 +30,32 @@ _STAGE_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 _ROW_KEEPING_NODES = ("Project", "Filter", "SubqueryAlias", "View")
+_ROW_GROUP_BYTES = 128 * 2**20
+_MIN_TASK_BYTES = 2**20
 
 
 class Corpus:
-    """An input table whose rows have a lasting identity, and whose columns cannot clash with an operator's."""
+    """An input table whose rows have a lasting identity, and whose columns cannot clash with an operator's.
+
+    The identity is a row's place in its file. A table that is not a plain scan is written out first.
+    """
 
     def __init__(self, table: DataFrame):
-        self.spark = table.sparkSession
         self._table = table
-        self._aliases = [f"input_{place}" for place in range(len(table.columns))]
-        renamed = table.toDF(*self._aliases)
-        self._rows = with_row_id(renamed if _reads_each_row_once(table) else materialize(renamed, "corpus"))
+        rows = _spread(_renamed(table))
+        self._rows = with_row_id(rows if _scanned_files(rows) else materialize(rows, "corpus"))
 
-    def select(self, **columns: str) -> DataFrame:
-        """``ROW`` and some input columns, each under the name of its keyword."""
+    def select(self, **columns: str | None) -> DataFrame:
+        """``ROW`` and some input columns, each under the name of its keyword. None gives nulls."""
         return self._rows.select(*ROW, *(self.column(name).alias(alias) for alias, name in columns.items()))
 
-    def texts(self, id_column: str, text_column: str, **others: str) -> DataFrame:
+    def texts(self, id_column: str, text_column: str, **others: str | None) -> DataFrame:
         """``ROW``, ``doc_id``, a ``text`` that is empty in place of null, and any ``others``."""
-        rows = self.select(doc_id=id_column, text=text_column, **others)
-        return rows.withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
+        return _without_null_texts(self.select(doc_id=id_column, text=text_column, **others))
 
-    def column(self, name: str) -> Column:
+    def column(self, name: str | None) -> Column:
         """An input column, for the expressions that ``rewrite`` takes."""
-        require_columns(self._table, [name], "The input table")
-        return F.col(self._aliases[self._table.columns.index(name)])
+        return F.lit(None).cast("string") if name is None else _renamed_column(self._table, name)
 
     def without(self, dropped: DataFrame) -> DataFrame:
         """The input table less the rows that ``dropped`` identifies."""
@@ -62,7 +63,7 @@ class Corpus:
 
     def rewrite(self, edits: DataFrame, values: dict[str, Column]) -> DataFrame:
         """The input table with new ``values``, which may use the columns of ``edits``: at most one for each row."""
-        columns = [values.get(name, F.col(alias)) for name, alias in zip(self._table.columns, self._aliases)]
+        columns = [values.get(name, F.col(alias)) for name, alias in zip(self._table.columns, self._rows.columns)]
         return lookup_join(self._rows, edits, ROW, "left").select(*columns).toDF(*self._table.columns)
 
 
@@ -85,6 +86,16 @@ class Stages(Workspace):
         return materialize(in_session(table, self._writer), self._label, self._spark)
 
 
+def pick(table: DataFrame, **columns: str) -> DataFrame:
+    """Some columns, each under the name of its keyword, whatever the table's other columns are called."""
+    return _renamed(table).select(*(_renamed_column(table, name).alias(alias) for alias, name in columns.items()))
+
+
+def plain_texts(table: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``Corpus.texts`` without the identity, for operators that read their input only once."""
+    return _without_null_texts(_spread(pick(table, doc_id=id_column, text=text_column)))
+
+
 def precedence(id_column: str = "doc_id") -> Column:
     """A value that orders rows by id, null ids last, and rows with equal ids by their identity."""
     return F.struct(F.isnull(id_column).alias("anonymous"), id_column, *ROW)
@@ -120,12 +131,36 @@ def _add_sources(archive: zipfile.ZipFile, folder: Traversable, name: str) -> No
             archive.writestr(f"{name}/{entry.name}", entry.read_bytes())
 
 
-def _reads_each_row_once(table: DataFrame) -> bool:
-    """Whether positions in files identify the rows. After a join or an explode, say, they would repeat."""
+def _renamed(table: DataFrame) -> DataFrame:
+    """The columns named by their place. Those without a type get one, since Parquet could not hold them."""
+    rows = table.toDF(*(f"input_{place}" for place in range(len(table.columns))))
+    return rows.withColumns({name: F.lit(None).cast("string") for name, kind in rows.dtypes if kind == "void"})
+
+
+def _renamed_column(table: DataFrame, name: str) -> Column:
+    return F.col(f"input_{require_columns(table, [name], 'The input table').columns.index(name)}")
+
+
+def _without_null_texts(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
+
+
+def _spread(table: DataFrame) -> DataFrame:
+    """The rows dealt out anew if their few files would leave over half of the cores idle."""
+    source = _scanned_files(table)
+    if source is None:
+        return table
+    n_parts = max(len(source.inputFiles()), source.sizeInBytes() // _ROW_GROUP_BYTES + 1)
+    n_tasks = min(table.sparkSession.sparkContext.defaultParallelism, source.sizeInBytes() // _MIN_TASK_BYTES)
+    return table.repartition(n_tasks) if n_tasks > 2 * n_parts else table
+
+
+def _scanned_files(table: DataFrame) -> Any | None:
+    """Spark's file relation, if the table has each of its rows at most once. After a join, say, they may repeat."""
     plan = node = table._jdf.queryExecution().analyzed()
     while node.nodeName() in _ROW_KEEPING_NODES:
         node = node.child()
     if node.nodeName() != "LogicalRelation" or not plan.deterministic():
-        return False
+        return None
     names = table.inputFiles()
-    return bool(names) and len(names) == len(node.relation().inputFiles())
+    return node.relation() if names and len(names) == len(node.relation().inputFiles()) else None

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inventally.joins import lookup_join
-from inventally.llm.buffers import WHITE_SPACE
 from inventally.llm.corpus import ROW, Corpus, Stages, precedence
 from inventally.session import shuffle_partitions
 
+_WHITE_SPACE = r"[\x20\x09-\x0D]+"
 _SAMPLES_PER_RANGE = 50
 _MAX_SAMPLES = 500_000
 _LEADING_BYTES = 16
@@ -96,7 +96,7 @@ def _with_sort_key(texts: DataFrame) -> DataFrame:
     of the row, which lets splitters fall among the copies of one text.
     """
     contents = texts.select(
-        F.regexp_replace("text", WHITE_SPACE + "+", "").cast("binary").alias("content"),
+        F.regexp_replace("text", _WHITE_SPACE, "").cast("binary").alias("content"),
         F.struct((-F.length("text")).alias("shortness"), precedence().alias("row")).alias("preference"),
     )
     leading = F.rpad(F.hex(F.substring("content", 1, _LEADING_BYTES)), 2 * _LEADING_BYTES, "0")

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inventally.schemas import require_columns
+from inventally.llm.corpus import pick
 
 
 def clean_labels(labels: DataFrame, id_column: str, label_column: str) -> DataFrame:
     """One ``label``, 0 or 1, per ``doc_id``. Null ids, other values and ids that have both labels are left out."""
-    require_columns(labels, [id_column, label_column], "The labels")
     return (
-        labels.select(F.col(id_column).alias("doc_id"), F.col(label_column).try_cast("double").alias("label"))
+        pick(labels, doc_id=id_column, label=label_column)
+        .withColumn("label", F.col("label").try_cast("double"))
         .where("doc_id IS NOT NULL AND label IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.avg("label").alias("label"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from inventally.joins import lookup_join
 from inventally.llm.buffers import Ragged, blocks, carry, ranges
-from inventally.llm.corpus import ROW, Corpus, Stages, extended, precedence, ship_library
+from inventally.llm.corpus import Corpus, Stages, extended, plain_texts, precedence, ship_library
 from inventally.llm.encoders import BATCH_BYTES, TokenizerFile
 from inventally.schemas import require_columns
 from inventally.session import shuffle_partitions
@@ -60,9 +60,7 @@ def cut_pieces(
     repeated rows each give their own pieces.
     """
     ship_library(documents.sparkSession)
-    texts = require_columns(documents, [id_column, text_column], "The input table").select(
-        F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text")
-    )
+    texts = plain_texts(documents, id_column, text_column)
     cutter = partial(_cut_blocks, tokenizer=TokenizerFile.read(tokenizer), end_id=end_id, capacity=capacity)
     return texts.mapInArrow(cutter, extended(texts, ["doc_id"], "piece int, start long, length long, ids binary"))
 

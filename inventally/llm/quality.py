@@ -113,7 +113,7 @@ def judge_quality(
     control: RiskControl = RiskControl(),
     *,
     label_column: str = "quality",
-    stratum_column: str = "lang",
+    stratum_column: str | None = "lang",
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -137,7 +137,7 @@ def drop_low_quality(
     control: RiskControl = RiskControl(),
     *,
     label_column: str = "quality",
-    stratum_column: str = "lang",
+    stratum_column: str | None = "lang",
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:

@@ -8,12 +8,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from inventally.llm.buffers import Ragged, balanced, blocks, carry
-from inventally.llm.corpus import extended, ship_library
+from inventally.llm.corpus import extended, plain_texts, ship_library
 from inventally.llm.encoders import BATCH_BYTES, Encoder, TokenizerFile
-from inventally.schemas import require_columns
 
 
 def count_tokens(
@@ -31,9 +29,7 @@ def count_tokens(
     of the whole text. Null and empty texts count 0, and repeated rows are each returned.
     """
     ship_library(documents.sparkSession)
-    texts = require_columns(documents, [id_column, text_column], "The input table").select(
-        F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text")
-    )
+    texts = plain_texts(documents, id_column, text_column)
     counter = partial(_count_blocks, tokenizer=TokenizerFile.read(tokenizer), batch_bytes=batch_bytes)
     return texts.mapInArrow(counter, extended(texts, ["doc_id"], "n_bytes long, n_tokens long"))
 

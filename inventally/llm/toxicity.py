@@ -49,7 +49,7 @@ def score_toxicity(
     settings: ToxicitySettings = ToxicitySettings(),
     *,
     label_column: str = "toxic",
-    language_column: str = "lang",
+    language_column: str | None = "lang",
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -70,7 +70,7 @@ def drop_toxic(
     settings: ToxicitySettings = ToxicitySettings(),
     *,
     label_column: str = "toxic",
-    language_column: str = "lang",
+    language_column: str | None = "lang",
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -126,9 +126,16 @@ def _draw() -> Column:
 
 def _sample_examples(texts: DataFrame, labelled: DataFrame, settings: ToxicitySettings) -> DataFrame:
     """The hashed ``words`` of at most ``max_examples_per_label`` rows of each label."""
-    eligible = labelled.where(F.col("draw") >= settings.calibration_share).orderBy("draw")
-    clean, toxic = (eligible.where(F.col("label") == label).limit(settings.max_examples_per_label) for label in (0, 1))
-    chosen = texts.join(F.broadcast(clean.union(toxic)), ROW).select(*ROW, "label", "doc_id", "text")
+    totals = dict(labelled.groupBy("label").count().collect())
+
+    def first_drawn(label: int) -> DataFrame:
+        # Only about twice as many as are needed go on to the one task that sorts them.
+        reach = 2 * settings.max_examples_per_label / totals.get(label, 1)
+        early = F.col("draw").between(settings.calibration_share, settings.calibration_share + reach)
+        return labelled.where(early & (F.col("label") == label)).orderBy("draw").limit(settings.max_examples_per_label)
+
+    sample = F.broadcast(first_drawn(0).union(first_drawn(1)))
+    chosen = texts.join(sample, ROW).select(*ROW, "label", "doc_id", "text")
     return chosen.mapInArrow(_hash_blocks, extended(chosen, chosen.columns[:-1], "words binary"))
 
 

@@ -6,6 +6,8 @@ import os
 import random
 from collections import Counter
 
+from tests.building import frame
+
 SYLLABLES = ["ka", "lo", "mi", "ten", "ru", "sa", "vel", "on", "é", "zu", "ni", "por", "da", "ße", "wi"]
 
 ODD_TEXTS = [
@@ -45,7 +47,7 @@ def with_odd_rows(texts: list[str]) -> list[tuple[int | None, str | None]]:
 
 def documents(spark, rows):
     """``doc_id`` and ``text``, beside columns whose names the operators also use."""
-    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(3)
+    table = frame(spark, "doc_id long, text string", rows).coalesce(3)
     clashing = ["row_index", "row_file", "kept", "start", "content", "spans", "score", "length", "input_0", "_metadata"]
     return table.selectExpr("*", "string(NULL) AS lang", *(f"'other' AS {name}" for name in clashing))
 

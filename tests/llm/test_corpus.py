@@ -7,13 +7,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from inventally.llm.buffers import Ragged, balanced, rolling_hashes, slide, split_words
-from inventally.llm.corpus import ROW, Corpus
+from inventally.llm.corpus import ROW, Corpus, plain_texts
 from inventally.schemas import SchemaError
 
 
 def test_rows_are_told_apart_wherever_they_come_from(spark, tmp_path):
     path = str(tmp_path / "same")
-    spark.createDataFrame([(1, "a")] * 3, "doc_id long, text string").write.parquet(path)
+    frame(spark, "doc_id long, text string", [(1, "a")] * 3).write.parquet(path)
     saved = spark.read.parquet(path)
     for table in (saved, saved.selectExpr("*", "explode(array(1, 2))"), spark.read.parquet(path, path)):
         assert Corpus(table).select().distinct().count() == table.count()
@@ -21,6 +21,23 @@ def test_rows_are_told_apart_wherever_they_come_from(spark, tmp_path):
     assert Corpus(saved).select().columns == ROW
 
 
+def test_other_columns_may_have_any_name_and_no_type(spark):
+    table = spark.range(2).selectExpr("id", "NULL AS text", "1 AS TEXT", "2 AS `a.b`", "3 AS twice", "NULL AS twice")
+    corpus = Corpus(table)
+    texts = corpus.texts("id", "text")
+    assert texts.drop(*ROW).orderBy("doc_id").collect() == plain_texts(table, "id", "text").collect()
+    kept = corpus.without(texts.where("doc_id = 0"))
+    assert kept.columns == table.columns and kept.collect() == [(1, None, 1, 2, 3, None)]
+
+
+def test_one_large_file_is_shared_among_the_cores(spark, tmp_path):
+    table = spark.range(80_000, numPartitions=1).selectExpr("id", "sha2(string(id), 512) AS text")
+    table.write.parquet(str(tmp_path / "one"))
+    texts = Corpus(spark.read.parquet(str(tmp_path / "one"))).texts("id", "text")
+    assert len(texts.inputFiles()) > 2 or spark.sparkContext.defaultParallelism <= 2
+    assert texts.drop(*ROW).exceptAll(table).isEmpty() and texts.select(*ROW).distinct().count() == 80_000
+
+
 def test_a_missing_column_is_named(spark):
     with pytest.raises(SchemaError, match="lacks text"):
         Corpus(spark.range(1)).texts("id", "text")

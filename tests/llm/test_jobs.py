@@ -5,13 +5,17 @@ import zlib
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from inventally.llm import queries
 from inventally.sources.scratch import materialize
+from tests.building import frame
+from tests.llm.brute_force import fingerprint, repeated_spans, signals
 from tests.llm.samples import bag, documents, prose, tokenizer_path
 
 
@@ -20,10 +24,19 @@ def folder(data_dir):
     return str(data_dir / "sf0.001")
 
 
+@pytest.fixture(scope="module")
+def texts(folder):
+    return [(row["doc_id"], row["text"]) for row in pq.read_table(f"{folder}/documents.parquet").to_pylist()]
+
+
+def sha256(content):
+    return hashlib.sha256(content).hexdigest()
+
+
 def write_corpus(spark, folder, rows, labels):
     table = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
     table.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    frame(spark, "doc_id long, toxic int", labels).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
@@ -33,13 +46,41 @@ def test_exact_copies_equal_their_sql(spark, folder):
     assert bag(queries.exact_copies(spark, folder)) == Counter(database.sql(queries.EXACT_COPIES_SQL).fetchall())
 
 
-def test_the_round_trip_reports_digests_of_ids_and_text(spark, folder):
-    tokenizer, expected = Tokenizer.from_file(tokenizer_path(queries.WORD_TOKENIZER)), Counter()
-    for row in pq.read_table(f"{folder}/documents.parquet").to_pylist():
-        ids = tokenizer.encode(row["text"], add_special_tokens=False).ids
-        texts = " ".join(map(str, ids)), tokenizer.decode(ids, skip_special_tokens=False)
-        expected[row["doc_id"], len(ids), *(hashlib.sha256(text.encode()).hexdigest() for text in texts)] += 1
-    assert bag(queries.bpe_round_trip(spark, folder).drop("n_reused")) == expected
+def test_round_trip_and_packing_report_digests_of_the_librarys_ids(spark, folder, texts):
+    tokenizer, digests, pieces = Tokenizer.from_file(tokenizer_path(queries.WORD_TOKENIZER)), Counter(), Counter()
+    for doc_id, text in texts:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        forms = " ".join(map(str, ids)), tokenizer.decode(ids, skip_special_tokens=False)
+        digests[doc_id, len(ids), *(sha256(form.encode()) for form in forms)] += 1
+        for number, start in enumerate(range(0, len(ids) + 1, 2048)):
+            piece = np.array([*ids, 0][start : start + 2048], "<u4")
+            pieces[doc_id, number, start, len(piece), zlib.crc32(piece)] += 1
+    assert bag(queries.bpe_round_trip(spark, folder).drop("n_reused")) == digests
+    assert bag(queries.packed_pieces(spark, folder).drop("sequence_id", "offset")) == pieces
+
+
+def test_token_counts_flag_long_documents(spark, folder, texts):
+    encode = SentencePieceProcessor(model_file=tokenizer_path(queries.PIECE_TOKENIZER)).encode
+    expected = Counter((i, len(text.encode()), len(encode(text)), len(encode(text)) > 4096) for i, text in texts)
+    assert bag(queries.token_counts(spark, folder)) == expected
+
+
+def test_fingerprints_and_signals_are_those_of_whole_texts(spark, folder, texts):
+    prints = Counter((doc_id, f"{fingerprint(text) % 2**64:016x}") for doc_id, text in texts)
+    assert bag(queries.near_copy_groups(spark, folder), "doc_id", "fingerprint") == prints
+    measured = queries.quality_verdicts(spark, folder).collect()
+    assert Counter(row[:6] for row in measured) == Counter((doc_id, *signals(text)) for doc_id, text in texts)
+
+
+def test_all_occurrences_of_repeated_passages_are_reported(spark, folder, texts):
+    cleaned = repeated_spans(texts, 200, keep_first=False)
+    expected = Counter((i, size, size - len(kept), len(spans), sha256(kept)) for i, size, spans, kept in cleaned)
+    assert bag(queries.repeated_passages(spark, folder)) == expected
+
+
+def test_all_pages_are_archived(spark, folder):
+    pages = queries.read_table(spark, folder, "pages").selectExpr("page_id", "octet_length(html)")
+    assert bag(queries.archived_pages(spark, folder), "page_id", "payload_bytes") == bag(pages)
 
 
 def test_toxicity_is_recognised_in_the_held_out_quarter(spark, data_dir):

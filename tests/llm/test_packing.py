@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from inventally.llm.packing import assemble_sequences, cut_pieces, pack_pieces, plan_slots
+from tests.building import frame
 from tests.llm.samples import bag, documents, prose, tokenizer_path, with_odd_rows
 
 TOKENIZER = "word_bpe_49k.json"
@@ -77,4 +78,4 @@ def test_an_empty_table_needs_no_sequence(spark):
 
 def test_impossible_lengths_are_refused(spark):
     with pytest.raises(ValueError, match="3 pieces"):
-        pack_pieces(spark.createDataFrame([(1, 0), (2, None), (3, 11), (4, 10)], "doc_id long, length int"), 10)
+        pack_pieces(frame(spark, "doc_id long, length int", [(1, 0), (2, None), (3, 11), (4, 10)]), 10)

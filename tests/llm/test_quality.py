@@ -1,6 +1,5 @@
 """Quality signals against plain Python, binomial bounds against exact sums, and the guarantee on fresh texts."""
 
-import re
 from collections import Counter
 from fractions import Fraction
 from math import comb
@@ -13,23 +12,15 @@ from hypothesis import strategies as st
 from inventally.llm.binomial import most_errors_allowed, upper_bound
 from inventally.llm.quality import drop_low_quality, judge_quality
 from inventally.llm.text_signals import SIGNALS, measure_texts
+from tests.building import frame
+from tests.llm.brute_force import signals
 from tests.llm.samples import bag, documents, prose, with_odd_rows
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
 EIGHT = "a b c d e f g h "
 FRAGMENTS = [EIGHT, "a ", "a", "\n", "\r", " ", "é#", "\u00a0"]
 LABELS = "doc_id long, quality int"
 
 
-def signals(text):
-    words, lines = WORD.findall(text), [line for line in text.split("\n") if WORD.search(line)]
-    windows = [tuple(words[first : first + 8]) for first in range(len(words) - 7)]
-    totals = Counter(windows)
-    repeated = {first + step for first, window in enumerate(windows) if totals[window] > 1 for step in range(8)}
-    n_symbols = len(re.findall(r"[#*$%&|<>]", text))
-    return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
-
-
 def lower_tail(k, n, rate):
     return sum(comb(n, i) * Fraction(rate) ** i * (1 - Fraction(rate)) ** (n - i) for i in range(k + 1))
 
@@ -53,7 +44,7 @@ def test_binomial_bounds_are_exact(n, rate, doubt):
 def test_without_enough_labels_only_the_base_rules_apply(spark):
     at_the_limits = [prose(1, 19), prose(1, 20), EIGHT * 3 + prose(2, 56), EIGHT * 3 + prose(2, 55)]
     rows = with_odd_rows([*at_the_limits, prose(3, 50).upper(), prose(4, 200_000)])
-    labels = spark.createDataFrame([(None, 1), (rows[1][0], None), (rows[2][0], 1), (rows[4][0], 0)] * 2, LABELS)
+    labels = frame(spark, LABELS, [(None, 1), (rows[1][0], None), (rows[2][0], 1), (rows[4][0], 0)] * 2)
     expected, passing = Counter(), []
     for doc_id, text in rows:
         counts = signals(text or "")
@@ -71,7 +62,7 @@ def test_a_rule_applies_only_in_strata_where_it_is_proved_safe(spark):
             good = n % 100 < 70
             shouts = not good or n % 100 < good_shouting
             rows.append((len(rows), prose(n, 40).upper() if shouts else prose(n, 40), language, int(good)))
-    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    table = frame(spark, "doc_id long, text string, lang string, quality int", rows)
     judged = judge_quality(table, table.where("doc_id % 2 = 0"))
     fresh = judged.join(table.where("doc_id % 2 = 1"), "doc_id")
     assert bag(fresh.where("NOT kept"), "lang", "quality") == {("calm", 0): 240, (None, 0): 240}
@@ -82,9 +73,9 @@ def test_a_rule_applies_only_in_strata_where_it_is_proved_safe(spark):
 
 def test_copies_of_one_text_prove_nothing(spark):
     rows = [(n, prose(0, 40) if n % 4 else prose(0, 40).upper(), "en", int(n % 4 > 0)) for n in range(2000)]
-    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    table = frame(spark, "doc_id long, text string, lang string, quality int", rows)
     assert bag(judge_quality(table, table), "kept") == {(True,): 2000}
 
 
 def test_an_empty_table_has_no_verdicts(spark):
-    assert judge_quality(documents(spark, []), spark.createDataFrame([], LABELS)).collect() == []
+    assert judge_quality(documents(spark, []), frame(spark, LABELS, [])).collect() == []

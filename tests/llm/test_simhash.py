@@ -5,11 +5,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from xxhash import xxh64_intdigest
 
 from inventally.llm.corpus import Stages
 from inventally.llm.gray_index import GrayIndex
 from inventally.llm.simhash import drop_near_copies, find_near_copies
+from tests.building import frame
+from tests.llm.brute_force import fingerprint, signed
 from tests.llm.samples import bag, by_id, documents, prose, with_odd_rows
 
 BASE = prose(1, 500)
@@ -17,17 +18,6 @@ DRIFTING = [f"{BASE} {prose(2, 4 * n)}" for n in range(40)]
 ROWS = with_odd_rows([*DRIFTING, BASE.upper(), BASE.title(), *(prose(n, 50) for n in range(3, 30)), prose(0, 40_000)])
 
 
-def fingerprint(text):
-    words = (text or "").encode().lower().split()
-    shingles = [words[first : first + 3] for first in range(max(len(words) - 2, bool(words)))]
-    hashes = [xxh64_intdigest(b" ".join(shingle), 42) for shingle in shingles]
-    return signed(sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes)))
-
-
-def signed(code):
-    return (code + 2**63) % 2**64 - 2**63
-
-
 def close_pairs(codes, distance):
     array = np.array(codes, np.int64).view(np.uint64)
     return [(codes[i], codes[j]) for i, j in np.argwhere(np.bitwise_count(array[:, None] ^ array) <= distance)]
@@ -66,7 +56,7 @@ def test_no_link_is_lost_between_pages(spark, distance, page_size):
         centre = chance.getrandbits(64)
         for _ in range(n_members):
             codes.add(signed(centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 6)))))
-    table = spark.createDataFrame([(code,) for code in codes], "fingerprint long")
+    table = frame(spark, "fingerprint long", [(code,) for code in codes])
     with Stages(spark, "test") as stages:
         links = GrayIndex(distance, page_size).links(table, stages).collect()
     assert components(codes, links) == components(codes, close_pairs(list(codes), distance))

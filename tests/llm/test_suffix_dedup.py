@@ -2,7 +2,6 @@
 
 import os
 import random
-import re
 from collections import Counter
 
 import numpy as np
@@ -12,7 +11,8 @@ from hypothesis import strategies as st
 
 from inventally.llm.suffix_arrays import longest_previous_factors, previous_smaller
 from inventally.llm.suffix_dedup import drop_repeated_spans, find_repeated_spans
-from tests.llm.samples import bag, by_id, documents, prose, with_odd_rows
+from tests.llm.brute_force import repeated_spans
+from tests.llm.samples import bag, documents, prose, with_odd_rows
 
 PASSAGE = prose(1, 80)
 LETTERS = "".join(random.Random(0).choices("abcdefgh", k=900))
@@ -28,22 +28,6 @@ ROWS = with_odd_rows(
 )
 
 
-def brute_force(rows, width, keep_first):
-    texts = [(doc_id, (text or "").encode()) for doc_id, text in sorted(rows, key=lambda row: by_id(row[0]))]
-    totals = Counter(text[i : i + width] for _, text in texts for i in range(len(text) - width + 1))
-    seen, results = set(), Counter()
-    for doc_id, text in texts:
-        marks = bytearray(len(text))
-        for start in range(len(text) - width + 1):
-            window = text[start : start + width]
-            if window in seen or (not keep_first and totals[window] > 1):
-                marks[start : start + width] = b"x" * width
-            seen.add(window)
-        kept = bytes(byte for byte, mark in zip(text, marks) if not mark)
-        results[doc_id, len(text), tuple(found.span() for found in re.finditer(b"x+", marks)), kept] += 1
-    return results
-
-
 def found_spans(spark, rows, **options):
     found = find_repeated_spans(documents(spark, rows), **options).collect()
     return Counter((row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in found)
@@ -72,13 +56,13 @@ def test_longest_previous_factors(text, limit):
 @pytest.mark.parametrize("block_bytes", [2**20, 2000])
 def test_spans_are_exact_however_buckets_are_shared(spark, keep_first, block_bytes):
     found = found_spans(spark, ROWS, keep_first=keep_first, block_bytes=block_bytes)
-    assert found == brute_force(ROWS, 200, keep_first)
+    assert found == repeated_spans(ROWS, 200, keep_first)
 
 
 def test_short_windows_in_a_small_alphabet(spark):
     chance = random.Random(1)
     rows = [(n, "".join(chance.choices("abc", k=chance.randrange(60)))) for n in range(60)]
-    assert found_spans(spark, rows, min_bytes=8, block_bytes=500) == brute_force(rows, 8, True)
+    assert found_spans(spark, rows, min_bytes=8, block_bytes=500) == repeated_spans(rows, 8, True)
 
 
 def test_cleaned_rows_keep_their_columns_and_whole_characters(spark):

@@ -16,6 +16,7 @@ from inventally.llm.buffers import Ragged
 from inventally.llm.encoders import TokenizerFile
 from inventally.llm.token_counts import count_tokens
 from inventally.session import private_session
+from tests.building import frame
 from tests.llm.samples import ODD_TEXTS, bag, documents, executed_plan, prose, tokenizer_path, with_odd_rows
 
 WORDS, BYTES, PIECES = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -98,7 +99,7 @@ def test_the_texts_are_shuffled_once(spark):
 def test_empty_tables_and_null_ids(spark):
     nothing = documents(spark, [])
     assert encode_documents(nothing, WORDS, decode=True).collect() == count_tokens(nothing, PIECES).collect() == []
-    ids = spark.createDataFrame([(None,), ([],), ([None, 320],)], "ids array<int>")
+    ids = frame(spark, "ids array<int>", [(None,), ([],), ([None, 320],)])
     assert bag(ids.select(decode_ids("ids", WORDS))) == Counter([(None,), ("",), ("a</w>",)])
 
 

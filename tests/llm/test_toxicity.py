@@ -6,6 +6,7 @@ import pytest
 
 from inventally.llm.convnet import Architecture, fit, hashed_words
 from inventally.llm.toxicity import ToxicitySettings, calibrate_thresholds, drop_toxic, score_toxicity
+from tests.building import frame
 from tests.llm.samples import ODD_TEXTS, bag, documents, prose
 
 INSULTS = ["grubwort", "snarkle", "blöthead", "fizzwit"]
@@ -51,7 +52,7 @@ def test_held_out_texts_are_judged_by_their_whole_text(spark):
     clean = [(1002, long), (None, example(6)), *enumerate(ODD_TEXTS, 2000)]
     rows = [*((n, example(n)) for n in range(500)), *toxic, *clean]
     known = [(n, int(n % 5 == 0)) for n in range(400)]
-    labels = spark.createDataFrame([*known, *known[:9], (1, 1), (None, 1), (2, None), (2000, 0), (9999, 1)], LABELS)
+    labels = frame(spark, LABELS, [*known, *known[:9], (1, 1), (None, 1), (2, None), (2000, 0), (9999, 1)])
 
     scored = score_toxicity(documents(spark, rows), labels, QUICK).collect()
     assert len(scored) == len(rows) and all(0 <= row.score <= 1 for row in scored)
@@ -64,11 +65,11 @@ def test_each_language_gets_the_threshold_that_errs_least(spark):
     scores = {"high": (0.605, 0.9), "low": (0.02, 0.105), "plain": (0.1, 1.0), None: (0.605, 0.9)}
     rows = [(language, pair[label], label) for language, pair in scores.items() for label in (0, 1)] * 10
     rows += [("rare", 0.7, 0), ("rare", 0.9, 1)]
-    scored = spark.createDataFrame(rows, "language string, score double, label int")
+    scored = frame(spark, "language string, score double, label int", rows)
     assert dict(calibrate_thresholds(scored, QUICK).collect()) == {"high": 0.61, "low": 0.1, "plain": 0.3}
 
 
 def test_nothing_is_rejected_without_toxic_examples(spark):
-    no_labels = spark.createDataFrame([], LABELS)
+    no_labels = frame(spark, LABELS, [])
     assert bag(score_toxicity(documents(spark, [(1, example(5)), (2, None)]), no_labels), "rejected") == {(False,): 2}
     assert score_toxicity(documents(spark, []), no_labels).collect() == []

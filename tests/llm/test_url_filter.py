@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from inventally.llm.url_filter import SiteRule, bloom_blocks, canonical_url, drop_blocked, judge_urls, probe_bloom
+from tests.building import frame
 from tests.llm.samples import bag, executed_plan
 
 RULES = [SiteRule("block", "net"), SiteRule("allow", "example.net", "/en/"), SiteRule("block", "example.com", "/de/")]
@@ -31,7 +32,7 @@ VERDICTS = [
 
 
 def pages(spark, urls):
-    table = spark.createDataFrame([(place or None, url) for place, url in enumerate(urls)], "page_id long, url string")
+    table = frame(spark, "page_id long, url string", [(place or None, url) for place, url in enumerate(urls)])
     return table.selectExpr("*", "'other' AS host", "'other' AS verdict", "0 AS block")
 
 

@@ -5,6 +5,7 @@ import hashlib
 import io
 import re
 from collections import Counter
+from datetime import UTC, datetime
 
 import pytest
 import zstandard
@@ -74,6 +75,18 @@ def test_bundles_are_plain_zstandard_to_other_readers(written):
     assert max(bag(archive.index, "bundle", "frame").values()) > 1
 
 
+def test_tasks_that_run_again_leave_no_second_bundle(spark, tmp_path):
+    pages(spark, ROWS).write.parquet(str(tmp_path / "pages"))
+    saved, moment = spark.read.parquet(str(tmp_path / "pages")), datetime(2020, 1, 1, tzinfo=UTC)
+    attempts = []
+    for attempt in range(2):
+        write_archive(saved, str(tmp_path / "archive"), captured_at=moment, frame_bytes=4000, frames_per_bundle=3)
+        attempts.append(set((tmp_path / "archive" / "bundles").iterdir()))
+        # As if the job had stopped before it committed the index.
+        (tmp_path / "archive" / "index").rename(tmp_path / f"uncommitted-{attempt}")
+    assert attempts[0] == attempts[1]
+
+
 def test_a_frame_is_read_without_the_others():
     stream = io.BytesIO()
     writer = SeekableWriter(stream)
