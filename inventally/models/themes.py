@@ -2,8 +2,9 @@
 
 Themes are sought within each subclass, so they only ever subdivide it. Every word starts as a term of its own.
 Terms that share titles far more often than chance would have it are merged, and the merged terms are tested
-again, until no two belong together. A term of several words is a theme. So any word can start one, and their
-number follows the data. The model is a table of words and their terms, which never leaves Spark.
+again, until no two belong together. A term of several words is a theme, and so is a single word that sets its
+subclass apart from the rest of the sector. So any word can start a theme, and their number follows the data. The
+model is a table of words and their terms, which never leaves Spark.
 
 A title's terms are not all paired. Those of one theme are about equally frequent, so each is compared with its
 neighbour in order of frequency, and the work grows only with the length of the titles.
@@ -35,9 +36,9 @@ _LABEL_WORDS = 5
 def patent_themes(publications: DataFrame, keys: DataFrame, min_correlation: float = MIN_CORRELATION) -> DataFrame:
     """The ``subclass`` and ``theme`` of every key that has a filing year, and the theme's commonest ``theme_words``.
 
-    All titles of a patent count, and it goes to the theme that has most of their words. In each subclass, the
-    titles without any theme's words form one more. A patent that shares no word with another of its subclass
-    gets theme -1.
+    All titles of a patent count. It goes to the theme of several words that has most of theirs, or else to that of
+    their most telling word. In each subclass, the remaining titles form one more theme. A patent that shares no
+    word with another of its subclass gets theme -1.
     """
     subclass = F.get(F.array_compact(F.transform("codes", lambda code: subclass_of(code))), 0).alias("subclass")
     documents = patent_documents(publications, codes=IPC_CODES).select("pct_nbr", subclass, "title")
@@ -105,13 +106,29 @@ def _association(both: Column, first: Column, second: Column, total: Column) ->
     return F.try_divide(both * total - first * second, spread), entropy_terms([*cells, total]) - entropy_terms(margins)
 
 
+def _keywords(mentions: DataFrame) -> DataFrame:
+    """The ``keyness`` of the terms whose word is more frequent in its field than chance allows within the sector."""
+    uses = mentions.groupBy("sector", "field", "n_titles", "term", "word").agg(F.count("*").alias("n_uses"))
+    uses = materialize(uses, "word-uses")
+    in_sector = uses.groupBy("sector", "word").agg(F.sum("n_uses").alias("n_sector_uses"))
+    sectors = uses.select("sector", "field", "n_titles").distinct().groupBy("sector").agg(F.sum("n_titles").alias("n"))
+    correlation, evidence = _association(*map(F.col, ("n_uses", "n_sector_uses", "n_titles", "n")))
+    return (
+        lookup_join(uses, sectors, ["sector"])
+        .join(in_sector, ["sector", "word"])
+        .where((correlation > 0) & (evidence > F.log("n")))
+        .groupBy("term")
+        .agg(F.max(evidence).alias("keyness"))
+    )
+
+
 def _choose_terms(mentions: DataFrame) -> DataFrame:
-    """Each patent's ``choice``: the theme with most of its words, the rarer of two such, or else its whole field."""
-    terms = mentions.groupBy("term").agg(F.expr("min(word) < max(word) AS is_theme"), F.count("*").alias("n_mentions"))
+    """Each patent's ``choice``: its best term among those that are themes, or else its whole field."""
+    terms = mentions.groupBy("term").agg(F.expr("min(word) < max(word) AS is_merged"), F.count("*").alias("n_mentions"))
+    terms, n_bytes = materialize_sized(terms.where("n_mentions > 1").join(_keywords(mentions), "term", "left"), "terms")
     votes = mentions.groupBy(*_PATENT, "field", "term").agg(F.count("*").alias("n_words"))
-    best = "max_by(if(is_theme, term, field), struct(is_theme, n_words, -n_mentions, term)) AS choice"
-    shared, n_bytes = materialize_sized(terms.where("n_mentions > 1"), "terms")
-    return lookup_join(votes, shared, ["term"], n_bytes=n_bytes).groupBy(*_PATENT).agg(F.expr(best))
+    best = "max_by(if(is_merged OR keyness > 0, term, field), struct(is_merged, n_words, keyness, term)) AS choice"
+    return lookup_join(votes, terms, ["term"], n_bytes=n_bytes).groupBy(*_PATENT).agg(F.expr(best))
 
 
 def _describe_themes(mentions: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ All names, addresses and titles are made up for the tests.
 """
 
 from collections import Counter
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 
 from inventally.models.countries import impute_countries
 from inventally.models.inventors import disambiguate_inventors, inventor_cohorts
-from inventally.models.themes import NO_THEME, Vocabulary, patent_themes
+from inventally.models.themes import NO_THEME, patent_themes
 from inventally.models.titles import predict_groups
 from inventally.operators.keys import sector_keys
 from inventally.queries import learning
@@ -29,7 +30,15 @@ PEOPLE = {
         ("Lindqvist, M.", "c/o Acme, 12 Birch Lane, 100 Aville"),
         ("Lindqvist  Märta", "12 Birch Lane"),
         ("Lindvist, Märta", "12 Birch Lane, 100 Aville"),
+        ("Lindqvist, Mrata", "12 Birch Lane, 100 Aville"),
+        ("Lindqvist, Matra", "12 Birch Lane, 100 Aville"),
+        ("Marta Lindqvist", "12 Birch Lane, 100 Aville"),
+        ("M. Lindqvist", "12 Birch Lane, 100 Aville"),
     ],
+    "short family name": [("Ito, Haruki", "2 Elm Walk, 600 Fen"), ("Itoh, Haruki", "2 Elm Walk, 600 Fen")],
+    "only ever an initial": [("Varga, P.", "6 Oak Yard, 600 Fen"), ("P Vagra", "6 Oak Yard, 600 Fen")],
+    "one spouse": [("Rossi, Mario", "3 Via Alta, 700 Gela")],
+    "other spouse": [("Rossi, Maria", "3 Via Alta, 700 Gela")],
     "relative in the same house": [("Lindqvist, Olof", "12 Birch Lane, 100 Aville")],
     "namesake where the name is common": [("Lindqvist, Märta", "7 Mill Road, 100 Aville")],
     "namesake elsewhere": [("Lindqvist, Märta", "3 Quay Side, 200 Beton")],
@@ -121,15 +130,55 @@ def test_records_are_grouped_into_the_right_people(spark):
     assert sorted(map(sorted, found.values())) == sorted([person] for person in PEOPLE)
 
 
-def test_a_co_inventor_is_evidence_unless_the_records_were_only_lumped(spark):
-    def team(patent, share, *names):
-        return [record(patent, share=share, inv_name=name, address=f"1 {patent} Way, {patent}") for name in names]
+def test_any_co_inventor_is_evidence_unless_the_records_were_only_lumped(spark):
+    def team(patent, names, **others):
+        address = f"1 {patent} Way, {patent}"
+        return [record(patent, share="?", inv_name=name, address=address, **others) for name in names]
 
-    real = [row for patent in ("P1", "P2") for row in team(patent, "0.5", "Vel, Ana", "Kota, Jo")]
-    lumped = [row for patent in ("P3", "P4") for row in team(patent, "0.0001", "Roy, Eli", "Sato, Mei")]
-    rows = disambiguate_inventors(table(spark, "registry", real + lumped)).collect()
-    n_people = {name: len(ids) for name, ids in grouped((row.inv_name, row.inventor_id) for row in rows).items()}
-    assert n_people == {"Vel, Ana": 1, "Kota, Jo": 1, "Roy, Eli": 2, "Sato, Mei": 2}
+    records, expected = [], {}
+    for case, size in enumerate([2, 3, 8, 51] * 5):
+        movers = [f"Mover{case}, Ana", f"Partner{case}, Jo"]
+        expected |= dict.fromkeys(movers, 1)
+        for patent in (f"A{case}", f"B{case}"):
+            records += team(patent, [*movers, *(f"{patent}x{n}, N{n}{n}" for n in range(size - 2))], appln_id=case)
+    expected |= {"Roy, Eli": 2, "Sato, Mei": 2}
+    records += team("P1", ["Roy, Eli", "Sato, Mei"], appln_id=99) + team("lump", ["Roy, Eli", "Sato, Mei"])
+    rows = disambiguate_inventors(table(spark, "registry", records)).collect()
+    people = grouped((row.inv_name, row.inventor_id) for row in rows)
+    assert {name: len(people[name]) for name in expected} == expected
+
+
+def test_planted_people_are_recovered_precisely(spark):
+    random = Random(3)
+
+    def word():
+        return "".join(random.choice("bdgklmnprstv") + random.choice("aeiou") for _ in range(3)).title()
+
+    def slip(name):
+        return name[:2] + name[3:]
+
+    families, givens, towns = ([word() for _ in range(n)] for n in (40, 30, 5))
+    pick = random.choice
+    people = [(pick(families), pick(givens), [word(), word()], pick(towns)) for _ in range(300)]
+    records = []
+    for patent in range(900):
+        for person in random.sample(range(patent % 60 * 5, patent % 60 * 5 + 5), 3):
+            family, given, streets, town = people[person]
+            typos = [f"{slip(family)}, {given}", f"{family}, {slip(given)}"]
+            variants = [f"{family}, {given[0]}.", f"{given} {family}", *typos]
+            name = random.choice([f"{family}, {given}"] * 12 + variants)
+            address = f"{person} {streets[patent >= 500]} Road, {town}"
+            records.append(record(f"P{patent}", share=str(person), inv_name=name, address=address))
+
+    rows = disambiguate_inventors(table(spark, "registry", records)).collect()
+
+    def pairs(column):
+        groups = grouped((row[column], number) for number, row in enumerate(rows))
+        return {pair for own in groups.values() for pair in combinations(sorted(own), 2)}
+
+    true, found = pairs("inv_share"), pairs("inventor_id")
+    # Three pairs of namesakes cannot be told apart: two share their colleagues, and one is alone in its town.
+    assert len(true & found) >= 0.97 * len(found) and len(true & found) >= 0.93 * len(true)
 
 
 def test_disambiguation_keeps_every_record_and_cohorts_count_its_people(spark, tables):
@@ -155,26 +204,49 @@ def test_cohorts_tell_newcomers_from_arrivals(spark):
     assert_same_rows(inventor_cohorts(people, patents), expected)
 
 
-def test_the_vocabulary_keeps_the_commonest_words_within_its_size(spark):
-    mentions = [("big", word) for word in "aaaabbbccdde"] + [("small", word) for word in "ddz"]
-    vocabulary = Vocabulary(frame(spark, "sector string, word string", mentions), size=3)
-    assert vocabulary.table["word"].to_pylist() == ["a", "b", "d"] and list(vocabulary.rows_of["small"]) == [2]
+def themes_of(spark, titles):
+    documents = [publication(f"WO-2010{n:06d}-A1", title=title) for n, title in enumerate(titles)]
+    publications = table(spark, "publications", documents)
+    return patent_themes(publications, sector_keys(publications, ["biotech"])).orderBy("pct_nbr").collect()
 
 
-def test_planted_themes_are_found(spark):
+@pytest.mark.parametrize("stems", [("gene", "radio", "rotor"), ("gene", "yeast")])
+def test_planted_themes_are_found_within_one_code(spark, stems):
     random = Random(5)
-    subjects = [[f"{stem}{number}" for number in range(8)] for stem in ("gene", "radio", "rotor")]
-    titles = [" ".join(["method", "for", *random.sample(subjects[n % 3], 4)]) for n in range(300)] + ["unique", None]
-    documents = [publication(f"WO-2010{n:06d}-A1", title=title) for n, title in enumerate(titles)]
-    publications = table(spark, "publications", documents)
-    rows = patent_themes(publications, sector_keys(publications, ["biotech"])).orderBy("pct_nbr").collect()
+    subjects = [[f"{stem}{number}" for number in range(8)] for stem in stems]
+    titles = [" ".join(["method", "for", *random.sample(subjects[n % len(stems)], 4)]) for n in range(300)]
+    rows = themes_of(spark, [*titles, "unique", None])
 
     assert [row.theme for row in rows[300:]] == [NO_THEME, NO_THEME]
     for number, subject in enumerate(subjects):
-        (label,) = {row.theme_words for row in rows[number:300:3]}
+        (label,) = {row.theme_words for row in rows[number : 300 : len(stems)]}
         assert set(label.split()) <= set(subject)
 
 
+def test_rare_themes_are_found_below_many_commoner_words_and_among_very_many_others(spark):
+    random = Random(6)
+    subjects = [[f"{stem}{number}" for number in range(6)] for stem in ("gene", "radio", "rotor")]
+    titles = [[f"common{number}" for number in random.sample(range(450), 8)] for _ in range(6000)]
+    for number in range(51_000):
+        for title in random.sample(titles, 2):
+            title.append(f"rare{number}")
+    for n in range(120):
+        titles[n] += random.sample(subjects[n % 3], 4)
+    rows = themes_of(spark, [" ".join(title) for title in titles])
+
+    for number, subject in enumerate(subjects):
+        ((label, n_titles),) = Counter(row.theme_words for row in rows[number:120:3]).most_common(1)
+        assert set(label.split()) <= set(subject) and n_titles >= 38
+
+
+def test_themes_are_finer_than_subclasses(spark, data_dir):
+    publications = spark.read.parquet(str(data_dir / "sf0.1" / "publications.parquet"))
+    rows = patent_themes(publications, sector_keys(publications, ["biotech"])).where(f"theme != {NO_THEME}").collect()
+    assert all(len(own) == 1 for own in grouped((row.theme, row.subclass) for row in rows).values())
+    themes, subclasses = (Counter(row[name] for row in rows).values() for name in ("theme", "subclass"))
+    assert sum(size >= 30 for size in themes) > 1.5 * sum(size >= 30 for size in subclasses)
+
+
 def test_themes_add_up_to_the_standard_counts(spark, tables):
     totals = learning.sector_title_topics(spark, tables).groupBy("sector", "inventor_country", "filing_year")
     assert_same_rows(totals.sum("fractional_patents"), sql_rows(tables, "sector_counts", "*", "WHERE sector <> 'all'"))
