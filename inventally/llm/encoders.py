@@ -8,6 +8,7 @@ from abc import ABC, abstractmethod
 from array import array
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
+from itertools import chain
 from pathlib import Path
 from typing import Self
 
@@ -18,13 +19,12 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from inventally.llm.buffers import Ragged, balanced
+from inventally.llm.piece_cache import PieceCache
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 BATCH_BYTES = 2 * 2**20
 
-_REMEMBERED_PIECES = 500_000
-_REMEMBERED_PIECE_BYTES = 48
-_PIECES_PER_CALL = 2048
+_PIECES_PER_CALL = 256
 _SPACE = ord(" ")
 _SPACE_MARK = "▁"
 
@@ -69,7 +69,7 @@ class Encoder(ABC):
 
     def __init__(self, n_ids: int):
         self.dtype = np.uint16 if n_ids <= 2**16 else np.uint32
-        self._known: dict[bytes, bytes] = {}
+        self._cache = PieceCache(self.dtype)
 
     def encode(self, texts: Ragged) -> Ragged:
         """The token ids of UTF-8 texts."""
@@ -96,24 +96,16 @@ class Encoder(ABC):
 
     def _encode_distinct(self, pieces: Ragged) -> tuple[Ragged, np.ndarray]:
         coded = pieces.to_binary().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, distinct))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        self._make_room()
-        type_code = np.dtype(self.dtype).char
-        for first in range(0, len(unknown), _PIECES_PER_CALL):
-            places = unknown[first : first + _PIECES_PER_CALL]
-            for place, ids in zip(places, self._call_library([distinct[p].decode(errors="replace") for p in places])):
-                encoded[place] = array(type_code, ids).tobytes()
-                if len(distinct[place]) <= _REMEMBERED_PIECE_BYTES:
-                    self._known[distinct[place]] = encoded[place]
-        return Ragged.of_bytes(pa.array(encoded, pa.large_binary()), self.dtype), coded.indices.to_numpy()
-
-    def _make_room(self) -> None:
-        """Forget the pieces that came last. Those met first are mostly the frequent ones."""
-        if len(self._known) > _REMEMBERED_PIECES:
-            for _ in range(len(self._known) - _REMEMBERED_PIECES * 3 // 4):
-                self._known.popitem()
+        return self._cache.encode(Ragged.of_bytes(coded.dictionary), self._encode_unknown), coded.indices.to_numpy()
+
+    def _encode_unknown(self, pieces: Ragged) -> Ragged:
+        ids, sizes, binary = array(np.dtype(self.dtype).char), [], pieces.to_binary()
+        for first in range(0, len(pieces), _PIECES_PER_CALL):
+            portion = binary[first : first + _PIECES_PER_CALL].to_numpy(zero_copy_only=False)
+            encoded = self._call_library([piece.decode(errors="replace") for piece in portion])
+            ids.extend(chain.from_iterable(encoded))
+            sizes.extend(map(len, encoded))
+        return Ragged.of_sizes(np.array(ids, self.dtype), sizes)
 
 
 class TokenizersEncoder(Encoder):
@@ -126,6 +118,7 @@ class TokenizersEncoder(Encoder):
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         definition = json.loads(content)
+        del definition["model"]
         self._n_ids = max(self._tokenizer.get_vocab().values()) + 1
         self._openers = _safe_openers(definition)
         self.longest_added_token = max((len(t["content"].encode()) for t in definition["added_tokens"]), default=0)

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from inventally.llm.bpe import chunk_offsets, decode_ids, encode_documents, stitch
 from inventally.llm.buffers import Ragged
 from inventally.llm.encoders import TokenizerFile
+from inventally.llm.piece_cache import PieceCache
 from inventally.llm.token_counts import count_tokens
 from inventally.session import private_session
 from tests.building import frame
@@ -45,6 +46,18 @@ def test_safe_boundaries_change_no_token(name):
     check()
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.text("a\x00", min_size=1, max_size=3) | st.text("ab", min_size=22, max_size=25))))
+def test_a_crowded_cache_never_mixes_pieces_up(batches):
+    def every_third_byte(pieces):
+        return Ragged.of_lists(pa.array([piece[::3].tolist() for piece in pieces], pa.list_(pa.uint16())))
+
+    cache = PieceCache(np.uint16, slot_bits=2)
+    for batch in batches * 2:
+        pieces = Ragged.of_bytes(pa.array(batch, pa.string()))
+        assert cache.encode(pieces, every_third_byte).to_lists() == every_third_byte(pieces).to_lists()
+
+
 @pytest.mark.parametrize("name", [PIECES, BYTES])
 def test_counts_are_those_of_whole_texts(spark, name):
     whole = library_encoder(name)
