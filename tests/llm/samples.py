@@ -6,8 +6,10 @@ import os
 import random
 from collections import Counter
 
+from inventally.joins import BROADCAST_SETTING
 from tests.building import frame
 
+NO_BROADCASTS = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 SYLLABLES = ["ka", "lo", "mi", "ten", "ru", "sa", "vel", "on", "é", "zu", "ni", "por", "da", "ße", "wi"]
 
 ODD_TEXTS = [

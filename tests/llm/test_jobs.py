@@ -13,10 +13,11 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from inventally.llm import queries
+from inventally.session import private_session
 from inventally.sources.scratch import materialize
 from tests.building import frame
 from tests.llm.brute_force import fingerprint, repeated_spans, signals
-from tests.llm.samples import bag, documents, prose, tokenizer_path
+from tests.llm.samples import NO_BROADCASTS, bag, documents, prose, tokenizer_path
 
 
 @pytest.fixture(scope="module")
@@ -83,6 +84,12 @@ def test_all_pages_are_archived(spark, folder):
     assert bag(queries.archived_pages(spark, folder), "page_id", "payload_bytes") == bag(pages)
 
 
+@pytest.mark.parametrize("name", ["quality_verdicts", "near_copy_groups", "packed_pieces", "repeated_passages"])
+def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, folder, name):
+    job, session = getattr(queries, name), private_session(spark, NO_BROADCASTS)
+    assert bag(job(session, folder)) == bag(job(spark, folder))
+
+
 def test_toxicity_is_recognised_in_the_held_out_quarter(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     rows = queries.toxicity_scores(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id").collect()
@@ -102,9 +109,11 @@ def test_every_stage_removes_what_it_is_for(spark, tmp_path):
     labels = [(n, int(n >= 200)) for n in range(235)]
     folder = write_corpus(spark, tmp_path, [*clean, *toxic, *others, *exact, *near], labels)
 
-    docs = queries.read_table(spark, folder, "documents")
+    # The stages run as they would on a large corpus, and then the whole pipeline as on a small one.
+    session = private_session(spark, NO_BROADCASTS)
+    docs = queries.read_table(session, folder, "documents")
     for (_, stage), leaving in zip(corpus_pipeline.STAGES, [toxic, exact, near, []]):
-        kept = materialize(stage(spark, docs, folder), "stage")
+        kept = materialize(stage(session, docs, folder), "stage")
         assert kept.dtypes == docs.dtypes
         assert bag(kept, "doc_id") + Counter(row[:1] for row in leaving) == bag(docs, "doc_id")
         docs = kept

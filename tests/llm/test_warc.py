@@ -14,7 +14,8 @@ from pyspark.errors import AnalysisException
 from inventally.llm.seekable import SeekableReader, SeekableWriter
 from inventally.llm.warc import write_archive
 from inventally.llm.warc_records import format_record, parse_record
-from tests.llm.samples import bag, by_id, documents, prose, with_odd_rows
+from inventally.session import private_session
+from tests.llm.samples import NO_BROADCASTS, bag, by_id, documents, prose, with_odd_rows
 
 LOOKALIKE = "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
 ROWS = with_odd_rows([*(prose(n % 25, 100) for n in range(60)), LOOKALIKE, prose(0, 100_000), "x"])
@@ -42,9 +43,10 @@ def written(spark, tmp_path_factory):
     return folder, write_archive(pages(spark, ROWS), str(folder), frame_bytes=4000, frames_per_bundle=3)
 
 
-@pytest.mark.parametrize("min_revisit_bytes", [0, 2])
-def test_equal_payloads_revisit_the_smallest_id(spark, tmp_path, min_revisit_bytes):
-    records = write_archive(pages(spark, ROWS), str(tmp_path), min_revisit_bytes=min_revisit_bytes).records()
+@pytest.mark.parametrize("min_revisit_bytes, settings", [(0, {}), (2, NO_BROADCASTS)])
+def test_equal_payloads_revisit_the_smallest_id(spark, tmp_path, min_revisit_bytes, settings):
+    table = pages(private_session(spark, settings), ROWS)
+    records = write_archive(table, str(tmp_path), min_revisit_bytes=min_revisit_bytes).records()
     found = bag(records, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
     assert found == expected_records(min_revisit_bytes)
 
