@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,13 @@ STEM_LETTERS = 6
 
 _IS_SEPARATOR = np.array([value < 0x80 and not chr(value).isalnum() for value in range(256)])
 _WINDOWS_AT_ONCE = 2**13
+_TEXTS_AT_ONCE = 200
 _USUAL_WORDS = 500
 # The share of a telling word's texts that are taken to have label 1, which leaves room for harmless uses.
 _TELLING_RATE = 0.8
 
+Texts = Sequence[np.ndarray] | Ragged
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -90,7 +94,7 @@ class ConvNet:
             places = np.take_along_axis(places, among_found, axis=1)
         return peaks, padded[places[:, :, None] + np.arange(width)]
 
-    def gradients(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
+    def gradients(self, texts: Texts, labels: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
         """Of the mean log loss: by the ``dense_parameters``, and by some rows of ``embeddings``, with those rows."""
         responses, rows = map(np.array, zip(*map(self.pool, texts)))
         n_words = np.array(list(map(len, texts)))
@@ -117,7 +121,7 @@ def hashed_words(texts: pa.Array) -> Ragged:
     return Ragged(distinct[words.values], words.offsets)
 
 
-def fit(texts: Ragged, labels: np.ndarray, architecture: Architecture = Architecture()) -> ConvNet:
+def fit(texts: Texts, labels: np.ndarray, architecture: Architecture = Architecture()) -> ConvNet:
     """Train on ``hashed_words``. Without examples of both labels, the network gives all texts the same score."""
     random = np.random.default_rng(architecture.seed)
     widths = np.repeat(architecture.widths, architecture.filters_per_width)
@@ -129,12 +133,16 @@ def fit(texts: Ragged, labels: np.ndarray, architecture: Architecture = Architec
         network.weights[:], network.bias[:] = 0, 10 if len(classes[1]) else -10
         return network
 
-    examples = list(map(network.rows_of, texts))
+    # One large array goes back to the system afterwards, which thousands of small ones would not.
+    sizes = list(map(len, texts))
+    examples = list(Ragged.of_sizes(np.empty((sum(sizes), 2), np.int32), sizes))
+    for example, text in zip(examples, texts):
+        example[:] = network.rows_of(text)
     n_positive = max(architecture.batch_size // 4, 1)
-    sizes = architecture.batch_size - n_positive, n_positive
+    draws = architecture.batch_size - n_positive, n_positive
     optimizer = _Adam(network.dense_parameters)
     for step in range(architecture.steps):
-        chosen = np.concatenate(list(map(random.choice, classes, sizes)))
+        chosen = np.concatenate(list(map(random.choice, classes, draws)))
         dense, by_embedding, rows = network.gradients([examples[number] for number in chosen], labels[chosen])
         dense[0] *= taps
         remaining = 1 - step / architecture.steps
@@ -149,16 +157,13 @@ def fit(texts: Ragged, labels: np.ndarray, architecture: Architecture = Architec
 
 
 def _initial_network(
-    texts: Ragged, labels: np.ndarray, widths: np.ndarray, architecture: Architecture, random: np.random.Generator
+    texts: Texts, labels: np.ndarray, widths: np.ndarray, architecture: Architecture, random: np.random.Generator
 ) -> ConvNet:
     """Small random weights, except for a first dimension that says how surely a hash tells of label 1.
 
     Max pooling passes gradients only to the strongest windows, so the filters have to start near the telling words.
     """
-    present, nothing = [np.unique(text.view(np.uint32)) for text in texts], np.empty(0, np.uint32)
-    hashes, n_texts = np.unique(np.concatenate([nothing, *present]), return_counts=True)
-    in_positive = np.concatenate([nothing, *(words for words, label in zip(present, labels) if label)])
-    n_positive = np.bincount(np.searchsorted(hashes, in_positive), minlength=len(hashes))
+    hashes, n_texts, n_positive = _tally_hashes(texts, labels)
     base_rate = min((n_positive.sum() + 1) / (n_texts.sum() + 2), 0.5)
     evidence = n_positive * np.log(_TELLING_RATE / base_rate)
     evidence += (n_texts - n_positive) * np.log((1 - _TELLING_RATE) / (1 - base_rate))
@@ -177,6 +182,18 @@ def _initial_network(
     return ConvNet(np.insert(hashes[known], 0, 0), embeddings, *(values.astype(np.float32) for values in dense))
 
 
+def _tally_hashes(texts: Texts, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different hashes in order, how many texts have each, and how many of those have label 1."""
+    hashes, n_texts, n_positive = np.empty(0, np.uint32), np.empty(0), np.empty(0)
+    remaining = zip(texts, labels)
+    while portion := [(np.unique(text.view(np.uint32)), label) for text, label in islice(remaining, _TEXTS_AT_ONCE)]:
+        hashes, places = np.unique(np.concatenate([hashes, *(own for own, _ in portion)]), return_inverse=True)
+        positive = np.concatenate([np.full(len(own), label) for own, label in portion])
+        n_texts = np.bincount(places, np.append(n_texts, np.ones(len(positive))))
+        n_positive = np.bincount(places, np.append(n_positive, positive))
+    return hashes, n_texts, n_positive
+
+
 class _Adam:
     def __init__(self, parameters: list[np.ndarray]):
         self._state = [(values, np.zeros_like(values), np.zeros_like(values)) for values in parameters]

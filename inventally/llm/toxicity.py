@@ -149,9 +149,10 @@ def _fit_network(examples: DataFrame, settings: ToxicitySettings) -> ConvNet:
             turns.append(turn)
             n_words += size
     fitting = examples.sparkSession.createDataFrame(pa.table({"turn": pa.array(turns, pa.int64())}))
-    sample = examples.join(F.broadcast(fitting), "turn").select("turn", "label", "words").toArrow().sort_by("turn")
-    words = Ragged.of_bytes(sample["words"].combine_chunks(), np.uint64)
-    return fit(words, sample["label"].to_numpy(), settings.architecture)
+    sample = examples.join(F.broadcast(fitting), "turn").select("turn", "label", "words").toArrow()
+    texts = [text for chunk in sample["words"].chunks for text in Ragged.of_bytes(chunk, np.uint64)]
+    order = np.argsort(sample["turn"].to_numpy())
+    return fit([texts[place] for place in order], sample["label"].to_numpy()[order], settings.architecture)
 
 
 def _hash_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
