@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inventally.functions.general import sum_where
 from inventally.joins import lookup_join, materialize_sized
-from inventally.operators.counting import side_by_side
+from inventally.operators.counting import CELL, side_by_side
 from inventally.operators.keys import first_rows
 from inventally.schemas import REGISTRY_COLUMNS
 
@@ -94,3 +95,25 @@ def counts_revision(before: DataFrame, after: DataFrame) -> DataFrame:
     )
     both = side_by_side(fractional_before=before, fractional_after=after)
     return both.withColumn("revision", revision).fillna(0.0)
+
+
+def patent_movements(before: DataFrame, after: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Two runs' linked rows compared by country, year and ``by``: both counts, and the patents that came and went.
+
+    A patent that changes its year or category leaves one cell and enters another. A missing count is 0.
+    """
+    columns = *by, "ctry_code AS inventor_country", "filing_year", "pct_nbr", "inv_share"
+    earlier = before.where("counted").selectExpr(*columns, "false AS is_later")
+    is_later = F.col("is_later")
+    return (
+        earlier.union(after.where("counted").selectExpr(*columns, "true AS is_later"))
+        .groupBy(*by, *CELL, "pct_nbr")
+        .agg(sum_where(~is_later, "inv_share").alias("before"), sum_where(is_later, "inv_share").alias("after"))
+        .groupBy(*by, *CELL)
+        .agg(
+            F.sum("before").alias("fractional_before"),
+            F.sum("after").alias("fractional_after"),
+            F.count_if(F.col("before") == 0).alias("n_entered"),
+            F.count_if(F.col("after") == 0).alias("n_left"),
+        )
+    )

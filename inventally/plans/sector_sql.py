@@ -1,43 +1,33 @@
-"""The shipped sectors written out as Spark SQL, as starting points for definitions of your own."""
+"""The shipped sectors as Spark SQL files, which are the starting points for definitions of your own."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from importlib.resources import files
 
-from inventally.definitions import BIOTECH_RULES, ICT_TAXONOMY, INTERNATIONAL, CodeRule
-from inventally.functions.codes import rule_pattern
-from inventally.operators.sectors import BIOTECH, ICT
+from pyspark.sql import SparkSession
 
+from inventally.operators.sectors import TECHNOLOGY_SECTORS
+from inventally.plans.settings import ConfigError
+from inventally.sources.storage import qualified, write_text
 
-def biotech_sql() -> str:
-    """A query that selects what the shipped biotechnology sector does."""
-    return f"""-- A row for each inventor country of an international publication with a biotechnology code.
-SELECT publication_number, filing_date, inventor_country
-FROM publications
-LATERAL VIEW explode(array_distinct(array_compact(inventor_harmonized.country_code))) AS inventor_country
-WHERE country_code = '{INTERNATIONAL}' AND exists(ipc.code, code -> {_matches_any(BIOTECH_RULES)})"""
 
+def sector_sql(sector: str) -> str:
+    """The text of the file that selects a shipped sector's whole extract."""
+    if sector not in TECHNOLOGY_SECTORS:
+        raise ConfigError(f"Only {' and '.join(TECHNOLOGY_SECTORS)} are shipped as SQL, not '{sector}'")
+    return (files("inventally") / "sectors" / f"{sector}.sql").read_text(encoding="utf-8")
 
-def ict_sql() -> str:
-    """A query that selects and classifies what the shipped ICT sector does."""
-    branches = "".join(
-        f"\n    WHEN {_matches_any(group.include)}"
-        + (f" AND NOT {_matches_any(group.exclude)}" if group.exclude else "")
-        + f" THEN {group.number}"
-        for group in ICT_TAXONOMY
-    )
-    return f"""-- A code belongs to the first group that takes it, and a publication to the lowest group of its codes.
-WITH classified AS (
-  SELECT publication_number, filing_date, array_min(transform(ipc.code, code -> CASE{branches}
-  END)) AS ict_category
-  FROM publications
-  WHERE country_code = '{INTERNATIONAL}'
-)
-SELECT * FROM classified WHERE ict_category IS NOT NULL"""
 
+def copy_sector_sql(spark: SparkSession, sector: str, path: str, edits: Mapping[str, str] | None = None) -> str:
+    """Copy a shipped sector's file to ``path``, and return the name by which a run finds it.
 
-def _matches_any(rules: Sequence[CodeRule]) -> str:
-    return "(\n      " + "\n      OR ".join(f"code RLIKE r'^{rule_pattern(rule)}'" for rule in rules) + "\n    )"
-
-
-SHIPPED_SQL = {BIOTECH: biotech_sql, ICT: ict_sql}
+    ``edits`` maps passages to their replacements. Each must occur exactly once, so that none is silently lost.
+    """
+    text = sector_sql(sector)
+    for passage, replacement in (edits or {}).items():
+        if text.count(passage) != 1:
+            raise ConfigError(f"The file of {sector} has '{passage}' {text.count(passage)} times instead of once")
+        text = text.replace(passage, replacement)
+    write_text(spark, path, text)
+    return qualified(spark, path)

@@ -45,8 +45,8 @@ class RunSettings:
         query: A shipped sector (``biotech``, ``ict`` or ``all``) or a SQL file; by default ``sector``.
         publications: A Parquet path, ``table:NAME`` or ``store:FOLDER``.
         registry: Any of these, or a text file or folder.
-        out_dir: Receives the counts and the manifest.
-        cache_dir: Receives the extract, the keys and the linked rows.
+        out_dir: Receives the counts and the manifest; by default ``data/output``.
+        cache_dir: Receives the extract, the keys and the linked rows; by default ``data/processed``.
         separator: Between the fields of a registry in format ``text`` or ``multiline_text``.
         category_column: A column of the extract to split the counts by.
         registry_format: ``table``; ``text`` for files of one layout; ``multiline_text`` if their quoted
@@ -59,8 +59,8 @@ class RunSettings:
     query: str = ""
     publications: str
     registry: str
-    out_dir: str
-    cache_dir: str
+    out_dir: str = BUILT_IN_SETTINGS["out_dir"]
+    cache_dir: str = BUILT_IN_SETTINGS["cache_dir"]
     separator: str = "\t"
     category_column: str | None = None
     registry_format: str = ""

@@ -9,18 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inventally.operators.counting import fractional_counts
+from inventally.operators.merging import patent_movements
 from inventally.operators.sectors import ALL, BIOTECH, ICT
 from inventally.plans.saved_run import COUNTS, KEYS, SavedRun
 from inventally.plans.sector_run import run_configuration, run_sector
+from inventally.plans.sector_sql import copy_sector_sql
 from inventally.plans.settings import DELIVERIES
 from inventally.queries.inputs import Inputs
 from inventally.sources.registry_text import restore_deliveries
 from inventally.sources.scratch import scratch_folder
+from inventally.sources.storage import join_path
 
 WHOLE_SECTOR = 0
 
 _SECTORS = {BIOTECH: {"query": BIOTECH}, ICT: {"query": ICT, "category_column": "ict_category"}}
 
+# Biotechnology without the analysis of materials and with all peptides; ICT with software engineering
+# in group 5 and information retrieval in group 7.
+_EDITS = {
+    BIOTECH: {"| G01N (27/327|33/(53|54|55|57|68|74|76|78|88|92))": "", "C07K 0*(4/|14/|16/|17/|19/)": "C07K"},
+    ICT: {"G06F(5|7|9|": "G06F(5|7|8/|9|", "G06F(17/00|": "G06F(16/|17/00|"},
+}
+
 
 def biotech_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fractional biotechnology patents by inventor country and filing year, with every stage saved.
@@ -63,6 +73,28 @@ def configured_sectors_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
+def edited_sector_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both shipped SQL files and an edited copy of each, and show which counts the edits move.
+
+    The four runs have folders of their own and share one pass over the registry. ``n_entered`` and ``n_left``
+    count the patents that a cell gains and loses. Biotechnology, which has no groups, is category 0.
+    """
+    folder, versions = scratch_folder(spark, "sector-files"), {"shipped": {}, "edited": _EDITS}
+    sectors = {}
+    for version, edits in versions.items():
+        for sector, settings in _SECTORS.items():
+            query = copy_sector_sql(spark, sector, join_path(folder, f"{sector}_{version}.sql"), edits.get(sector))
+            sectors[f"{sector}_{version}"] = settings | {"query": query}
+    runs = run_configuration(spark, {"defaults": Inputs(spark, data_dir).run_defaults(), "sectors": sectors})
+
+    def linked(version: str) -> DataFrame:
+        biotech, ict = (runs[f"{name}_{version}"].linked().withColumn("sector", F.lit(name)) for name in (BIOTECH, ICT))
+        return ict.unionByName(biotech.withColumn("ict_category", F.lit(WHOLE_SECTOR)))
+
+    names = {"fractional_before": "fractional_shipped", "fractional_after": "fractional_edited"}
+    return patent_movements(*map(linked, versions), by=["sector", "ict_category"]).withColumnsRenamed(names)
+
+
 def run_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of keys, registry rows and category outputs that each sector's manifest records.
 

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from inventally.schemas import EXTRACT_COLUMNS, require_columns
 from inventally.sources.storage import read_text
 
+_URI = re.compile(r"[A-Za-z][\w+.-]+:/")
 _CLOSING_SEMICOLON = re.compile(r";(?:\s++|--[^\n]*+)*+\Z")
 
 
 def read_query(spark: SparkSession, query_file: str) -> str:
     """The text of a UTF-8 SQL file: a URI in shared storage, or a path on the submitting machine."""
-    if "://" in query_file:
+    if _URI.match(query_file):
         return read_text(spark, query_file)
     return Path(query_file).expanduser().read_text(encoding="utf-8-sig")
 
