@@ -9,7 +9,12 @@ from inventally.sources.scratch import materialize
 
 
 def number_rows(rows: DataFrame, name: str, *order_by: Column | str) -> DataFrame:
-    """The rows in order, with their place from 1 in the column ``name``. The order must have no ties.
+    """The rows in order, with their place from 1 in the int column ``name``. The order must have no ties."""
+    return with_place(rows, name, *order_by).withColumn(name, F.col(name).cast("int")).orderBy(name)
+
+
+def with_place(rows: DataFrame, name: str, *order_by: Column | str) -> DataFrame:
+    """Add each row's place from 1 in an order without ties, as the bigint column ``name``.
 
     Each partition of the sorted rows numbers its own, and is then shifted by the sizes of those before it.
     """
@@ -22,4 +27,4 @@ def number_rows(rows: DataFrame, name: str, *order_by: Column | str) -> DataFram
         shifts[part] = next_place - first_id
         next_place += size
     shift = F.get(F.lit([shifts.get(part, 0) for part in range(max(shifts, default=0) + 1)]), "_part")
-    return placed.withColumn(name, (F.col(name) + shift).cast("int")).drop("_part").orderBy(name)
+    return placed.withColumn(name, F.col(name) + shift).drop("_part")

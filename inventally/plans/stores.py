@@ -1,4 +1,4 @@
-"""The stored publications and the stored registry, kept current from their feeds.
+"""The stored publications, their history and the stored registry, kept current from their feeds.
 
 The first merge writes the initial table. Every merge then adds only the rows that it changes, as a new
 version, so a merge that stops leaves the earlier table readable. Other jobs read a store's current rows as the
@@ -12,11 +12,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inventally.joins import lookup_join
 from inventally.operators.deliveries import delivered_rows, file_accounts, parse_lines
+from inventally.operators.history import NUMBER, extend_history, initial_versions, unseen_changes
 from inventally.operators.merging import is_deletion, live_publications, newer_changes, newer_deliveries
 from inventally.operators.registry import clean_registry
 from inventally.session import concurrently
-from inventally.sources.keyed import KeyedTable, on_shelves_of
+from inventally.sources.keyed import KeyedTable, on_shelves_of, shelved
 from inventally.sources.scratch import Workspace
 from inventally.sources.tables import STORED_ROWS
 from inventally.sources.versions import Draft, VersionedTables
@@ -63,6 +65,26 @@ class PublicationStore(_Store):
         return live_publications(self._rows.read(self._tables.current()))
 
 
+class HistoryStore(_Store):
+    """Every version of every publication. ``history.publications_as_of`` turns them into those of one moment."""
+
+    def __init__(self, initial: DataFrame, root: str):
+        super().__init__(shelved(initial_versions(initial), NUMBER), root, NUMBER)
+
+    def merge(self, changes: DataFrame) -> None:
+        """Add a batch of changes, however late. Only the numbers that gain a version are written again."""
+        with Workspace(self._spark, "history") as workspace, self._tables.update() as draft:
+            self._start(draft)
+            nearby = self._rows.read(draft, shelves=on_shelves_of(changes, NUMBER))
+            news = workspace.save(unseen_changes(changes, nearby))
+            held = workspace.save(lookup_join(nearby, news.select(NUMBER), [NUMBER], "left_semi"))
+            self._rows.amend(draft, extend_history(held, news))
+
+    def history(self) -> DataFrame:
+        """All versions as of the last merge, with their nested lists."""
+        return self._rows.read(self._tables.current())
+
+
 class RegistryStore(_Store):
     """Clean registry records, starting from the raw registry ``initial``."""
 

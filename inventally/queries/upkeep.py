@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inventally.operators import merging
 from inventally.operators.counting import count_patents
 from inventally.operators.deliveries import delivered_rows, parse_lines
+from inventally.operators.history import HISTORY_COLUMNS
 from inventally.operators.keys import sector_keys
 from inventally.operators.registry import clean_registry
-from inventally.operators.sectors import BIOTECH, ICT, IPC_CODES
+from inventally.operators.sectors import BIOTECH, ICT, INVENTOR_COUNTRIES, IPC_CODES
 from inventally.plans.loading import load_publications, load_registry, summarize_load, summarize_validation
 from inventally.plans.refresh import CountsRefresh
 from inventally.plans.sector_run import run_sector
-from inventally.plans.stores import PublicationStore, RegistryStore
+from inventally.plans.stores import HistoryStore, PublicationStore, RegistryStore
 from inventally.queries.inputs import Inputs
 from inventally.session import concurrently
 from inventally.sources.scratch import materialize, scratch_folder
 from inventally.streaming.replay import split_in_order
 
 REFRESH_BATCHES = 3
+HISTORY_BATCHES = 2
 
 
 def publication_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,14 +51,22 @@ def publication_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     store = PublicationStore(inputs.publications, scratch_folder(spark, "publications"))
     store.merge(inputs.publication_changes)
-    return store.publications().select(
-        "publication_number",
-        "country_code",
-        "filing_date",
-        F.concat_ws(";", IPC_CODES).alias("ipc_codes"),
-        F.concat_ws(";", "inventor_harmonized.country_code").alias("inventor_countries"),
-        "change_id",
-    )
+    lists = [text.alias(name) for name, text in _lists_as_text().items()]
+    return store.publications().select("publication_number", "country_code", "filing_date", *lists, "change_id")
+
+
+def publication_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of every publication with the span in which it held, and list them all.
+
+    The feed is added in batches as it was received, so late changes take their place among stored versions.
+    A withdrawal is a version too, which is ``deleted`` and has no values.
+    """
+    inputs = Inputs(spark, data_dir)
+    store = HistoryStore(inputs.publications, scratch_folder(spark, "history"))
+    for batch in split_in_order(inputs.publication_changes, F.unix_micros("received_at"), HISTORY_BATCHES):
+        store.merge(batch)
+    lists = [F.when(~F.col("deleted"), text).alias(name) for name, text in _lists_as_text().items()]
+    return store.history().select("publication_number", *HISTORY_COLUMNS, "country_code", "filing_date", *lists)
 
 
 def registry_delivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +112,7 @@ def counts_revision(spark: SparkSession, data_dir: str) -> DataFrame:
 
     records, keys = concurrently(spark, merged_records, merged_keys)
     return merging.counts_revision(inputs.counts(ICT), count_patents(records, keys))
+
+
+def _lists_as_text() -> dict[str, Column]:
+    return {"ipc_codes": F.concat_ws(";", IPC_CODES), "inventor_countries": F.concat_ws(";", INVENTOR_COUNTRIES)}

@@ -69,14 +69,17 @@ class KeyedTable:
         """The latest amendment of every key on the ``shelves``, removals included."""
         return self._latest(version, shelves).drop(_REMOVED)
 
-    def read(self, version: Version, base: DataFrame | None = None) -> DataFrame:
-        """The current rows. The ``base`` is the version's table of this name, unless it lies elsewhere."""
-        base = version.read(self.name) if base is None else base
+    def read(self, version: Version, base: DataFrame | None = None, shelves: Column | None = None) -> DataFrame:
+        """The current rows. The ``base`` is the version's table of this name, unless it lies elsewhere.
+
+        If the base is ``shelved`` too, reading can be confined to some ``shelves``.
+        """
+        base = _taken_from(version.read(self.name) if base is None else base, shelves)
         if not self.is_amended(version):
             return base
-        amended = version.read(self._log).select(self.key)
+        amended = _taken_from(version.read(self._log), shelves).select(self.key)
         untouched = lookup_join(base, amended, [self.key], "left_anti", self._key_bytes(version))
-        latest = self._latest(version).where(~F.col(_REMOVED)).drop(_REMOVED)
+        latest = self._latest(version, shelves).where(~F.col(_REMOVED)).drop(_REMOVED)
         return untouched.select(*(f"`{name}`" for name in base.columns)).unionByName(latest, allowMissingColumns=True)
 
     @property
@@ -87,6 +90,10 @@ class KeyedTable:
         return version.notes.get(self.name, {}).get("key_bytes", 0)
 
     def _latest(self, version: Version, shelves: Column | None = None) -> DataFrame:
-        logged = version.read(self._log).where(F.lit(True) if shelves is None else shelves).drop(SHELF)
+        logged = _taken_from(version.read(self._log), shelves)
         last = logged.groupBy(self.key).agg(F.max(_VERSION).alias(_VERSION))
         return lookup_join(logged, last, [self.key, _VERSION], "left_semi", self._key_bytes(version)).drop(_VERSION)
+
+
+def _taken_from(rows: DataFrame, shelves: Column | None) -> DataFrame:
+    return (rows if shelves is None else rows.where(shelves)).drop(SHELF)
