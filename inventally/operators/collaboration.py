@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inventally.functions.general import largest_first
+from inventally.graphs.neighbours import nearest_neighbours
 from inventally.joins import find_hot_keys, spread_join
+from inventally.operators.classification import patent_subclasses
 from inventally.operators.counting import country_stakes, credited_stakes, filter_valid_year, fractional_counts
 from inventally.operators.keys import patent_documents
 from inventally.operators.pairs import explode_pairs
@@ -43,18 +45,23 @@ def ownership_flows(publications: DataFrame, records: DataFrame, keys: DataFrame
     )
 
 
-def top_applicants(publications: DataFrame, keys: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` leading applicants of each sector; a jointly owned patent is divided among its owners.
+def patent_applicants(publications: DataFrame) -> DataFrame:
+    """Each distinct ``applicant`` on any of a patent's documents.
 
     Names are trimmed and upper-cased. Nothing bounds a patent's applicants, so they stay in rows.
     """
-    documents = patent_documents(publications, names="assignee_harmonized.name")
-    applicants = (
-        documents.select("pct_nbr", F.explode("names").alias("name"))
+    return (
+        patent_documents(publications, names="assignee_harmonized.name")
+        .select("pct_nbr", F.explode("names").alias("name"))
         .where(F.trim("name") != "")
         .select("pct_nbr", F.upper(F.trim("name")).alias("applicant"))
         .distinct()
     )
+
+
+def top_applicants(publications: DataFrame, keys: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` leading applicants of each sector; a jointly owned patent is divided among its owners."""
+    documents, applicants = patent_documents(publications), patent_applicants(publications)
     patents = filter_valid_year(keys).select("pct_nbr", "sector").join(applicants.groupBy("pct_nbr").count(), "pct_nbr")
     ranking = Window.partitionBy("sector").orderBy(largest_first("fractional_patents"), "applicant")
     return (
@@ -65,3 +72,21 @@ def top_applicants(publications: DataFrame, keys: DataFrame, n: int = 20) -> Dat
         .where(F.col("applicant_rank") <= n)
         .select("sector", "applicant", "applicant_rank", "fractional_patents", "n_patents")
     )
+
+
+def applicant_rivals(publications: DataFrame, n: int = 10) -> DataFrame:
+    """Every applicant's ``n`` closest rivals in technology (Jaffe, 1986).
+
+    A portfolio counts an applicant's dated patents in each subclass, jointly owned ones in full.
+    ``proximity`` is the cosine of two portfolios. Applicants that share no subclass are no rivals.
+    """
+    patents = filter_valid_year(patent_subclasses(publications)).select("pct_nbr", "subclasses")
+    hot_keys = find_hot_keys(patent_documents(publications), "pct_nbr")
+    portfolios = (
+        spread_join(patent_applicants(publications), patents, ["pct_nbr"], hot_keys=hot_keys)
+        .selectExpr("applicant AS item", "explode(subclasses) AS feature")
+        .groupBy("item", "feature")
+        .count()
+    )
+    rivals = nearest_neighbours(portfolios, n)
+    return rivals.toDF("applicant", "rival", "rival_rank", "proximity", "n_shared_subclasses")

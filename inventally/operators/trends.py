@@ -41,6 +41,40 @@ def growth_series(counts: DataFrame, first_year: int, last_year: int) -> DataFra
     )
 
 
+def share_decomposition(counts: DataFrame, field: str, period_years: int = 5) -> DataFrame:
+    """Each country's world share in two successive periods, and the share that the mix of fields alone would give.
+
+    ``share_expected`` keeps the country's earlier part of every ``field`` and takes the fields at their later
+    sizes. A new field is taken as it is. A period is reported if it and the one before both have counts.
+    """
+    start = f"filing_year - pmod(filing_year, {period_years})"
+    roles = f"stack(2, {start}, NULL, fractional_patents, {start} + {period_years}, fractional_patents, NULL)"
+    period, in_field = Window.partitionBy("period_start"), Window.partitionBy("period_start", field)
+    field_before, field_after = F.sum("before").over(in_field), F.sum("after").over(in_field)
+    carried_over = F.try_divide("before", field_before) * field_after
+
+    def share(name: str, total: str) -> Column:
+        return F.coalesce(F.try_divide(name, total), F.lit(0.0)).alias(f"share_{name}")
+
+    return (
+        counts.selectExpr(field, "inventor_country", f"{roles} AS (period_start, before, after)")
+        .groupBy("period_start", field, "inventor_country")
+        .agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+        .withColumn("expected", F.when(field_before.isNull(), F.col("after")).otherwise(carried_over))
+        .groupBy("period_start", "inventor_country")
+        .agg(*(F.sum(name).alias(name) for name in ("before", "expected", "after")))
+        .withColumns({f"world_{name}": F.sum(name).over(period) for name in ("before", "after")})
+        .where("world_before IS NOT NULL AND world_after IS NOT NULL")
+        .select(
+            "period_start",
+            "inventor_country",
+            share("before", "world_before"),
+            share("expected", "world_after"),
+            share("after", "world_after"),
+        )
+    )
+
+
 def yearly_top_countries(counts: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` leading countries of each sector and year, with their world share and last year's rank."""
     year = Window.partitionBy("sector", "filing_year")

@@ -81,6 +81,15 @@ def specialization_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.specialization_index(counts.withColumn("field", F.concat_ws("_", "sector", "ict_category")), ALL)
 
 
+def world_share_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's change of world share between five-year periods, split into technology mix and ground won.
+
+    The step from ``share_before`` to ``share_expected`` comes from the growth of the subclasses in which the
+    country was strong. The step on to ``share_after`` is what it won or lost within them.
+    """
+    return trends.share_decomposition(subclass_counts(spark, data_dir), "subclass")
+
+
 def growth_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free country panel of both sectors from 1985 to 2023, with growth and running totals.
 
@@ -165,6 +174,14 @@ def top_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     return collaboration.top_applicants(inputs.publications, inputs.keys(*SHIPPED_SECTORS))
 
 
+def applicant_rivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every applicant's ten closest rivals, by how alike their patents are spread over the IPC subclasses.
+
+    ``proximity`` runs from 0 to 1 and does not depend on size. The search is exact, and ties go by name.
+    """
+    return collaboration.applicant_rivals(Inputs(spark, data_dir).publications)
+
+
 def ownership_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sectors' patents by the country where they were invented and the country that owns them.
 
