@@ -31,20 +31,27 @@ _EXACT_TYPES = StringType | BinaryType | IntegralType | TimestampType
 
 
 def spread_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", hot_keys: Sequence[int] | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    hot_keys: Sequence[int] | None = None,
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``lookup`` of any size with few rows per key.
 
     The result equals that of the plain join. Hot keys are found by a pass over ``rows``, unless
-    ``hot_keys`` brings them from an earlier pass; they affect only the balance.
+    ``hot_keys`` brings them from an earlier pass; they affect only the balance. The columns
+    ``also_on`` must be equal too, but play no part in which keys are hot.
     """
     if how not in ("inner", "left", *_FILTERING_JOINS):
         raise ValueError(f"A {how} join would return the repeated lookup rows")
     if hot_keys is None:
         hot_keys = find_hot_keys(rows, *on)
     if not hot_keys:
-        return rows.join(lookup, list(on), how)
-    return salt_rows(rows, on, hot_keys).join(salt_lookup(lookup, rows, on, hot_keys), [*on, SALT], how).drop(SALT)
+        return rows.join(lookup, [*on, *also_on], how)
+    repeated = salt_lookup(lookup, rows, on, hot_keys)
+    return salt_rows(rows, on, hot_keys).join(repeated, [*on, *also_on, SALT], how).drop(SALT)
 
 
 def lookup_join(

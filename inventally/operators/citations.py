@@ -45,6 +45,17 @@ def _known_entries(publications: DataFrame, patents: DataFrame) -> DataFrame:
     return pairs
 
 
+def citation_counts(publications: DataFrame, patents: DataFrame, within_years: int = CITATION_YEARS) -> DataFrame:
+    """For each patent in any citation: ``n_cited`` that it makes, and ``n_timely_citing`` from the next few years."""
+    timely = f"citing_year - cited_year BETWEEN 0 AND {within_years}"
+    return (
+        citations(publications, patents.selectExpr("pct_nbr", "filing_year AS year"))
+        .selectExpr(f"stack(2, citing, true, false, cited, false, {timely}) AS (pct_nbr, made, received)")
+        .groupBy("pct_nbr")
+        .agg(F.count_if("made").alias("n_cited"), F.count_if("received").alias("n_timely_citing"))
+    )
+
+
 def citation_weighted_counts(
     publications: DataFrame, records: DataFrame, patents: DataFrame, keys: DataFrame, within_years: int = CITATION_YEARS
 ) -> DataFrame:

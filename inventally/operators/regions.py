@@ -16,8 +16,8 @@ from inventally.sources.scratch import materialize, measured
 UNKNOWN_REGION = "unknown"
 
 
-def regional_counts(registry: DataFrame, keys: DataFrame, regions: DataFrame) -> DataFrame:
-    """Counts by sector, country, larger region and year, with the region's share of its country.
+def located_records(registry: DataFrame, regions: DataFrame) -> DataFrame:
+    """The clean records with a positive share, with their ``up_reg_code`` and the ``regional_share`` that it gets.
 
     A border address has a row per region that repeats the inventor's whole share, so each row is
     weighted by its ``reg_share``, or by 1 if that is unusable.
@@ -25,11 +25,19 @@ def regional_counts(registry: DataFrame, keys: DataFrame, regions: DataFrame) ->
     records = filter_positive_shares(clean_registry(registry, ["reg_code", "reg_share"]))
     located = lookup_join(records, regions.select("reg_code", "up_reg_code"), ["reg_code"], "left")
     fraction = F.when(F.col("reg_share") > 0, F.col("reg_share")).otherwise(1.0)
-    stakes = (
+    return (
         located.withColumn("reg_share", evaluated_once(parse_share("reg_share")))
         .fillna({"up_reg_code": UNKNOWN_REGION})
+        .withColumn("regional_share", F.col("inv_share") * fraction)
+    )
+
+
+def regional_counts(registry: DataFrame, keys: DataFrame, regions: DataFrame) -> DataFrame:
+    """Counts by sector, country, larger region and year, with the region's share of its country."""
+    stakes = (
+        located_records(registry, regions)
         .groupBy("pct_nbr", "ctry_code", "up_reg_code")
-        .agg(F.sum(F.col("inv_share") * fraction).alias("inv_share"))
+        .agg(F.sum("regional_share").alias("inv_share"))
     )
     names = {"ctry_code": "inventor_country", "inv_share": "fractional_patents"}
     credited = stakes.join(filter_valid_year(keys), "pct_nbr").withColumnsRenamed(names)

@@ -117,24 +117,26 @@ def gap_filled_counts(publications: DataFrame, records: DataFrame, keys: DataFra
 
 
 def patent_offices(publications: DataFrame) -> DataFrame:
-    """The patents that went on to a national office, each with a flag for the three major ones."""
+    """The patents that went on to a national office, with those ``offices``. Two letters allow at most 676."""
     authority, numbered = F.col("country_code"), F.col("pct_number") != ""
     applications = (
         publications.where(numbered & (authority != INTERNATIONAL) & is_country_code(authority))
         .groupBy("pct_number")
-        .agg(*(F.bool_or(authority == office).alias(office) for office in TRIADIC_OFFICES))
+        .agg(F.collect_set(authority).alias("offices"))
     )
     documents = patent_documents(publications).where(numbered).select("pct_nbr", "pct_number")
     return (
         spread_join(documents, applications, ["pct_number"])
+        .select("pct_nbr", F.explode("offices").alias("office"))
         .groupBy("pct_nbr")
-        .agg(*(F.bool_or(office).alias(office) for office in TRIADIC_OFFICES))
+        .agg(F.collect_set("office").alias("offices"))
     )
 
 
 def multi_office_counts(publications: DataFrame, records: DataFrame, keys: DataFrame) -> DataFrame:
     """Counts of all patents, of those carried on to any national office, and of those at all three major ones."""
-    reach = patent_offices(publications).select("pct_nbr", F.least(*TRIADIC_OFFICES).alias("triadic"))
+    triadic = F.size(F.array_except(F.lit(list(TRIADIC_OFFICES)), "offices")) == 0
+    reach = patent_offices(publications).select("pct_nbr", triadic.alias("triadic"))
     return fractional_counts(
         credited_stakes(records, keys.join(reach, "pct_nbr", "left")),
         by=["sector"],

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inventally.operators import citations, networks
+from inventally.operators import citations, localization, networks
 from inventally.operators.sectors import ALL, BIOTECH, SHIPPED_SECTORS
+from inventally.plans.quality_table import write_quality_table
 from inventally.queries.inputs import Inputs
-from inventally.sources.scratch import materialize
+from inventally.sources.scratch import materialize, scratch_folder
 
 
 def citation_weighted_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +33,24 @@ def citation_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return citations.citation_flows(inputs.publications, inputs.records(), inputs.keys(ALL))
 
 
+def citation_localization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether knowledge stays local: how much citing and cited inventors share a country or region, by years between.
+
+    ``control_overlap`` is the same figure for the other patents of the citing one's year and first subclass. What
+    ``observed_overlap`` has beyond it is not explained by where that technology is at home.
+    """
+    inputs = Inputs(spark, data_dir)
+    return localization.citation_localization(inputs.publications, inputs.registry, inputs.inventor_regions)
+
+
+def patent_quality_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every patent's scope, reach and citations, scored against its sector and year and saved as a table.
+
+    ``quality_index`` runs from 0 towards 1, and ``breakthrough`` marks the most cited hundredth.
+    """
+    return write_quality_table(Inputs(spark, data_dir).publications, scratch_folder(spark, "research"))
+
+
 def citation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patent's influence, where citations from influential patents weigh more.
 
