@@ -7,19 +7,23 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from inventally.operators.history import publications_as_of
+from inventally.operators.sectors import TECHNOLOGY_SECTORS
 from inventally.plans.diagnose import run_diagnostics
 from inventally.plans.loading import load_publications, load_registry, summarize_load, summarize_validation
+from inventally.plans.quality_table import write_quality_table
 from inventally.plans.refresh import CountsRefresh
 from inventally.plans.registry_input import RegistryInput, RegistrySource
 from inventally.plans.report import ReportSettings, run_report
 from inventally.plans.rule_run import RuleRun
-from inventally.plans.saved_run import SavedRun, UnfinishedStageError
+from inventally.plans.saved_run import COUNTS, SavedRun, UnfinishedStageError
 from inventally.plans.sector_run import run_configuration, run_sector
-from inventally.plans.sector_sql import SHIPPED_SQL
+from inventally.plans.sector_sql import sector_sql
 from inventally.plans.settings import (
     BUILT_IN_SETTINGS,
     FOLDERS,
@@ -30,13 +34,13 @@ from inventally.plans.settings import (
     load_config,
     resolve_sectors,
 )
-from inventally.plans.stores import PublicationStore, RegistryStore
+from inventally.plans.stores import HistoryStore, PublicationStore, RegistryStore
 from inventally.queries.catalog import find_query, query_summaries
 from inventally.schemas import SchemaError
 from inventally.session import build_session
 from inventally.sources.scratch import Workspace
 from inventally.sources.storage import join_path
-from inventally.sources.tables import scan_publications, scan_table
+from inventally.sources.tables import STORE_PREFIX, scan_publications, scan_table
 from inventally.sources.versions import VersionedTables
 from inventally.streaming.publications import (
     IctExtractStream,
@@ -46,7 +50,8 @@ from inventally.streaming.publications import (
 )
 from inventally.streaming.registry import RegistryIngestStream, watch_text_files
 
-_REPORT_FOLDER = "data/reports"
+_COUNTS_FOLDER = join_path(BUILT_IN_SETTINGS["out_dir"], COUNTS)
+_REPORT_FOLDER = "reports"
 _FEED_JOBS = {
     "ict-extract": IctExtractStream,
     "group-totals": LiveGroupTotalsStream,
@@ -69,7 +74,7 @@ _OPTIONS = {
     "sector": {"help": "one of the configuration's sectors"},
     "--name": {"help": "run only this sector"},
     "--rules": {"required": True, "help": "the table of sector rules"},
-    "--counts": {"required": True, "help": "a CSV file or folder of fractional counts"},
+    "--counts": {"default": _COUNTS_FOLDER, "help": f"a CSV file or folder of counts; by default {_COUNTS_FOLDER}"},
     "--config": {"help": "a file whose report section holds the settings"},
     "--start-year": {"type": int, "help": "the first year of the series; by default 1980"},
     "--end-year": {"type": int, "help": "their last year; by default, or with 0, open"},
@@ -77,6 +82,7 @@ _OPTIONS = {
     "--changes": {"required": True, "help": "a table of new, corrected and withdrawn publications"},
     "--lines": {"required": True, "help": "a table of delivered lines: file_name, line_no and line_text"},
     "--store": {"required": True, "help": "the folder in which the tables are kept between calls"},
+    "--moment": {"required": True, "type": datetime.fromisoformat, "help": "such as 2025-06-30T12:00; UTC by default"},
     "job": {"choices": list(_FEED_JOBS), "help": "the table to keep up to date"},
     "--landing": {"required": True, "help": "the folder in which files arrive"},
     "--interval": {"help": "keep running, with a batch every so often, such as '10 minutes'"},
@@ -86,11 +92,14 @@ _OPTIONS = {
 }
 
 
+def _run_folders(options: Namespace) -> dict[str, str]:
+    return {name: getattr(options, name) or BUILT_IN_SETTINGS[name] for name in FOLDERS}
+
+
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Count one sector's patents by inventor country and filing year."""
     given = {field.name: getattr(options, field.name) for field in fields(RunSettings)}
-    folders = {name: given[name] or join_path(BUILT_IN_SETTINGS[name], options.sector) for name in FOLDERS}
-    print(run_sector(spark, RunSettings(**given | folders), resume=options.resume).manifest_path)
+    print(run_sector(spark, RunSettings(**given | _run_folders(options)), resume=options.resume).manifest_path)
 
 
 def _run_config(spark: SparkSession, options: Namespace) -> None:
@@ -120,7 +129,7 @@ def _report(spark: SparkSession, options: Namespace) -> None:
 
 def _diagnose(spark: SparkSession, options: Namespace) -> None:
     """Check how well a finished run matched the registry, and write the findings beside its counts."""
-    tables = run_diagnostics(SavedRun(spark, options.out_dir, options.cache_dir))
+    tables = run_diagnostics(SavedRun(spark, **_run_folders(options)))
     tables["recent_match_coverage"].show()
 
 
@@ -142,6 +151,22 @@ def _merge_publications(spark: SparkSession, options: Namespace) -> None:
     store.merge(scan_table(spark, options.changes))
 
 
+def _merge_history(spark: SparkSession, options: Namespace) -> None:
+    """Add changes to the stored history of the publications, which starts out from the given ones."""
+    store = HistoryStore(scan_publications(spark, options.publications), options.store)
+    store.merge(scan_table(spark, options.changes))
+
+
+def _as_of(spark: SparkSession, options: Namespace) -> None:
+    """Write the publications of a stored history as they stood at a moment to a new folder, as input for runs."""
+    publications_as_of(scan_table(spark, STORE_PREFIX + options.store), options.moment).write.parquet(options.out_dir)
+
+
+def _score_patents(spark: SparkSession, options: Namespace) -> None:
+    """Write the table that scores each patent against its sector and year."""
+    write_quality_table(scan_publications(spark, options.publications), options.out_dir)
+
+
 def _merge_registry(spark: SparkSession, options: Namespace) -> None:
     """Merge deliveries into the stored registry, which starts out as the given one."""
     RegistryStore(scan_table(spark, options.registry), options.store).merge(scan_table(spark, options.lines))
@@ -181,10 +206,13 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "run-config": (_run_config, "config --name --resume"),
     "run-rules": (_run_rules, f"--rules --publications {_REGISTRY} --out-dir"),
     "report": (_report, "--counts --out-dir? --config --start-year --end-year --recent-start"),
-    "diagnose": (_diagnose, "--out-dir --cache-dir"),
+    "diagnose": (_diagnose, "--out-dir? --cache-dir?"),
     "refresh": (_refresh, "config sector --changes"),
     "load": (_load, "--publications --registry --out-dir"),
     "merge-publications": (_merge_publications, "--publications --changes --store"),
+    "merge-history": (_merge_history, "--publications --changes --store"),
+    "as-of": (_as_of, "--store --moment --out-dir"),
+    "score-patents": (_score_patents, "--publications --out-dir"),
     "merge-registry": (_merge_registry, "--registry --lines --store"),
     "ingest": (_ingest, "--landing --store --interval"),
     "follow": (_follow, "job --landing --store --interval"),
@@ -200,7 +228,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         print("\n".join(f"{name:<32}{summary}" for name, summary in query_summaries().items()))
         return 0
     if options.command == "sector-sql":
-        print(SHIPPED_SQL[options.sector]())
+        print(sector_sql(options.sector), end="")
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("inventally").setLevel(logging.INFO)
@@ -221,7 +249,7 @@ def _parser() -> ArgumentParser:
         for option in options.split():
             flag = option.removesuffix("?")
             command.add_argument(flag, **_OPTIONS[flag] | ({} if flag == option else {"required": False}))
-    sector_sql = commands.add_parser("sector-sql", help="Print a shipped sector as SQL, to edit and run as your own.")
-    sector_sql.add_argument("sector", choices=list(SHIPPED_SQL))
+    printing = commands.add_parser("sector-sql", help="Print a shipped sector's SQL file, to edit and run as your own.")
+    printing.add_argument("sector", choices=TECHNOLOGY_SECTORS)
     commands.add_parser("queries", help="List the ready-made analyses.")
     return parser

@@ -3,9 +3,11 @@
 import json
 import shlex
 import shutil
+from unittest.mock import Mock
 
 import pytest
 
+from inventally import cli
 from inventally.cli import main
 from inventally.operators.sectors import SHIPPED_EXTRACTS
 from inventally.sources.sql_files import sql_source
@@ -51,7 +53,41 @@ def test_a_shipped_sector_can_be_copied_as_sql(spark, tables, tmp_path, capsys,
     (tmp_path / "copy.sql").write_text(capsys.readouterr().out)
     publications = PatentTables(spark, tables).publications
     copy = sql_source(publications, str(tmp_path / "copy.sql"))
-    assert_same_rows(copy, SHIPPED_EXTRACTS[sector](publications).select(*copy.columns))
+    extract = SHIPPED_EXTRACTS[sector](publications)
+    assert copy.dtypes == extract.dtypes
+    assert_same_rows(copy, extract)
+
+
+def test_a_run_and_a_report_have_default_folders(command, monkeypatch, tmp_path):
+    run, report = Mock(), Mock()
+    monkeypatch.setattr(cli, "run_sector", run)
+    monkeypatch.setattr(cli, "run_report", report)
+    monkeypatch.setenv("HOME", str(tmp_path))
+    assert command("run --sector ict --publications p.parquet --registry ~/registry.txt") == 0
+    settings = run.call_args.args[1]
+    assert (settings.out_dir, settings.cache_dir) == ("data/output", "data/processed")
+    assert settings.registry == f"{tmp_path}/registry.txt"
+    assert command("report") == 0
+    assert report.call_args.args[1:3] == ("data/output/counts", "reports")
+
+
+def test_a_sector_can_be_run_as_of_a_moment(command, tmp_path):
+    changes = "--publications {tables}/publications.parquet --changes {tables}/publication_changes.parquet"
+    assert command(f"merge-history {changes} --store {{out}}/history") == 0
+    years = {}
+    for name, moment in (("before", "2024-12-31T23:59"), ("after", "2025-01-01")):
+        assert command(f"as-of --store {{out}}/history --moment {moment} --out-dir {{out}}/{name}") == 0
+        inputs = f"--publications {{out}}/{name} --registry {{tables}}/registry.parquet"
+        assert command(f"run --sector biotech {inputs} --out-dir {{out}}/run --cache-dir {{out}}/cache") == 0
+        years[name] = {line[1] for line in csv_lines(tmp_path / "run/counts")[1:]}
+    assert years == {"before": {"1998", "2000"}, "after": {"1998"}}
+
+
+def test_scoring_again_replaces_the_table(spark, command, tmp_path):
+    for _ in range(2):
+        assert command("score-patents --publications {tables}/publications.parquet --out-dir {out}/research") == 0
+    scored = spark.read.parquet(f"{tmp_path}/research/patent_quality")
+    assert scored.count() == scored.select("sector", "pct_nbr").distinct().count() > 0
 
 
 def test_run_rules(command, tmp_path):
