@@ -13,7 +13,7 @@ from inventally.operators.counting import country_stakes, credited_stakes, filte
 from inventally.operators.keys import patent_documents
 from inventally.operators.pairs import explode_pairs
 from inventally.operators.registry import with_one_britain
-from inventally.operators.weighting import UNKNOWN_COUNTRY, listed_countries, split_credit
+from inventally.operators.weighting import listed_countries, split_among_listed
 
 
 def coinvention_pairs(records: DataFrame, keys: DataFrame) -> DataFrame:
@@ -38,8 +38,7 @@ def coinvention_pairs(records: DataFrame, keys: DataFrame) -> DataFrame:
 def ownership_flows(publications: DataFrame, records: DataFrame, keys: DataFrame) -> DataFrame:
     """Fractional patents by the inventors' country and the applicants', divided equally among the latter."""
     owners = listed_countries(publications, "assignee_harmonized")
-    stakes = credited_stakes(with_one_britain(records), keys.join(owners, "pct_nbr", "left"))
-    divided = split_credit(stakes, F.col("countries"), "owner_country", otherwise=UNKNOWN_COUNTRY)
+    divided = split_among_listed(credited_stakes(with_one_britain(records), keys), owners, "owner_country")
     return fractional_counts(divided, by=["sector", "owner_country"]).select(
         "sector", "filing_year", "inventor_country", "owner_country", "fractional_patents"
     )

@@ -61,11 +61,11 @@ def inventor_networks(registry: DataFrame) -> DataFrame:
     An inventor is an exact pair of name and address. A network is named after its smallest ``pct_nbr``.
     """
     rows = filter_registry_nulls(registry).select("pct_nbr", "ctry_code", inventor_digest().alias("inventor"))
-    records, hot_keys = materialize_keyed(rows, "inventor-records", "inventor")
+    records, hot_keys = materialize_keyed(rows, "inventor-records", "inventor", "pct_nbr")
     mentions = records.where("inventor IS NOT NULL")
     # All patents of an inventor are in one network, so each inventor is counted at the first of them.
     debuts = mentions.groupBy("inventor").agg(F.min("pct_nbr").alias("pct_nbr")).groupBy("pct_nbr").count()
-    patents = records.groupBy("pct_nbr").agg(F.collect_set("ctry_code").alias("countries"))
+    patents = records.select("pct_nbr").distinct()
     patents, components = concurrently(
         registry.sparkSession,
         partial(materialize, patents.join(debuts, "pct_nbr", "left").fillna(0), "patents"),
@@ -73,17 +73,13 @@ def inventor_networks(registry: DataFrame) -> DataFrame:
     )
 
     members, giants = _with_component(patents, components)
-    is_first = F.col("position") == 0
-    networks = (
-        members.select("component", "pct_nbr", "count", F.posexplode("countries").alias("position", "country"))
-        .groupBy("component")
-        .agg(
-            F.min("pct_nbr").alias("network_key"),
-            F.count_if(is_first).alias("n_patents"),
-            F.sum(F.when(is_first, F.col("count"))).alias("n_inventors"),
-            F.count_distinct("country").alias("n_countries"),
-        )
+    sizes = members.groupBy("component").agg(
+        F.min("pct_nbr").alias("network_key"), F.count("*").alias("n_patents"), F.sum("count").alias("n_inventors")
     )
+    countries = records.select("pct_nbr", "ctry_code").distinct()
+    located = spread_join(countries, members, ["pct_nbr"], hot_keys=hot_keys["pct_nbr"])
+    spans = located.groupBy("component").agg(F.count_distinct("ctry_code").alias("n_countries"))
+    networks = sizes.join(spans, "component")
     described = spread_join(members.select("pct_nbr", "component"), networks, ["component"], hot_keys=giants)
     return described.drop("component")
 

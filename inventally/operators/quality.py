@@ -17,15 +17,15 @@ from inventally.functions.countries import unify_britain
 from inventally.functions.general import RANKING_DECIMALS, sum_where
 from inventally.functions.text import non_empty
 from inventally.functions.values import filing_year, is_missing, is_positive
-from inventally.joins import materialize_keyed, spread_join
+from inventally.joins import lookup_join, materialize_keyed, materialize_sized, spread_join
 from inventally.operators.counting import credited_stakes
 from inventally.operators.keys import (
     deciding_document,
-    describe_keys,
     filter_valid_keys,
     patent_documents,
     with_patent_number,
 )
+from inventally.operators.linkage import semi_join_registry
 from inventally.operators.registry import clean_registry, filter_registry_nulls
 from inventally.operators.sectors import (
     BIOTECH,
@@ -206,14 +206,18 @@ def country_source_agreement(extract: DataFrame, records: DataFrame) -> DataFram
 
     ``extract`` has a row per publication and ``inventor_country``. UK is read as GB on both sides.
     """
-    named = F.collect_set(unify_britain(non_empty("inventor_country")))
-    published = describe_keys(with_patent_number(extract), published=named)
-    registered = records.groupBy("pct_nbr").agg(F.collect_set(unify_britain("ctry_code")).alias("registered"))
-    on_publication = F.array_contains("published", F.col("country"))
-    in_registry = F.array_contains("registered", F.col("country"))
+    documents = with_patent_number(extract)
+    linked = semi_join_registry(records, filter_valid_keys(documents).select("pct_nbr").distinct())
+    registered = linked.select("pct_nbr", unify_britain("ctry_code").alias("country")).distinct()
+    registered, n_bytes = materialize_sized(registered, "registered-countries", "pct_nbr")
+    named = documents.select("pct_nbr", unify_britain(non_empty("inventor_country")).alias("country")).dropna()
+    published = lookup_join(named, registered.select("pct_nbr"), ["pct_nbr"], "left_semi", n_bytes)
+    on_publication, in_registry = F.col("on_publication"), F.col("in_registry")
     return (
-        published.join(registered, "pct_nbr")
-        .withColumn("country", F.explode(F.array_union("published", "registered")))
+        published.withColumn("published", F.lit(True))
+        .unionByName(registered.withColumn("published", F.lit(False)))
+        .groupBy("pct_nbr", "country")
+        .agg(F.expr("bool_or(published) AS on_publication"), F.expr("bool_or(NOT published) AS in_registry"))
         .groupBy("country")
         .agg(
             F.count_if(on_publication & in_registry).alias("n_both"),

@@ -17,10 +17,11 @@ from inventally.functions.countries import is_country_code, unify_britain
 from inventally.functions.general import sum_where
 from inventally.joins import spread_join
 from inventally.operators.classification import patent_subclasses
-from inventally.operators.counting import country_stakes, credited_stakes, fractional_counts
+from inventally.operators.counting import credited_stakes, fractional_counts
 from inventally.operators.keys import describe_keys, patent_documents, with_patent_number
 from inventally.operators.registry import with_one_britain
 from inventally.operators.sectors import IPC_CODES, biotech_extract, filter_authority, filter_classified
+from inventally.sources.scratch import materialize
 
 TRIADIC_OFFICES = ("US", "EP", "JP")
 UNKNOWN_COUNTRY = "unknown"
@@ -86,33 +87,35 @@ def intensity_counts(publications: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def listed_countries(publications: DataFrame, parties: str) -> DataFrame:
-    """The distinct ``countries`` in one of the lists of names on a patent's documents, with UK read as GB."""
+    """Each of the ``n_countries`` in one of the lists of names on a patent's documents, with UK read as GB."""
     return (
         patent_documents(publications, listed=f"{parties}.country_code")
         .select("pct_nbr", F.explode("listed").alias("country"))
         .where("country != ''")
-        .groupBy("pct_nbr")
-        .agg(F.collect_set(unify_britain("country")).alias("countries"))
+        .select("pct_nbr", unify_britain("country").alias("country"))
+        .distinct()
+        .withColumn("n_countries", F.count("*").over(Window.partitionBy("pct_nbr")))
     )
 
 
+def split_among_listed(stakes: DataFrame, listed: DataFrame, name: str) -> DataFrame:
+    """Divide each stake equally among its patent's ``listed_countries``, as ``name``; ``unknown`` if there are none."""
+    shared = stakes.join(listed, "pct_nbr", "left").fillna({"country": UNKNOWN_COUNTRY, "n_countries": 1})
+    divided = shared.withColumn("inv_share", F.col("inv_share") / F.col("n_countries"))
+    return divided.withColumnRenamed("country", name).drop("n_countries")
+
+
 def gap_filled_counts(publications: DataFrame, records: DataFrame, keys: DataFrame) -> DataFrame:
     """Counts that also credit the patents for which the registry, which lags, has no usable record.
 
     Such a patent is divided equally among the inventor countries on its publications, or goes to
     ``unknown``. ``filled_patents`` is that part of a count. UK is read as GB, so that both sources agree.
     """
-    stakes = country_stakes(with_one_britain(records))
-    registered = stakes.groupBy("pct_nbr").agg(F.collect_list(F.struct("ctry_code", "inv_share")).alias("stakes"))
-    listed = F.coalesce("countries", F.lit([UNKNOWN_COUNTRY]))
-    assumed = F.transform(
-        listed, lambda country: F.struct(country.alias("ctry_code"), (1 / F.size(listed)).alias("inv_share"))
-    )
-    credited = (
-        keys.join(registered, "pct_nbr", "left")
-        .join(listed_countries(publications, "inventor_harmonized"), "pct_nbr", "left")
-        .select("sector", "filing_year", F.isnull("stakes").alias("filled"), F.inline(F.coalesce("stakes", assumed)))
-    )
+    keys = materialize(keys.select("pct_nbr", "sector", "filing_year"), "keys")
+    registered = materialize(credited_stakes(with_one_britain(records), keys).drop("n_rows"), "stakes")
+    lacking = keys.join(registered.select("pct_nbr"), "pct_nbr", "left_anti").withColumn("inv_share", F.lit(1.0))
+    assumed = split_among_listed(lacking, listed_countries(publications, "inventor_harmonized"), "ctry_code")
+    credited = registered.withColumn("filled", F.lit(False)).unionByName(assumed.withColumn("filled", F.lit(True)))
     return fractional_counts(credited, by=["sector"], filled_patents=sum_where(F.col("filled"), "inv_share"))
 
 
