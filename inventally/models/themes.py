@@ -6,8 +6,8 @@ again, until no two belong together. A term of several words is a theme, and so
 subclass apart from the rest of the sector. So any word can start a theme, and their number follows the data. The
 model is a table of words and their terms, which never leaves Spark.
 
-A title's terms are not all paired. Those of one theme are about equally frequent, so each is compared with its
-neighbour in order of frequency, and the work grows only with the length of the titles.
+Two terms are tested on all the titles that they share, unless their frequencies alone rule out the correlation.
+The work grows with the number of patents, and with the square of the number of terms in one patent's titles.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from inventally.operators.counting import count_patents, filter_valid_year
 from inventally.operators.keys import patent_documents
 from inventally.operators.ranking import number_rows
 from inventally.operators.sectors import IPC_CODES
+from inventally.session import shuffle_partitions
 from inventally.sources.scratch import Workspace, materialize
 
 NO_THEME = -1
@@ -31,6 +32,8 @@ MIN_CORRELATION = 0.15
 
 _PATENT = ("sector", "pct_nbr")
 _LABEL_WORDS = 5
+# A longer title is divided into blocks of this many terms. That bounds the size of a row and changes no count.
+_BLOCK_TERMS = 128
 
 
 def patent_themes(publications: DataFrame, keys: DataFrame, min_correlation: float = MIN_CORRELATION) -> DataFrame:
@@ -72,19 +75,12 @@ def _merge_terms(mentions: DataFrame, min_correlation: float) -> DataFrame | Non
     with Workspace(mentions.sparkSession, "terms") as workspace:
         present = mentions.select("field", "pct_nbr", "term", "n_titles").distinct()
         frequencies = workspace.save(present.groupBy("field", "term").agg(F.count("*").alias("n")).where("n > 1"))
-        by_frequency = Window.partitionBy("field", "pct_nbr").orderBy(F.desc("n"), "term")
-        neighbours = (
-            lookup_join(present, frequencies, ["field", "term"])
-            .withColumn("other", F.lag(F.struct("term", "n")).over(by_frequency))
-            .where("other IS NOT NULL")
-            .groupBy("field", "n_titles", "term", "n", "other")
-            .agg(F.count("*").alias("together"))
-        )
+        pairs = _joint_counts(lookup_join(present, frequencies, ["field", "term"]), min_correlation, workspace)
         n_terms = frequencies.groupBy("field").agg(F.count("*").alias("n_terms"))
         correlation, evidence = _association(*map(F.col, ("together", "n", "other.n", "n_titles")))
         # Chance gives about one of all pairs of terms as much evidence as this.
         by_chance = 2 * F.log("n_terms")
-        correlated = lookup_join(neighbours.where(correlation >= min_correlation), n_terms, ["field"])
+        correlated = lookup_join(pairs.where(correlation >= min_correlation), n_terms, ["field"])
         links = correlated.where(evidence > by_chance).selectExpr("term AS source", "other.term AS target")
         links, measures = workspace.save_measured(links, n_links=F.count("*"))
         if not measures["n_links"]:
@@ -93,6 +89,36 @@ def _merge_terms(mentions: DataFrame, min_correlation: float) -> DataFrame | Non
         return materialize(relabelled.withColumn("term", F.coalesce("merged", "term")).drop("merged"), "mentions")
 
 
+def _joint_counts(present: DataFrame, min_correlation: float, workspace: Workspace) -> DataFrame:
+    """In how many titles a ``term`` is ``together`` with each commoner ``other`` that it could be correlated with.
+
+    This is the product of the sparse title-by-term table with itself. Tasks sum the pairs as they form them, so
+    only blocks and sums are shuffled. The pairs between the blocks of a long title are spread over all tasks.
+    """
+    title, term = ["field", "n_titles", "pct_nbr"], F.struct("n", "term")
+    place = F.row_number().over(Window.partitionBy(*title).orderBy("n", "term")) - 1
+    placed = present.withColumn("block", F.floor(place / _BLOCK_TERMS))
+    blocks = workspace.save(placed.groupBy(*title, "block").agg(F.collect_list(term).alias("terms")))
+    later = blocks.where("block > 0").withColumnsRenamed({"block": "other_block", "terms": "others"})
+    between = (
+        blocks.join(later, title)
+        .where("block < other_block")
+        .repartition(shuffle_partitions(present.sparkSession), *title, "block", "other_block")
+        .drop("other_block")
+    )
+    # Two terms are most correlated if the commoner is in every title of the rarer.
+    at_most, _ = _association(*map(F.col, ("n", "n", "other.n", "n_titles")))
+    return (
+        blocks.withColumn("others", F.col("terms"))
+        .unionByName(between)
+        .select("field", "n_titles", "others", F.inline("terms"))
+        .withColumn("other", F.explode("others"))
+        .where((term < F.col("other")) & (at_most >= min_correlation))
+        .groupBy("field", "n_titles", "term", "n", "other")
+        .agg(F.count("*").alias("together"))
+    )
+
+
 def _association(both: Column, first: Column, second: Column, total: Column) -> tuple[Column, Column]:
     """The correlation of two terms over the titles, and the log-likelihood ratio against their independence."""
     both, first, second, total = (count.cast("double") for count in (both, first, second, total))

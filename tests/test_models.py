@@ -12,10 +12,11 @@ import pytest
 
 from inventally.models.countries import impute_countries
 from inventally.models.inventors import disambiguate_inventors, inventor_cohorts
-from inventally.models.themes import NO_THEME, patent_themes
+from inventally.models.themes import MIN_CORRELATION, NO_THEME, _joint_counts, patent_themes
 from inventally.models.titles import predict_groups
 from inventally.operators.keys import sector_keys
 from inventally.queries import learning
+from inventally.sources.scratch import Workspace
 from tests.brute_force import grouped
 from tests.building import frame, publication, record, table
 from tests.comparing import assert_same_rows, sql_rows
@@ -239,6 +240,32 @@ def test_rare_themes_are_found_below_many_commoner_words_and_among_very_many_oth
         assert set(label.split()) <= set(subject) and n_titles >= 38
 
 
+def test_theme_words_merge_although_an_unrelated_word_lies_between_them_in_frequency(spark):
+    subjects = ["engine piston"] * 40 + ["engine"] * 80 + [""] * 280
+    rows = themes_of(spark, [f"{subject} filler{n % 5}" for n, subject in enumerate(subjects)])
+
+    assert {row.theme_words for row in rows[:120]} == {"engine piston"}
+    assert rows[0].theme not in {row.theme for row in rows[120:]}
+
+
+def test_joint_counts_are_exact_for_titles_of_any_length_and_lack_only_hopeless_pairs(spark):
+    random = Random(7)
+    titles = [random.sample(range(1, 400), length) for length in [300, 257, 128, 127, 1, *[6] * 55]]
+    for title in titles[:50]:
+        title.append(0)
+    n = Counter(term for title in titles for term in title)
+    odds = {term: count / (len(titles) - count) for term, count in n.items()}
+    shared = Counter(pair for title in titles for pair in combinations(sorted(title, key=lambda t: (n[t], t)), 2))
+    expected = [(a, b, count) for (a, b), count in shared.items() if odds[a] >= MIN_CORRELATION**2 * odds[b]]
+    assert 0 < len(expected) < len(shared)
+
+    rows = [(1, len(titles), f"P{number}", term, n[term]) for number, title in enumerate(titles) for term in title]
+    present = frame(spark, "field long, n_titles long, pct_nbr string, term long, n long", rows)
+    with Workspace(spark, "pairs") as workspace:
+        pairs = _joint_counts(present, MIN_CORRELATION, workspace).select("term", "other.term", "together")
+        assert sorted(pairs.collect()) == sorted(expected)
+
+
 def test_themes_are_finer_than_subclasses(spark, data_dir):
     publications = spark.read.parquet(str(data_dir / "sf0.1" / "publications.parquet"))
     rows = patent_themes(publications, sector_keys(publications, ["biotech"])).where(f"theme != {NO_THEME}").collect()
