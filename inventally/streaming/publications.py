@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 
 from inventally.definitions import ICT_TAXONOMY, INTERNATIONAL
 from inventally.functions.codes import primary_category
+from inventally.joins import lookup_join, size_in_bytes
 from inventally.operators.keys import filter_valid_keys, patent_documents, with_patent_number
 from inventally.operators.merging import is_deletion, latest_changes
 from inventally.operators.sectors import IPC_CODES, filter_authority, filter_classified, with_category
 from inventally.schemas import PUBLICATION_CHANGES
-from inventally.sources.keyed import KeyedTable, on_shelves_of, shelved
-from inventally.sources.scratch import Workspace, materialize
+from inventally.sources.files import stage_parquet
+from inventally.sources.keyed import on_shelves_of, shelved
+from inventally.sources.scratch import Workspace, scratch_folder
 from inventally.sources.versions import Draft
 from inventally.streaming.job import StreamJob
 
 LATE_AFTER_HOURS = 168
 MICROS_PER_HOUR = 3_600_000_000
 
+_KNOWN_KEY_PARTS = 64
+
 
 def watch_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The changes in the Parquet files that land in a folder, as a feed for the jobs here."""
@@ -44,14 +48,18 @@ class IctExtractStream(StreamJob):
 
 
 class NewKeysStream(StreamJob):
-    """Keeps a row for each patent in the feed that ``known_keys`` lack, from its earliest change."""
+    """Keeps a row for each patent in the feed that ``known_keys`` lack, from its earliest change.
+
+    Spark's state store holds each patent's entry, and a batch appends those that it changes to a plain table.
+    """
 
     output_mode = "update"
-    _keys = KeyedTable("keys", "pct_nbr")
+    _updates = "keys_amendments"
 
     def __init__(self, spark: SparkSession, root: str, known_keys: DataFrame):
         super().__init__(spark, root)
-        self._known = materialize(shelved(known_keys.select("pct_nbr"), "pct_nbr"), "known-keys")
+        known = _with_part(known_keys.select("pct_nbr")).hint("rebalance", "part")
+        self._known = stage_parquet(known, scratch_folder(spark, "known-keys"), ["part"])
 
     def transform(self, changes: DataFrame) -> DataFrame:
         change = F.struct("changed_at", "change_id", "publication_number", "filing_date")
@@ -67,12 +75,20 @@ class NewKeysStream(StreamJob):
     def write(self, batch: DataFrame, draft: Draft) -> None:
         # Known patents are taken out here, after the aggregation, where each has only one row.
         with Workspace(self.spark, "new-keys") as workspace:
-            updated = workspace.save(batch)
-            known = self._known.where(on_shelves_of(updated, "pct_nbr")).join(updated, "pct_nbr", "left_semi")
-            self._keys.amend(draft, updated.join(known, "pct_nbr", "left_anti"))
+            updated, size = workspace.save_measured(batch, n_bytes=size_in_bytes(batch))
+            known = self._known_among(updated, size["n_bytes"])
+            draft.append(self._updates, updated.join(known, "pct_nbr", "left_anti"))
 
     def result(self) -> DataFrame:
-        return self._keys.amendments(self.tables.current())
+        # Every update of a patent raises its count, so the greatest count marks the latest.
+        entry = F.struct("pct_nbr", "change_id", "publication_number", "filing_date", "n_changes")
+        latest = F.max_by(entry, "n_changes").alias("latest")
+        return self.tables.read(self._updates).groupBy("pct_nbr").agg(latest).select("latest.*")
+
+    def _known_among(self, updated: DataFrame, n_bytes: int) -> DataFrame:
+        # All rows pass this filter, but Spark prunes partitions by a join only if its other side has one.
+        wanted = _with_part(updated.where("n_changes > 0").select("pct_nbr"))
+        return lookup_join(self._known, wanted, ["part", "pct_nbr"], "left_semi", n_bytes)
 
 
 class WeeklyChangesStream(StreamJob):
@@ -150,6 +166,10 @@ class LiveGroupTotalsStream(StreamJob):
         )
 
 
+def _with_part(keys: DataFrame) -> DataFrame:
+    return keys.withColumn("part", F.pmod(F.xxhash64("pct_nbr"), F.lit(_KNOWN_KEY_PARTS)))
+
+
 def _monday_in_utc(moment: Column) -> Column:
     """Counted from the epoch, a Thursday, so that the session's time zone plays no part."""
     micros, per_day = F.unix_micros(moment), 24 * MICROS_PER_HOUR

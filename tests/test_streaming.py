@@ -6,6 +6,7 @@ The feeds, corrupted lines included, are made up for the tests.
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from inventally.streaming.publications import (
 from inventally.streaming.registry import FractionalCountsStream, RegistryIngestStream, watch_text_files
 from inventally.streaming.replay import replay, split_in_order
 from tests.building import change, delivery, frame, record, table
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_scanned
 from tests.settings import session_settings
 
 HEADER = "pct_nbr|ctry_code|inv_share"
@@ -69,6 +70,22 @@ def test_an_earlier_change_that_comes_late_replaces_a_new_key(spark, tmp_path):
     assert keys.collect() == [("WO2025000001", 2, "WO-2025000001-A3", 20240101, 2)]
 
 
+def test_new_keys_are_stored_as_plain_rows(spark, tmp_path):
+    job = NewKeysStream(spark, str(tmp_path), frame(spark, "pct_nbr string", []))
+    keys = feed(job, tmp_path, [change(1, 0, FIRST)], [change(1, 0, FIRST)])
+    assert keys.select("pct_nbr", "n_changes").collect() == [("WO2025000001", 1)]
+    assert {tuple(pq.read_schema(file).names) for file in tmp_path.glob("keys*/*/*.parquet")} == {tuple(keys.columns)}
+
+
+def test_a_small_batch_reads_few_of_the_known_keys(spark, tmp_path):
+    job = NewKeysStream(spark, str(tmp_path), spark.range(6400).selectExpr("concat('WO', 2025000000 + id) AS pct_nbr"))
+    frame(spark, "pct_nbr string, n_changes long", [("WO2025000001", 1)]).write.parquet(str(tmp_path / "updated"))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        known = job._known_among(spark.read.parquet(str(tmp_path / "updated")), n_bytes=100)
+        assert 0 < rows_scanned(known) <= 200
+        assert [row.pct_nbr for row in known.collect()] == ["WO2025000001"]
+
+
 def test_weeks_start_on_monday_in_utc_in_any_time_zone(spark, tmp_path):
     sunday, monday = change(1, 119, FIRST, delay=168), change(2, 120, FIRST, delay=169, authority="EP")
     with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
