@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from inventally.joins import lookup_join, materialize_sized
+from inventally.joins import find_hot_keys, lookup_join, materialize_sized
 from inventally.sources.scratch import materialize
 
+_PATH = ("start", "middle", "end", "via_member")
+# The paths from a start are divided into a slice for every so many of its edges.
+_EDGES_PER_SLICE = 1000
+# Two nodes that both have more edges than this may have more paths between them than one task should get.
+HUB_DEGREE = 100_000
+
 
 def wedges(memberships: DataFrame, member: str, group: str) -> DataFrame:
     """The memberships that lie on a cycle, each with a ``wedge``: the two ends of the half that it is in.
@@ -17,21 +23,61 @@ def wedges(memberships: DataFrame, member: str, group: str) -> DataFrame:
 
     It is enough to follow paths from the busiest node of a cycle (Chiba and Nishizeki, 1985), so no path leads
     through a node that is busier than its start. A huge group or a very common member therefore costs as much as
-    its edges, and not as much as their pairs.
+    its edges, and not as much as their pairs. Most paths close no cycle, so they are shuffled once and not saved.
     """
-    edges = materialize(memberships.select(member, group).distinct(), "memberships")
-    ranked = edges
+    ranked = materialize(_with_degrees(memberships.select(member, group), member, group), "steps")
+    at_hub = F.greatest(f"{member}_degree", f"{group}_degree") > HUB_DEGREE
+    paths = _paths(ranked, member, group)
+
+    closed = _closed_within_tasks(paths.where(F.col("end_degree") <= HUB_DEGREE))
+    if not ranked.where(at_hub).isEmpty():
+        closed = closed.unionByName(_closed_between_hubs(paths.where(F.col("end_degree") > HUB_DEGREE)))
+    return closed.withColumn("outer_node", F.explode(F.array("start", "end"))).select(
+        F.expr("if(via_member, middle, outer_node)").alias(member),
+        F.expr("if(via_member, outer_node, middle)").alias(group),
+        F.struct("start", "end").alias("wedge"),
+    )
+
+
+def _with_degrees(edges: DataFrame, member: str, group: str) -> DataFrame:
+    """The distinct edges whose nodes both have another, with the degrees. Windows count them unless a node is hot."""
+    if not any(find_hot_keys(edges, side) for side in (member, group)):
+        ranked = edges.repartition(member).distinct()
+        for side in (member, group):
+            ranked = ranked.withColumn(f"{side}_degree", F.count(side).over(Window.partitionBy(side)))
+        return ranked.where(F.least(f"{member}_degree", f"{group}_degree") > 1)
+
+    ranked = edges = materialize(edges.distinct(), "memberships")
     for side in (member, group):
         degrees = edges.groupBy(side).count().where("count > 1")
         ranks, n_bytes = materialize_sized(degrees.withColumnRenamed("count", f"{side}_degree"), "degrees")
         ranked = lookup_join(ranked, ranks, [side], n_bytes=n_bytes)
+    return ranked
+
+
+def _paths(edges: DataFrame, member: str, group: str) -> DataFrame:
+    """The paths from a ``start`` through a ``middle`` to an ``end``, of which the start is the busiest."""
     ends = [F.struct(F.col(f"{side}_degree").alias("degree"), F.col(side).alias("node")) for side in (member, group)]
-    both_ways = F.stack(F.lit(2), *ends, *reversed(ends)).alias("middle", "end")
-    steps = materialize(ranked, "steps").select(both_ways, F.struct(member, group).alias("edge"))
-
-    first_steps = steps.where("end > middle").toDF("middle", "start", "first_edge")
-    paths = first_steps.join(steps, "middle").where("end < start")
-    wedge = F.concat_ws(" ", "start.node", "end.node").alias("wedge")
-    paths = materialize(paths.select(wedge, F.array("first_edge", "edge").alias("edges")), "paths")
-    closed, n_bytes = materialize_sized(paths.groupBy("wedge").count().where("count > 1").drop("count"), "wedges")
-    return lookup_join(paths, closed, ["wedge"], "left_semi", n_bytes).select(F.inline("edges"), "wedge")
+    both_ways = F.stack(F.lit(2), F.lit(True), *ends, F.lit(False), *reversed(ends))
+    steps = edges.select(both_ways.alias("via_member", "near", "far"))
+    first_steps = steps.where("far > near").selectExpr(
+        "near.node AS middle", "far.node AS start", "far.degree AS start_degree", "via_member"
+    )
+    last_steps = steps.selectExpr("near.node AS middle", "far.node AS end", "far.degree AS end_degree")
+    return first_steps.join(last_steps, "middle").where(
+        "end_degree < start_degree OR (end_degree = start_degree AND end < start)"
+    )
+
+
+def _closed_within_tasks(paths: DataFrame) -> DataFrame:
+    """The paths that share both ends with another. Those of one start travel together, and so compress well."""
+    sliced = paths.select(*_PATH, F.pmod("end", F.ceil(F.col("start_degree") / _EDGES_PER_SLICE)).alias("slice"))
+    n_alike = F.count("*").over(Window.partitionBy("start", "slice", "end"))
+    return sliced.repartition("start", "slice").withColumn("n_alike", n_alike).where("n_alike > 1").select(*_PATH)
+
+
+def _closed_between_hubs(paths: DataFrame) -> DataFrame:
+    """The paths that share both ends with another, without bringing those of two ends into one task."""
+    paths = materialize(paths.select(*_PATH), "paths")
+    closed, n_bytes = materialize_sized(paths.groupBy("start", "end").count().where("count > 1"), "wedges")
+    return lookup_join(paths, closed, ["start", "end"], "left_semi", n_bytes)

@@ -82,10 +82,10 @@ def disambiguate_inventors(registry: DataFrame) -> DataFrame:
     blocks = {"full_name": F.xxhash64(name_words), "team": _team(registry)}
     extras = [*INVENTOR, *(name for name in _APPLICATION_COLUMNS if name in registry.columns)]
     profiles = inventor_profiles(clean_registry(registry, extras)).withColumns(blocks)
-    records, hot = materialize_keyed(profiles, "profiles", "profile", "street", "full_name")
+    records, hot = materialize_keyed(profiles, "profiles", "profile", "street")
     named = records.where("profile IS NOT NULL")
     neighbours, anywhere = concurrently(
-        registry.sparkSession, partial(_neighbours, named, hot), partial(_evidence_anywhere, named, hot)
+        registry.sparkSession, partial(_neighbours, named, hot), partial(_evidence_anywhere, named)
     )
     evidence, hot_evidence = materialize_keyed(_evidence_at_street(neighbours).union(anywhere), "evidence", "token")
     links = link_by_shared(evidence, "profile", "token", hot_evidence["token"])
@@ -103,6 +103,7 @@ def inventor_cohorts(people: DataFrame, patents: DataFrame) -> DataFrame:
     arrival has earlier ones, but only from other countries. UK is read as GB.
     """
     named = with_one_britain(people).select("pct_nbr", "inventor_id", "ctry_code").dropna()
+    named = named.withColumn("inventor_id", digest("inventor_id"))
     year = F.col("filing_year")
     first_anywhere = F.min(year).over(Window.partitionBy("inventor_id"))
     first_here = F.min(year).over(Window.partitionBy("inventor_id", "ctry_code"))
@@ -163,7 +164,8 @@ def _neighbours(named: DataFrame, hot: _HotKeys) -> DataFrame:
 def _alone_in_town(namesakes: DataFrame, everyone: DataFrame) -> DataFrame:
     """The namesakes whose family name goes with no other given name in their town.
 
-    All readings and misspellings count, or else every slip would make a common name look rare.
+    All readings and misspellings count, or else every slip would make a common name look rare. Those of other
+    people matter only where they meet a namesake's.
     """
 
     def clans(rows: DataFrame) -> DataFrame:
@@ -171,7 +173,11 @@ def _alone_in_town(namesakes: DataFrame, everyone: DataFrame) -> DataFrame:
         spellings = F.transform(_with_a_letter_less(F.col("family")), lambda variant: F.xxhash64("town", variant))
         return read.withColumn("clan", F.explode(spellings))
 
-    common, n_bytes = materialize_sized(_varied_blocks(clans(everyone), "clan", "given"), "clans")
+    namesakes, town_bytes = materialize_sized(namesakes.distinct(), "namesakes", "town")
+    townsfolk = lookup_join(everyone, namesakes.select("town").distinct(), ["town"], "left_semi", town_bytes)
+    own, own_bytes = materialize_sized(clans(namesakes).select("clan").distinct(), "own-clans")
+    relatives = lookup_join(clans(townsfolk).select("clan", "given"), own, ["clan"], "left_semi", own_bytes)
+    common, n_bytes = materialize_sized(_varied_blocks(relatives, "clan", "given"), "clans")
     marked = lookup_join(clans(namesakes), common, ["clan"], "left", n_bytes)
     return marked.groupBy("profile", "full_name", "town").agg(F.count("varied").alias("n")).where("n = 0")
 
@@ -186,21 +192,23 @@ def _evidence_at_street(neighbours: DataFrame) -> DataFrame:
     return neighbours.where("in_full").select("profile", F.explode(tokens).alias("token"))
 
 
-def _evidence_anywhere(named: DataFrame, hot: _HotKeys) -> DataFrame:
-    in_full = named.where(_in_full()).select("profile", *_NAME, "full_name", "town", "employer", "team")
-    shared_names = _varied_blocks(in_full, "full_name", "profile")
-    namesakes = spread_join(in_full, shared_names, ["full_name"], "left_semi", hot["full_name"])
-    namesakes, colleagues = concurrently(
-        named.sparkSession,
-        partial(materialize, namesakes.distinct(), "namesakes"),
-        partial(wedges, in_full.where("team IS NOT NULL"), "full_name", "team"),
-    )
+def _evidence_anywhere(named: DataFrame) -> DataFrame:
+    """In a large registry most names have namesakes, so only those that share a town or employer are looked into."""
+    in_full = named.where(_in_full())
 
     def tokens(rows: DataFrame, kind: str) -> DataFrame:
-        return rows.dropna(subset=kind).select("profile", digest(F.hex("full_name"), F.lit(kind), kind).alias("token"))
+        token = digest(F.hex("full_name"), F.lit(kind), F.col(kind).cast("string"))
+        return rows.select("profile", token.alias("token"))
 
-    by_place = tokens(_alone_in_town(namesakes, in_full), "town").union(tokens(namesakes, "employer"))
-    return by_place.union(tokens(namesakes.join(colleagues, ["full_name", "team"]), "wedge")).distinct()
+    residents = in_full.select("profile", *_NAME, "full_name", "town")
+    alone, employed, colleagues = concurrently(
+        named.sparkSession,
+        lambda: _alone_in_town(_sharing(residents, "full_name", "town"), residents),
+        partial(_sharing, in_full.select("profile", "full_name", "employer"), "full_name", "employer"),
+        partial(wedges, in_full.where("team IS NOT NULL"), "full_name", "team"),
+    )
+    by_place = tokens(alone, "town").union(tokens(employed, "employer"))
+    return by_place.union(tokens(in_full.join(colleagues, ["full_name", "team"]), "wedge")).distinct()
 
 
 def _place_initials(neighbours: DataFrame, people: DataFrame) -> DataFrame:
@@ -228,6 +236,13 @@ def _varied_blocks(rows: DataFrame, block: str, column: str) -> DataFrame:
     return rows.groupBy(block).agg(_varies(column).alias("varied")).where("varied")
 
 
+def _sharing(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows that agree with another profile in all ``columns``. A clash of hashes only lets a row more through."""
+    blocked = rows.dropna(subset=list(columns)).withColumn("block", F.xxhash64(*columns))
+    shared, n_bytes = materialize_sized(_varied_blocks(blocked, "block", "profile").select("block"), "shared")
+    return lookup_join(blocked, shared, ["block"], "left_semi", n_bytes).drop("block")
+
+
 def _with_a_letter_less(name: Column, spared: int = 0) -> Column:
     """A name and its forms with a letter less, ``spared`` ones at each end apart. Names one error apart share one."""
     length = F.length(name)

@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
 from inventally.session import build_session
-from inventally.sources import versions
+from inventally.sources import scratch, versions
 from tests import awkward, example
 from tests.building import SCHEMAS, write_tables
 
@@ -69,6 +70,19 @@ def example_tables(tmp_path_factory) -> str:
     return write_tables(folder, publications=example.PUBLICATIONS, registry=example.REGISTRY)
 
 
+@pytest.fixture
+def scratch_rows(monkeypatch) -> list[int]:
+    """The number of rows of every intermediate table that has been written during the test."""
+    sizes, write = [], scratch.sink_parquet
+
+    def counted(table, path, *options):
+        write(table, path, *options)
+        sizes.append(sum(pq.read_metadata(part).num_rows for part in Path(urlparse(path).path).rglob("*.parquet")))
+
+    monkeypatch.setattr(scratch, "sink_parquet", counted)
+    return sizes
+
+
 @pytest.fixture
 def stop_next_version(monkeypatch):
     """A block whose job is stopped after it has written its rows, just before they would take effect."""

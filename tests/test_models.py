@@ -149,6 +149,15 @@ def test_any_co_inventor_is_evidence_unless_the_records_were_only_lumped(spark):
     assert {name: len(people[name]) for name in expected} == expected
 
 
+def test_namesakes_with_nothing_in_common_leave_no_evidence(spark, scratch_rows):
+    addresses = [*(f"c/o Firm{n}, {n} Birch Lane, Town{n}" for n in range(200)), "1 Other Road, Town0"]
+    records = [record(f"P{n}", inv_name="Velasquez, Ana", address=address) for n, address in enumerate(addresses)]
+    records[0]["appln_id"] = 1
+    people = dict(disambiguate_inventors(table(spark, "registry", records)).select("pct_nbr", "inventor_id").collect())
+    assert people["P0"] == people["P200"] and len(set(people.values())) == 200
+    assert len(records) <= sum(scratch_rows) < 1.5 * len(records)
+
+
 def test_planted_people_are_recovered_precisely(spark):
     random = Random(3)
 
