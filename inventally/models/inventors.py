@@ -36,8 +36,6 @@ _NICKNAME = r'\([^()]*+\)|"[^"]*+"'
 _CARE_OF = r"^\s*c/o\s([^,]*+)"
 _MORE_THAN_INITIALS = r"\S\S"
 
-_HotKeys = dict[str, list[int]]
-
 
 def inventor_profiles(records: DataFrame) -> DataFrame:
     """Add ``family``, ``given``, ``street``, ``town``, ``employer`` and the ``profile``; null without a name.
@@ -82,16 +80,17 @@ def disambiguate_inventors(registry: DataFrame) -> DataFrame:
     blocks = {"full_name": F.xxhash64(name_words), "team": _team(registry)}
     extras = [*INVENTOR, *(name for name in _APPLICATION_COLUMNS if name in registry.columns)]
     profiles = inventor_profiles(clean_registry(registry, extras)).withColumns(blocks)
-    records, hot = materialize_keyed(profiles, "profiles", "profile", "street")
+    records = materialize(profiles.drop(*_APPLICATION_COLUMNS), "profiles")
     named = records.where("profile IS NOT NULL")
     neighbours, anywhere = concurrently(
-        registry.sparkSession, partial(_neighbours, named, hot), partial(_evidence_anywhere, named)
+        registry.sparkSession, partial(_neighbours, named), partial(_evidence_anywhere, named)
     )
     evidence, hot_evidence = materialize_keyed(_evidence_at_street(neighbours).union(anywhere), "evidence", "token")
-    links = link_by_shared(evidence, "profile", "token", hot_evidence["token"])
+    links = link_by_shared(_sharing(evidence, "token"), "profile", "token", hot_evidence["token"])
     people = connected_components(links).toDF("profile", "person")
     everyone = people.union(_place_initials(neighbours, people))
-    return spread_join(records, everyone, ["profile"], "left", hot["profile"]).select(
+    renamed, n_bytes = materialize_sized(everyone.where("person != profile"), "people")
+    return lookup_join(records, renamed, ["profile"], "left", n_bytes).select(
         "pct_nbr", *INVENTOR, "ctry_code", "inv_share", F.hex(F.coalesce("person", "profile")).alias("inventor_id")
     )
 
@@ -153,10 +152,9 @@ def _readings() -> Column:
     return F.inline(F.array_compact(readings))
 
 
-def _neighbours(named: DataFrame, hot: _HotKeys) -> DataFrame:
+def _neighbours(named: DataFrame) -> DataFrame:
     """The readings of the profiles that share a street with another."""
-    housed = named.where("street IS NOT NULL").select("profile", "street", *_NAME)
-    crowded = spread_join(housed, _varied_blocks(housed, "street", "profile"), ["street"], "left_semi", hot["street"])
+    crowded = _sharing(named.select("profile", "street", *_NAME), "street")
     read = crowded.select("profile", "street", _in_full().alias("in_full"), _readings())
     return materialize(read.distinct(), "neighbours")
 
@@ -183,13 +181,19 @@ def _alone_in_town(namesakes: DataFrame, everyone: DataFrame) -> DataFrame:
 
 
 def _evidence_at_street(neighbours: DataFrame) -> DataFrame:
-    """A given name's first and last letter must be right: they are what sets Mario apart from Maria and Dario."""
+    """A given name's first and last letter must be right: they are what sets Mario apart from Maria and Dario.
+
+    A slip leaves the other part of the name as it was, so names are misspelt only where a neighbour has that part.
+    """
     family, given = F.col("family"), F.col("given")
-    tokens = F.concat(
-        F.transform(_with_a_letter_less(family), lambda variant: digest("street", variant, given, F.lit("family"))),
-        F.transform(_with_a_letter_less(given, spared=1), lambda variant: digest("street", family, variant)),
-    )
-    return neighbours.where("in_full").select("profile", F.explode(tokens).alias("token"))
+
+    def tokens(equal_part: str, spellings: Column) -> DataFrame:
+        alike = _sharing(neighbours.where("in_full"), "street", equal_part)
+        return alike.select("profile", F.explode(spellings).alias("token"))
+
+    families = F.transform(_with_a_letter_less(family), lambda slip: digest("street", slip, given, F.lit("family")))
+    givens = F.transform(_with_a_letter_less(given, spared=1), lambda slip: digest("street", family, slip))
+    return tokens("given", families).union(tokens("family", givens))
 
 
 def _evidence_anywhere(named: DataFrame) -> DataFrame:
@@ -215,7 +219,8 @@ def _place_initials(neighbours: DataFrame, people: DataFrame) -> DataFrame:
     """The ``person`` of the profiles that have only an initial. If no full name fits, equal initials are one person."""
     initial = F.substring("given", 1, 1)
     doors = F.transform(_with_a_letter_less(F.col("family")), lambda variant: digest("street", variant, initial))
-    bearers = neighbours.join(people, "profile", "left").select(
+    alike = _sharing(neighbours.withColumn("initial", initial), "street", "initial", one_of_them="NOT in_full")
+    bearers = alike.join(people, "profile", "left").select(
         "profile", F.expr("coalesce(person, if(in_full, profile, NULL)) AS person"), F.explode(doors).alias("door")
     )
     bearers, hot = materialize_keyed(bearers, "bearers", "door")
@@ -236,10 +241,14 @@ def _varied_blocks(rows: DataFrame, block: str, column: str) -> DataFrame:
     return rows.groupBy(block).agg(_varies(column).alias("varied")).where("varied")
 
 
-def _sharing(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows that agree with another profile in all ``columns``. A clash of hashes only lets a row more through."""
+def _sharing(rows: DataFrame, *columns: str, one_of_them: str = "true") -> DataFrame:
+    """The rows that agree with another profile in all ``columns``, if ``one_of_them`` meets a condition.
+
+    Only hashes are shuffled to find them. A clash lets more rows through, and loses none.
+    """
     blocked = rows.dropna(subset=list(columns)).withColumn("block", F.xxhash64(*columns))
-    shared, n_bytes = materialize_sized(_varied_blocks(blocked, "block", "profile").select("block"), "shared")
+    blocks = blocked.groupBy("block").agg((_varies("profile") & F.bool_or(F.expr(one_of_them))).alias("is_shared"))
+    shared, n_bytes = materialize_sized(blocks.where("is_shared").select("block"), "shared")
     return lookup_join(blocked, shared, ["block"], "left_semi", n_bytes).drop("block")
 
 

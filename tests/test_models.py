@@ -191,6 +191,14 @@ def test_planted_people_are_recovered_precisely(spark):
     assert len(true & found) >= 0.97 * len(found) and len(true & found) >= 0.93 * len(true)
 
 
+def test_strangers_at_one_street_are_not_misspelt(spark, scratch_rows):
+    names = [*(f"Family{n}, Given{n}" for n in range(200)), "Velasquez, Ana", "Velsquez, Ana", "Velasquez, A."]
+    records = [record(f"P{n}", inv_name=name, address="12 Birch Lane") for n, name in enumerate(names)]
+    people = dict(disambiguate_inventors(table(spark, "registry", records)).select("inv_name", "inventor_id").collect())
+    assert len({people[name] for name in names[200:]}) == 1 and len(set(people.values())) == 201
+    assert len(records) <= sum(scratch_rows) < 5 * len(records)
+
+
 def test_disambiguation_keeps_every_record_and_cohorts_count_its_people(spark, tables):
     rows = learning.inventor_disambiguation(spark, tables).collect()
     expected = sql_rows(tables, "registry_records", "pct_nbr, inv_name, address, ctry_code, inv_share")
