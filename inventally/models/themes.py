@@ -7,18 +7,21 @@ subclass apart from the rest of the sector. So any word can start a theme, and t
 model is a table of words and their terms, which never leaves Spark.
 
 Two terms are tested on all the titles that they share, unless their frequencies alone rule out the correlation.
-The work grows with the number of patents, and with the square of the number of terms in one patent's titles.
+The work grows with the number of patents, and with the square of the number of terms in one patent's titles. All
+pairs are counted once; after a merge, only those of the merged terms are counted again.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inventally.functions.codes import subclass_of
 from inventally.functions.text import words
 from inventally.graphs.components import connected_components
-from inventally.joins import lookup_join, materialize_sized
+from inventally.joins import lookup_join, materialize_sized, size_in_bytes
 from inventally.operators.counting import count_patents, filter_valid_year
 from inventally.operators.keys import patent_documents
 from inventally.operators.ranking import number_rows
@@ -31,6 +34,7 @@ NO_THEME = -1
 MIN_CORRELATION = 0.15
 
 _PATENT = ("sector", "pct_nbr")
+_TITLE = ("field", "n_titles", "pct_nbr")
 _LABEL_WORDS = 5
 # A longer title is divided into blocks of this many terms. That bounds the size of a row and changes no count.
 _BLOCK_TERMS = 128
@@ -54,9 +58,7 @@ def patent_themes(publications: DataFrame, keys: DataFrame, min_correlation: flo
     mentions = materialize(mentions, "mentions")
     fields = mentions.groupBy("field").agg(F.count_distinct("pct_nbr").alias("n_titles"))
     fields, field_bytes = materialize_sized(fields, "field-sizes")
-    mentions = lookup_join(mentions, fields, ["field"], n_bytes=field_bytes)
-    while (merged := _merge_terms(mentions, min_correlation)) is not None:
-        mentions = merged
+    mentions = _merge_terms(lookup_join(mentions, fields, ["field"], n_bytes=field_bytes), min_correlation)
 
     chosen = materialize(_choose_terms(mentions), "chosen-terms")
     themed = lookup_join(chosen, _describe_themes(mentions, chosen), ["choice"])
@@ -70,34 +72,106 @@ def theme_counts(themes: DataFrame, records: DataFrame) -> DataFrame:
     return count_patents(records, themes, by=["sector", "subclass", "theme", "theme_words"])
 
 
-def _merge_terms(mentions: DataFrame, min_correlation: float) -> DataFrame | None:
-    """The mentions after merging all terms that belong together; None if none do."""
+def _merge_terms(mentions: DataFrame, min_correlation: float) -> DataFrame:
+    """The mentions after merging terms until no two belong together.
+
+    Only the vocabulary is rewritten on the way. It has every repeated word under its first term, the ``seed``, with
+    its present ``term``, the ``n`` titles of that term, and the ``generation`` of merges that formed it.
+    """
     with Workspace(mentions.sparkSession, "terms") as workspace:
-        present = mentions.select("field", "pct_nbr", "term", "n_titles").distinct()
-        frequencies = workspace.save(present.groupBy("field", "term").agg(F.count("*").alias("n")).where("n > 1"))
-        pairs = _joint_counts(lookup_join(present, frequencies, ["field", "term"]), min_correlation, workspace)
-        n_terms = frequencies.groupBy("field").agg(F.count("*").alias("n_terms"))
-        correlation, evidence = _association(*map(F.col, ("together", "n", "other.n", "n_titles")))
-        # Chance gives about one of all pairs of terms as much evidence as this.
-        by_chance = 2 * F.log("n_terms")
-        correlated = lookup_join(pairs.where(correlation >= min_correlation), n_terms, ["field"])
-        links = correlated.where(evidence > by_chance).selectExpr("term AS source", "other.term AS target")
-        links, measures = workspace.save_measured(links, n_links=F.count("*"))
-        if not measures["n_links"]:
-            return None
-        relabelled = lookup_join(mentions, connected_components(links).toDF("term", "merged"), ["term"], "left")
+        uses = mentions.select(*_TITLE, F.col("term").alias("seed"))
+        seeds = _once_per_title(uses).groupBy("field", "seed").agg(F.count("*").alias("n")).where("n > 1")
+        seeds, n_bytes = _save_sized(seeds, workspace)
+        uses = workspace.save(lookup_join(uses, seeds, ["field", "seed"], n_bytes=n_bytes))
+        vocabulary = seeds.withColumns({"term": F.col("seed"), "generation": F.lit(0)})
+        tested, merged_bytes = None, 0
+        for generation in itertools.count():
+            merged = vocabulary.where("generation > 0").selectExpr("seed", "term", "n AS n_merged", "generation")
+            fields, field_bytes = _save_sized(_changed_fields(vocabulary, generation), workspace)
+            unsettled = lookup_join(uses, fields, ["field"], "left_semi", field_bytes)
+            labelled = lookup_join(unsettled, merged, ["seed"], "left", merged_bytes)
+            pairs = _correlated_pairs(labelled, generation, min_correlation, workspace)
+            tested = pairs if tested is None else tested.union(pairs)
+
+            # The bar falls with the number of terms, so a pair that was counted earlier may clear it now.
+            links = lookup_join(tested, fields, ["field"], n_bytes=field_bytes).where("evidence > by_chance")
+            links, measures = workspace.save_measured(_up_to_date(links, merged, merged_bytes), n_links=F.count("*"))
+            if not measures["n_links"]:
+                break
+            vocabulary = _merge_linked(vocabulary, links, uses, generation + 1, workspace)
+            vocabulary, merged_bytes = _save_sized(vocabulary, workspace, "generation > 0")
+
+        renamed = merged.selectExpr("seed AS term", "term AS merged")
+        relabelled = lookup_join(mentions, renamed, ["term"], "left", merged_bytes)
         return materialize(relabelled.withColumn("term", F.coalesce("merged", "term")).drop("merged"), "mentions")
 
 
-def _joint_counts(present: DataFrame, min_correlation: float, workspace: Workspace) -> DataFrame:
+def _save_sized(table: DataFrame, workspace: Workspace, where: str = "true") -> tuple[DataFrame, int]:
+    saved, measures = workspace.save_measured(table, n_bytes=size_in_bytes(table, where))
+    return saved, measures["n_bytes"]
+
+
+def _once_per_title(uses: DataFrame) -> DataFrame:
+    """The distinct rows, from a shuffle that later steps on whole titles reuse."""
+    return uses.repartition(*_TITLE).distinct()
+
+
+def _changed_fields(vocabulary: DataFrame, generation: int) -> DataFrame:
+    """The fields with a term of this generation. About one of their pairs of terms gets the evidence ``by_chance``."""
+    by_chance = 2 * F.log(F.count_if(F.col("seed") == F.col("term")))
+    fields = vocabulary.groupBy("field").agg(by_chance.alias("by_chance"), F.max("generation").alias("latest"))
+    return fields.where(F.col("latest") == generation).drop("latest")
+
+
+def _correlated_pairs(uses: DataFrame, generation: int, min_correlation: float, workspace: Workspace) -> DataFrame:
+    """The correlated pairs that have a term of this generation, with the ``evidence`` for them."""
+    present = uses.selectExpr(
+        *_TITLE,
+        "coalesce(term, seed) AS term",
+        "coalesce(n_merged, n) AS n",
+        f"coalesce(generation, 0) = {generation} AS is_new",
+    )
+    affected = F.max("is_new").over(Window.partitionBy(*_TITLE))
+    present = _once_per_title(present).withColumn("affected", affected).where("affected")
+    correlation, evidence = _association(*map(F.col, ("together", "n", "other.n", "n_titles")))
+    return workspace.save(
+        _joint_counts(present, min_correlation, workspace, wanted="is_new")
+        .where(correlation >= min_correlation)
+        .select("field", "term", "other.term", evidence, F.lit(generation))
+        .toDF("field", "source", "target", "evidence", "counted_in")
+    )
+
+
+def _up_to_date(pairs: DataFrame, merged: DataFrame, n_bytes: int) -> DataFrame:
+    """The pairs of which neither term has been merged since they were counted."""
+    for end in ("source", "target"):
+        dated = lookup_join(pairs, merged.selectExpr(f"seed AS {end}", "generation"), [end], "left", n_bytes)
+        pairs = dated.where("coalesce(generation, 0) <= counted_in").drop("generation")
+    return pairs.select("source", "target")
+
+
+def _merge_linked(
+    vocabulary: DataFrame, links: DataFrame, uses: DataFrame, generation: int, workspace: Workspace
+) -> DataFrame:
+    """The vocabulary with one term of a new ``generation`` for every group of linked terms."""
+    moved = lookup_join(vocabulary, connected_components(links).toDF("term", "merged"), ["term"])
+    moved, n_bytes = _save_sized(moved.selectExpr("field", "seed", "merged AS term"), workspace)
+    own_uses = lookup_join(uses, moved, ["field", "seed"], n_bytes=n_bytes)
+    sizes = own_uses.groupBy("term").agg(F.count_distinct("pct_nbr").alias("n"))
+    formed = lookup_join(moved, sizes, ["term"], n_bytes=n_bytes).withColumn("generation", F.lit(generation))
+    return lookup_join(vocabulary, moved, ["seed"], "left_anti", n_bytes).unionByName(formed)
+
+
+def _joint_counts(present: DataFrame, min_correlation: float, workspace: Workspace, wanted: str = "true") -> DataFrame:
     """In how many titles a ``term`` is ``together`` with each commoner ``other`` that it could be correlated with.
 
     This is the product of the sparse title-by-term table with itself. Tasks sum the pairs as they form them, so
     only blocks and sums are shuffled. The pairs between the blocks of a long title are spread over all tasks.
+    At least one term of a pair meets the condition ``wanted``.
     """
-    title, term = ["field", "n_titles", "pct_nbr"], F.struct("n", "term")
+    title, term = list(_TITLE), F.struct("n", "term", "wanted")
     place = F.row_number().over(Window.partitionBy(*title).orderBy("n", "term")) - 1
-    placed = present.withColumn("block", F.floor(place / _BLOCK_TERMS))
+    placed = present.withColumns({"block": F.floor(place / _BLOCK_TERMS), "wanted": F.expr(wanted)})
     blocks = workspace.save(placed.groupBy(*title, "block").agg(F.collect_list(term).alias("terms")))
     later = blocks.where("block > 0").withColumnsRenamed({"block": "other_block", "terms": "others"})
     between = (
@@ -113,9 +187,11 @@ def _joint_counts(present: DataFrame, min_correlation: float, workspace: Workspa
         .unionByName(between)
         .select("field", "n_titles", "others", F.inline("terms"))
         .withColumn("other", F.explode("others"))
-        .where((term < F.col("other")) & (at_most >= min_correlation))
-        .groupBy("field", "n_titles", "term", "n", "other")
+        .where(F.expr("wanted OR other.wanted") & (term < F.col("other")) & (at_most >= min_correlation))
+        .groupBy("field", "n_titles", "term", "n", F.expr("other.n AS other_n"), F.expr("other.term AS other_term"))
         .agg(F.count("*").alias("together"))
+        .withColumn("other", F.expr("struct(other_n AS n, other_term AS term)"))
+        .drop("other_n", "other_term")
     )
 
 

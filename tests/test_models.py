@@ -265,6 +265,24 @@ def test_theme_words_merge_although_an_unrelated_word_lies_between_them_in_frequ
     assert rows[0].theme not in {row.theme for row in rows[120:]}
 
 
+def test_a_merge_does_not_save_the_other_titles_again(spark, scratch_rows):
+    titles = ["engine piston"] * 20 + [f"filler{n % 5}" for n in range(1000)]
+    rows = themes_of(spark, titles)
+    n_with_merge = sum(scratch_rows)
+    scratch_rows.clear()
+    themes_of(spark, titles[20:])
+
+    assert {row.theme_words for row in rows[:20]} == {"engine piston"}
+    assert 0 < n_with_merge - sum(scratch_rows) < len(titles) / 2
+
+
+def test_words_merge_once_the_merging_of_others_has_lowered_the_bar(spark):
+    # The pair's evidence is 5.7, against a bar of 7.5 among 43 terms and of 2.8 among 4.
+    long_title = " ".join(f"word{n}" for n in range(40))
+    rows = themes_of(spark, ["engine piston"] * 2 + [long_title] * 6 + ["filler"] * 6)
+    assert {row.theme_words for row in rows[:2]} == {"engine piston"}
+
+
 def test_joint_counts_are_exact_for_titles_of_any_length_and_lack_only_hopeless_pairs(spark):
     random = Random(7)
     titles = [random.sample(range(1, 400), length) for length in [300, 257, 128, 127, 1, *[6] * 55]]
