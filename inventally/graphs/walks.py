@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inventally.joins import SALT, find_hot_keys, salt_lookup, salt_rows
-from inventally.session import ITERATION_SETTINGS, partitions_for, private_session
+from inventally.session import ITERATION_SETTINGS, partitions_for_steps, private_session
 from inventally.sources.scratch import Workspace, materialize
 
 _STEPS_PER_WRITE = 5
@@ -23,7 +23,7 @@ class _Walker(Workspace):
         session = private_session(edges.sparkSession, ITERATION_SETTINGS)
         super().__init__(session, label)
         saved, measures = self.save_measured(edges.select("source", "target"), n_edges=F.count("*"))
-        session.conf.set("spark.sql.shuffle.partitions", partitions_for(session, measures["n_edges"]))
+        session.conf.set("spark.sql.shuffle.partitions", partitions_for_steps(session, measures["n_edges"]))
 
         self._hubs = find_hot_keys(saved, "source")
         self._on = ["source", SALT] if self._hubs else ["source"]

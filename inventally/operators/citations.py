@@ -142,7 +142,11 @@ def citation_distance(publications: DataFrame, patents: DataFrame, origins: Data
 def _numbered_graph(
     publications: DataFrame, patents: DataFrame, source: str, target: str
 ) -> tuple[DataFrame, DataFrame]:
-    """The network with a number for every patent, which is much cheaper to shuffle over and over than its text."""
-    nodes = materialize(patents.select("pct_nbr", F.monotonically_increasing_id().alias("node")), "patents")
+    """The network with a number for every patent, which is much cheaper to shuffle over and over than its text.
+
+    The patents are joined by merging. Their files are so compact that Spark would broadcast them whole for each join.
+    """
+    numbered = patents.select("pct_nbr", F.monotonically_increasing_id().alias("node"))
+    nodes = materialize(numbered, "patents").hint("merge")
     ends = _known_entries(publications, nodes).select(f"{source}_node", f"{target}_node")
     return nodes, ends.toDF("source", "target").distinct()

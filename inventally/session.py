@@ -49,6 +49,15 @@ def partitions_for(spark: SparkSession, n_rows: int) -> int:
     return max(min(shuffle_partitions(spark), n_rows // fewest), n_rows // most + 1)
 
 
+def partitions_for_steps(spark: SparkSession, n_rows: int) -> int:
+    """``partitions_for`` a stage that is run over and over: one task per core, unless they would get too many rows.
+
+    Every task sends the metrics of its whole plan back, however little it had to do.
+    """
+    _, most = ROWS_PER_TASK
+    return max(min(partitions_for(spark, n_rows), spark.sparkContext.defaultParallelism), n_rows // most + 1)
+
+
 def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for some ``settings``, which the user's other queries do not see."""
     session = spark.newSession()

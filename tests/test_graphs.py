@@ -14,11 +14,12 @@ from inventally.graphs import components
 from inventally.graphs.blocks import label_blocks
 from inventally.graphs.components import connected_components, order_edges, share_out_edges
 from inventally.graphs.cycles import wedges
-from inventally.graphs.walks import nearest_origins, page_rank
+from inventally.graphs.walks import _Walker, nearest_origins, page_rank
 from inventally.sources.scratch import Workspace
 from tests import brute_force
 from tests.building import frame
 from tests.comparing import assert_same_rows
+from tests.settings import session_settings
 
 EDGES = "source bigint, target bigint"
 N_NODES = 30_000
@@ -87,6 +88,15 @@ def test_page_rank_with_hubs_and_dead_ends(spark):
     assert spark.conf.getAll == settings_before
 
 
+@pytest.mark.parametrize(("edges_per_core", "tasks_per_core"), [(100, 1), (900, 1), (3000, 3)])
+def test_a_step_takes_one_task_per_core_until_tasks_are_full(spark, monkeypatch, edges_per_core, tasks_per_core):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", (10, 1000))
+    cores = spark.sparkContext.defaultParallelism
+    chain = spark.range(1, cores * edges_per_core).selectExpr("id AS source", "id + 1 AS target")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(20 * cores)}), _Walker(chain, "test") as walker:
+        assert walker.walk(None, F.min("value"), range(1, 2)).rdd.getNumPartitions() == tasks_per_core * cores
+
+
 def test_search_follows_a_long_cycle_and_prefers_the_smaller_origin(spark):
     edges = [*pairwise(range(2, 90)), (89, 2), (1, 2), (0, 2), (1, 0), (100, 0), (100, 101)]
     origins = frame(spark, "node bigint, origin bigint", [(0, 0), (1, 1)])

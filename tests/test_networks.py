@@ -36,6 +36,12 @@ def test_biotech_citation_distance(spark, tables, years):
     assert_same_rows(networks.biotech_citation_distance(spark, tables), expected)
 
 
+def test_citation_distances_do_not_travel_by_broadcast(spark, example_tables, capsys):
+    networks.biotech_citation_distance(spark, example_tables).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
+
+
 def test_patent_families(spark, tables, families):
     expected = [(patent, min(group), len(group), year) for group, year in families for patent in group]
     assert_same_rows(networks.patent_families(spark, tables), expected)
