citation_localization: join for weights only where a patent has several places

Symptom: citation_localization shuffled over three times the bytes of its input.
Evidence: On 0.08 GB, 175 of 265 MB came after the citations were found: each one, once per level, went through three joins to the patents' places, although a patent with a single place simply has weight 1 there.
Fix: Citations are found once for both levels and carry each end's sole place. Only ends with several places are joined for their weights, still salted on hot keys. No broadcast is added.
Effect: at 1 GB of input CPU 923 -> 712 s, shuffle 2.68 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.91 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 453 -> 294 MB; at 6 GB of input CPU 3272 -> 2054 s, shuffle 14.66 -> 7.15 GB, spill 0.15 -> 0.00 GB, read 5.18 -> 5.45 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 973 -> 1074 MB; with hot keys, at 1 GB of input CPU 867 -> 795 s, shuffle 2.87 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.95 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 453 -> 294 MB.

@@ -3,6 +3,8 @@
 A patent's weights over places add up to 1, and two patents' overlap is the sum of their weights' products. A
 citation's controls are the patents of the citing one's cohort, its filing year and first subclass, less the
 citation's two ends. Overlap is linear, so all controls are met at once through their cohort's summed weights.
+
+Most patents are invented in one place. That place travels with their citations, which then need no join for weights.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inventally.functions.general import sum_where
-from inventally.joins import materialize_keyed, spread_join
+from inventally.joins import find_hot_keys, materialize_keyed, spread_join
 from inventally.operators.citations import citations
 from inventally.operators.classification import patent_subclasses
 from inventally.operators.counting import filter_valid_year
@@ -19,6 +21,7 @@ from inventally.operators.regions import UNKNOWN_REGION, located_records
 from inventally.operators.registry import with_one_britain
 from inventally.sources.scratch import materialize
 
+_LEVELS = ("country", "region")
 _COHORT = ("level", "filing_year", "subclass")
 # Citations that agree in these have the same lag and equally many controls.
 _KIND = (*_COHORT, "lag_years", "cited_in_cohort")
@@ -29,26 +32,12 @@ def citation_localization(publications: DataFrame, registry: DataFrame, regions:
 
     The levels are ``country`` and ``region``. Citations without any control are left out.
     """
-    places = materialize(patent_places(publications, registry, regions), "patent-places")
-    patents = materialize(places.select("pct_nbr", *_COHORT).distinct(), "placed-patents")
-    links = citations(publications, patents).where("citing_level = cited_level")
-    links, hot_keys = materialize_keyed(
-        links.selectExpr(
-            "citing",
-            "cited",
-            *(f"citing_{name} AS {name}" for name in _COHORT),
-            "citing_filing_year - cited_filing_year AS lag_years",
-            "citing_filing_year = cited_filing_year AND citing_subclass = cited_subclass AS cited_in_cohort",
-        ),
-        "placed-citations",
-        "citing",
-        "cited",
-    )
+    places = materialize(_mark_places(patent_places(publications, registry, regions)), "patent-places")
+    patents = places.where("is_first")
+    links, hot_keys = materialize_keyed(_placed_citations(publications, patents), "placed-citations", "citing", "cited")
     kinds = (
-        links.groupBy(*_KIND)
-        .agg(F.count("*").alias("n_citations"))
+        _overlap_with_cohort(links, places, hot_keys)
         .join(_overlap_of_ends(links, places, hot_keys), list(_KIND), "left")
-        .join(_overlap_with_cohort(links, places, hot_keys), list(_KIND), "left")
         .fillna(0.0, ["with_citing", "with_cohort"])
         .join(patents.groupBy(*_COHORT).agg(F.count("*").alias("n_patents")), list(_COHORT))
         .withColumn("n_controls", F.expr("n_patents - 1 - int(cited_in_cohort)"))
@@ -77,27 +66,101 @@ def patent_places(publications: DataFrame, registry: DataFrame, regions: DataFra
     )
 
 
+def _mark_places(places: DataFrame) -> DataFrame:
+    """Add ``is_first``, true once per patent and level, and its ``sole_place`` there, null if its weight is divided."""
+    patent = Window.partitionBy("pct_nbr", "level")
+    undivided = (F.count("*").over(patent) == 1) & (F.col("weight") == 1)
+    return places.withColumns(
+        {"is_first": F.col("place") == F.min("place").over(patent), "sole_place": F.when(undivided, F.col("place"))}
+    )
+
+
+def _placed_citations(publications: DataFrame, patents: DataFrame) -> DataFrame:
+    """Each citation's kind and its ends' sole places, at every level at which both ends are among the ``patents``.
+
+    Both levels share one row until the citations are found.
+    """
+    columns = [F.min(name).alias(name) for name in ("filing_year", "subclass")]
+    for level in _LEVELS:
+        columns.append(F.expr(f"any(level = '{level}') AS has_{level}"))
+        columns.append(F.expr(f"min(sole_place) FILTER (WHERE level = '{level}') AS {level}"))
+    levels = (f"'{name}', citing_has_{name} AND cited_has_{name}, citing_{name}, cited_{name}" for name in _LEVELS)
+    return (
+        citations(publications, patents.groupBy("pct_nbr").agg(*columns))
+        .selectExpr(
+            "citing",
+            "cited",
+            "citing_filing_year AS filing_year",
+            "citing_subclass AS subclass",
+            "citing_filing_year - cited_filing_year AS lag_years",
+            "citing_filing_year = cited_filing_year AND citing_subclass = cited_subclass AS cited_in_cohort",
+            f"stack({len(_LEVELS)}, {', '.join(levels)}) AS (level, both_placed, citing_place, cited_place)",
+        )
+        .where("both_placed")
+        .drop("both_placed")
+    )
+
+
 def _overlap_of_ends(links: DataFrame, places: DataFrame, hot_keys: dict[str, list[int]]) -> DataFrame:
-    """The summed overlap of cited and citing patent, for each kind of citation."""
-    for end, shared in (("citing", ["level"]), ("cited", ["level", "place"])):
-        links = spread_join(links, _at_end(places, end), [end], hot_keys=hot_keys[end], also_on=shared)
-    return links.groupBy(*_KIND).agg(F.expr("sum(citing_weight * cited_weight) AS with_citing"))
+    """The summed overlap of cited and citing patent, for each kind of citation.
+
+    Overlap is symmetric, so if only one end has a sole place, that place is looked up at the other, whichever it is.
+    """
+    same_place = links.where("citing_place = cited_place").selectExpr(*_KIND, "1D AS overlap")
+    one_divided = links.where("isnull(citing_place) != isnull(cited_place)").selectExpr(
+        *_KIND,
+        "if(isnull(cited_place), cited, citing) AS other",
+        "coalesce(citing_place, cited_place) AS place",
+        "1D AS weight",
+    )
+    both_divided = spread_join(
+        links.where("isnull(citing_place) AND isnull(cited_place)"),
+        _at_end(places, "citing"),
+        ["citing"],
+        hot_keys=hot_keys["citing"],
+        also_on=["level"],
+    ).selectExpr(*_KIND, "cited AS other", "place", "citing_weight AS weight")
+    looked_up = spread_join(
+        one_divided.unionByName(both_divided),
+        _at_end(places, "other"),
+        ["other"],
+        hot_keys=hot_keys["citing"] + hot_keys["cited"],
+        also_on=["level", "place"],
+    ).selectExpr(*_KIND, "weight * other_weight AS overlap")
+    return same_place.unionByName(looked_up).groupBy(*_KIND).agg(F.sum("overlap").alias("with_citing"))
 
 
 def _overlap_with_cohort(links: DataFrame, places: DataFrame, hot_keys: dict[str, list[int]]) -> DataFrame:
-    """The summed overlap of the cited patent with all others of the citing cohort, for each kind of citation."""
-    received = links.groupBy(*_KIND, "cited").agg(F.count("*").alias("n_citations"))
+    """For each kind of citation, their number and the cited patents' summed overlap with all others of the cohort.
+
+    Citations are first counted by the sole place that they cite, or by the cited patent if it has none.
+    """
+    n_citations = F.count("*").alias("n_citations")
+    undivided = (
+        links.where("cited_place IS NOT NULL")
+        .groupBy(*_KIND, F.col("cited_place").alias("place"))
+        .agg(n_citations)
+        .withColumns({"is_first": F.lit(True), "cited_weight": F.lit(1.0)})
+    )
+    received = links.where("cited_place IS NULL").groupBy(*_KIND, "cited").agg(n_citations)
+    divided = spread_join(received, _at_end(places, "cited"), ["cited"], hot_keys=hot_keys["cited"], also_on=["level"])
+    divided = materialize(divided.drop("cited"), "cited-places")
+
+    cell = [*_COHORT, "place"]
+    cohorts = places.groupBy(*cell).agg(F.sum("weight").alias("cohort_weight"))
     weight = F.col("n_citations") * F.col("cited_weight")
     with_itself = sum_where(F.col("cited_in_cohort"), weight * F.col("cited_weight"))
     return (
-        spread_join(received, _at_end(places, "cited"), ["cited"], hot_keys=hot_keys["cited"], also_on=["level"])
-        .groupBy(*_KIND, "place")
-        .agg(F.sum(weight).alias("cited_weight"), with_itself.alias("with_itself"))
-        .join(places.groupBy(*_COHORT, "place").agg(F.sum("weight").alias("cohort_weight")), [*_COHORT, "place"])
+        spread_join(undivided.unionByName(divided), cohorts, cell, "left", hot_keys=find_hot_keys(divided, *cell))
         .groupBy(*_KIND)
-        .agg(F.expr("sum(cited_weight * cohort_weight - with_itself) AS with_cohort"))
+        .agg(
+            sum_where(F.col("is_first"), "n_citations").alias("n_citations"),
+            (F.sum(weight * F.col("cohort_weight")) - with_itself).alias("with_cohort"),
+        )
     )
 
 
 def _at_end(places: DataFrame, end: str) -> DataFrame:
-    return places.selectExpr(f"pct_nbr AS {end}", "level", "place", f"weight AS {end}_weight")
+    """The places of the patents without a sole one, named for one end of a citation."""
+    divided = places.where("sole_place IS NULL")
+    return divided.selectExpr(f"pct_nbr AS {end}", "level", "place", "is_first", f"weight AS {end}_weight")

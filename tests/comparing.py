@@ -8,6 +8,7 @@ import math
 from collections.abc import Iterable
 from contextlib import redirect_stdout
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -17,6 +18,13 @@ from inventally.queries.sql import statement
 _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
+class ShuffleSize(NamedTuple):
+    """What a shuffle moves, before compression."""
+
+    n_rows: int
+    n_bytes: int
+
+
 def rows(table: DataFrame | Iterable) -> list[tuple]:
     """The rows as tuples in a fixed order."""
 
@@ -83,6 +91,23 @@ def rows_scanned(table: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def shuffle_sizes(table: DataFrame) -> list[ShuffleSize]:
+    """Run a table's plan, and give the size of each of its shuffles."""
+    table.collect()
+    sizes, nodes = [], [table._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            metric = node.metrics().apply
+            sizes.append(ShuffleSize(metric("shuffleRecordsWritten").value(), metric("dataSize").value()))
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+    return sizes
+
+
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)

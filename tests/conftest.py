@@ -14,6 +14,7 @@ from inventally.session import build_session
 from inventally.sources import scratch, versions
 from tests import awkward, example
 from tests.building import SCHEMAS, write_tables
+from tests.comparing import ShuffleSize, shuffle_sizes
 
 
 def pytest_addoption(parser):
@@ -83,6 +84,19 @@ def scratch_rows(monkeypatch) -> list[int]:
     return sizes
 
 
+@pytest.fixture
+def scratch_shuffles(monkeypatch) -> list[ShuffleSize]:
+    """The shuffles behind all intermediate tables that have been written during the test."""
+    sizes, write = [], scratch.sink_parquet
+
+    def watched(table, path, *options):
+        write(table, path, *options)
+        sizes.extend(shuffle_sizes(table))
+
+    monkeypatch.setattr(scratch, "sink_parquet", watched)
+    return sizes
+
+
 @pytest.fixture
 def stop_next_version(monkeypatch):
     """A block whose job is stopped after it has written its rows, just before they would take effect."""
