applicant_rivals: compare portfolios in full blocks instead of band by band

Symptom: applicant_rivals shuffled about five times the bytes of its input.
Evidence: On 0.04 GB, 144 of 189 MB were portfolios going into the search's blocks and candidates coming out. Each weight band of a subclass had blocks of its own, however empty, so a portfolio went to one subclass up to six times and brought back candidates each time.
Fix: A subclass is one list in order of weight, cut into even blocks, and a portfolio goes only to those that it can match in. So that fuller blocks take no more memory, they are compared in slices, and the lists to read are chosen without carrying the portfolios along.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 472 -> 429 s, shuffle 1.22 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 315 -> 146 MB; at 6 GB of input CPU 968 -> 958 s, shuffle 3.67 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.03 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 451 -> 292 MB; with hot keys, at 1 GB of input CPU 544 -> 477 s, shuffle 1.22 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 315 -> 146 MB.

@@ -1,10 +1,10 @@
 """Every item's exact nearest neighbours, by the cosine of sparse counts over a small vocabulary of features.
 
 No table of all pairs is made. Items with proportional counts are searched as one profile. Each feature lists
-its profiles in bands by the weight that it has in them. A first search, in a few blocks of a profile's heaviest
-feature, gives a floor under its last neighbour's cosine. The floor shows which features and bands can hold
-anything as near, and the second search reads all of those. Both compare blocks of bounded size, however common
-a feature is, and only each profile's best few leave a block.
+its profiles by the weight that it has in them, heaviest first. A first search, in a profile's own block of its
+heaviest feature, gives a floor under its last neighbour's cosine. The floor shows which lists can hold anything
+as near, and how far down, and the second search reads all of that. Both compare blocks of bounded size, however
+common a feature is, and only each profile's best few leave a block.
 """
 
 from __future__ import annotations
@@ -23,9 +23,11 @@ from inventally.sources.scratch import Workspace, materialize
 
 BLOCK_PROFILES = 1500
 
-_BANDS = 6
-_LIST = ("feature", "band")
-_TILE = (*_LIST, "seeker_block", "member_block")
+_BANDS = 32
+# So many seekers are compared in one step, which keeps the matrices of a full block at a few megabytes.
+_SEEKERS_AT_ONCE = 256
+_STRETCH = ("feature", "band")
+_TILE = ("feature", "seeker_block", "member_block")
 _VECTOR = ("profile", "features", "counts")
 _MEASURES = ("cosine", "n_shared")
 _FOUND = "profile binary, other binary, neighbour string, cosine double, n_shared int"
@@ -73,8 +75,10 @@ def _nearest_profiles(items: DataFrame, k: int, block_profiles: int) -> DataFram
         )
         sampled = _search(heaviest, profiles, k, block_profiles, every_block=False)
         floors = sampled.where(f"place = {k}").select("profile", (F.col("cosine") - _TIE_MARGIN).alias("floor"))
-        floored = profiles.join(floors, "profile", "left").withColumn("floor", F.greatest("floor", F.lit(0.0)))
-        found = _search(workspace.save(_probes(floored)), profiles, k, block_profiles, every_block=True)
+        floored = profiles.join(workspace.save(floors).hint("merge"), "profile", "left")
+        probes = workspace.save(_probes(floored.withColumn("floor", F.greatest("floor", F.lit(0.0)))))
+        seekers = workspace.save(probes.join(profiles.select(*_VECTOR).hint("merge"), "profile"))
+        found = _search(seekers, profiles, k, block_profiles, every_block=True)
         return materialize(found.select("profile", "other", *_MEASURES), "nearest-profiles")
 
 
@@ -91,38 +95,64 @@ def _probes(profiles: DataFrame) -> DataFrame:
     floor, scale = F.col("floor"), F.col("scale")
     return (
         profiles.select("*", F.posexplode("counts").alias("position", "n"))
+        .selectExpr("profile", "floor", "squares", "position", "n", "features[position] AS feature")
         .withColumn("scale", floor - F.sqrt((1 - floor * floor) * (F.col("squares") - head) / head))
         .withColumn("chosen", F.min(F.when(scale >= floor / 2, scale)).over(profile))
         .where("scale <= chosen")
-        .selectExpr(*_VECTOR, "floor", "features[position] AS feature", "chosen * n / sqrt(squares) AS min_weight")
+        .selectExpr("profile", "floor", "feature", "chosen * n / sqrt(squares) AS min_weight")
     )
 
 
 def _search(probes: DataFrame, profiles: DataFrame, k: int, block_profiles: int, every_block: bool) -> DataFrame:
-    """Each probing profile's ``k`` nearest in the bands that reach its ``min_weight``: all of each, or one block."""
-    seekers = probes.withColumn("band", F.explode(F.sequence(_band(F.col("min_weight")), F.lit(_BANDS - 1))))
+    """Each probing profile's ``k`` nearest in a list: in every block down to its ``min_weight``, or in the one there.
+
+    A profile is sent only to the blocks in which it can find something or be found.
+    """
+    seekers = probes.withColumn("band", _band(F.col("min_weight")))
     members = profiles.selectExpr("*", "inline(arrays_zip(features, counts)) AS (feature, n)")
     members = members.withColumn("band", _band(F.col("n") / F.sqrt("squares")))
 
-    def n_blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(*_LIST).agg(F.ceil(F.count("*") / block_profiles).alias(name))
+    def own(side: str) -> Column:
+        return F.expr(f"({side}_end - 1 - pmod(xxhash64(profile), n_{side}s)) DIV {side}_block_size")
+
+    def every(side: str) -> Column:
+        return F.expr(f"explode(sequence(0, ({side}_end - 1) DIV {side}_block_size))")
+
+    grid, n_bytes = materialize_sized(_grid(seekers, members, block_profiles), "blocks")
+    seekers, members = (lookup_join(rows, grid, _STRETCH, n_bytes=n_bytes) for rows in (seekers, members))
+    if every_block:
+        seekers = seekers.withColumns({"seeker_block": own("seeker"), "member_block": every("member")})
+        members = members.withColumns({"seeker_block": every("seeker"), "member_block": own("member")})
+    else:
+        # A block's seekers are among its members, so they need no blocks of their own.
+        at_home = {"seeker_block": F.lit(0), "member_block": own("member")}
+        seekers, members = seekers.withColumns(at_home), members.withColumns(at_home)
+    tiles = _by_tile(seekers, "floor").cogroup(_by_tile(members, "neighbour"))
+    return _nearest(tiles.applyInArrow(_best_in_tile(k), _FOUND).dropDuplicates(["profile", "other"]), "profile", k)
+
+
+def _grid(seekers: DataFrame, members: DataFrame, block_profiles: int) -> DataFrame:
+    """Where each band ends in its feature's lists of seekers and of members, and the size of their blocks.
 
-    def own(blocks: str) -> Column:
-        return F.pmod(F.xxhash64("profile"), blocks)
+    Seekers are listed from the lowest band up and members from the highest down, so a band must meet all that
+    comes before its end in the other list. Bands below every seeker are left out. The number of rows depends
+    on the vocabulary alone.
+    """
+    sides = seekers.selectExpr(*_STRETCH, "true AS seeks").union(members.selectExpr(*_STRETCH, "false AS seeks"))
+    feature = Window.partitionBy("feature")
 
-    def every(blocks: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    def block_size(side: str) -> Column:
+        total = F.max(f"{side}_end").over(feature)
+        return F.ceil(total / F.ceil(total / block_profiles))
 
-    grid = n_blocks(seekers, "seeker_blocks").join(n_blocks(members, "member_blocks"), list(_LIST))
-    grid, n_bytes = materialize_sized(grid, "blocks")
-    seekers = lookup_join(seekers, grid, _LIST, n_bytes=n_bytes).withColumns(
-        {"seeker_block": own("seeker_blocks"), "member_block": (every if every_block else own)("member_blocks")}
-    )
-    members = lookup_join(members, grid, _LIST, n_bytes=n_bytes).withColumns(
-        {"seeker_block": every("seeker_blocks"), "member_block": own("member_blocks")}
+    return (
+        sides.groupBy(*_STRETCH)
+        .agg(F.expr("count_if(seeks) AS n_seekers"), F.expr("count_if(NOT seeks) AS n_members"))
+        .withColumn("seeker_end", F.sum("n_seekers").over(feature.orderBy("band")))
+        .where("seeker_end > 0")
+        .withColumn("member_end", F.sum("n_members").over(feature.orderBy(F.desc("band"))))
+        .withColumns({f"{side}_block_size": block_size(side) for side in ("seeker", "member")})
     )
-    tiles = _by_tile(seekers, "floor").cogroup(_by_tile(members, "neighbour"))
-    return _nearest(tiles.applyInArrow(_best_in_tile(k), _FOUND).dropDuplicates(["profile", "other"]), "profile", k)
 
 
 def _by_tile(rows: DataFrame, extra: str) -> GroupedData:
@@ -141,8 +171,7 @@ def _best_in_tile(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         matrix[features.value_parent_indices().to_numpy(), columns.to_numpy()] = counts.flatten().to_numpy()
         return matrix
 
-    def compare(seekers: pa.Table, members: pa.Table) -> pa.Table:
-        members = members.sort_by("neighbour")
+    def best(seekers: pa.Table, members: pa.Table) -> pa.Table:
         features = [block["features"].combine_chunks().flatten() for block in (seekers, members)]
         vocabulary = pa.concat_arrays(features).unique()
         left, right = dense(seekers, vocabulary), dense(members, vocabulary)
@@ -164,6 +193,11 @@ def _best_in_tile(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
             }
         )
 
+    def compare(seekers: pa.Table, members: pa.Table) -> pa.Table:
+        members = members.sort_by("neighbour")
+        starts = range(0, max(len(seekers), 1), _SEEKERS_AT_ONCE)
+        return pa.concat_tables(best(seekers.slice(start, _SEEKERS_AT_ONCE), members) for start in starts)
+
     return compare
 
 

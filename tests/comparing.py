@@ -19,10 +19,11 @@ _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
 class ShuffleSize(NamedTuple):
-    """What a shuffle moves, before compression."""
+    """What a shuffle moves, before compression, and by which keys."""
 
     n_rows: int
     n_bytes: int
+    keys: str
 
 
 def rows(table: DataFrame | Iterable) -> list[tuple]:
@@ -102,8 +103,8 @@ def shuffle_sizes(table: DataFrame) -> list[ShuffleSize]:
         elif node.nodeName().endswith("QueryStage"):
             nodes.append(node.plan())
         elif node.nodeName() == "Exchange":
-            metric = node.metrics().apply
-            sizes.append(ShuffleSize(metric("shuffleRecordsWritten").value(), metric("dataSize").value()))
+            moved = (node.metrics().apply(name).value() for name in ("shuffleRecordsWritten", "dataSize"))
+            sizes.append(ShuffleSize(*moved, node.outputPartitioning().toString()))
         nodes += [node.children().apply(index) for index in range(node.children().size())]
     return sizes
 

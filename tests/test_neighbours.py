@@ -8,10 +8,15 @@ import pytest
 
 from inventally.graphs.neighbours import nearest_neighbours
 from inventally.joins import BROADCAST_SETTING
-from tests.building import frame
-from tests.comparing import assert_same_rows
+from inventally.queries.indicators import applicant_rivals
+from inventally.queries.sql import statement
+from tests.building import frame, publication, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.settings import session_settings
 
+# Two features in every mixture, so that both lists have profiles in all bands.
+MIXTURES = {f"i{n:02d}": {"left": n, "right": 61 - n} for n in range(1, 61)}
+
 
 def counts_of(spark, vectors):
     entries = [(item, feature, n) for item, vector in vectors.items() for feature, n in vector.items()]
@@ -49,3 +54,32 @@ def test_cosines_that_round_alike_are_ordered_by_name(spark):
 
 def test_no_items_give_no_neighbours(spark):
     assert nearest_neighbours(counts_of(spark, {}), 10).count() == 0
+
+
+def test_blocks_may_be_empty_or_cut_through_a_band(spark):
+    assert_same_rows(nearest_neighbours(counts_of(spark, MIXTURES), 2, block_profiles=3), all_pairs(MIXTURES, 2))
+
+
+def test_a_list_that_fits_one_block_gets_each_profile_once(spark, scratch_shuffles):
+    assert_same_rows(nearest_neighbours(counts_of(spark, MIXTURES), 20), all_pairs(MIXTURES, 20))
+    sent = [shuffle.n_rows for shuffle in scratch_shuffles if "member_block" in shuffle.keys]
+    assert max(sent) <= sum(map(len, MIXTURES.values()))
+
+
+def test_rivals_ignore_missing_and_repeated_values(spark, tmp_path):
+    # The applicants and their patents are made up for the test.
+    owners = [["Acme", " ACME "], ["Bolt", "Acme"], ["Core", None, ""], ["Dyna"], ["Echo", "Dyna"], [], None]
+    codes = [["C12N1/00", "C12N5/00"], ["C12N1/00", "G06F1/00"], ["G06F1/00", None], ["junk"], None]
+    publications = [
+        publication(
+            None if serial % 11 == 0 else f"WO-2010{serial % 50:06d}-A1",
+            date=[20100415, 20110415, None, 0][serial % 4],
+            codes=codes[serial % 5],
+            assignee_harmonized=owners[serial % 7] and [{"name": name} for name in owners[serial % 7]],
+        )
+        for serial in range(140)
+    ]
+    folder = write_tables(tmp_path, publications=publications * 2)
+    rivals = applicant_rivals(spark, folder)
+    assert rivals.count() > 0
+    assert_matches_sql(rivals, statement("applicant_rivals"), folder)
