applicant_rivals: rank candidates and drop their copies in one shuffle

Symptom: Both searches of applicant_rivals shuffled their candidates twice.
Evidence: The plan had one exchange by pair, only to drop pairs found in several subclasses, and then one by portfolio to rank them. The first took every candidate, before any limit.
Fix: Candidates are ranked with dense_rank, which gives copies one place, and the copies are dropped within that same partitioning.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 472 -> 429 s, shuffle 1.22 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 315 -> 146 MB; at 6 GB of input CPU 968 -> 958 s, shuffle 3.67 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.03 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 451 -> 292 MB; with hot keys, at 1 GB of input CPU 544 -> 477 s, shuffle 1.22 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 315 -> 146 MB.

@@ -128,7 +128,11 @@ def _search(probes: DataFrame, profiles: DataFrame, k: int, block_profiles: int,
         at_home = {"seeker_block": F.lit(0), "member_block": own("member")}
         seekers, members = seekers.withColumns(at_home), members.withColumns(at_home)
     tiles = _by_tile(seekers, "floor").cogroup(_by_tile(members, "neighbour"))
-    return _nearest(tiles.applyInArrow(_best_in_tile(k), _FOUND).dropDuplicates(["profile", "other"]), "profile", k)
+    # A pair can be found in several lists. Its copies get one place, so they can go after the ranking's own shuffle.
+    place = F.dense_rank().over(Window.partitionBy("profile").orderBy(largest_first("cosine"), "neighbour"))
+    found = tiles.applyInArrow(_best_in_tile(k), _FOUND).withColumn("place", place).where(F.col("place") <= k)
+    previous = F.lag("place", default=0).over(Window.partitionBy("profile").orderBy("place"))
+    return found.withColumn("previous", previous).where("place > previous").drop("previous")
 
 
 def _grid(seekers: DataFrame, members: DataFrame, block_profiles: int) -> DataFrame:

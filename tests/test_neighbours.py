@@ -66,6 +66,12 @@ def test_a_list_that_fits_one_block_gets_each_profile_once(spark, scratch_shuffl
     assert max(sent) <= sum(map(len, MIXTURES.values()))
 
 
+def test_pairs_found_in_several_lists_need_no_shuffle_of_their_own(spark, scratch_shuffles):
+    assert_same_rows(nearest_neighbours(counts_of(spark, MIXTURES), 40), all_pairs(MIXTURES, 40))
+    by_profile = [shuffle.keys for shuffle in scratch_shuffles if "profile" in shuffle.keys]
+    assert by_profile and not any("other" in keys for keys in by_profile)
+
+
 def test_rivals_ignore_missing_and_repeated_values(spark, tmp_path):
     # The applicants and their patents are made up for the test.
     owners = [["Acme", " ACME "], ["Bolt", "Acme"], ["Core", None, ""], ["Dyna"], ["Echo", "Dyna"], [], None]
