applicant_rivals: search on numbers and join the names on at the end

Symptom: The search of applicant_rivals shuffled wide rows, and the broadcast that named its results grew with the applicants.
Evidence: Every copy of a portfolio held its subclasses as texts, and every candidate two 16-byte digests and a name, about 58 bytes a candidate after compression. The broadcast was 7 MB at sf0.1 and 15 MB at ten times that.
Fix: Subclasses are numbered, and so are portfolios, in name order so that ties fall as before. Names come back through merge joins that are salted on hot keys. Only tables bounded by the list of subclasses are still marked for broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 472 -> 429 s, shuffle 1.22 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 315 -> 146 MB; at 6 GB of input CPU 968 -> 958 s, shuffle 3.67 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.03 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 451 -> 292 MB; with hot keys, at 1 GB of input CPU 544 -> 477 s, shuffle 1.22 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 315 -> 146 MB.

@@ -9,7 +9,7 @@ common a feature is, and only each profile's best few leave a block.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from inventally.functions.general import RANKING_DECIMALS, digest, largest_first
-from inventally.joins import lookup_join, materialize_sized
+from inventally.joins import lookup_join, materialize_sized, spread_join
 from inventally.sources.scratch import Workspace, materialize
 
 BLOCK_PROFILES = 1500
@@ -30,7 +30,7 @@ _STRETCH = ("feature", "band")
 _TILE = ("feature", "seeker_block", "member_block")
 _VECTOR = ("profile", "features", "counts")
 _MEASURES = ("cosine", "n_shared")
-_FOUND = "profile binary, other binary, neighbour string, cosine double, n_shared int"
+_FOUND = "profile bigint, other bigint, cosine double, n_shared int"
 # Cosines this far apart cannot round to the same value.
 _TIE_MARGIN = 2 * 10.0**-RANKING_DECIMALS
 
@@ -42,34 +42,49 @@ def nearest_neighbours(counts: DataFrame, k: int, block_profiles: int = BLOCK_PR
     result has ``item``, ``neighbour``, ``place``, ``cosine`` and the number ``n_shared`` of common features.
     Places go by the cosine at six decimals, then by name. ``block_profiles`` affects only the size of the work.
     """
-    items = materialize(_vectors(counts), "vectors")
+    vectors = materialize(_vectors(_number_features(counts)), "vectors")
+    profiles = materialize(_profiles(vectors), "profiles")
+    # Tables that grow with the items are joined by merging. Their files are so compact that Spark would broadcast them.
+    items = spread_join(vectors.select("item", "direction"), profiles.hint("merge"), ["direction"])
+    items = materialize(items.select("item", "profile"), "items")
     # A profile finds itself too, so k + 1 of everything are kept until the item itself is taken out.
-    nearest = _nearest_profiles(items, k + 1, block_profiles)
-    names = _leading(items, "profile", k + 1, "item").selectExpr("profile AS other", "item AS neighbour")
-    named = _nearest(lookup_join(nearest, names, ["other"]), "profile", k + 1)
-    named, n_bytes = materialize_sized(named.select("profile", "neighbour", *_MEASURES), "neighbours")
-    others = lookup_join(items.select("item", "profile"), named, ["profile"], n_bytes=n_bytes)
-    return _nearest(others.where("item != neighbour"), "item", k).select("item", "neighbour", "place", *_MEASURES)
+    nearest = _nearest_profiles(profiles, k + 1, block_profiles)
+    names = _leading(items, ["profile"], k + 1, "item").selectExpr("profile AS other", "item AS neighbour")
+    named = _nearest(spread_join(nearest, names.hint("merge"), ["other"]), ["profile"], k + 1)
+    others = spread_join(items, named.hint("merge"), ["profile"]).where("item != neighbour")
+    return _nearest(others, ["profile", "item"], k).select("item", "neighbour", "place", *_MEASURES)
+
+
+def _number_features(counts: DataFrame) -> DataFrame:
+    """Replace each ``feature`` by a small number, since a vector is shuffled once for every list that it is in."""
+    counts = materialize(counts, "counts")
+    vocabulary = counts.select("feature").distinct().selectExpr("*", "row_number() OVER (ORDER BY feature) AS number")
+    vocabulary, n_bytes = materialize_sized(vocabulary, "vocabulary")
+    number = F.col("number").cast("smallint" if vocabulary.count() < 2**15 else "int")
+    numbered = lookup_join(counts, vocabulary, ["feature"], n_bytes=n_bytes)
+    return numbered.select("item", number.alias("feature"), "count")
 
 
 def _vectors(counts: DataFrame) -> DataFrame:
-    """Each item's ``features`` and ``counts``, heaviest first, and a ``profile`` that proportional items share."""
+    """Each item's ``features`` and ``counts``, heaviest first, and a ``direction`` that proportional items share."""
     entries = F.sort_array(F.collect_list(F.struct(F.col("count").cast("double").alias("n"), "feature")), asc=False)
     vectors = counts.groupBy("item").agg(entries.alias("entries"))
     direction = F.expr("to_json(transform(entries, entry -> struct(entry.feature, entry.n / entries[0].n)))")
-    return vectors.withColumn("profile", digest(direction)).selectExpr(
-        "item", "profile", "entries.feature AS features", "entries.n AS counts"
+    return vectors.withColumn("direction", digest(direction)).selectExpr(
+        "item", "direction", "entries.feature AS features", "entries.n AS counts"
     )
 
 
-def _nearest_profiles(items: DataFrame, k: int, block_profiles: int) -> DataFrame:
-    """Each profile's ``k`` nearest, as ``other``. Ties go by the first name of their items."""
-    with Workspace(items.sparkSession, "neighbours") as workspace:
-        profiles = workspace.save(
-            _leading(items, "profile", 1, "item").selectExpr(
-                *_VECTOR, "item AS neighbour", "aggregate(counts, 0D, (total, n) -> total + n * n) AS squares"
-            )
-        )
+def _profiles(vectors: DataFrame) -> DataFrame:
+    """The first item's vector for each ``direction``. ``profile`` numbers them in the order of those items' names."""
+    squares = "aggregate(counts, 0D, (total, n) -> total + n * n) AS squares"
+    firsts = _leading(vectors, ["direction"], 1, "item").orderBy("item")
+    return firsts.withColumn("profile", F.monotonically_increasing_id()).selectExpr(*_VECTOR, "direction", squares)
+
+
+def _nearest_profiles(profiles: DataFrame, k: int, block_profiles: int) -> DataFrame:
+    """Each profile's ``k`` nearest, as ``other``. Ties go by their numbers, and so by the first name of their items."""
+    with Workspace(profiles.sparkSession, "neighbours") as workspace:
         heaviest = profiles.selectExpr(
             *_VECTOR, "0D AS floor", "features[0] AS feature", "counts[0] / sqrt(squares) AS min_weight"
         )
@@ -127,9 +142,9 @@ def _search(probes: DataFrame, profiles: DataFrame, k: int, block_profiles: int,
         # A block's seekers are among its members, so they need no blocks of their own.
         at_home = {"seeker_block": F.lit(0), "member_block": own("member")}
         seekers, members = seekers.withColumns(at_home), members.withColumns(at_home)
-    tiles = _by_tile(seekers, "floor").cogroup(_by_tile(members, "neighbour"))
+    tiles = _by_tile(seekers, "floor").cogroup(_by_tile(members))
     # A pair can be found in several lists. Its copies get one place, so they can go after the ranking's own shuffle.
-    place = F.dense_rank().over(Window.partitionBy("profile").orderBy(largest_first("cosine"), "neighbour"))
+    place = F.dense_rank().over(Window.partitionBy("profile").orderBy(largest_first("cosine"), "other"))
     found = tiles.applyInArrow(_best_in_tile(k), _FOUND).withColumn("place", place).where(F.col("place") <= k)
     previous = F.lag("place", default=0).over(Window.partitionBy("profile").orderBy("place"))
     return found.withColumn("previous", previous).where("place > previous").drop("previous")
@@ -159,9 +174,9 @@ def _grid(seekers: DataFrame, members: DataFrame, block_profiles: int) -> DataFr
     )
 
 
-def _by_tile(rows: DataFrame, extra: str) -> GroupedData:
+def _by_tile(rows: DataFrame, *extras: str) -> GroupedData:
     # Both sides stem from one table, and a cogroup tells their columns apart only if they are aliased.
-    return rows.selectExpr(*(f"{name} AS {name}" for name in (*_TILE, *_VECTOR, extra))).groupBy(*_TILE)
+    return rows.selectExpr(*(f"{name} AS {name}" for name in (*_TILE, *_VECTOR, *extras))).groupBy(*_TILE)
 
 
 def _best_in_tile(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -191,14 +206,13 @@ def _best_in_tile(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
             {
                 "profile": seekers["profile"].take(rows),
                 "other": members["profile"].take(columns),
-                "neighbour": members["neighbour"].take(columns),
                 "cosine": cosines[rows, columns],
                 "n_shared": shared[rows, columns].astype(np.int32),
             }
         )
 
     def compare(seekers: pa.Table, members: pa.Table) -> pa.Table:
-        members = members.sort_by("neighbour")
+        members = members.sort_by("profile")
         starts = range(0, max(len(seekers), 1), _SEEKERS_AT_ONCE)
         return pa.concat_tables(best(seekers.slice(start, _SEEKERS_AT_ONCE), members) for start in starts)
 
@@ -209,11 +223,11 @@ def _band(weight: Column) -> Column:
     return F.least(F.floor(weight * _BANDS).cast("int"), F.lit(_BANDS - 1))
 
 
-def _nearest(pairs: DataFrame, per: str, k: int) -> DataFrame:
+def _nearest(pairs: DataFrame, per: Sequence[str], k: int) -> DataFrame:
     return _leading(pairs, per, k, largest_first("cosine"), "neighbour")
 
 
-def _leading(rows: DataFrame, per: str, k: int, *order_by: Column | str) -> DataFrame:
+def _leading(rows: DataFrame, per: Sequence[str], k: int, *order_by: Column | str) -> DataFrame:
     """The first ``k`` rows of each group with their ``place``. Spark cuts the groups before the shuffle too."""
-    place = F.row_number().over(Window.partitionBy(per).orderBy(*order_by))
+    place = F.row_number().over(Window.partitionBy(*per).orderBy(*order_by))
     return rows.withColumn("place", place).where(F.col("place") <= k)

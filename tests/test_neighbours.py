@@ -11,7 +11,7 @@ from inventally.joins import BROADCAST_SETTING
 from inventally.queries.indicators import applicant_rivals
 from inventally.queries.sql import statement
 from tests.building import frame, publication, write_tables
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
 from tests.settings import session_settings
 
 # Two features in every mixture, so that both lists have profiles in all bands.
@@ -72,6 +72,14 @@ def test_pairs_found_in_several_lists_need_no_shuffle_of_their_own(spark, scratc
     assert by_profile and not any("other" in keys for keys in by_profile)
 
 
+def test_names_are_neither_sent_to_the_blocks_nor_broadcast(spark, scratch_shuffles):
+    vectors = {item * 300: {name * 300: n for name, n in vector.items()} for item, vector in MIXTURES.items()}
+    neighbours = nearest_neighbours(counts_of(spark, vectors), 2)
+    assert "Broadcast" not in plan_of(neighbours)
+    assert_same_rows(neighbours, all_pairs(vectors, 2))
+    assert max(sent.n_bytes / sent.n_rows for sent in scratch_shuffles if "member_block" in sent.keys) < 300
+
+
 def test_rivals_ignore_missing_and_repeated_values(spark, tmp_path):
     # The applicants and their patents are made up for the test.
     owners = [["Acme", " ACME "], ["Bolt", "Acme"], ["Core", None, ""], ["Dyna"], ["Echo", "Dyna"], [], None]
